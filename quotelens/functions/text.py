@@ -18,7 +18,9 @@ def fold(text: Column | str) -> Column:
 
 def is_missing(text: Column | str) -> Column:
     """Whether the model left a field out: null, blank, or "none" in any case."""
-    return F.coalesce(fold(text).isin("", MISSING.lower()), F.lit(True))
+    # Lower-casing is the costly part, and nearly every name is told by its length alone.
+    is_short = F.octet_length(F.trim(text)) <= len(MISSING)
+    return F.coalesce(is_short & fold(text).isin("", MISSING.lower()), F.lit(True))
 
 
 def or_missing(text: Column) -> Column:

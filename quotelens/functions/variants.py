@@ -49,9 +49,14 @@ def as_map(value: Column | str) -> Column:
     return _cast(value, "map<string, variant>")
 
 
+def is_string(value: Column) -> Column:
+    """Whether a value is there and is a JSON string."""
+    return F.schema_of_variant(value).eqNullSafe("STRING")
+
+
 def as_string(value: Column) -> Column:
     """A JSON string, decoded."""
-    return F.when(F.schema_of_variant(value) == "STRING", _cast(value, "string"))
+    return F.when(is_string(value), _cast(value, "string"))
 
 
 def as_integer(value: Column) -> Column:

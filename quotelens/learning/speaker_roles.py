@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +15,10 @@ N_FEATURES = 2**16
 
 
 def with_predicted_role(phrases: DataFrame, training: DataFrame) -> DataFrame:
-    """Add ``predicted_role`` to phrases with a text, by naive Bayes on words and word pairs.
+    """Add ``predicted_role`` to phrases with a text, by naive Bayes on their words.
 
-    It learns from the rows of ``training`` that have a text and one of the two roles. Unless both
-    occur there, every phrase gets the one that does, or 'CLIENT'.
+    It learns from the distinct texts of each role in ``training``, so no mass of copies can sway
+    it. Unless both roles occur there, every phrase gets the one that does, or 'CLIENT'.
     """
     role = F.upper("speakertype")
     examples = training.filter(F.isnotnull("text") & role.isin(*ROLES))
@@ -27,14 +27,12 @@ def with_predicted_role(phrases: DataFrame, training: DataFrame) -> DataFrame:
         return phrases.withColumn("predicted_role", F.lit((present or ROLES)[0]))
 
     labelled = examples.select("text", (role == ROLES[1]).cast("double").alias("label"))
-    model = NaiveBayes().fit(_with_features(labelled))
+    model = NaiveBayes().fit(_with_features(labelled.distinct()))
     predicted = F.lit(list(ROLES))[F.col("prediction").cast("int")]
     scored = model.transform(_with_features(phrases))
     return scored.select(*phrases.columns, predicted.alias("predicted_role"))
 
 
 def _with_features(phrases: DataFrame) -> DataFrame:
-    pairs = NGram(n=2, inputCol="words", outputCol="pairs")
     hashing = HashingTF(numFeatures=N_FEATURES, binary=True, inputCol="terms", outputCol="features")
-    paired = pairs.transform(phrases.withColumn("words", terms("text")))
-    return hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
+    return hashing.transform(phrases.withColumn("terms", terms("text")))

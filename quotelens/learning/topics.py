@@ -5,15 +5,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.functions.text import terms
 from quotelens.operators.dialogs import speech
-from quotelens.sources.frames import empty_frame
+from quotelens.sources.frames import empty_frame, small_frame
 from quotelens.sources.scratch import stage
 
 N_TOPICS = 8
@@ -24,11 +23,12 @@ VOCABULARY_SIZE = 5_000
 MIN_WORD_LENGTH = 4
 MAX_CALL_SHARE = 0.5
 
+_SMOOTHING_CALLS = 10
 _SEED = 1
 
 
 def call_topics(phrases: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
-    """``dialog_id, topic_id, top_words`` by k-means on the calls' TF-IDF vectors.
+    """``dialog_id, topic_id, top_words`` by cosine k-means on the calls' weighted word counts.
 
     A call without any word of the vocabulary gets no row. Repeats count logarithmically, so the
     vocabulary bounds what even the longest call brings to one task.
@@ -43,10 +43,11 @@ def call_topics(phrases: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
 
     vocabulary = list(weights)
     repeats = F.array_repeat("word", (1 + F.log2("count")).cast("int"))
-    known = counts.filter(F.array_contains(F.split(F.lit(" ".join(vocabulary)), " "), F.col("word")))
+    listed = small_frame(phrases.sparkSession, zip(vocabulary), "word string")
+    known = counts.join(F.broadcast(listed), "word", "left_semi")
     bags = known.groupBy("dialog_id").agg(F.flatten(F.collect_list(repeats)).alias("words"))
-    vectors = _vectorizer(weights).transform(stage(bags, "bags"))
-    model = KMeans(k=n_topics, seed=_SEED).fit(vectors)
+    vectors = stage(_with_features(bags, weights).select("dialog_id", "features"), "vectors")
+    model = KMeans(k=n_topics, distanceMeasure="cosine", seed=_SEED).fit(vectors)
     top_words = F.lit(_top_words(np.array(model.clusterCenters()), vocabulary))
     topic = F.col("prediction")
     return model.transform(vectors).select(
@@ -72,22 +73,32 @@ def quote_rates(calls: DataFrame, topics: DataFrame, labels: DataFrame) -> DataF
 
 
 def _word_weights(counts: DataFrame) -> dict[str, float]:
-    """The inverse call frequency of the commonest words that are not too common."""
+    """The weights of the commonest words that are not too common.
+
+    A weight is the inverse call frequency times the chance that a call which has the word has it
+    again. Words that carry a topic recur within a call and greetings do not (Church, "Empirical
+    Estimates of Adaptation", 2000).
+    """
     n_calls = counts.select("dialog_id").distinct().count()
-    spread = counts.groupBy("word").agg(F.count("*").alias("n_calls"))
-    telling = spread.filter(F.col("n_calls").between(2, MAX_CALL_SHARE * n_calls))
+    spread = counts.groupBy("word").agg(
+        F.count("*").alias("n_calls"), F.count_if(F.col("count") > 1).alias("n_repeating")
+    )
+    telling = spread.filter(
+        (F.col("n_repeating") > 0) & F.col("n_calls").between(2, MAX_CALL_SHARE * n_calls)
+    )
     commonest = telling.orderBy(F.desc("n_calls"), "word").limit(VOCABULARY_SIZE)
-    return {word: math.log(n_calls / in_calls) for word, in_calls in commonest.collect()}
+    return {
+        word: math.log(n_calls / in_calls) * repeating / (in_calls + _SMOOTHING_CALLS)
+        for word, in_calls, repeating in commonest.collect()
+    }
 
 
-def _vectorizer(weights: dict[str, float]) -> PipelineModel:
-    return PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(list(weights), "words", "tf"),
-            ElementwiseProduct(scalingVec=list(weights.values()), inputCol="tf", outputCol="tfidf"),
-            Normalizer(inputCol="tfidf", outputCol="features"),
-        ]
+def _with_features(bags: DataFrame, weights: dict[str, float]) -> DataFrame:
+    counting = CountVectorizerModel.from_vocabulary(list(weights), "words", "counts")
+    weighting = ElementwiseProduct(
+        scalingVec=list(weights.values()), inputCol="counts", outputCol="features"
     )
+    return weighting.transform(counting.transform(bags))
 
 
 def _top_words(centres: np.ndarray, vocabulary: list[str]) -> list[str]:

@@ -95,11 +95,11 @@ def reply_records(replies: DataFrame) -> DataFrame:
     The struct ``fields`` keeps the same keys with their JSON types.
     """
     elements = reply_elements(replies).withColumn("fields", as_object("element", MART_COLUMNS))
-    fields = F.col("fields")
-    return elements.withColumns(
-        {
-            "is_object": fields.isNotNull(),
-            "echoed_id": as_text(fields["dialog_id"]),
-            **{name: as_text(fields[name]) for name in QUOTE_FIELDS},
-        }
+    # Seven copies of the conversion would make a generated method too large for the JIT compiler.
+    texts = F.transform(F.array("fields.*"), as_text)
+    names = ("echoed_id", *QUOTE_FIELDS)
+    return elements.withColumn("_texts", texts).select(
+        *elements.columns,
+        F.isnotnull("fields").alias("is_object"),
+        *(F.get("_texts", index).alias(name) for index, name in enumerate(names)),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.numbers import commission_percent, is_finite
 from quotelens.functions.text import is_missing, or_missing
-from quotelens.functions.variants import as_number, as_string
+from quotelens.functions.variants import as_number, is_string
 from quotelens.operators.names import with_official_names
 from quotelens.operators.replies import reply_records
 from quotelens.schemas import MART_COLUMNS, OPTIONAL_FIELDS, QUOTE_FIELDS
@@ -33,8 +33,8 @@ def check_types(records: DataFrame) -> DataFrame:
     fields = F.col("fields")
     typed = records.withColumn("transfer_commission", as_number(fields["transfer_commission"]))
     verdict = (
-        F.when(as_string(fields["competitor_bank"]).isNull(), "bank_not_text")
-        .when(as_string(fields["transfer_country"]).isNull(), "country_not_text")
+        F.when(~is_string(fields["competitor_bank"]), "bank_not_text")
+        .when(~is_string(fields["transfer_country"]), "country_not_text")
         .when(is_finite(F.col("transfer_commission")), ACCEPTED)
         .otherwise("commission_not_number")
     )

@@ -34,11 +34,9 @@ def quote_dialog_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def speaker_role_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer who said the phrases that lack a speaker, and the newer ones as a check."""
     said = table(spark, data_dir, "phrases").filter(F.isnotnull("text"))
-    deliveries = said.select("object_id", "loadedat", "speakertype", "text").distinct()
     is_past, was_missing = loaded_before(TRAINING_ENDS), F.isnull("speakertype")
-    predicted = with_predicted_role(
-        deliveries.filter(was_missing | ~is_past), training=deliveries.filter(is_past)
-    )
+    wanted = said.filter(was_missing | ~is_past).drop("dialog_entityid", "startedat").distinct()
+    predicted = with_predicted_role(wanted, training=said.filter(is_past))
     return predicted.select(
         "object_id", "loadedat", was_missing.alias("was_missing"), "predicted_role"
     )

@@ -27,6 +27,9 @@ MART = (
 )
 QUOTE_HISTORY = f"{MART}, run_date date"
 
+# What identifies one delivery of a phrase; rows that are equal in it are copies.
+DELIVERY_KEY = ("object_id", "loadedat")
+
 # The keys of a quote record, as the prompt asks for them and as the mart stores them.
 REQUIRED_FIELDS = ("transfer_country", "transfer_commission", "competitor_bank")
 OPTIONAL_FIELDS = ("fx_control_cost", "transfer_currency", "exchange_rate")

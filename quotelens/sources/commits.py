@@ -62,6 +62,15 @@ class _CommittedFolder:
         commits = self.commits()
         return commits[-1].last + 1 if commits else 0
 
+    def compact(self) -> None:
+        """Rewrite all commits but the last as one, which makes reading the whole table cheaper.
+
+        The last stays by itself, because a restarted stream may deliver that batch again.
+        """
+        older = self.commits()[:-1]
+        if len(older) > 1:
+            self._rewrite(older)
+
     def obsolete_paths(self) -> list[str]:
         """Subfolders of failed writes and compacted batches, for the owner's housekeeping."""
         live, next_batch = set(self.commits()), self.next_batch()
@@ -84,15 +93,18 @@ class _CommittedFolder:
             return self._scan(commits[-1:])
         if commits and batch < commits[-1].last:
             raise ValueError(f"{self.path} is at batch {commits[-1].last} and cannot take {batch}")
-        self._compact(commits)
+        self._compact_newest(commits)
         return self._scan([self._write(rows, batch, batch)])
 
-    def _compact(self, commits: list[Commit]) -> None:
+    def _compact_newest(self, commits: list[Commit]) -> None:
         while len(commits) >= COMPACTION_FAN_IN:
             older, newest = commits[:-COMPACTION_FAN_IN], commits[-COMPACTION_FAN_IN:]
             if newest[0].last - newest[0].first > newest[-1].last - newest[-1].first:
                 return
-            commits = [*older, self._write(self._combine(newest), newest[0].first, newest[-1].last)]
+            commits = [*older, self._rewrite(newest)]
+
+    def _rewrite(self, commits: Sequence[Commit]) -> Commit:
+        return self._write(self._combine(commits), commits[0].first, commits[-1].last)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> Commit:
         commit = Commit(first, last, f"batches-{first:010d}-{last:010d}-{uuid.uuid4().hex}")
@@ -183,10 +195,11 @@ class KeyedTable(_CommittedFolder):
     def _combine(self, commits: Sequence[Commit]) -> DataFrame:
         if len(commits) < 2:
             return self._scan(commits)
-        # The oldest commit is usually the largest and hides nothing, so it is not aggregated.
+        # The oldest commit, usually the largest, hides nothing, and nothing hides the last one.
         newest = self._scan(commits[1:]).groupBy(self.keys).agg(F.max("_batch").alias("_newest"))
-        rows = join_skewed(self._scan(commits), newest, self.keys, "left")
-        return rows.filter(F.col("_batch") == F.coalesce("_newest", "_batch")).drop("_newest")
+        older = join_skewed(self._scan(commits[:-1]), newest, self.keys, "left")
+        current = older.filter(F.col("_batch") == F.coalesce("_newest", "_batch")).drop("_newest")
+        return current.unionByName(self._scan(commits[-1:]))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Sorted keys give the files tight statistics, by which ``rows_of`` skips them.

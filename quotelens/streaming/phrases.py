@@ -14,7 +14,7 @@ from quotelens.operators.joins import keep_keys
 from quotelens.operators.mentions import Dictionary
 from quotelens.operators.transcripts import dated_transcripts
 from quotelens.plans.transcripts import transcript_table
-from quotelens.schemas import PHRASES
+from quotelens.schemas import DELIVERY_KEY, PHRASES
 from quotelens.settings import LOOKBACK_DAYS
 from quotelens.sources.commits import AppendTable, KeyedTable
 from quotelens.sources.scratch import stage
@@ -29,8 +29,6 @@ class PhraseIngest(StreamJob):
     Copies are found by a look into the tables, so they may arrive any time apart.
     """
 
-    _DELIVERY = ["object_id", "loadedat"]
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.clean = AppendTable(spark, f"{folder}/clean", PHRASES)
@@ -51,8 +49,8 @@ class PhraseIngest(StreamJob):
         deliveries = rows.distinct()
         if table.commits():
             deliveries = stage(deliveries, "deliveries")
-            landed = keep_keys(table.read(), deliveries, self._DELIVERY)
-            deliveries = deliveries.join(landed, self._DELIVERY, "left_anti")
+            landed = keep_keys(table.read(), deliveries, DELIVERY_KEY)
+            deliveries = deliveries.join(landed, list(DELIVERY_KEY), "left_anti")
         table.append(deliveries, batch)
 
 
