@@ -11,6 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The kinds of value that Spark's parser makes, with their names in the JSON standard.
+_NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE")
+_JSON_TYPES = {
+    "STRING": "string",
+    **dict.fromkeys(_NUMBER_KINDS, "number"),
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 # Fractions in this range are written without an exponent, as JSON encoders write them.
 _PLAIN_RANGE = (1e-6, 1e21)
 _PLAIN_FORMAT = "0.0" + "#" * 23
@@ -23,15 +34,8 @@ def at(value: Column | str, path: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """One of 'string', 'number', 'boolean', 'null', 'array' and 'object'."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(_is_number(kind), "number")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "VOID", "null")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
-    )
+    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
+    return names[_without_precision(_kind(value))]
 
 
 def as_array(value: Column | str) -> Column:
@@ -51,7 +55,7 @@ def as_map(value: Column | str) -> Column:
 
 def is_string(value: Column) -> Column:
     """Whether a value is there and is a JSON string."""
-    return F.schema_of_variant(value).eqNullSafe("STRING")
+    return _kind(value).eqNullSafe("STRING")
 
 
 def as_string(value: Column) -> Column:
@@ -61,17 +65,17 @@ def as_string(value: Column) -> Column:
 
 def as_integer(value: Column) -> Column:
     """A JSON number that is written without fraction or exponent and fits 64 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", _cast(value, "bigint"))
+    return F.when(_kind(value) == "BIGINT", _cast(value, "bigint"))
 
 
 def as_number(value: Column) -> Column:
     """Any JSON number, as a double."""
-    return F.when(_is_number(F.schema_of_variant(value)), _cast(value, "double"))
+    return F.when(_is_number(_kind(value)), _cast(value, "double"))
 
 
 def as_text(value: Column) -> Column:
     """A JSON string decoded, or a number spelled out: 300, 2.0, 1.50 give '300', '2.0', '1.5'."""
-    kind = F.schema_of_variant(value)
+    kind = _kind(value)
     text, number = _cast(value, "string"), _cast(value, "double")
     size = F.abs(number)
     spelled = (
@@ -89,5 +93,19 @@ def _cast(value: Column | str, data_type: str) -> Column:
     return F.try_variant_get(value, "$", data_type)
 
 
+def _kind(value: Column) -> Column:
+    # Spark describes containers recursively, so a deeply nested one would overflow the stack and
+    # end the executor. Only scalars may reach that function.
+    return (
+        F.when(_cast(value, "struct<>").isNotNull(), "OBJECT")
+        .when(as_array(value).isNotNull(), "ARRAY")
+        .otherwise(F.schema_of_variant(value))
+    )
+
+
 def _is_number(kind: Column) -> Column:
-    return F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    return _without_precision(kind).isin(*_NUMBER_KINDS)
+
+
+def _without_precision(kind: Column) -> Column:
+    return F.substring_index(kind, "(", 1)
