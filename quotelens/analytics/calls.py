@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.functions.text import fold, is_client
-from quotelens.operators.dialogs import speech, spoken_lines
+from quotelens.operators.dialogs import speech, spoken_lines, utterances
 from quotelens.operators.frequent import frequent_values
 from quotelens.operators.mentions import Dictionary
 from quotelens.operators.ordering import with_previous
@@ -19,13 +19,17 @@ def talk_stats(phrases: DataFrame) -> DataFrame:
 
     One-sided and runaway recordings show here before a model is paid to read them.
     """
-    lines = spoken_lines(phrases).select(
-        "dialog_id", "phrase_time", "speakertype", F.length("text").alias("chars")
+    rows = (
+        utterances(phrases)
+        .filter(F.isnotnull("dialog_id") & F.isnotnull("speakertype"))
+        .select("dialog_id", "phrase_time", "speakertype", F.length("text").alias("chars"))
     )
-    speaker = F.upper("speakertype")
+    # Rows without text are dropped afterwards, so that finding the hot calls reads no text.
+    has_text = F.isnotnull("chars")
+    speaker = F.when(has_text, F.upper("speakertype"))
     turns = with_previous(
-        lines, ["dialog_id"], ["phrase_time", "speakertype"], {"previous_speaker": speaker}
-    )
+        rows, ["dialog_id"], ["phrase_time", "speakertype"], {"previous_speaker": speaker}
+    ).filter(has_text)
     return turns.groupBy("dialog_id").agg(
         F.count("*").alias("n_lines"),
         F.count_if(is_client("speakertype")).alias("n_client_lines"),

@@ -102,6 +102,11 @@ def _arrivals_between_asks(replies: DataFrame, phrases: DataFrame) -> DataFrame:
         F.min("asked_at").alias("first_ask"), F.max("asked_at").alias("last_ask")
     )
     first_ask, last_ask, loadedat = F.col("first_ask"), F.col("last_ask"), F.col("loadedat")
-    lines = join_skewed(spoken_lines(phrases), spans.filter(first_ask < last_ask), ["dialog_id"])
-    between = lines.filter((loadedat > first_ask) & (loadedat <= last_ask))
+    # Joining day by day spreads a call that runs for months over many tasks.
+    days = F.explode(F.sequence(F.to_date(first_ask), F.to_date(last_ask)))
+    between = join_skewed(
+        spoken_lines(phrases).withColumn("day", F.to_date(loadedat)),
+        spans.filter(first_ask < last_ask).withColumn("day", days),
+        ["dialog_id", "day"],
+    ).filter((loadedat > first_ask) & (loadedat <= last_ask))
     return stage(between.select("dialog_id", loadedat.alias("at")), "arrivals")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelens import schemas
 from quotelens.inference.chat_service import LIVE_POLICY, TOKEN_VARIABLE, ChatEndpoint, ChatModel
-from quotelens.inference.extractor import Extractor
+from quotelens.inference.extractor import MAX_PART_CHARS, Extractor
 from quotelens.inference.models import Model
 from quotelens.inference.replay import ReplayModel
 from quotelens.inference.rule_based import offline_extractor
@@ -55,9 +55,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command is _list_queries:
         _list_queries()
         return
-    # Lets Spark split hot keys in a user's own SQL too, even at the price of another shuffle.
-    settings = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true", **dict(args.conf)}
-    with SparkSession.builder.appName("quotelens").config(map=settings).getOrCreate() as spark:
+    builder = SparkSession.builder.appName("quotelens").config(map=dict(args.conf))
+    with builder.getOrCreate() as spark:
         args.command(spark, args)
 
 
@@ -142,6 +141,9 @@ def _add_model_options(parser: argparse.ArgumentParser) -> None:
     model = parser.add_argument_group("model")
     model.add_argument("--templates", help="catalog table of prompt templates")
     model.add_argument("--template-name", default=DEFAULT_TEMPLATE)
+    model.add_argument(
+        "--part-chars", type=int, default=MAX_PART_CHARS, help="ask about longer calls in parts"
+    )
     kind = model.add_mutually_exclusive_group()
     kind.add_argument("--chat-url", help="base URL of a chat-completion service")
     kind.add_argument("--replay", metavar="TABLE", help="play back this log of replies")
@@ -247,8 +249,10 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
 def _extractor(spark: SparkSession, args: argparse.Namespace) -> Extractor:
     template = read_template(read_table(spark, _need(args, "templates")), args.template_name)
     if args.offline:
-        return offline_extractor(template, _aliases(spark, args), _market(args))
-    return Extractor(template, _model(spark, args), _check(spark, args))
+        extractor = offline_extractor(template, _aliases(spark, args), _market(args))
+    else:
+        extractor = Extractor(template, _model(spark, args), _check(spark, args))
+    return replace(extractor, part_chars=args.part_chars)
 
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> Model:

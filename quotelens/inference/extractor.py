@@ -1,4 +1,4 @@
-"""The step from transcripts to judged records, shared by the batch and streaming jobs."""
+"""The steps from spoken lines to judged records, shared by the batch and streaming jobs."""
 
 from __future__ import annotations
 
@@ -8,25 +8,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.inference.models import Model
+from quotelens.operators.joins import join_skewed
 from quotelens.operators.prompts import with_prompt
 from quotelens.operators.rules import RecordCheck, check_types, judge_replies
+from quotelens.operators.transcripts import transcript_parts
+
+# Far more than any real call says, so that only a runaway recording is ever cut.
+MAX_PART_CHARS = 1_000_000
 
 # What is kept of each model call, besides the id of the call that it was about.
 ANSWER_SCHEMA = (
-    "prompt_chars bigint, prompt_hash bigint, reply_id bigint, reply string, error_text string"
+    "char_offset bigint, prompt_chars bigint, prompt_hash bigint, reply_id bigint, reply string, "
+    "error_text string"
 )
 
 
 @dataclass(frozen=True)
 class Extractor:
-    """A prompt template, the model that answers it, and the check that its records must pass."""
+    """A prompt template, the model that answers it, and the check that its records must pass.
+
+    A call gets one prompt, unless its transcript is longer than ``part_chars``. Then it is cut
+    between lines and every part gets one: no text is lost and no task holds all of it, but the
+    model cannot connect what is said on both sides of a cut.
+    """
 
     template: str
     model: Model
     check: RecordCheck = check_types
+    part_chars: int = MAX_PART_CHARS
+
+    def assemble(self, lines: DataFrame) -> DataFrame:
+        """``dialog_id, char_offset, full_dialog_text``: the texts to ask about."""
+        return transcript_parts(lines, self.part_chars).drop("n_lines")
 
     def ask(self, transcripts: DataFrame) -> DataFrame:
-        """Replace each transcript by the model's answer, in the columns of ``ANSWER_SCHEMA``.
+        """Replace each text by the model's answer.
 
         The prompt's length and hash stay, to tell later what exactly an answer was given to.
         """
@@ -39,3 +55,10 @@ class Extractor:
     def judge(self, answers: DataFrame) -> DataFrame:
         """The records in the answers' replies, each with its verdict."""
         return judge_replies(answers, self.check)
+
+
+def complete_answers(answers: DataFrame, *attempt: str) -> DataFrame:
+    """The answers about calls none of whose parts failed in the same ``attempt`` columns."""
+    keys = ["dialog_id", *attempt]
+    failed = answers.filter(F.isnull("reply")).select(keys).distinct()
+    return join_skewed(answers, failed, keys, "left_anti")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.times import wall_clock
 from quotelens.operators.joins import keep_keys
-from quotelens.operators.ordering import with_row_number
+from quotelens.operators.ordering import with_running_total
 from quotelens.settings import CallSelection
 
 # Spoken order. Speaker and text break ties in time, so the order of input rows never matters.
@@ -29,10 +29,15 @@ def select_calls(dialogs: DataFrame, selection: CallSelection = CallSelection())
     return calls
 
 
-def speech(phrases: DataFrame) -> DataFrame:
-    """The phrases that have a text, even an empty one, under ``dialog_id`` and ``phrase_time``."""
+def utterances(phrases: DataFrame) -> DataFrame:
+    """The phrase table with ``phrase_id``, ``dialog_id`` and ``phrase_time`` under those names."""
     names = {"object_id": "phrase_id", "dialog_entityid": "dialog_id", "startedat": "phrase_time"}
-    return phrases.filter(F.isnotnull("text")).withColumnsRenamed(names)
+    return phrases.withColumnsRenamed(names)
+
+
+def speech(phrases: DataFrame) -> DataFrame:
+    """The utterances that have a text, even an empty one."""
+    return utterances(phrases).filter(F.isnotnull("text"))
 
 
 def spoken_lines(phrases: DataFrame) -> DataFrame:
@@ -56,8 +61,12 @@ def call_phrases(calls: DataFrame, phrases: DataFrame, keep_silent: bool = False
 
 def number_phrases(calls: DataFrame, phrases: DataFrame, keep_silent: bool = False) -> DataFrame:
     """``call_phrases`` with ``phrase_order``, which counts a call's rows from 1 in spoken order."""
-    spoken = call_phrases(calls, phrases)
-    numbered = with_row_number(spoken, ["dialog_id"], PHRASE_ORDER, "phrase_order")
+    rows = of_calls(utterances(phrases), calls).select("dialog_id", *PHRASE_ORDER)
+    # Rows without text are dropped afterwards, so that finding the hot calls reads only ids.
+    has_text = F.isnotnull("text")
+    numbered = with_running_total(
+        rows, ["dialog_id"], PHRASE_ORDER, has_text.cast("int"), "phrase_order"
+    ).filter(has_text)
     if keep_silent:
         numbered = _with_silent_calls(numbered, calls, phrases)
     return numbered.withColumn("phrase_order", F.coalesce("phrase_order", F.lit(1)).cast("int"))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelens.functions.times import wall_clock
+
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 _ROW_OVERHEAD_BYTES = 16
+_FORCE_SPLIT_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def join_skewed(
@@ -31,6 +35,17 @@ def join_skewed(
     )
 
 
+@contextmanager
+def splitting_hot_keys(spark: SparkSession) -> Iterator[None]:
+    """Let Spark split hot keys in any join that runs in the block, such as one in a user's SQL."""
+    before = spark.conf.get(_FORCE_SPLIT_SETTING)
+    spark.conf.set(_FORCE_SPLIT_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FORCE_SPLIT_SETTING, before)
+
+
 def keep_keys(
     rows: DataFrame,
     wanted: DataFrame,
@@ -39,16 +54,17 @@ def keep_keys(
 ) -> DataFrame:
     """The rows of a large table whose keys occur in ``wanted``.
 
-    ``wanted`` is measured first, so it should be cheap to read. The range of its first key, a
-    number or a string, is pushed into the scan: where ids grow with time, a week's run skips the
-    files of all other weeks. Its keys are broadcast if they fit ``max_broadcast_bytes`` and
-    joined by a shuffle if not.
+    ``wanted`` is measured first, so it should be cheap to read. The range of its first key is
+    pushed into the scan: where ids grow with time, a week's run skips the files of earlier weeks.
+    Its keys are broadcast if they fit ``max_broadcast_bytes`` and joined by a shuffle if not.
     """
     wanted = wanted.select(*keys)
     row_bytes = F.octet_length(F.concat_ws("", *keys)) + _ROW_OVERHEAD_BYTES
     size, low, high = wanted.agg(F.sum(row_bytes), F.min(keys[0]), F.max(keys[0])).first()
     if low is None:
         return rows.limit(0)
+    if dict(wanted.dtypes)[keys[0]] == "timestamp_ntz":
+        low, high = wall_clock(low), wall_clock(high)
     in_range = rows.filter(F.col(keys[0]).between(low, high))
     if size <= max_broadcast_bytes:
         kept = in_range.join(F.broadcast(wanted), list(keys), "left_semi")

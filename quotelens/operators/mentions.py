@@ -77,7 +77,8 @@ class Dictionary:
 
 def competitor_dictionary(aliases: DataFrame, market: Market) -> Dictionary:
     """The spellings of all banks but the own one, labelled with their official names."""
-    competitors = aliases.filter((F.col("kind") == "bank") & (F.col("canonical") != market.own_bank))
+    banks = aliases.filter(F.col("kind") == "bank")
+    competitors = banks.filter(F.col("canonical") != market.own_bank)
     return Dictionary(competitors.withColumnRenamed("canonical", "label"))
 
 

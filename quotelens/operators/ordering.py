@@ -1,8 +1,8 @@
 """Row numbers, running totals and previous values in groups of any size.
 
-A plain window sends each group to one task. Here the groups are counted first. Ordinary ones do
-go through a plain window; hot ones are cut into consecutive slices by a range shuffle, each
-slice is windowed by itself, and a summary of the slices before it is added on.
+A plain window sends each group to one task. Here the groups are counted first, in a pass over
+their keys. Ordinary ones do go through a plain window; hot ones are cut into consecutive slices by
+a range shuffle, each slice is windowed by itself, and a summary of the slices before it is added.
 
 ``order`` always means ascending, with nulls first.
 """
@@ -12,13 +12,15 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.sources.scratch import stage
 
-# A group with more rows than this is cut into slices of about this size.
-SLICE_ROWS = 100_000
+# A group with more rows than this is hot. Its slices are a few times smaller, since several of
+# them may be hashed to one task.
+HOT_ROWS = 100_000
+_SLICES_PER_HOT_ROWS = 4
 
 # Bounds the number of slices and of sliced groups, and with them the broadcast summary. Beyond
 # it slices grow, and any group that is left whole holds less than 1/20,000 of the rows.
@@ -30,10 +32,10 @@ def with_row_number(
     keys: Sequence[str],
     order: Sequence[str],
     name: str,
-    slice_rows: int = SLICE_ROWS,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Number each group's rows 1, 2, 3, ...; with no keys, the whole table's."""
-    return with_running_total(rows, keys, order, F.lit(1), name, slice_rows=slice_rows)
+    return with_running_total(rows, keys, order, F.lit(1), name, hot_rows=hot_rows)
 
 
 def with_running_total(
@@ -43,13 +45,13 @@ def with_running_total(
     weight: Column,
     name: str,
     group_total: str | None = None,
-    slice_rows: int = SLICE_ROWS,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Add the sum of ``weight`` up to and including each row, and optionally the group's sum."""
-    groups = _SlicedGroups(rows, keys, order, slice_rows)
+    groups = _SlicedGroups(rows, keys, order, hot_rows)
 
     def summarize(hot: DataFrame) -> DataFrame:
-        slices = hot.groupBy(*keys, "_slice").agg(F.sum(weight).alias("_sum"))
+        slices = hot.groupBy(*groups.slice_key).agg(F.sum(weight).alias("_sum"))
         before = F.sum("_sum").over(groups.earlier_slices)
         others = F.sum("_sum").over(groups.all_slices) - F.col("_sum")
         return slices.withColumns({"_before": before, "_others": others}).drop("_sum")
@@ -70,13 +72,13 @@ def with_previous(
     keys: Sequence[str],
     order: Sequence[str],
     values: Mapping[str, Column],
-    slice_rows: int = SLICE_ROWS,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Add, for each named expression, its last non-null value among the group's earlier rows.
 
     Rows that tie in ``order`` must agree in the values.
     """
-    groups = _SlicedGroups(rows, keys, order, slice_rows)
+    groups = _SlicedGroups(rows, keys, order, hot_rows)
     carried = {name: f"_carried_{name}" for name in values}
 
     def summarize(hot: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def with_previous(
             F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(carried[name])
             for name, value in values.items()
         ]
-        slices = hot.groupBy(*keys, "_slice").agg(*lasts)
+        slices = hot.groupBy(*groups.slice_key).agg(*lasts)
         return slices.withColumns(
             {last: F.last(last, True).over(groups.earlier_slices) for last in carried.values()}
         )
@@ -97,37 +99,39 @@ def with_previous(
 
 
 class _SlicedGroups:
-    """A table split into its ordinary groups and the slices of its hot ones."""
+    """A table as its ordinary groups and the slices of its hot ones; without keys, all is hot."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int):
-        self._keys = keys
-        self.in_slice: WindowSpec = Window.partitionBy(*keys, "_slice").orderBy(*order)
-        slices = Window.partitionBy(*keys).orderBy("_slice")
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_rows: int):
+        self.slice_key = ["_group", *keys, "_slice"]
+        slices = Window.partitionBy("_group", *keys).orderBy("_slice")
         self.earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
         self.all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
         # A hash stands for the group: a collision merely slices one more group.
         group = F.xxhash64(F.lit(0), *keys)
         sizes = rows.groupBy(group.alias("_group")).count()
-        largest = sizes.filter(F.col("count") > slice_rows).orderBy(F.desc("count"))
+        largest = sizes.filter(F.col("count") > (hot_rows if keys else 0)).orderBy(F.desc("count"))
         hot_sizes = dict(largest.limit(MAX_SLICES).collect())
         self.any_hot = bool(hot_sizes)
 
-        self._ordinary = rows.withColumn("_slice", F.lit(0))
+        self._ordinary = rows
+        self.in_slice = Window.partitionBy(*keys).orderBy(*order)
         if self.any_hot:
             is_hot = group.isin(list(hot_sizes))
-            n_slices = min(math.ceil(sum(hot_sizes.values()) / slice_rows), MAX_SLICES)
-            self._ordinary = self._ordinary.filter(~is_hot)
-            self._hot = _cut(rows.filter(is_hot), [*keys, *order], n_slices)
+            n_slices = math.ceil(sum(hot_sizes.values()) / hot_rows) * _SLICES_PER_HOT_ROWS
+            self._ordinary = rows.filter(~is_hot).withColumn("_slice", F.lit(0))
+            hot = rows.filter(is_hot).withColumn("_group", group)
+            self._hot = _cut(hot, [*keys, *order], min(n_slices, MAX_SLICES))
+            self.in_slice = self.in_slice.partitionBy(*keys, "_slice")
 
     def rows(self, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """All rows with their slice; those of hot groups also with their slice's summary."""
         if not self.any_hot:
             return self._ordinary
         # Inside a struct, null keys compare as equal, as they do in a window.
-        identity = F.struct(*self._keys, "_slice")
-        summary = summarize(self._hot).withColumn("_id", identity).drop(*self._keys, "_slice")
-        hot = self._hot.withColumn("_id", identity).join(F.broadcast(summary), "_id").drop("_id")
+        identity = F.struct(*self.slice_key)
+        summary = summarize(self._hot).withColumn("_id", identity).drop(*self.slice_key)
+        hot = self._hot.withColumn("_id", identity).join(F.broadcast(summary), "_id")
         return self._ordinary.unionByName(hot, allowMissingColumns=True)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.operators.ordering import SLICE_ROWS, with_running_total
+from quotelens.operators.ordering import HOT_ROWS, with_running_total
 from quotelens.sources.scratch import stage
 
 # The rank error of an estimated percentile is at most the inverse of this.
@@ -19,7 +19,7 @@ def describe(
     keys: Sequence[str],
     value: str,
     percents: Sequence[int] = (50,),
-    slice_rows: int = SLICE_ROWS,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Per group, ``n``, ``min``, ``mean``, ``max`` and a column such as ``p50`` for each percent.
 
@@ -29,7 +29,7 @@ def describe(
     """
     counts = rows.filter(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_n"))
     ranked = with_running_total(
-        stage(counts, "histogram"), keys, [value], F.col("_n"), "_rank", "_size", slice_rows
+        stage(counts, "histogram"), keys, [value], F.col("_n"), "_rank", "_size", hot_rows
     )
     percentiles = [
         F.min(F.when(F.col("_rank") * 100 >= F.col("_size") * p, F.col(value))).alias(f"p{p}")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.functions.text import speaker_line
-from quotelens.operators.dialogs import PHRASE_ORDER, call_phrases
+from quotelens.operators.dialogs import PHRASE_ORDER, call_phrases, of_calls, utterances
 from quotelens.operators.ordering import with_running_total
 
 LINE_BREAK = "\n"
@@ -37,16 +37,20 @@ def line_width() -> Column:
     return F.length(speaker_line("speakertype", "text")) + len(LINE_BREAK)
 
 
+def transcript_rows(calls: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The calls' utterances plus an empty row each, so that silent calls get '' without a join."""
+    said = of_calls(utterances(phrases), calls).select("dialog_id", *PHRASE_ORDER)
+    return said.unionByName(calls.select("dialog_id"), allowMissingColumns=True)
+
+
 def call_transcripts(calls: DataFrame, phrases: DataFrame, keep_silent: bool = True) -> DataFrame:
     """``dialog_id, full_dialog_text`` for the given calls.
 
     A call none of whose phrases has a text gets '' with ``keep_silent`` and no row without.
     A transcript is one value and must fit in one task; ``transcript_parts`` has no such limit.
     """
-    spoken = call_phrases(calls, phrases)
-    if keep_silent:
-        spoken = spoken.unionByName(calls.select("dialog_id"), allowMissingColumns=True)
-    return spoken.groupBy("dialog_id").agg(transcript())
+    rows = transcript_rows(calls, phrases) if keep_silent else call_phrases(calls, phrases)
+    return rows.groupBy("dialog_id").agg(transcript())
 
 
 def log_transcripts(
@@ -75,11 +79,13 @@ def transcript_parts(lines: DataFrame, part_chars: int) -> DataFrame:
     longer than that by less than its last line. ``char_offset`` is where it starts in the whole
     transcript, which is the parts in that order joined by line breaks.
     """
-    placed = with_running_total(
-        lines.select("dialog_id", *PHRASE_ORDER), ["dialog_id"], PHRASE_ORDER, line_width(), "_end"
-    ).withColumn("_start", F.col("_end") - line_width())
-    stretch = F.floor(F.col("_start") / part_chars).alias("_stretch")
-    parts = placed.groupBy("dialog_id", stretch).agg(
-        F.min("_start").alias("char_offset"), transcript(), F.count("*").alias("n_lines")
+    width = F.coalesce(line_width(), F.lit(0)).alias("_width")
+    measured = lines.select("dialog_id", *PHRASE_ORDER, width)
+    placed = with_running_total(measured, ["dialog_id"], PHRASE_ORDER, F.col("_width"), "_end")
+    start = F.col("_end") - F.col("_width")
+    parts = placed.groupBy("dialog_id", F.floor(start / part_chars).alias("_stretch")).agg(
+        F.min(start).alias("char_offset"),
+        transcript(),
+        F.count_if(F.col("_width") > 0).alias("n_lines"),
     )
     return parts.drop("_stretch")

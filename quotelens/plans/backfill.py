@@ -9,6 +9,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.operators.dialogs import select_calls
+from quotelens.operators.joins import join_skewed
 from quotelens.plans.quote_mart import QuoteMartJob
 from quotelens.settings import LOOKBACK_DAYS, CallSelection
 from quotelens.sources.snapshots import SnapshotTable
@@ -55,7 +56,7 @@ def backfill(
             .select("dialog_id", _window_start(start, window_days))
             .filter(F.col("window_start").isin(batch))
         )
-        job.publish(job.ask(calls, phrases).join(calls, "dialog_id"), table)
+        job.publish(join_skewed(job.ask(calls, phrases), calls, ["dialog_id"]), table)
     return table
 
 

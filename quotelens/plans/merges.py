@@ -17,7 +17,7 @@ def phrase_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def merge_phrases(table: KeyedTable, deliveries: DataFrame) -> None:
     """Insert new phrases and update known ones; the delivery that was loaded last wins whole."""
-    arrived = deliveries.withColumn("first_loadedat", F.col("loadedat")).select(table.columns)
+    arrived = deliveries.withColumn("first_loadedat", F.col("loadedat")).select(table.schema.names)
     versions = arrived.unionByName(table.rows_of(deliveries))
     content = F.struct(*versions.drop("object_id", "first_loadedat").columns)
     merged = versions.groupBy("object_id").agg(
@@ -34,7 +34,7 @@ def current_mart(spark: SparkSession, path: str) -> KeyedTable:
 
 def merge_runs(table: KeyedTable, runs: DataFrame) -> None:
     """Let whole runs replace the rows of the calls that they hold, unless those are newer."""
-    arrived = runs.withColumn("first_run_date", F.col("run_date")).select(table.columns)
+    arrived = runs.withColumn("first_run_date", F.col("run_date")).select(table.schema.names)
     rows = arrived.withColumn("is_new", F.lit(True)).unionByName(
         table.rows_of(runs).withColumn("is_new", F.lit(False))
     )

@@ -5,21 +5,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.inference.extractor import ANSWER_SCHEMA, Extractor
+from quotelens.inference.extractor import ANSWER_SCHEMA, Extractor, complete_answers
 from quotelens.operators.dialogs import select_calls
-from quotelens.operators.replies import answered
+from quotelens.operators.joins import join_skewed
 from quotelens.operators.rules import ACCEPTED, accepted, rejected
-from quotelens.operators.transcripts import call_transcripts, transcript_parts
+from quotelens.operators.transcripts import transcript_rows
 from quotelens.schemas import MART_COLUMNS
 from quotelens.settings import LOOKBACK_DAYS, CallSelection
 from quotelens.sources.catalog import CallTables
 from quotelens.sources.commits import AppendTable
-from quotelens.sources.scratch import scratch_path, stage
+from quotelens.sources.scratch import scratch_path
 from quotelens.sources.sinks import write_folder
 from quotelens.sources.snapshots import SnapshotTable
 
@@ -51,7 +51,7 @@ class QuoteMartJob:
 
     ``work_dir`` belongs to one run and outlives it. Its ``answers`` are the model's replies, and
     its ``records`` are what was read from them, accepted or quarantined. Running again with the
-    same folder resumes: only calls without a stored reply are asked about.
+    same folder resumes: only calls without a complete stored answer are asked about.
 
     The calls are asked about in ``waves``, each stored as soon as it is complete, so a run that
     dies loses one wave of paid answers at most.
@@ -67,38 +67,46 @@ class QuoteMartJob:
         self, spark: SparkSession, segment: str, run_time: datetime, days: int = LOOKBACK_DAYS
     ) -> MartRun:
         """Mine the segment's calls since midnight ``days`` days ago into the run day's snapshot."""
+        selection = CallSelection.calendar_lookback(segment, run_time, days)
+        return self.mine(spark, selection, run_time.date())
+
+    def mine(self, spark: SparkSession, selection: CallSelection, run_date: date) -> MartRun:
+        """Mine any selection of calls into the snapshot of ``run_date``."""
         dialogs, phrases = self.sources.read(spark)
-        calls = select_calls(dialogs, CallSelection.calendar_lookback(segment, run_time, days))
-        answers = self.ask(calls, phrases).withColumn("run_date", F.lit(run_time.date()))
-        return self.publish(answers, SnapshotTable(spark, self.target, "run_date"))
+        answers = self.ask(select_calls(dialogs, selection), phrases)
+        table = SnapshotTable(spark, self.target, "run_date")
+        return self.publish(answers.withColumn("run_date", F.lit(run_date)), table)
 
     def ask(self, calls: DataFrame, phrases: DataFrame) -> DataFrame:
-        """One stored answer per call; ``was_staged`` marks those that an earlier attempt got."""
+        """The stored answer for each call; ``was_staged`` marks those of an earlier attempt."""
         store = self._answer_store(calls)
-        staged = answered(store.read()).join(calls, "dialog_id", "left_semi")
-        pending = calls.join(staged, "dialog_id", "left_anti")
+        complete = complete_answers(store.read(), "batch")
+        staged = join_skewed(complete, calls, ["dialog_id"], "left_semi")
+        pending = calls.join(staged.filter(F.col("char_offset") == 0), "dialog_id", "left_anti")
         answers = staged.withColumn("was_staged", F.lit(True))
-        for wave in self._in_waves(call_transcripts(pending, phrases)):
-            fresh = store.append(self.extractor.ask(wave))
+        for wave in self._in_waves(self.extractor.assemble(transcript_rows(pending, phrases))):
+            batch = store.next_batch()
+            fresh = store.append(self.extractor.ask(wave).withColumn("batch", F.lit(batch)), batch)
             n_asked, n_failed = fresh.agg(F.count("*"), F.count_if(F.isnull("reply"))).first()
             level = logging.WARNING if n_failed else logging.INFO
-            log.log(level, "asked the model about %d calls; %d failed", n_asked, n_failed)
+            log.log(level, "sent %d prompts to the model; %d failed", n_asked, n_failed)
             answers = answers.unionByName(fresh.withColumn("was_staged", F.lit(False)))
         return answers
 
     def publish(self, answers: DataFrame, table: SnapshotTable) -> MartRun:
         """Judge the records of answers that carry the table's snapshot column, and publish them."""
-        judged = self.extractor.judge(answers.select("dialog_id", table.snapshot_column, "reply"))
+        replies = answers.select("dialog_id", "char_offset", table.snapshot_column, "reply")
         outcome = F.when(F.col("verdict") == ACCEPTED, ACCEPTED).otherwise("quarantined")
+        judged = self.extractor.judge(replies).withColumn("outcome", outcome)
         folder = f"{self.work_dir}/records/{self._answer_store(answers).next_batch():05d}"
-        records = write_folder(judged.withColumn("outcome", outcome), folder, ["outcome"])
+        records = write_folder(judged, folder, ["outcome"])
         quotes = records.filter(F.col("outcome") == ACCEPTED)
         n_published = table.publish(quotes.select(*MART_COLUMNS, table.snapshot_column))
         return MartRun(answers, records, n_published)
 
     def _answer_store(self, calls: DataFrame) -> AppendTable:
         id_type = dict(calls.dtypes)["dialog_id"]
-        schema = f"dialog_id {id_type}, {ANSWER_SCHEMA}"
+        schema = f"dialog_id {id_type}, {ANSWER_SCHEMA}, batch bigint"
         return AppendTable(calls.sparkSession, f"{self.work_dir}/answers", schema)
 
     def _in_waves(self, transcripts: DataFrame) -> Iterator[DataFrame]:
@@ -109,14 +117,3 @@ class QuoteMartJob:
         stored = write_folder(spread, scratch_path(spread.sparkSession, "transcripts"), ["wave"])
         for wave in range(self.waves):
             yield stored.filter(F.col("wave") == wave).drop("wave")
-
-
-def mine_in_parts(lines: DataFrame, extractor: Extractor, part_chars: int) -> DataFrame:
-    """Judged records from calls of any length, asking the model once per transcript part.
-
-    This is for recordings that outgrow the model's context or a single task. The price is that
-    the model cannot connect what is said on both sides of a cut.
-    """
-    parts = transcript_parts(lines, part_chars).drop("n_lines")
-    answers = stage(extractor.ask(parts), "answers")
-    return extractor.judge(answers.select("dialog_id", "char_offset", "reply"))

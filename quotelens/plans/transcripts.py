@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.times import wall_clock
 from quotelens.operators.dialogs import of_calls, select_calls, spoken_lines
+from quotelens.operators.joins import splitting_hot_keys
 from quotelens.operators.transcripts import call_transcripts, dated_transcripts
 from quotelens.plans.etl import EtlRun, run_etl
 from quotelens.settings import LOOKBACK_DAYS, CallSelection
@@ -40,7 +41,7 @@ def extract_transcripts(
     ``dialogs`` and ``phrases``, and the selection as the strings ``:segment`` and ``:start``.
     """
     statement = statement or os.environ.get(EXTRACTION_SQL_SETTING, "").strip()
-    with extracting("the calls"):
+    with extracting("the calls"), splitting_hot_keys(spark):
         if statement:
             start = selection.start and selection.start.isoformat()
             rows = sources.query(spark, statement, segment=selection.segment, start=start)

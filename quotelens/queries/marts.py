@@ -15,12 +15,13 @@ from quotelens.inference.chat_service import ChatEndpoint, ChatModel
 from quotelens.inference.extractor import Extractor
 from quotelens.inference.replay import ReplayModel
 from quotelens.inference.rule_based import offline_extractor
-from quotelens.operators.dialogs import of_calls, spoken_lines
-from quotelens.operators.rules import QuoteRules, RecordCheck, accepted, check_types
+from quotelens.operators.dialogs import of_calls
+from quotelens.operators.rules import QuoteRules, RecordCheck, check_types
 from quotelens.plans.backfill import backfill
 from quotelens.plans.merges import current_mart, merge_runs
-from quotelens.plans.quote_mart import QuoteMartJob, mine_in_parts
+from quotelens.plans.quote_mart import QuoteMartJob
 from quotelens.queries.context import (
+    ALL_CALLS,
     INITIAL_DATE,
     LAST_WEEK,
     MARKET,
@@ -48,7 +49,7 @@ FIRST_MERGED_RUN = date(2026, 1, 5)
 
 
 def quote_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn last week's calls into the quote mart, with the model's answers replayed from its log."""
+    """Turn last week's calls into the quote mart, with the model's logged answers replayed."""
     return _run(spark, data_dir, _replayed(spark, data_dir, LAST_WEEK))
 
 
@@ -73,8 +74,9 @@ def quote_mart_live_model(
 
 def quote_mart_all_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stand-in's quotes from every call, however long, by asking about long ones in parts."""
-    lines = spoken_lines(table(spark, data_dir, "phrases"))
-    return accepted(mine_in_parts(lines, _offline(spark, data_dir), PART_CHARS))
+    job = _job(spark, data_dir, replace(_offline(spark, data_dir), part_chars=PART_CHARS))
+    job.mine(spark, ALL_CALLS, RUN_TIME.date())
+    return _published(spark, job, MART)
 
 
 def quote_mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

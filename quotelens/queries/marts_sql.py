@@ -18,7 +18,7 @@ FROM {sql.judged(sql.records(_WEEKS_REPLIES))} WHERE verdict = 'accepted'
 
 QUOTE_MART_OFFLINE_MODEL = sql.spoken_quotes(f"dialog_id IN {sql.ids(sql.IN_LAST_WEEK)}")
 
-QUOTE_MART_ALL_CALLS = sql.spoken_quotes("true")
+QUOTE_MART_ALL_CALLS = sql.spoken_quotes(f"dialog_id IN {sql.ids('true')}")
 
 QUOTE_MART_BACKFILL = f"""
 SELECT window_start, {sql.MART_COLUMNS}

@@ -63,7 +63,7 @@ def model_call_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_reask_until_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ask the replayed model again, up to three times, where its answer failed or was unreadable."""
+    """Ask the replayed model again, up to three times, where its answer was of no use."""
     model = SuccessiveReplayModel(table(spark, data_dir, "replies"), MAX_RETRIES + 1)
     answers = ask_until_parsed(model.known_calls(), model).withColumnRenamed("attempt", "attempts")
     return answers.select("dialog_id", "attempts", "reply_id", "status", "n_records")

@@ -79,11 +79,11 @@ def custom_sql_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validated_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every call's lines through a validated extract, transform and load; report the sizes."""
+    """Store all calls' lines by a validated extract, transform and load, and report the sizes."""
     line = speaker_line("speakertype", "text").alias("line")
 
     def to_lines(spoken: DataFrame) -> DataFrame:
-        return spoken.filter(spoken.speakertype.isNotNull()).select("dialog_id", "phrase_time", line)
+        return spoken.dropna(subset="speakertype").select("dialog_id", "phrase_time", line)
 
     run = run_etl(
         extract=lambda: call_phrases(calls(spark, data_dir), table(spark, data_dir, "phrases")),
@@ -118,7 +118,7 @@ def transcript_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transcripts from another conversation log, which is ordered by turn number and not by time."""
+    """Transcripts from another conversation log, which is ordered by turn and not by time."""
     log = table(spark, data_dir, "conversations")
     return transcripts.log_transcripts(log, "conv_id", "turn", "role", "text")
 

@@ -44,7 +44,7 @@ def as_struct(schema: str | StructType) -> StructType:
 
 
 def require_columns(rows: DataFrame, schema: str | StructType, table: str) -> None:
-    """Raise a ``SchemaError`` that lists every column of ``schema`` that ``rows`` does not match."""
+    """Raise a ``SchemaError`` naming every column of ``schema`` that ``rows`` does not match."""
     found = dict(rows.dtypes)
     faults = []
     for field in as_struct(schema):

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ from quotelens.schemas import as_struct
 from quotelens.sources.folders import Folder
 from quotelens.sources.frames import empty_frame
 from quotelens.sources.scratch import stage
+from quotelens.sources.sinks import write_folder
 
 # This many commits of equal span are rewritten as one, which keeps both the number of folders
 # to read and the number of times that a row is rewritten logarithmic in the number of batches.
@@ -39,15 +42,23 @@ class Commit(NamedTuple):
     name: str
 
 
-class _CommittedFolder:
-    """Numbered batches in a folder; subclasses say how several batches combine."""
+class BatchTable(ABC):
+    """Numbered batches in a folder; subclasses say what a batch means."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._schema = schema.toNullable()
+        self.schema = as_struct(schema).toNullable()
         self._folder = Folder(spark, path)
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as it is now; later commits do not change the returned frame."""
+
+    @abstractmethod
+    def _write_combined(self, commits: Sequence[Commit], folder: str) -> None:
+        """Write to ``folder`` what has the same effect as the successive ``commits``."""
+
     def commits(self) -> list[Commit]:
         """The commits that make up the table, oldest first."""
         live: list[Commit] = []
@@ -63,13 +74,10 @@ class _CommittedFolder:
         return commits[-1].last + 1 if commits else 0
 
     def compact(self) -> None:
-        """Rewrite all commits but the last as one, which makes reading the whole table cheaper.
-
-        The last stays by itself, because a restarted stream may deliver that batch again.
-        """
+        """Rewrite all commits but the last as one; a restarted stream may need the last alone."""
         older = self.commits()[:-1]
         if len(older) > 1:
-            self._rewrite(older)
+            self._combine(older)
 
     def obsolete_paths(self) -> list[str]:
         """Subfolders of failed writes and compacted batches, for the owner's housekeeping."""
@@ -77,90 +85,87 @@ class _CommittedFolder:
         obsolete = [c for c in self._subfolders() if c not in live and c.last < next_batch - 1]
         return [f"{self.path}/{commit.name}" for commit in sorted(obsolete)]
 
-    def _subfolders(self) -> list[Commit]:
-        matches = filter(None, map(_COMMIT_NAME.fullmatch, self._folder.names()))
-        return [Commit(int(match[1]), int(match[2]), match[0]) for match in matches]
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
-            return empty_frame(self.spark, self._schema)
-        paths = [f"{self.path}/{commit.name}" for commit in commits]
-        return self.spark.read.schema(self._schema).parquet(*paths)
-
-    def _commit(self, rows: DataFrame, batch: int) -> DataFrame:
+    def _commit(self, batch: int, write: Callable[[str], None]) -> Commit:
+        """Let ``write`` fill a new folder for the batch, unless the batch is stored already."""
         commits = self.commits()
         if commits and batch == commits[-1].last:
-            return self._scan(commits[-1:])
+            return commits[-1]
         if commits and batch < commits[-1].last:
             raise ValueError(f"{self.path} is at batch {commits[-1].last} and cannot take {batch}")
         self._compact_newest(commits)
-        return self._scan([self._write(rows, batch, batch)])
+        return self._new_commit(batch, batch, write)
 
     def _compact_newest(self, commits: list[Commit]) -> None:
         while len(commits) >= COMPACTION_FAN_IN:
             older, newest = commits[:-COMPACTION_FAN_IN], commits[-COMPACTION_FAN_IN:]
             if newest[0].last - newest[0].first > newest[-1].last - newest[-1].first:
                 return
-            commits = [*older, self._rewrite(newest)]
+            commits = [*older, self._combine(newest)]
 
-    def _rewrite(self, commits: Sequence[Commit]) -> Commit:
-        return self._write(self._combine(commits), commits[0].first, commits[-1].last)
+    def _combine(self, commits: Sequence[Commit]) -> Commit:
+        write = partial(self._write_combined, commits)
+        return self._new_commit(commits[0].first, commits[-1].last, write)
 
-    def _write(self, rows: DataFrame, first: int, last: int) -> Commit:
+    def _new_commit(self, first: int, last: int, write: Callable[[str], None]) -> Commit:
         commit = Commit(first, last, f"batches-{first:010d}-{last:010d}-{uuid.uuid4().hex}")
-        self._arrange(rows.select(self._schema.names).to(self._schema)).write.parquet(
-            f"{self.path}/{commit.name}"
-        )
+        write(f"{self.path}/{commit.name}")
         self._folder.touch(f"{commit.name}/{_MARKER}")
         return commit
 
-    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._scan(commits)
+    def _subfolders(self) -> list[Commit]:
+        matches = filter(None, map(_COMMIT_NAME.fullmatch, self._folder.names()))
+        return [Commit(int(match[1]), int(match[2]), match[0]) for match in matches]
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def _scan(self, commits: Sequence[Commit], part: str, schema: StructType) -> DataFrame:
+        if not commits:
+            return empty_frame(self.spark, schema)
+        paths = [f"{self.path}/{commit.name}/{part}" for commit in commits]
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
-class AppendTable(_CommittedFolder):
+class AppendTable(BatchTable):
     """A table that only grows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
-        super().__init__(spark, path, as_struct(schema))
-
     def read(self) -> DataFrame:
-        """All rows."""
-        return self._scan(self.commits())
+        return self._rows(self.commits())
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows, unless ``batch`` is already stored, and return that batch as stored."""
-        return self._commit(rows, self.next_batch() if batch is None else batch)
+        batch = self.next_batch() if batch is None else batch
+        return self._rows([self._commit(batch, partial(self._write, rows))])
 
+    def _write_combined(self, commits: Sequence[Commit], folder: str) -> None:
+        self._write(self._rows(commits), folder)
 
-class KeyedTable(_CommittedFolder):
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        _conform(rows, self.schema).write.parquet(f"{folder}/rows")
+
+    def _rows(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._scan(commits, "rows", self.schema)
+
+
+class KeyedTable(BatchTable):
     """A table in which a batch replaces all rows of the keys that it holds.
 
-    A write costs as much as its batch, not as much as the table: newer batches hide the rows of
-    older ones when the table is read. Keys must not be null; a key may have any number of rows.
+    The table is not rewritten for that. Each commit but the first lists the stored keys that it
+    ``replaced``, and a read leaves their older rows out. New keys, by far the most, are on no such
+    list. Keys must not be null; a key may have any number of rows.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str]
     ):
-        visible = as_struct(schema)
-        stored = StructType(list(visible)).add("_batch", "long").add("_deleted", "boolean")
-        super().__init__(spark, path, stored)
+        super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self.columns = visible.names
+        self._row_schema = StructType(list(self.schema)).add("_batch", "long")
+        self._key_schema = StructType([self.schema[key] for key in keys]).add("_replaced", "long")
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._visible(self._combine(self.commits()))
+        return self._current_rows(self.commits()).select(self.schema.names)
 
     def rows_of(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``wanted``."""
-        if not self.commits():
-            return self.read()
-        return keep_keys(self.read(), wanted, self.keys).select(self.columns)
+        return keep_keys(self.read(), wanted, self.keys) if self.commits() else self.read()
 
     def upsert(
         self, rows: DataFrame, batch: int | None = None, clearing: DataFrame | None = None
@@ -171,11 +176,17 @@ class KeyedTable(_CommittedFolder):
         already stored, nothing is written.
         """
         batch = self.next_batch() if batch is None else batch
-        changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
-        if clearing is not None:
-            deletions = clearing.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        return self._visible(self._commit(changes.withColumn("_batch", F.lit(batch)), batch))
+
+        def write(folder: str) -> None:
+            written = self._write_rows(rows.withColumn("_batch", F.lit(batch)), folder)
+            keys = written.select(self.keys)
+            if clearing is not None:
+                keys = keys.unionByName(clearing.select(self.keys))
+            if earlier := self.commits():
+                replaced = keep_keys(self._rows(earlier).select(self.keys), keys, self.keys)
+                self._write_keys(replaced.distinct().withColumn("_replaced", F.lit(batch)), folder)
+
+        return self._rows([self._commit(batch, write)]).select(self.schema.names)
 
     def merge(
         self,
@@ -189,18 +200,33 @@ class KeyedTable(_CommittedFolder):
             rows = rows.unionByName(self.rows_of(rows))
         return self.upsert(combine(rows), batch)
 
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.filter(~F.col("_deleted")).select(self.columns)
+    def _write_combined(self, commits: Sequence[Commit], folder: str) -> None:
+        self._write_rows(self._current_rows(commits), folder)
+        if commits[0] != self.commits()[0]:
+            self._write_keys(self._replaced_keys(commits), folder)
+
+    def _write_rows(self, rows: DataFrame, folder: str) -> DataFrame:
+        # Sorted keys give the files tight statistics, by which a search for some keys skips them.
+        in_order = _conform(rows, self._row_schema).sortWithinPartitions(self.keys)
+        return write_folder(in_order, f"{folder}/rows")
+
+    def _write_keys(self, keys: DataFrame, folder: str) -> None:
+        _conform(keys, self._key_schema).write.parquet(f"{folder}/replaced")
+
+    def _rows(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._scan(commits, "rows", self._row_schema)
 
-    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
+    def _replaced_keys(self, commits: Sequence[Commit]) -> DataFrame:
+        listed = self._scan(commits, "replaced", self._key_schema)
+        return listed.groupBy(self.keys).agg(F.max("_replaced").alias("_replaced"))
+
+    def _current_rows(self, commits: Sequence[Commit]) -> DataFrame:
         if len(commits) < 2:
-            return self._scan(commits)
-        # The oldest commit, usually the largest, hides nothing, and nothing hides the last one.
-        newest = self._scan(commits[1:]).groupBy(self.keys).agg(F.max("_batch").alias("_newest"))
-        older = join_skewed(self._scan(commits[:-1]), newest, self.keys, "left")
-        current = older.filter(F.col("_batch") == F.coalesce("_newest", "_batch")).drop("_newest")
-        return current.unionByName(self._scan(commits[-1:]))
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        # Sorted keys give the files tight statistics, by which ``rows_of`` skips them.
-        return rows.sortWithinPartitions(self.keys)
+            return self._rows(commits)
+        rows = join_skewed(self._rows(commits), self._replaced_keys(commits[1:]), self.keys, "left")
+        return rows.filter(F.col("_batch") >= F.coalesce("_replaced", "_batch"))
+
+
+def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    # Selecting first makes a missing column an error; ``to`` alone would fill it with nulls.
+    return rows.select(schema.names).to(schema)

@@ -9,17 +9,17 @@ from quotelens.errors import UnresolvedSourceError
 
 DEFAULT_TEMPLATE = "quotes_full"
 
-MAX_TEMPLATE_CHARS = 1_000_000
+MAX_TEMPLATES = 1000
 
 
 def read_templates(templates: DataFrame, name: str | None = None) -> dict[str, str]:
     """Template texts by name: all of them, or the one called ``name`` if it exists."""
     if name is not None:
         templates = templates.filter(F.col("template_name") == name)
-    size = templates.agg(F.sum(F.length("template_name") + F.length("template_text"))).first()[0]
-    if (size or 0) > MAX_TEMPLATE_CHARS:
-        raise ValueError(f"{size} characters of templates are too many for one plan")
-    return dict(templates.select("template_name", "template_text").collect())
+    found = templates.select("template_name", "template_text").take(MAX_TEMPLATES + 1)
+    if len(found) > MAX_TEMPLATES:
+        raise ValueError(f"more than {MAX_TEMPLATES} templates are too many for one plan")
+    return dict(found)
 
 
 def read_template(templates: DataFrame, name: str = DEFAULT_TEMPLATE) -> str:

@@ -73,9 +73,9 @@ class LineCollector(StreamJob):
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return spoken_lines(arrivals).drop("phrase_id")
 
-    def changed_transcripts(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store the batch's lines of the job's calls and rebuild the transcripts they belong to."""
-        return dated_transcripts(append_and_recall(self.lines, of_calls(rows, self.calls), batch))
+    def collect_lines(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store the batch's lines of the job's calls; return all lines of the calls touched."""
+        return append_and_recall(self.lines, of_calls(rows, self.calls), batch)
 
 
 class LiveTranscripts(LineCollector):
@@ -86,7 +86,7 @@ class LiveTranscripts(LineCollector):
         self.transcripts = transcript_table(spark, f"{folder}/transcripts")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.transcripts.upsert(self.changed_transcripts(rows, batch), batch)
+        self.transcripts.upsert(dated_transcripts(self.collect_lines(rows, batch)), batch)
 
     def result(self) -> DataFrame:
         return self.transcripts.read().drop("first_loadedat")

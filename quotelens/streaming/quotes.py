@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelens.analytics.quotes import COMMISSION, OFFER, is_plausible
-from quotelens.inference.extractor import ANSWER_SCHEMA, Extractor
+from quotelens.inference.extractor import ANSWER_SCHEMA, Extractor, complete_answers
 from quotelens.operators.replies import REPLY_ORDER, answered, latest_replies
 from quotelens.operators.rules import RecordCheck, accepted, check_types, judge_replies, rejected
 from quotelens.schemas import MART
@@ -49,9 +49,9 @@ class CallsToQuotes(LineCollector):
         self.mart = LiveMart(spark, folder, extractor.check)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        transcripts = self.changed_transcripts(rows, batch).select("dialog_id", "full_dialog_text")
+        transcripts = self.extractor.assemble(self.collect_lines(rows, batch))
         answers = self.answers.append(self.extractor.ask(transcripts), batch)
-        self.mart.replace(answered(answers), batch)
+        self.mart.replace(complete_answers(answers), batch)
 
     def result(self) -> DataFrame:
         return self.mart.quotes.read()

@@ -21,6 +21,9 @@ WEEK = timedelta(hours=168)
 # This time does not exist in the zone of the test session.
 SKIPPED_HOUR = datetime(2026, 3, 8, 2, 30)
 
+_WRONG_TYPES = f"{quote(commission='1-2%')}, {quote(bank=7)}, {quote(commission=True)}"
+_ODD_NUMBERS = quote(commission=0.0005, fx_control_cost=12345678.5, exchange_rate=[1])
+
 # A reply with its status, way of parsing and number of elements.
 REPLY_CASES = [
     (fence(f"[{Q}]"), "ok", "fence", 1),
@@ -29,8 +32,8 @@ REPLY_CASES = [
     (fence(f' \t[1, null, "x", [{Q}], {json.dumps(Q)}]\r'), "ok", "fence", 5),
     (fence(f'[{Q[:-1]}, "transfer_commission": 2.0, "x": {{"a": 1, "a": 2}}}}]'), "ok", "fence", 1),
     (fence(f'[{Q[:-1]}, "competitor_bank": null, "Competitor_Bank": "B"}}]'), "ok", "fence", 1),
-    (fence(f"[{quote(commission='1-2%')}, {quote(bank=7)}, {quote(commission=True)}]"), "ok", "fence", 3),
-    (fence(f"[{quote(commission=0.0005, fx_control_cost=12345678.5, exchange_rate=[1])}]"), "ok", "fence", 1),
+    (fence(f"[{_WRONG_TYPES}]"), "ok", "fence", 3),
+    (fence(f"[{_ODD_NUMBERS}]"), "ok", "fence", 1),
     (f"[{Q}]", "ok", "span", 1),
     (f"Here: [{Q}] done", "ok", "span", 1),
     (f"```\n[{Q}]\n```", "ok", "span", 1),
@@ -76,7 +79,7 @@ RESPONSE_CASES = [
     (399, _ANSWER + ', "usage": {"prompt_tokens": -1, "completion_tokens": "3"}}', "ok", "aб"),
     (200, _ANSWER + ', "usage": {"prompt_tokens": 2147483648}}', "ok", "aб"),
     (200, _ANSWER + ', "usage": {"prompt_tokens": 1, "prompt_tokens": 2147483647}}', "ok", "aб"),
-    (200, '{"choices": [{"message": {"content": 1, "content": ""}, "finish_reason": 1}]}', "ok", ""),
+    (200, '{"choices": [{"message": {"content":1, "content":""}, "finish_reason": 1}]}', "ok", ""),
     (200, _ANSWER + "} trailing", "bad_body", None),
     (200, _ANSWER + ', "choices": []}', "bad_body", None),
     (200, _ANSWER, "bad_body", None),
@@ -118,8 +121,8 @@ _SPEECH = [
     (2, NOON, "CLIENT", None),
     (3, NOON, None, "  "),
     (8, NOON, "CLIENT", f"alder 1% {MARKET.home_country}\r\n{MARKET.own_bank} 1% Freedonia"),
-    (10, NOON, "￿", "\U00010000"),
-    (10, NOON, "\U00010000", "￿"),
+    (10, NOON, "\uffff", "\U00010000"),
+    (10, NOON, "\U00010000", "\uffff"),
     (12, SKIPPED_HOUR - 1860 * SECOND, "CLIENT", "alder"),
     (12, SKIPPED_HOUR, "CLIENT", "alder"),
     (12, SKIPPED_HOUR + 1860 * SECOND, "CLIENT", "alder"),
@@ -130,8 +133,8 @@ _SPEECH = [
 
 _RECORDS = [
     (1, "1", " FREEDONIA ", "от 2% до 2.5%", "alder", "0.1%, минимум 600 руб.", " none ", ""),
-    (1, " 1 ", "Sylvania", " 1 - 2 ", "alderbank", "2 350 руб.", None, "  "),
-    (1, "01", "Freedonia ", "1-2\n", "(A+B)", "1,5,2%", "NONE", None),
+    (1, " 1 ", "Sylvania", " 1 - 2 ", "alderbank", "2\u00a0350 руб.", None, "  "),
+    (1, "01", "Freedonia\u00a0", "1-2\n", "(A+B)", "1,5,2%", "NONE", None),
     (1, "2", "Nowhere", "1.2.3%", "***", "бесплатно", None, None),
     (2, "9" * 30, "Freedonia", "1e3", "Alder Bank", "5 %", None, None),
     (3, "None", MARKET.home_country.upper(), "0", "Birch", None, None, None),
@@ -168,7 +171,7 @@ ROWS = {
             (100 + index, 100 + index, NOON, "reader-1", case[0], None)
             for index, case in enumerate(REPLY_CASES)
         ),
-        *((index, 1, NOON + index // 2 * 3600 * SECOND, "reader-2", "?", None) for index in range(7)),
+        *((n, 1, NOON + timedelta(hours=n // 2), "reader-2", "?", None) for n in range(7)),
         (10, 2, NOON + timedelta(hours=24), "reader-1", f"[{quote(commission=2)}]", None),
         (11, 2, NOON + WEEK, "reader-2", f"[{quote(commission=2.0)}, {Q}, {Q}]", None),
         (12, 2, NOON + WEEK, "reader-2", None, "timeout"),

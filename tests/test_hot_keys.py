@@ -1,4 +1,4 @@
-"""The operators that must stay exact, and spread their work, when one key has a third of the rows."""
+"""Operators must stay exact, and spread their work, when one key has a third of the rows."""
 
 import math
 import random
@@ -15,7 +15,7 @@ from quotelens.operators.picks import top_per_key
 from quotelens.operators.quantiles import describe
 from tests.support import assert_rows, final_plan, rows_of
 
-SLICE_ROWS = 40
+HOT_ROWS = 40
 
 
 @pytest.fixture(scope="module")
@@ -50,11 +50,11 @@ def test_sliced_windows_equal_plain_ones(events, keys):
     window = Window.partitionBy(*keys).orderBy(*order)
     serial, mark = F.col("serial"), F.col("mark")
 
-    totals = with_running_total(events, keys, order, serial, "so_far", "all", SLICE_ROWS)
+    totals = with_running_total(events, keys, order, serial, "so_far", "all", HOT_ROWS)
     plain = [F.sum(serial).over(window), F.sum(serial).over(Window.partitionBy(*keys))]
     assert_rows(totals, events.select("*", *plain).collect())
 
-    previous = with_previous(events, keys, order, {"a": serial, "b": mark}, SLICE_ROWS)
+    previous = with_previous(events, keys, order, {"a": serial, "b": mark}, HOT_ROWS)
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     plain = [F.lag(serial).over(window), F.last(mark, True).over(earlier)]
     assert_rows(previous, events.select("*", *plain).collect())
@@ -62,8 +62,8 @@ def test_sliced_windows_equal_plain_ones(events, keys):
 
 def test_identical_rows_are_numbered_without_gaps_by_many_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    copies = spark.range(0, 1200, numPartitions=24).select(F.lit(1).alias("key"), F.lit("a").alias("t"))
-    numbered = with_row_number(copies, ["key"], ["t"], "n", SLICE_ROWS)
+    copies = spark.range(0, 1200, numPartitions=24).selectExpr("1 AS key", "'a' AS t")
+    numbered = with_row_number(copies, ["key"], ["t"], "n", HOT_ROWS)
     assert rows_of(numbered, "n") == [(n,) for n in range(1, 1201)]
     assert max(n for _, n in numbered.groupBy(F.spark_partition_id()).count().collect()) <= 400
 
@@ -80,7 +80,7 @@ def test_percentiles_are_exact(frame):
         for key, v in groups.items()
     ]
     values = frame("key int, value double", [*rows, (0, None), (99, None)])
-    assert_rows(describe(values, ["key"], "value", (50, 95), SLICE_ROWS), expected)
+    assert_rows(describe(values, ["key"], "value", (50, 95), HOT_ROWS), expected)
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, configure):
@@ -115,7 +115,8 @@ def test_top_rows_are_cut_before_the_shuffle(events):
 def test_tiles_compare_each_two_banks_once(frame):
     prices = {f"bank {index:02d}": float(index % 3) for index in range(30)}
     quotes = frame(
-        "dialog_id bigint, transfer_country string, competitor_bank string, transfer_commission double",
+        "dialog_id bigint, transfer_country string, competitor_bank string, "
+        "transfer_commission double",
         [(1, "X", bank, price + extra) for bank, price in prices.items() for extra in (0, 0, 5)],
     )
     expected = [

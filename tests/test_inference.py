@@ -41,8 +41,9 @@ def test_retries_end_at_success_at_the_limit_or_when_pointless(frame):
         return Response(status, f"try {attempt}", 10, retryable=request != "hopeless")
 
     requests = ["works on 1", "works on 3", "works on 4", "hopeless", "raises"]
-    policy = CallPolicy(max_retries=2, batch_size=2, tasks=1, calls_per_task=2, backoff_seconds=0.01)
-    results = call_each(frame("id int, request string", enumerate(requests)), lambda: client, policy)
+    policy = CallPolicy(max_retries=2, batch_size=2, tasks=1, calls_per_task=2, backoff_seconds=0.1)
+    rows = frame("id int, request string", enumerate(requests))
+    results = call_each(rows, lambda: client, policy)
     assert rows_of(results) == [
         (0, 1, 200, "try 1", 10),
         (1, 3, 200, "try 3", 30),
@@ -115,7 +116,8 @@ def test_the_token_is_read_on_connecting_and_never_shipped(monkeypatch):
     endpoint = ChatEndpoint(URL, timeout_seconds=5, transport=transport)
     assert b"made-up-token" not in cloudpickle.dumps(endpoint.connect)
     assert endpoint.connect()("{}", 1).succeeded
-    assert sent == [("POST", f"{URL}chat/completions", {"Authorization": "Bearer made-up-token"}, 5)]
+    credentials = {"Authorization": "Bearer made-up-token"}
+    assert sent == [("POST", f"{URL}chat/completions", credentials, 5)]
 
     monkeypatch.delenv(TOKEN_VARIABLE)
     with pytest.raises(ValueError, match=TOKEN_VARIABLE):
@@ -140,7 +142,7 @@ def test_the_live_job_publishes_the_services_answers(spark, tables, duck):
 
 @pytest.mark.parametrize("max_shipped_chars", [MAX_SHIPPED_CHARS, 0])
 def test_the_stand_in_reads_the_transcript_and_not_the_examples(frame, max_shipped_chars):
-    template = "Example: elm 9% north\nCall {dialog_id}:\n{dialog_text}\nAgain {dialog_id}: {dialog_text}"
+    template = "Example: elm 9% north" + "\nCall {dialog_id}:\n{dialog_text}" * 2
     aliases = [
         ("bank", "Elm", "Elm"),
         ("bank", "elm trust", "Trust"),
@@ -157,7 +159,8 @@ def test_the_stand_in_reads_the_transcript_and_not_the_examples(frame, max_shipp
     extractor = Extractor(template, RuleBasedModel(template, known, max_shipped_chars))
     answers = extractor.ask(frame("dialog_id string, full_dialog_text string", transcripts))
     assert rows_of(answers, "dialog_id", "reply")[1:] == [("7c-2", NO_DATA), ("7c-3", NO_DATA)]
-    found = rows_of(extractor.judge(answers), "competitor_bank", "transfer_commission", "wrong_echo")
+    records = extractor.judge(answers)
+    found = rows_of(records, "competitor_bank", "transfer_commission", "wrong_echo")
     assert found == [("Oak 1", 3.0, False), ("Trust", 1.5, False)]
 
 
@@ -167,7 +170,7 @@ def test_the_stand_ins_replies_hold_the_spoken_quotes(spark, tables, duck):
 
 
 def test_worker_code_runs_where_the_package_is_not_installed(tmp_path):
-    script = "import pickle, sys; sys.stdout.buffer.write(pickle.dumps(pickle.load(sys.stdin.buffer)('')))"
+    script = "import pickle; pickle.dump(pickle.load(sys.stdin.buffer)(''), sys.stdout.buffer)"
     shipped = cloudpickle.dumps(QuoteReader("{dialog_text}", []))
     blocked = f"import sys; sys.modules['quotelens'] = None; {script}"
     reply = subprocess.check_output([sys.executable, "-c", blocked], input=shipped, cwd=tmp_path)

@@ -14,6 +14,7 @@ from quotelens.errors import ExtractionError, InvalidBatchError, SchemaError, Un
 from quotelens.inference.calls import CallPolicy
 from quotelens.inference.extractor import Extractor
 from quotelens.inference.models import FunctionModel
+from quotelens.inference.replay import ReplayModel
 from quotelens.plans.backfill import backfill
 from quotelens.plans.etl import run_etl
 from quotelens.plans.merges import current_mart, merge_phrases, merge_runs, phrase_table
@@ -28,7 +29,7 @@ from quotelens.plans.transcripts import (
 from quotelens.queries.context import table
 from quotelens.queries.marts_sql import MART_UPSERT_BY_DIALOG
 from quotelens.queries.transcripts_sql import PHRASES_MERGE_CORRECTIONS
-from quotelens.schemas import DIALOGS, PHRASES
+from quotelens.schemas import DIALOGS, PHRASES, REPLIES
 from quotelens.settings import CallSelection
 from quotelens.sources.catalog import CallTables
 from tests.support import NO_DATA, assert_matches_sql, quote, rows_of
@@ -67,7 +68,8 @@ class Jobs:
 
         model = FunctionModel(lambda: complete, CallPolicy(max_retries=0))
         extractor = Extractor("{dialog_text}", model)
-        return QuoteMartJob(self.sources, self.target, f"{self.folder}/{work_dir}", extractor, waves)
+        work_dir = f"{self.folder}/{work_dir}"
+        return QuoteMartJob(self.sources, self.target, work_dir, extractor, waves)
 
     def asked(self):
         return Counter(map(int, (self.folder / "asked").read_text().split()))
@@ -82,7 +84,8 @@ class DiesOnSecondUse:
 
 
 def dying(job):
-    return replace(job, extractor=replace(job.extractor, model=DiesOnSecondUse(job.extractor.model)))
+    model = DiesOnSecondUse(job.extractor.model)
+    return replace(job, extractor=replace(job.extractor, model=model))
 
 
 @pytest.fixture
@@ -111,6 +114,24 @@ def test_finished_waves_survive_the_death_of_a_run(spark, jobs):
     assert jobs.asked() == dict.fromkeys(DAYS_AGO, 1)
 
 
+def test_a_long_call_is_asked_about_in_parts_until_all_of_them_succeed(spark, frame, jobs):
+    calls = frame("dialog_id bigint", [(1,), (2,)])
+    said = [(part, 1 + part // 3, NOW, "C", f"call {part}", NOW) for part in range(4)]
+
+    def ask(failing, model=None):
+        job = jobs.answering("[1]", failing, work_dir="replayed" if model else "work")
+        extractor = replace(job.extractor, part_chars=5, model=model or job.extractor.model)
+        answers = replace(job, extractor=extractor).ask(calls, frame(PHRASES, said))
+        return rows_of(answers, "dialog_id", "char_offset", "reply")
+
+    assert ask({1}) == [(1, 0, "[1]"), (1, 10, None), (1, 20, "[1]"), (2, 0, "[1]")]
+    assert ask(()) == ask(()) == [(1, 0, "[1]"), (1, 10, "[1]"), (1, 20, "[1]"), (2, 0, "[1]")]
+    assert jobs.asked() == {0: 2, 1: 2, 2: 2, 3: 1}
+
+    replay = ReplayModel.latest(frame(REPLIES, [(7, 1, NOW, "model-a", "[2]", None)]))
+    assert ask((), replay) == [(1, 0, "[2]"), (1, 10, NO_DATA), (1, 20, NO_DATA), (2, 0, None)]
+
+
 def test_a_run_without_records_warns_and_leaves_the_table(spark, jobs, caplog):
     jobs.answering(f"[{quote()}]").run(spark, "s", NOW)
     assert jobs.answering(NO_DATA, work_dir="rerun").run(spark, "s", NOW).n_published == 0
@@ -157,7 +178,10 @@ def test_the_transcript_job_reports_its_stages(spark, sources, tmp_path, caplog)
 
 def test_a_statement_comes_from_the_argument_or_else_the_setting(spark, sources, monkeypatch):
     selection = CallSelection("s")
-    setting = "WITH c AS (SELECT * FROM dialogs WHERE split_entityid = :segment) SELECT count(*) n FROM c;"
+    setting = """
+        WITH chosen AS (SELECT * FROM dialogs WHERE split_entityid = :segment)
+        SELECT count(*) AS n FROM chosen;
+    """
     monkeypatch.setenv(EXTRACTION_SQL_SETTING, setting)
     assert rows_of(extract_transcripts(spark, sources, selection)) == [(6,)]
     argument = "SELECT max(text) || '{}' AS text FROM phrases -- the last one"
@@ -192,7 +216,8 @@ def test_nothing_is_loaded_after_a_bad_stage(spark):
 
 def test_a_refresh_rebuilds_only_touched_calls_and_can_be_repeated(spark, frame, tmp_path):
     early, late = NOW, NOW + timedelta(1)
-    said = [(1, 1, late, "C", "b", early), (2, 2, early, "C", "x", early), (3, 1, early, "C", "a", late)]
+    said = [(1, 1, late, "C", "b", early), (2, 2, early, "C", "x", early)]
+    said.append((3, 1, early, "C", "a", late))
     calls, stored = frame("dialog_id bigint", [(1,), (2,)]), transcript_table(spark, str(tmp_path))
     refresh_transcripts(stored, calls, frame(PHRASES, said[:2]))
     for _ in range(2):

@@ -39,7 +39,9 @@ def exact_prices(offers, penalty):
 
 
 def test_price_effects_equal_the_exact_solution(spark, tables, duck):
-    statement = f"SELECT competitor_bank, transfer_country, 1, transfer_commission FROM {sql.QUOTES}"
+    statement = f"""
+        SELECT competitor_bank, transfer_country, 1, transfer_commission FROM {sql.QUOTES}
+    """
     quotes = duck.sql(statement).fetchall()
     rows = learning.bank_price_effects(spark, tables).collect()
     adjusted = {(row.kind, row.party_name): row.adjusted_commission for row in rows}
@@ -61,7 +63,9 @@ def test_both_solvers_cope_with_one_offer_that_dwarfs_the_rest(frame, max_local_
 def test_commission_estimates_beat_the_median_on_held_out_runs(spark, medium_tables, medium):
     medium.register("estimates", learning.commission_estimate(spark, medium_tables).toArrow())
     statement = f"""
-        WITH quotes AS (SELECT *, run_date < '{learning.FIRST_HELD_OUT_RUN}' AS is_past FROM {sql.QUOTES})
+        WITH quotes AS (
+            SELECT *, run_date < '{learning.FIRST_HELD_OUT_RUN}' AS is_past FROM {sql.QUOTES}
+        )
         SELECT count(*) - count(estimated_commission),
                median(abs(transfer_commission - estimated_commission)),
                median(abs(transfer_commission
@@ -76,8 +80,8 @@ def test_commission_estimates_beat_the_median_on_held_out_runs(spark, medium_tab
 def test_estimates_stay_percentages_and_need_training(frame):
     training = frame(QUOTES, [("a", "x", 100.0), ("a", "y", 0.0), ("b", "x", 0.0)] * 50)
     wanted = frame(QUOTES, [("b", "y", 7.0), ("new", "new", 7.0)])
-    estimates = rows_of(estimate_commissions(training, wanted), "n_training", "estimated_commission")
-    assert estimates == [(0, 0.0), (0, pytest.approx(100 / 3))]
+    estimates = rows_of(estimate_commissions(training, wanted))
+    assert estimates == [("b", "y", 0, 0.0), ("new", "new", 0, pytest.approx(100 / 3))]
     untrained = estimate_commissions(training.limit(0), wanted)
     assert rows_of(untrained, "estimated_commission") == [(None,), (None,)]
     assert adjusted_prices(training.limit(0)).isEmpty()
@@ -132,7 +136,7 @@ def test_roles_without_both_in_training(frame, training, role):
 
 def test_planted_topics_are_found(frame):
     rng = random.Random(10)
-    themes = [["loan", "pledge", "interest"], ["salary", "bonus", "payroll"], ["card", "till", "shop"]]
+    themes = [["loan", "pledge", "debt"], ["salary", "bonus", "payroll"], ["card", "till", "shop"]]
     said = [
         (call, "CLIENT", f"hello {rng.choice(themes[call % 3])}")
         for call in range(90)

@@ -46,7 +46,7 @@ def brute_suggestions(records, aliases):
     for column, kind in NAME_KINDS.items():
         known = [(fold(row.spelling), row.canonical) for row in aliases if row.kind == kind]
         for name, count in name_counts(records, column).items():
-            near = [(n, to) for spelling, to in known for n in range(3) if within(name, spelling, n)]
+            near = [(n, to) for text, to in known for n in range(3) if within(name, text, n)]
             n_edits, suggestion = min(near, default=(None, None))
             if n_edits != 0:
                 yield kind, name, count, suggestion, n_edits
@@ -81,7 +81,10 @@ def test_mentions_in_place_and_by_join(frame, max_shipped_chars):
     assert (dictionary.entries is None) == (max_shipped_chars == 0)
 
     rows = [(index // 2, text) for index, text in enumerate(texts)] + [(0, texts[0])]
-    found = [(key, sorted({to for s, to in entries if mentions(text or "", s)})) for key, text in rows]
+    found = [
+        (key, sorted({label for spelling, label in entries if mentions(text or "", spelling)}))
+        for key, text in rows
+    ]
     assert_rows(dictionary.search(frame("key int, text string", rows)), [r for r in found if r[1]])
 
 
@@ -98,7 +101,8 @@ def test_suggestions_for_short_and_similar_names(frame, records):
 
 
 def test_suggestions_for_the_staged_records(spark, tables):
-    staged, aliases = (table(spark, tables, name).collect() for name in ("staged_records", "aliases"))
+    staged = table(spark, tables, "staged_records").collect()
+    aliases = table(spark, tables, "aliases").collect()
     assert_rows(unknown_name_suggestions(spark, tables), brute_suggestions(staged, aliases))
 
 

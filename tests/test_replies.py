@@ -14,7 +14,7 @@ from tests.awkward_rows import REPLY_CASES, RESPONSE_CASES
 from tests.support import NO_DATA, assert_rows, fence, final_plan, rows_of, strict_loads
 
 REPLIES = "dialog_id bigint, reply string"
-DEBRIS = [*"[]{},:\"'\n\r \\-.0e", "null", "NaN", "true", "1.5", "```json\n", "\n```", "﻿"]
+DEBRIS = [*"[]{},:\"'\n\r \\-.0e", "null", "NaN", "true", "1.5", "```json\n", "\n```", "\ufeff"]
 
 
 def outcome(reply):

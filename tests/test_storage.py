@@ -40,7 +40,8 @@ def snapshots(spark, frame, database):
 
 def test_a_rerun_replaces_only_its_own_snapshot(frame, snapshots):
     for _ in range(2):
-        snapshots.publish(frame(DATED, [(3, None, THURSDAY)] * 2).select("run_date", "value", "key"))
+        rerun = frame(DATED, [(3, None, THURSDAY)] * 2)
+        snapshots.publish(rerun.select("run_date", "value", "key"))
         assert rows_of(snapshots.read()) == [(1, "a", MONDAY), *[(3, None, THURSDAY)] * 2]
 
 
@@ -95,7 +96,8 @@ def test_compaction_keeps_the_rows_and_removes_no_file(spark, frame, tmp_path, m
         written, cleared = batch * 3 % 5, batch % 4
         expected.pop(cleared, None)
         expected[written] = str(batch)
-        stored.upsert(frame(PAIRS, [(written, str(batch))]), clearing=frame("key int", [(cleared,)]))
+        clearing = frame("key int", [(cleared,)])
+        stored.upsert(frame(PAIRS, [(written, str(batch))]), clearing=clearing)
         assert rows_of(stored.read()) == sorted(expected.items())
     assert [commit[:2] for commit in stored.commits()] == [(0, 3), (4, 5), (6, 6), (7, 7)]
 
@@ -135,23 +137,24 @@ def test_exports_at_any_depth_are_loaded_or_quarantined(spark, tmp_path):
     # Made-up export lines, the last three broken on purpose.
     loaded = '"loadedat": "2026-03-08T02:30:00.000001"'
     files = {
-        "top.json": f'{{"object_id": 1, {loaded}, "text": "а\\n\\"б\\" "}}\n\n',
+        "top.json": f'{{"object_id": 1, {loaded}, "text": "а\\n\\"б\\"\u2028"}}\n\n',
         "a/day=1/deep/x.json": f'{{"object_id": 2, {loaded}, "text": "", "extra": 1}}\r\n',
-        "a/broken.json": f'{{"object_id": 3, {loaded}\n{{"object_id": "x", {loaded}}}\n{{{loaded}}}',
+        "a/bad.json": f'{{"object_id": 3, {loaded}\n{{"object_id": "x", {loaded}}}\n{{{loaded}}}',
     }
     for name, content in files.items():
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_text(content, encoding="utf-8")
     stored = ingest_json_tree(spark, f"{tmp_path}/in", f"{tmp_path}/out", PHRASES, DELIVERY_KEY)
     moment = datetime(2026, 3, 8, 2, 30, 0, 1)
-    assert rows_of(stored.loaded, "text", "loadedat") == [("", moment), ('а\n"б" ', moment)]
-    reasons = rows_of(stored.quarantined, "reason", F.col("source_file").endswith("a/broken.json"))
+    assert rows_of(stored.loaded, "text", "loadedat") == [("", moment), ('а\n"б"\u2028', moment)]
+    reasons = rows_of(stored.quarantined, "reason", F.col("source_file").endswith("a/bad.json"))
     assert reasons == [("malformed", True), ("malformed", True), ("no_object_id", True)]
 
 
 def test_sorted_records_are_stored_as_quotes_or_unchanged(spark, tables, tmp_path):
     records = table(spark, tables, "staged_records")
-    stored = sort_records(records, QuoteRules(MARKET, table(spark, tables, "aliases")), str(tmp_path))
+    rules = QuoteRules(MARKET, table(spark, tables, "aliases"))
+    stored = sort_records(records, rules, str(tmp_path))
     assert stored.quotes.columns == list(MART_COLUMNS)
     assert stored.quotes.dropna().count() + stored.quarantine.count() == records.count()
     assert stored.quarantine.drop("reason").exceptAll(records).isEmpty()

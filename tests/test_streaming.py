@@ -1,6 +1,7 @@
 """Each stream reaches the same table from shuffled batches, with a crash and a restart between."""
 
 import random
+from functools import partial
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -53,7 +54,8 @@ def crash_and_resume(make_job, arrivals, first_table=None):
     It dies after all of the batch's writes, or right after that to the table ``first_table``.
     """
     doomed = make_job()
-    victim, method = (getattr(doomed, first_table), "_commit") if first_table else (doomed, "apply")
+    victim = getattr(doomed, first_table) if first_table else doomed
+    (method,) = (name for name in ("apply", "append", "upsert") if hasattr(victim, name))
     write = getattr(victim, method)
 
     def write_then_die(rows, batch):
@@ -71,7 +73,8 @@ def crash_and_resume(make_job, arrivals, first_table=None):
 
 
 def test_phrase_ingest(spark, given, duck):
-    job = crash_and_resume(lambda: PhraseIngest(spark, given.folder), given.stream("phrases"), "clean")
+    phrases = given.stream("phrases")
+    job = crash_and_resume(lambda: PhraseIngest(spark, given.folder), phrases, "clean")
     assert_matches_sql(job.result(), duck, streams_sql.STREAM_PHRASE_INGEST)
     everything = job.result().union(job.quarantine.read().drop("reason"))
     assert_matches_sql(everything, duck, "SELECT DISTINCT * FROM phrases")
@@ -79,7 +82,8 @@ def test_phrase_ingest(spark, given, duck):
 
 def test_transcripts(spark, given, duck):
     phrases = given.stream("phrases")
-    job = crash_and_resume(lambda: LiveTranscripts(spark, given.folder, given.calls), phrases, "lines")
+    make_job = partial(LiveTranscripts, spark, given.folder, given.calls)
+    job = crash_and_resume(make_job, phrases, "lines")
     assert_matches_sql(job.result(), duck, streams_sql.STREAM_TRANSCRIPTS)
 
 
@@ -96,10 +100,7 @@ def test_trailing_mentions(spark, given, duck):
 
 def test_calls_to_quotes(spark, tables, given, duck):
     extractor = offline_extractor(template(spark, tables), given.aliases, MARKET)
-
-    def make_job():
-        return CallsToQuotes(spark, given.folder, given.calls, extractor)
-
+    make_job = partial(CallsToQuotes, spark, given.folder, given.calls, extractor)
     job = crash_and_resume(make_job, given.stream("phrases"), "answers")
     assert_matches_sql(job.result(), duck, streams_sql.STREAM_CALLS_TO_QUOTES)
     asked = job.answers.read().groupBy("dialog_id", "prompt_hash").count()
