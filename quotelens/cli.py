@@ -215,6 +215,8 @@ def _list_queries() -> None:
 
 
 def _mart_job(spark: SparkSession, args: argparse.Namespace) -> QuoteMartJob:
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("the catalog is in memory, so no later run will find %s", args.target)
     sources = CallTables(args.dialogs, args.phrases)
     return QuoteMartJob(sources, args.target, args.work_dir, _extractor(spark, args), args.waves)
 

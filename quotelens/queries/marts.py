@@ -68,7 +68,11 @@ def quote_mart_live_model(
     spark: SparkSession, data_dir: str, model: ChatModel | None = None
 ) -> DataFrame:
     """The main job against a chat-completion service, by default the one in QUOTELENS_CHAT_URL."""
-    model = model or ChatModel(ChatEndpoint(os.environ[CHAT_URL_SETTING]), MODEL_NAME)
+    if model is None:
+        url = os.environ.get(CHAT_URL_SETTING)
+        if not url:
+            raise ValueError(f"set {CHAT_URL_SETTING} to the base URL of the chat service")
+        model = ChatModel(ChatEndpoint(url), MODEL_NAME)
     return _run(spark, data_dir, Extractor(template(spark, data_dir), model))
 
 

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from quotelens.errors import InvalidBatchError
 from quotelens.schemas import MART_REQUIRED, require_columns
 from quotelens.sources.catalog import sql_string
+from quotelens.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+_FOLDER_PREFIX = "published-"
+
 
 @dataclass(frozen=True)
 class SnapshotTable:
@@ -65,7 +68,7 @@ class SnapshotTable:
         layout = self.read().schema
         require_columns(rows, layout, f"batch for {self.name}")
 
-        folder = f"{self._location()}/published-{uuid.uuid4().hex}"
+        folder = f"{self._location()}/{_FOLDER_PREFIX}{uuid.uuid4().hex}"
         evenly_sized = rows.select(layout.names).hint("rebalance", self.snapshot_column)
         evenly_sized.write.partitionBy(self.snapshot_column).parquet(folder)
         self._point_partitions(sorted(sizes), folder)
@@ -74,6 +77,19 @@ class SnapshotTable:
         log.info("published %d records in %d snapshots of %s", written, len(sizes), self.name)
         return written
 
+    def obsolete_paths(self) -> list[str]:
+        """Folders of replaced snapshots and failed writes, provided that nobody is publishing."""
+        root = self._location()
+        live = {self._location(self._partition(day)) for day in self.snapshots()}
+        written = [
+            f"{root}/{batch}/{snapshot}"
+            for batch in Folder(self.spark, root).names()
+            if batch.startswith(_FOLDER_PREFIX)
+            for snapshot in Folder(self.spark, f"{root}/{batch}").names()
+            if snapshot.startswith(f"{self.snapshot_column}=")
+        ]
+        return sorted(set(written) - live)
+
     def _checked_sizes(self, rows: DataFrame) -> dict[date, int]:
         never_null = [*self.required, self.snapshot_column]
         has_null = F.array_contains(F.array(*map(F.isnull, never_null)), True)
@@ -85,15 +101,18 @@ class SnapshotTable:
             raise InvalidBatchError(f"{faulty} rows for {self.name} have a null in {never_null}")
         return {day: n_rows for day, n_rows, _ in snapshots}
 
-    def _location(self) -> str:
-        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        return {row.col_name: row.data_type for row in description}["Location"]
+    def _partition(self, day: date) -> str:
+        return f"PARTITION ({self.snapshot_column} = '{day}')"
+
+    def _location(self, partition: str = "") -> str:
+        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {partition}").collect()
+        return next(row.data_type for row in description if row.col_name == "Location")
 
     def _point_partitions(self, days: Sequence[date], folder: str) -> None:
         published = self.snapshots()
         additions = []
         for day in days:
-            partition = f"PARTITION ({self.snapshot_column} = '{day}')"
+            partition = self._partition(day)
             location = "LOCATION " + sql_string(f"{folder}/{self.snapshot_column}={day}")
             if day in published:
                 self.spark.sql(f"ALTER TABLE {self.name} {partition} SET {location}")

@@ -1,5 +1,6 @@
 """Result tables, scratch space and the loading of exports."""
 
+import uuid
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,6 +15,7 @@ from quotelens.plans.records import sort_records
 from quotelens.queries.context import MARKET, table
 from quotelens.schemas import DELIVERY_KEY, MART_COLUMNS, PHRASES
 from quotelens.sources import commits
+from quotelens.sources.catalog import sql_string
 from quotelens.sources.commits import AppendTable, KeyedTable
 from quotelens.sources.exports import ingest_json_tree
 from quotelens.sources.scratch import CHECKPOINT_SETTING, scratch_path, stage
@@ -32,7 +34,9 @@ def failing_on_write(rows):
 
 
 @pytest.fixture
-def snapshots(spark, frame, database):
+def snapshots(spark, frame, tmp_path):
+    database, location = f"test_{uuid.uuid4().hex}", f"{tmp_path}/it's 100% here"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {sql_string(location)}")
     stored = SnapshotTable(spark, f"{database}.pairs", required=["key"])
     assert stored.publish(frame(DATED, [(1, "a", MONDAY), (2, "b", THURSDAY)])) == 2
     return stored
@@ -43,6 +47,9 @@ def test_a_rerun_replaces_only_its_own_snapshot(frame, snapshots):
         rerun = frame(DATED, [(3, None, THURSDAY)] * 2)
         snapshots.publish(rerun.select("run_date", "value", "key"))
         assert rows_of(snapshots.read()) == [(1, "a", MONDAY), *[(3, None, THURSDAY)] * 2]
+    obsolete = [Path(path.removeprefix("file:")) for path in snapshots.obsolete_paths()]
+    assert [path.name for path in obsolete] == [f"run_date={THURSDAY}"] * 2
+    assert all(path.is_dir() and "it's 100% here" in path.parts for path in obsolete)
 
 
 def test_bad_empty_and_failing_batches_change_no_snapshot(frame, snapshots):
