@@ -14,6 +14,7 @@ from quotelens import schemas
 from quotelens.inference.chat_service import LIVE_POLICY, TOKEN_VARIABLE, ChatEndpoint, ChatModel
 from quotelens.inference.extractor import MAX_PART_CHARS, Extractor
 from quotelens.inference.models import Model
+from quotelens.inference.reask import ReaskingModel
 from quotelens.inference.replay import ReplayModel
 from quotelens.inference.rule_based import offline_extractor
 from quotelens.operators.dialogs import select_calls
@@ -144,6 +145,7 @@ def _add_model_options(parser: argparse.ArgumentParser) -> None:
     model.add_argument(
         "--part-chars", type=int, default=MAX_PART_CHARS, help="ask about longer calls in parts"
     )
+    model.add_argument("--salvage", action="store_true", help="keep whole records of broken JSON")
     kind = model.add_mutually_exclusive_group()
     kind.add_argument("--chat-url", help="base URL of a chat-completion service")
     kind.add_argument("--replay", metavar="TABLE", help="play back this log of replies")
@@ -159,6 +161,7 @@ def _add_model_options(parser: argparse.ArgumentParser) -> None:
     chat.add_argument("--calls-per-task", type=int, default=LIVE_POLICY.calls_per_task)
     chat.add_argument("--batch-size", type=int, default=LIVE_POLICY.batch_size)
     chat.add_argument("--max-retries", type=int, default=LIVE_POLICY.max_retries)
+    chat.add_argument("--reasks", type=int, default=0, help="further tries at a useless answer")
 
     rules = parser.add_argument_group("rules")
     rules.add_argument("--aliases", help="catalog table of names; turns the rules on")
@@ -254,7 +257,7 @@ def _extractor(spark: SparkSession, args: argparse.Namespace) -> Extractor:
         extractor = offline_extractor(template, _aliases(spark, args), _market(args))
     else:
         extractor = Extractor(template, _model(spark, args), _check(spark, args))
-    return replace(extractor, part_chars=args.part_chars)
+    return replace(extractor, part_chars=args.part_chars, salvage=args.salvage)
 
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> Model:
@@ -275,7 +278,8 @@ def _model(spark: SparkSession, args: argparse.Namespace) -> Model:
         tasks=args.tasks,
         calls_per_task=args.calls_per_task,
     )
-    return ChatModel(endpoint, _need(args, "model_name"), policy)
+    model = ChatModel(endpoint, _need(args, "model_name"), policy)
+    return ReaskingModel(model, args.reasks) if args.reasks else model
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> RecordCheck:

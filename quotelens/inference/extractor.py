@@ -11,6 +11,7 @@ from quotelens.inference.models import Model
 from quotelens.operators.joins import join_skewed
 from quotelens.operators.prompts import with_prompt
 from quotelens.operators.rules import RecordCheck, check_types, judge_replies
+from quotelens.operators.salvage import repair_replies
 from quotelens.operators.transcripts import transcript_parts
 
 # Far more than any real call says, so that only a runaway recording is ever cut.
@@ -30,12 +31,15 @@ class Extractor:
     A call gets one prompt, unless its transcript is longer than ``part_chars``. Then it is cut
     between lines and every part gets one: no text is lost and no task holds all of it, but the
     model cannot connect what is said on both sides of a cut.
+
+    With ``salvage``, the whole records at the start of a broken reply count too.
     """
 
     template: str
     model: Model
     check: RecordCheck = check_types
     part_chars: int = MAX_PART_CHARS
+    salvage: bool = False
 
     def assemble(self, lines: DataFrame) -> DataFrame:
         """``dialog_id, char_offset, full_dialog_text``: the texts to ask about."""
@@ -54,7 +58,7 @@ class Extractor:
 
     def judge(self, answers: DataFrame) -> DataFrame:
         """The records in the answers' replies, each with its verdict."""
-        return judge_replies(answers, self.check)
+        return judge_replies(repair_replies(answers) if self.salvage else answers, self.check)
 
 
 def complete_answers(answers: DataFrame, *attempt: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,13 +16,28 @@ from quotelens.sources.scratch import stage
 SETTLED = ("ok", "no_data")
 
 
+@dataclass(frozen=True)
+class ReaskingModel:
+    """Any model, asked again by ``ask_until_parsed`` before its answers are handed on."""
+
+    model: Model
+    max_retries: int = MAX_RETRIES
+
+    def answer(self, prompts: DataFrame) -> DataFrame:
+        """Run all passes now, and return each prompt's last answer."""
+        answers = ask_until_parsed(stage(prompts, "prompts"), self.model, self.max_retries)
+        return answers.drop("attempt", "status", "parse_method", "n_records")
+
+
 def ask_until_parsed(prompts: DataFrame, model: Model, max_retries: int = MAX_RETRIES) -> DataFrame:
     """Each call's last answer, with its ``attempt`` number, ``status`` and ``n_records``.
 
     A call is asked about again, up to ``max_retries`` times, while its answer fails or cannot be
     parsed; if the model then returns no row for it, the previous answer stands. Every pass is
-    stored, so a settled call is never asked again. ``prompts`` is read once per pass.
+    stored, so a settled call is never asked again. ``prompts`` is read once per pass, and its
+    columns other than ``prompt`` must identify a row.
     """
+    keys = prompts.drop("prompt").columns
     passes = []
     pending = prompts
     for attempt in range(1, max_retries + 2):
@@ -30,7 +46,7 @@ def ask_until_parsed(prompts: DataFrame, model: Model, max_retries: int = MAX_RE
         unsettled = passes[-1].filter(~F.col("status").isin(*SETTLED))
         if attempt > max_retries or unsettled.isEmpty():
             break
-        pending = prompts.join(unsettled, "dialog_id", "left_semi")
+        pending = prompts.join(unsettled, keys, "left_semi")
     answers = reduce(DataFrame.unionByName, passes)
-    last = answers.groupBy("dialog_id").agg(F.max("attempt").alias("attempt"))
-    return answers.join(last, ["dialog_id", "attempt"])
+    last = answers.groupBy(keys).agg(F.max("attempt").alias("attempt"))
+    return answers.join(last, [*keys, "attempt"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.functions.times import wall_clock
@@ -59,8 +59,7 @@ def keep_keys(
     Its keys are broadcast if they fit ``max_broadcast_bytes`` and joined by a shuffle if not.
     """
     wanted = wanted.select(*keys)
-    row_bytes = F.octet_length(F.concat_ws("", *keys)) + _ROW_OVERHEAD_BYTES
-    size, low, high = wanted.agg(F.sum(row_bytes), F.min(keys[0]), F.max(keys[0])).first()
+    size, low, high = wanted.agg(_key_bytes(keys), F.min(keys[0]), F.max(keys[0])).first()
     if low is None:
         return rows.limit(0)
     if dict(wanted.dtypes)[keys[0]] == "timestamp_ntz":
@@ -71,3 +70,13 @@ def keep_keys(
     else:
         kept = join_skewed(in_range, wanted.distinct(), keys, "left_semi")
     return kept.select(rows.columns)
+
+
+def fits_broadcast(wanted: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether ``keep_keys`` would broadcast these keys."""
+    return wanted.agg(_key_bytes(keys)).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def _key_bytes(keys: Sequence[str]) -> Column:
+    row_bytes = F.octet_length(F.concat_ws("", *keys)) + _ROW_OVERHEAD_BYTES
+    return F.coalesce(F.sum(row_bytes), F.lit(0))

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelens.functions.replies import FENCE_CLOSE, FENCE_OPEN
 from quotelens.operators.replies import parse_replies
 
 _SALVAGE_COLUMNS = ["n_elements", "n_objects", "salvaged"]
@@ -29,6 +30,16 @@ def salvage_replies(replies: DataFrame) -> DataFrame:
     return unparsed.withColumn("_won", salvage("reply")).select(*replies.columns, "_won.*")
 
 
+def repair_replies(replies: DataFrame) -> DataFrame:
+    """All replies, each unparsed one replaced by a fenced array of what can be salvaged from it."""
+    salvage = F.pandas_udf(_salvage_batch, _SALVAGE_TYPE)
+    is_unparsed, reply = F.col("status") == "unparsed", F.col("reply")
+    won = salvage(F.when(is_unparsed, reply).otherwise(""))["salvaged"]
+    repaired = F.when(is_unparsed, F.concat(F.lit(FENCE_OPEN), won, F.lit(FENCE_CLOSE)))
+    parsed = parse_replies(replies)
+    return parsed.withColumn("reply", F.coalesce(repaired, reply)).select(replies.columns)
+
+
 def _salvage_batch(replies: pd.Series) -> pd.DataFrame:
     # Spark's parsers cannot say how far they got, so this one step is done in Python.
     decoder = json.JSONDecoder(parse_constant=_refuse_constant, parse_int=str, parse_float=str)

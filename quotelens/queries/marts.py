@@ -59,6 +59,11 @@ def quote_mart_with_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, _replayed(spark, data_dir, LAST_WEEK, rules))
 
 
+def quote_mart_with_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job, also counting the whole records of replies that are cut off or broken."""
+    return _run(spark, data_dir, replace(_replayed(spark, data_dir, LAST_WEEK), salvage=True))
+
+
 def quote_mart_offline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job with the rule-based stand-in, so the mart follows from the calls' own words."""
     return _run(spark, data_dir, _offline(spark, data_dir))

@@ -73,6 +73,10 @@ class BatchTable(ABC):
         commits = self.commits()
         return commits[-1].last + 1 if commits else 0
 
+    def ends_with(self, batch: int) -> bool:
+        """Whether this batch is the last one stored, as when a restarted stream repeats it."""
+        return self.next_batch() == batch + 1
+
     def compact(self) -> None:
         """Rewrite all commits but the last as one; a restarted stream may need the last alone."""
         older = self.commits()[:-1]
@@ -129,6 +133,10 @@ class AppendTable(BatchTable):
     def read(self) -> DataFrame:
         return self._rows(self.commits())
 
+    def last_batch(self) -> DataFrame:
+        """The rows that were added last."""
+        return self._rows(self.commits()[-1:])
+
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows, unless ``batch`` is already stored, and return that batch as stored."""
         batch = self.next_batch() if batch is None else batch

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -33,10 +35,18 @@ class Folder:
         """Create an empty file; it is an error if it exists."""
         self._files.create(self._to_path(self._path, name), False).close()
 
-    def make_temporary(self, name: str) -> None:
-        """Create a new subfolder that is removed when the application ends."""
-        if self.holds(name):
-            raise FileExistsError(f"{name} exists in {self.uri}")
-        subfolder = self._to_path(self._path, name)
-        self._files.mkdirs(subfolder)
-        self._files.deleteOnExit(subfolder)
+
+class TemporaryFolder(Folder):
+    """A new subfolder of ``parent`` with a random name: the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/quotelens-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._files.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._path)

@@ -4,29 +4,29 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelens.sources.folders import Folder
+from quotelens.sources.folders import TemporaryFolder
 from quotelens.sources.sinks import write_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, in this application's own part of the shared folder.
 
-    That part is created on first use and removed when the application ends.
+    What is written there lasts until the end of the enclosing ``scratch_scope``, or else of the
+    application.
     """
-    shared = _shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _application_folders:
-        folder, name = Folder(spark, shared), f"quotelens-{uuid.uuid4().hex}"
-        folder.make_temporary(name)
-        _application_folders[owner] = f"{folder.uri}/{name}"
-    return f"{_application_folders[owner]}/{label}-{uuid.uuid4().hex}"
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder.uri}/{label}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -38,6 +38,28 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return write_folder(rows, scratch_path(rows.sparkSession, label))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free at the end of the block what was staged in it, as a job that never ends must."""
+    folder = TemporaryFolder(spark, _application_folder(spark).uri)
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = _shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _application_folders:
+        folder = TemporaryFolder(spark, shared)
+        folder.remove_on_exit()
+        _application_folders[owner] = folder
+    return _application_folders[owner]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelens.operators.dialogs import of_calls
 from quotelens.sources.commits import AppendTable
+from quotelens.sources.scratch import scratch_scope
+
+log = logging.getLogger(__name__)
 
 
 def read_arrivals(
@@ -62,7 +66,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._run_batch)
             .start()
         )
 
@@ -70,3 +74,8 @@ class StreamJob(ABC):
         """Process everything that has arrived and return the result."""
         self.start(arrivals).awaitTermination()
         return self.result()
+
+    def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(rows, batch)
+        log.info("%s: batch %d is stored", type(self).__name__, batch)

@@ -51,7 +51,7 @@ class ModelHealth(StreamJob):
         return hours.withColumn("hour_start", F.col("window.start"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        if batch < self.hours.next_batch():
+        if self.hours.ends_with(batch):
             # Spark saves the aggregation's state only while a batch is read, stored or not.
             rows.write.format("noop").mode("append").save()
         n_alarms = self.hours.upsert(rows, batch).filter("is_alarm").count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotelens.functions.text import is_client
 from quotelens.functions.times import interval, time_slot
 from quotelens.operators.dialogs import of_calls, speech, spoken_lines
-from quotelens.operators.joins import keep_keys
+from quotelens.operators.joins import fits_broadcast, keep_keys
 from quotelens.operators.mentions import Dictionary
 from quotelens.operators.transcripts import dated_transcripts
 from quotelens.plans.transcripts import transcript_table
@@ -67,7 +67,8 @@ class LineCollector(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, calls: DataFrame):
         super().__init__(spark, folder)
-        self.calls = calls
+        self.calls = calls.select("dialog_id")
+        self._calls_are_few = fits_broadcast(calls, ["dialog_id"])
         self.lines = AppendTable(spark, f"{folder}/lines", self._LINES)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -75,7 +76,12 @@ class LineCollector(StreamJob):
 
     def collect_lines(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the batch's lines of the job's calls; return all lines of the calls touched."""
-        return append_and_recall(self.lines, of_calls(rows, self.calls), batch)
+        calls = self.calls
+        if not self._calls_are_few:
+            # Looking up the batch's own calls spares every batch a shuffle of the whole table.
+            heard = stage(rows.select("dialog_id").distinct(), "heard")
+            calls = stage(of_calls(calls, heard), "calls")
+        return append_and_recall(self.lines, of_calls(rows, calls), batch)
 
 
 class LiveTranscripts(LineCollector):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,15 +24,14 @@ class LiveMart:
 
     _REJECTS = "dialog_id bigint, reply_id bigint, pos int, element_text string, reason string"
 
-    def __init__(self, spark: SparkSession, folder: str, check: RecordCheck):
-        self.check = check
+    def __init__(self, spark: SparkSession, folder: str, judge: Callable[[DataFrame], DataFrame]):
+        self.judge = judge
         self.quotes = KeyedTable(spark, f"{folder}/quotes", MART, ["dialog_id"])
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", self._REJECTS)
 
     def replace(self, answers: DataFrame, batch: int) -> None:
         """Give each answered call the quotes of its new answer, even if that means none."""
-        judged = judge_replies(answers.select("dialog_id", "reply_id", "reply"), self.check)
-        judged = stage(judged, "judged")
+        judged = stage(self.judge(answers.select("dialog_id", "reply_id", "reply")), "judged")
         rejects = rejected(judged, "dialog_id", "reply_id", "pos", "element_text")
         self.quarantine.append(rejects, batch)
         self.quotes.upsert(accepted(judged), batch, clearing=answers)
@@ -46,12 +48,13 @@ class CallsToQuotes(LineCollector):
         super().__init__(spark, folder, calls)
         self.extractor = extractor
         self.answers = AppendTable(spark, f"{folder}/answers", f"dialog_id bigint, {ANSWER_SCHEMA}")
-        self.mart = LiveMart(spark, folder, extractor.check)
+        self.mart = LiveMart(spark, folder, extractor.judge)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        transcripts = self.extractor.assemble(self.collect_lines(rows, batch))
-        answers = self.answers.append(self.extractor.ask(transcripts), batch)
-        self.mart.replace(complete_answers(answers), batch)
+        if not self.answers.ends_with(batch):
+            transcripts = self.extractor.assemble(self.collect_lines(rows, batch))
+            self.answers.append(self.extractor.ask(transcripts), batch)
+        self.mart.replace(complete_answers(self.answers.last_batch()), batch)
 
     def result(self) -> DataFrame:
         return self.mart.quotes.read()
@@ -65,7 +68,7 @@ class RepliesToQuotes(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, check: RecordCheck = check_types):
         super().__init__(spark, folder)
         self.latest = KeyedTable(spark, f"{folder}/latest", self._LATEST, ["dialog_id"])
-        self.mart = LiveMart(spark, folder, check)
+        self.mart = LiveMart(spark, folder, partial(judge_replies, check=check))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return answered(arrivals).select("dialog_id", *REPLY_ORDER, "reply")

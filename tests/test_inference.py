@@ -18,7 +18,7 @@ from quotelens.inference.calls import CallPolicy, Response, call_each
 from quotelens.inference.chat_service import TOKEN_VARIABLE, ChatEndpoint, ChatModel
 from quotelens.inference.extractor import Extractor
 from quotelens.inference.models import FunctionModel
-from quotelens.inference.reask import ask_until_parsed
+from quotelens.inference.reask import ReaskingModel, ask_until_parsed
 from quotelens.inference.rule_based import QuoteReader, RuleBasedModel
 from quotelens.operators.mentions import MAX_SHIPPED_CHARS
 from quotelens.operators.rules import MarketCheck, accepted, judge_replies
@@ -192,3 +192,15 @@ def test_a_settled_call_is_never_asked_again(frame, tmp_path):
         [(0, 1, "ok", 2), (1, 2, "no_data", 0), (2, 4, "unparsed", 0)],
     )
     assert [len((tmp_path / prompt).read_text()) for prompt in scripts] == [1, 2, 4]
+
+
+def test_the_parts_of_one_call_are_asked_again_separately(frame, tmp_path):
+    def complete(prompt):
+        is_first_try = not (tmp_path / prompt).exists()
+        (tmp_path / prompt).touch()
+        return "?" if prompt == "hard" and is_first_try else f"[{json.dumps(is_first_try)}]"
+
+    parts = [(1, 0, "easy"), (1, 9, "hard")]
+    prompts = frame("dialog_id int, char_offset int, prompt string", parts)
+    answers = ReaskingModel(FunctionModel(lambda: complete)).answer(prompts)
+    assert rows_of(answers) == [(1, 0, "[true]", None), (1, 9, "[false]", None)]

@@ -9,7 +9,10 @@ from quotelens.operators.chat import unwrap_responses
 from quotelens.operators.replies import parse_replies, reply_records
 from quotelens.operators.rules import judge_replies
 from quotelens.operators.salvage import salvage_replies
+from quotelens.queries import fragments_sql as sql
+from quotelens.queries.marts import quote_mart_with_salvage
 from quotelens.queries.replies import reply_salvage
+from quotelens.schemas import MART_COLUMNS, QUOTE_FIELDS
 from tests.awkward_rows import REPLY_CASES, RESPONSE_CASES
 from tests.support import NO_DATA, assert_rows, fence, final_plan, rows_of, strict_loads
 
@@ -17,12 +20,12 @@ REPLIES = "dialog_id bigint, reply string"
 DEBRIS = [*"[]{},:\"'\n\r \\-.0e", "null", "NaN", "true", "1.5", "```json\n", "\n```", "\ufeff"]
 
 
-def outcome(reply):
-    """Status, way of parsing and number of elements, by the rules as the README states them."""
+def recover(reply):
+    """Status, way of parsing and elements, by the rules as the README states them."""
     if reply is None:
-        return "model_error", "none", 0
+        return "model_error", "none", []
     if NO_DATA in reply:
-        return "no_data", "none", 0
+        return "no_data", "none", []
     body, closed, _ = reply.partition("```json\n")[2].partition("\n```")
     tries = {"fence": body if closed else ""}
     if "[" in reply and "]" in reply:
@@ -30,8 +33,16 @@ def outcome(reply):
         tries["span"] = reply[reply.index("[") : reply.rindex("]", 0, line_end) + 1]
     values = [(method, strict_loads(text)) for method, text in tries.items()]
     method, value = next((pair for pair in values if pair[1] is not None), ("none", None))
-    n_elements = len(value) if isinstance(value, list) else 0
-    return ("ok", method, n_elements) if n_elements else ("unparsed", "none", 0)
+    return ("ok", method, value) if value and isinstance(value, list) else ("unparsed", "none", [])
+
+
+def outcome(reply):
+    status, method, elements = recover(reply)
+    return status, method, len(elements)
+
+
+def as_text(value):
+    return str(value) if type(value) in (str, int, float) else None
 
 
 def longest_sound_prefix(reply):
@@ -85,6 +96,43 @@ def test_salvage_of_the_reply_log(spark, tables, duck):
     assert_salvaged(rows_of(reply_salvage(spark, tables).drop("dialog_id")), logged)
 
 
+def test_the_mart_with_salvage_also_holds_the_salvaged_quotes(spark, tables, duck):
+    logged = f"SELECT dialog_id, reply FROM {sql.LATEST_REPLIES} NATURAL JOIN "
+    expected, n_salvaged = [], 0
+    for call, reply in duck.sql(logged + sql.ids(sql.IN_LAST_WEEK)).fetchall():
+        status, _, elements = recover(reply)
+        for record in longest_sound_prefix(reply) if status == "unparsed" else elements:
+            fields = [record.get(name) for name in QUOTE_FIELDS] if type(record) is dict else []
+            if list(map(type, fields[:3])) in ([str, int, str], [str, float, str]):
+                expected.append((call, *fields[:3], *map(as_text, fields[3:])))
+                n_salvaged += status == "unparsed"
+    assert n_salvaged
+    assert_rows(quote_mart_with_salvage(spark, tables), expected)
+
+
+def test_random_records_with_repeated_keys_are_read_as_by_a_strict_parser(frame):
+    rng = random.Random(11)
+    keys = [*MART_COLUMNS, "Dialog_Id", "", "👍", "\uff21", *map(str, range(40))]
+
+    def value(depth):
+        size = rng.choice([0, 1, 3, 90 if depth == 2 else 2])
+        if depth and rng.random() < (0.9 if depth == 2 else 0.1):
+            pairs = (f"{json.dumps(rng.choice(keys))}: {value(depth - 1)}" for _ in range(size))
+            return f"{{{', '.join(pairs)}}}"
+        numbers = [rng.randrange(-(10**25), 10**25) // 10 ** rng.randrange(25), rng.uniform(1, 1e9)]
+        return json.dumps(rng.choice([*numbers, 2.0, None, True, "{}", "я" * size, [1, "a"]]))
+
+    replies = [(index, fence(f"[{value(2)}, {value(2)}]")) for index in range(600)]
+    expected = [
+        (key, pos, is_object, *(as_text(e.get(k)) if is_object else None for k in MART_COLUMNS))
+        for key, reply in replies
+        for pos, e in enumerate(recover(reply)[2])
+        for is_object in [isinstance(e, dict)]
+    ]
+    columns = ("dialog_id", "pos", "is_object", "echoed_id", *QUOTE_FIELDS)
+    assert_rows(reply_records(frame(REPLIES, replies)).select(*columns), expected)
+
+
 def test_fields_are_strings_or_numbers_as_text(frame):
     texts = {
         '"\\u0431\\n"': "б\n",

@@ -4,6 +4,7 @@ import uuid
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -18,7 +19,7 @@ from quotelens.sources import commits
 from quotelens.sources.catalog import sql_string
 from quotelens.sources.commits import AppendTable, KeyedTable
 from quotelens.sources.exports import ingest_json_tree
-from quotelens.sources.scratch import CHECKPOINT_SETTING, scratch_path, stage
+from quotelens.sources.scratch import CHECKPOINT_SETTING, scratch_path, scratch_scope, stage
 from quotelens.sources.sinks import write_folder
 from quotelens.sources.snapshots import SnapshotTable
 from quotelens.sources.templates import read_template
@@ -129,6 +130,15 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_frees_only_what_was_staged_in_it(spark):
+    before = stage(spark.range(3), "kept")
+    with scratch_scope(spark):
+        inside = [Path(urlparse(file).path) for file in stage(before, "freed").inputFiles()]
+        assert inside and all(path.exists() for path in inside)
+    assert not any(path.exists() for path in inside)
+    assert stage(before, "after").count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):

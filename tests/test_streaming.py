@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from quotelens import schemas
 from quotelens.inference.rule_based import offline_extractor
+from quotelens.operators import joins
 from quotelens.operators.dialogs import select_calls
 from quotelens.operators.mentions import competitor_dictionary
 from quotelens.queries import streams_sql
@@ -80,7 +81,8 @@ def test_phrase_ingest(spark, given, duck):
     assert_matches_sql(everything, duck, "SELECT DISTINCT * FROM phrases")
 
 
-def test_transcripts(spark, given, duck):
+def test_transcripts_of_too_many_calls_to_broadcast(spark, given, duck, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     phrases = given.stream("phrases")
     make_job = partial(LiveTranscripts, spark, given.folder, given.calls)
     job = crash_and_resume(make_job, phrases, "lines")
