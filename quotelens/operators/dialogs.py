@@ -56,24 +56,32 @@ def call_phrases(calls: DataFrame, phrases: DataFrame, keep_silent: bool = False
     With ``keep_silent``, a call without speech gives one row of nulls.
     """
     spoken = of_calls(speech(phrases), calls).select("dialog_id", *PHRASE_ORDER)
-    return _with_silent_calls(spoken, calls, phrases) if keep_silent else spoken
+    if not keep_silent:
+        return spoken
+    # A union, because Spark cannot split a hot key on the right side of a left join.
+    heard = spoken.select("dialog_id").distinct()
+    silent = calls.select("dialog_id").join(heard, "dialog_id", "left_anti")
+    return spoken.unionByName(silent, allowMissingColumns=True)
+
+
+def padded_utterances(calls: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The calls' utterances, with or without text, plus one empty row each that ``is_padding``.
+
+    A grouping or window over these rows sees the silent calls too, at no further join.
+    """
+    said = of_calls(utterances(phrases), calls).select("dialog_id", *PHRASE_ORDER)
+    padding = calls.select("dialog_id", F.lit(True).alias("is_padding"))
+    return said.unionByName(padding, allowMissingColumns=True)
 
 
 def number_phrases(calls: DataFrame, phrases: DataFrame, keep_silent: bool = False) -> DataFrame:
     """``call_phrases`` with ``phrase_order``, which counts a call's rows from 1 in spoken order."""
-    rows = of_calls(utterances(phrases), calls).select("dialog_id", *PHRASE_ORDER)
     # Rows without text are dropped afterwards, so that finding the hot calls reads only ids.
-    has_text = F.isnotnull("text")
-    numbered = with_running_total(
-        rows, ["dialog_id"], PHRASE_ORDER, has_text.cast("int"), "phrase_order"
-    ).filter(has_text)
-    if keep_silent:
-        numbered = _with_silent_calls(numbered, calls, phrases)
-    return numbered.withColumn("phrase_order", F.coalesce("phrase_order", F.lit(1)).cast("int"))
-
-
-def _with_silent_calls(rows: DataFrame, calls: DataFrame, phrases: DataFrame) -> DataFrame:
-    # A union, because Spark cannot split a hot key on the right side of a left join.
-    heard = speech(phrases).select("dialog_id").distinct()
-    silent = calls.select("dialog_id").join(heard, "dialog_id", "left_anti")
-    return rows.unionByName(silent, allowMissingColumns=True)
+    rows, has_text = padded_utterances(calls, phrases), F.isnotnull("text")
+    counted = with_running_total(
+        rows, ["dialog_id"], PHRASE_ORDER, has_text.cast("int"), "n_so_far", group_total="n_in_call"
+    )
+    stands_for_silence = F.col("is_padding") & (F.col("n_in_call") == 0)
+    kept = counted.filter(has_text | stands_for_silence if keep_silent else has_text)
+    phrase_order = F.greatest("n_so_far", F.lit(1)).cast("int")
+    return kept.select("dialog_id", *PHRASE_ORDER, phrase_order.alias("phrase_order"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.functions.text import speaker_line
-from quotelens.operators.dialogs import PHRASE_ORDER, call_phrases, of_calls, utterances
+from quotelens.operators.dialogs import PHRASE_ORDER, call_phrases, padded_utterances
 from quotelens.operators.ordering import with_running_total
 
 LINE_BREAK = "\n"
@@ -37,19 +37,13 @@ def line_width() -> Column:
     return F.length(speaker_line("speakertype", "text")) + len(LINE_BREAK)
 
 
-def transcript_rows(calls: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The calls' utterances plus an empty row each, so that silent calls get '' without a join."""
-    said = of_calls(utterances(phrases), calls).select("dialog_id", *PHRASE_ORDER)
-    return said.unionByName(calls.select("dialog_id"), allowMissingColumns=True)
-
-
 def call_transcripts(calls: DataFrame, phrases: DataFrame, keep_silent: bool = True) -> DataFrame:
     """``dialog_id, full_dialog_text`` for the given calls.
 
     A call none of whose phrases has a text gets '' with ``keep_silent`` and no row without.
     A transcript is one value and must fit in one task; ``transcript_parts`` has no such limit.
     """
-    rows = transcript_rows(calls, phrases) if keep_silent else call_phrases(calls, phrases)
+    rows = padded_utterances(calls, phrases) if keep_silent else call_phrases(calls, phrases)
     return rows.groupBy("dialog_id").agg(transcript())
 
 

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.inference.extractor import ANSWER_SCHEMA, Extractor, complete_answers
-from quotelens.operators.dialogs import select_calls
+from quotelens.operators.dialogs import padded_utterances, select_calls
 from quotelens.operators.joins import join_skewed
 from quotelens.operators.rules import ACCEPTED, accepted, rejected
-from quotelens.operators.transcripts import transcript_rows
 from quotelens.schemas import MART_COLUMNS
 from quotelens.settings import LOOKBACK_DAYS, CallSelection
 from quotelens.sources.catalog import CallTables
@@ -84,7 +83,7 @@ class QuoteMartJob:
         staged = join_skewed(complete, calls, ["dialog_id"], "left_semi")
         pending = calls.join(staged.filter(F.col("char_offset") == 0), "dialog_id", "left_anti")
         answers = staged.withColumn("was_staged", F.lit(True))
-        for wave in self._in_waves(self.extractor.assemble(transcript_rows(pending, phrases))):
+        for wave in self._in_waves(self.extractor.assemble(padded_utterances(pending, phrases))):
             batch = store.next_batch()
             fresh = store.append(self.extractor.ask(wave).withColumn("batch", F.lit(batch)), batch)
             n_asked, n_failed = fresh.agg(F.count("*"), F.count_if(F.isnull("reply"))).first()

@@ -108,7 +108,7 @@ def quote_mart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     after_stop = replace(until_stop, model=ReplayModel.earliest(log.filter(~before_stop)))
     answers = replace(stopped, extractor=after_stop).run(spark, SEGMENT, RUN_TIME).answers
     was_staged, has_reply = F.col("was_staged"), F.isnotnull("reply")
-    return answers.select(
+    return answers.filter(F.col("char_offset") == 0).select(
         "dialog_id",
         F.when(was_staged, "staged").when(has_reply, "asked").otherwise("failed").alias("origin"),
         F.when(has_reply, F.col("reply_id")).alias("reply_id"),

@@ -144,11 +144,11 @@ class CallSessions(StreamJob):
 class TrailingMentions(StreamJob):
     """Counts the phrases that name each competitor, in windows of ``days`` from every midnight.
 
-    The table holds one count per day; the overlapping windows are added up from it when read.
+    Mentions are counted per day first, so only those counts are copied to the overlapping windows.
     """
 
-    _KEYS = ["competitor_bank", "day"]
-    _COUNTS = "competitor_bank string, day date, n_rows bigint, n_client_rows bigint"
+    _KEYS = ("window_start", "competitor_bank")
+    _COUNTS = "window_start date, competitor_bank string, n_rows bigint, n_client_rows bigint"
 
     def __init__(
         self, spark: SparkSession, folder: str, competitors: Dictionary, days: int = LOOKBACK_DAYS
@@ -156,7 +156,7 @@ class TrailingMentions(StreamJob):
         super().__init__(spark, folder)
         self.competitors = competitors
         self.days = days
-        self.daily = KeyedTable(spark, f"{folder}/daily", self._COUNTS, self._KEYS)
+        self.counts = KeyedTable(spark, f"{folder}/counts", self._COUNTS, self._KEYS)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         timed = speech(arrivals).filter(F.isnotnull("phrase_time"))
@@ -164,16 +164,20 @@ class TrailingMentions(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         mentions = self.competitors.search(rows).withColumn("competitor_bank", F.explode("labels"))
-        counts = mentions.groupBy(self._KEYS).agg(
+        daily = mentions.groupBy("day", "competitor_bank").agg(
             F.count("*").alias("n_rows"),
             F.count_if(is_client("speakertype")).alias("n_client_rows"),
         )
-        self.daily.merge(counts, lambda parts: _add_counts(parts, self._KEYS), batch)
+        starts = F.sequence(F.date_sub("day", self.days - 1), "day")
+        in_windows = daily.withColumn("window_start", F.explode(starts)).drop("day")
+        self.counts.merge(in_windows, self._add_up, batch)
 
     def result(self) -> DataFrame:
-        starts = F.sequence(F.date_sub("day", self.days - 1), "day")
-        in_windows = self.daily.read().withColumn("window_start", F.explode(starts))
-        return _add_counts(in_windows, ["window_start", "competitor_bank"])
+        return self.counts.read()
+
+    def _add_up(self, counts: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in ("n_rows", "n_client_rows")]
+        return counts.groupBy(*self._KEYS).agg(*totals)
 
 
 def _join_groups(stretches: DataFrame) -> DataFrame:
@@ -184,8 +188,3 @@ def _join_groups(stretches: DataFrame) -> DataFrame:
         F.sum("text_chars").alias("text_chars"),
     )
     return joined.drop("group")
-
-
-def _add_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
-    totals = [F.sum(name).alias(name) for name in ("n_rows", "n_client_rows")]
-    return counts.groupBy(keys).agg(*totals)

@@ -10,6 +10,7 @@ from datetime import date, datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from quotelens.inference.extractor import MAX_PART_CHARS
 from quotelens.queries.context import MARKET, SEGMENT
 from tests.support import NO_DATA, fence, quote
 
@@ -129,6 +130,8 @@ _SPEECH = [
     (2**63 - 1, NOON, "CLIENT", "Alder 5% Freedonia"),
     (-(2**63), NOON, "CLIENT", "Alder 6% Freedonia"),
     (None, NOON, "CLIENT", "alder"),
+    # A call that is too long for one prompt, with a quote at the very end of each phrase.
+    *((7, NOON, "CLIENT", "m" * (MAX_PART_CHARS // 2) + f" alder {n}% Sylvania") for n in range(3)),
 ]
 
 _RECORDS = [
@@ -176,6 +179,7 @@ ROWS = {
         (11, 2, NOON + WEEK, "reader-2", f"[{quote(commission=2.0)}, {Q}, {Q}]", None),
         (12, 2, NOON + WEEK, "reader-2", None, "timeout"),
         (13, 3, NOON + timedelta(hours=24) + TICK, "reader-1", NO_DATA, None),
+        (15, 7, NOON, "reader-1", f"[{Q}]", None),
         (14, 12, SKIPPED_HOUR + timedelta(hours=24), "reader-1", NO_DATA, None),
     ],
     "http_exchanges": [
