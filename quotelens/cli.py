@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from quotelens.inference.replay import ReplayModel
 from quotelens.inference.rule_based import offline_extractor
 from quotelens.operators.dialogs import select_calls
 from quotelens.operators.mentions import competitor_dictionary
-from quotelens.operators.rules import QuoteRules, RecordCheck, check_types
+from quotelens.operators.rules import QuoteRules, RecordCheck, check_types, judge_replies
 from quotelens.plans.backfill import backfill
 from quotelens.plans.quote_mart import QuoteMartJob
 from quotelens.plans.transcripts import EXTRACTION_SQL_SETTING, store_recent_transcripts
@@ -124,6 +125,7 @@ def _add_mart_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--target", required=True, help="catalog table to publish to")
     parser.add_argument("--work-dir", required=True, help="the run's folder; reuse it to resume")
     parser.add_argument("--waves", type=int, default=1, help="store answers in this many steps")
+    parser.add_argument("--max-failed-share", type=float, help="publish nothing if more fail")
     _add_model_options(parser)
 
 
@@ -180,6 +182,8 @@ def _mart(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.end > date.today():
+        raise SystemExit("quotelens: the last window is not over yet")
     job = _mart_job(spark, args)
     backfill(spark, job, args.segment, args.start, args.end, args.window_days, repeat=args.repeat)
 
@@ -199,8 +203,9 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     arrivals = read_arrivals(spark, args.input, _STREAM_INPUTS[args.job], args.files_per_batch)
     if args.job == "unanswered":
-        dialogs = read_arrivals(spark, _need(args, "dialogs"), schemas.DIALOGS)
-        arrivals = monitors.calls_and_answers(_segment(dialogs, args), arrivals)
+        segment = _segment(args)
+        calls = select_calls(read_arrivals(spark, args.dialogs, schemas.DIALOGS), segment)
+        arrivals = monitors.calls_and_answers(calls, arrivals)
     _stream_job(spark, args).start(arrivals, args.every).awaitTermination()
 
 
@@ -221,27 +226,33 @@ def _mart_job(spark: SparkSession, args: argparse.Namespace) -> QuoteMartJob:
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         log.warning("the catalog is in memory, so no later run will find %s", args.target)
     sources = CallTables(args.dialogs, args.phrases)
-    return QuoteMartJob(sources, args.target, args.work_dir, _extractor(spark, args), args.waves)
+    extractor = _extractor(spark, args)
+    return QuoteMartJob(
+        sources, args.target, args.work_dir, extractor, args.waves, args.max_failed_share
+    )
 
 
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
-    def calls() -> DataFrame:
-        return _segment(read_table(spark, _need(args, "dialogs")), args)
+    def dialogs() -> DataFrame:
+        spark.catalog.refreshTable(args.dialogs)
+        return read_table(spark, args.dialogs)
 
     match args.job:
         case "phrase-ingest":
             return phrases.PhraseIngest(spark, args.folder)
         case "transcripts":
-            return phrases.LiveTranscripts(spark, args.folder, calls())
+            return phrases.LiveTranscripts(spark, args.folder, dialogs, _segment(args))
         case "sessions":
             return phrases.CallSessions(spark, args.folder)
         case "mentions":
             competitors = competitor_dictionary(_aliases(spark, args), _market(args))
             return phrases.TrailingMentions(spark, args.folder, competitors)
         case "calls-to-quotes":
-            return quotes.CallsToQuotes(spark, args.folder, calls(), _extractor(spark, args))
+            extractor = _extractor(spark, args)
+            return quotes.CallsToQuotes(spark, args.folder, dialogs, _segment(args), extractor)
         case "replies-to-quotes":
-            return quotes.RepliesToQuotes(spark, args.folder, _check(spark, args))
+            judge = partial(judge_replies, check=_check(spark, args), salvage=args.salvage)
+            return quotes.RepliesToQuotes(spark, args.folder, judge)
         case "unanswered":
             return monitors.UnansweredCalls(spark, args.folder)
         case "latest-prices":
@@ -294,8 +305,9 @@ def _market(args: argparse.Namespace) -> Market:
     return Market(_need(args, "own_bank"), _need(args, "home_country"))
 
 
-def _segment(dialogs: DataFrame, args: argparse.Namespace) -> DataFrame:
-    return select_calls(dialogs, CallSelection(_need(args, "segment")))
+def _segment(args: argparse.Namespace) -> CallSelection:
+    _need(args, "dialogs")
+    return CallSelection(_need(args, "segment"))
 
 
 def _need(args: argparse.Namespace, option: str) -> str:

@@ -33,10 +33,10 @@ def states_percentage(text: Column) -> Column:
 
 
 def commission_percent(text: Column) -> Column:
-    """A commission in percent: the one number of the text, or the middle of its range.
+    """A commission in percent: the one number of the text, or the mean of its two; else null.
 
-    The text must say "percent" or be a bare number or range, so that a flat fee such as
-    "850 руб." never becomes 850%. Anything else gives null.
+    The text must say "percent" or be a bare number or range, so "850 руб." does not become 850%.
+    Signs are ignored, and any two numbers count as a range, even those of "1% + 300 руб.".
     """
     numbers = numbers_in(text)
     first, second = _to_double(F.get(numbers, 0)), _to_double(F.get(numbers, 1))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,10 @@ from quotelens.inference.models import Model
 from quotelens.operators.joins import join_skewed
 from quotelens.operators.prompts import with_prompt
 from quotelens.operators.rules import RecordCheck, check_types, judge_replies
-from quotelens.operators.salvage import repair_replies
 from quotelens.operators.transcripts import transcript_parts
 
+log = logging.getLogger(__name__)
+
 # Far more than any real call says, so that only a runaway recording is ever cut.
 MAX_PART_CHARS = 1_000_000
 
@@ -58,7 +60,14 @@ class Extractor:
 
     def judge(self, answers: DataFrame) -> DataFrame:
         """The records in the answers' replies, each with its verdict."""
-        return judge_replies(repair_replies(answers) if self.salvage else answers, self.check)
+        return judge_replies(answers, self.check, self.salvage)
+
+
+def log_failures(answers: DataFrame) -> None:
+    """Report how many stored answers there are, as a warning if any of them failed."""
+    n_asked, n_failed = answers.agg(F.count("*"), F.count_if(F.isnull("reply"))).first()
+    level = logging.WARNING if n_failed else logging.INFO
+    log.log(level, "sent %d prompts to the model; %d failed", n_asked, n_failed)
 
 
 def complete_answers(answers: DataFrame, *attempt: str) -> DataFrame:

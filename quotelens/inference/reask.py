@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.inference.calls import MAX_RETRIES
@@ -18,15 +18,17 @@ SETTLED = ("ok", "no_data")
 
 @dataclass(frozen=True)
 class ReaskingModel:
-    """Any model, asked again by ``ask_until_parsed`` before its answers are handed on."""
+    """Any model, asked again as in ``ask_until_parsed`` before its answers are handed on."""
 
     model: Model
     max_retries: int = MAX_RETRIES
 
     def answer(self, prompts: DataFrame) -> DataFrame:
-        """Run all passes now, and return each prompt's last answer."""
-        answers = ask_until_parsed(stage(prompts, "prompts"), self.model, self.max_retries)
-        return answers.drop("attempt", "status", "parse_method", "n_records")
+        """Run all passes now. A failed try does not displace a reply that may yet be salvaged."""
+        answers = _all_answers(stage(prompts, "prompts"), self.model, self.max_retries)
+        last_reply = F.max(F.when(F.isnotnull("reply"), F.col("attempt")))
+        kept = _keep(answers, prompts, F.coalesce(last_reply, F.max("attempt")))
+        return kept.drop("attempt", "status", "parse_method", "n_records")
 
 
 def ask_until_parsed(prompts: DataFrame, model: Model, max_retries: int = MAX_RETRIES) -> DataFrame:
@@ -37,7 +39,10 @@ def ask_until_parsed(prompts: DataFrame, model: Model, max_retries: int = MAX_RE
     stored, so a settled call is never asked again. ``prompts`` is read once per pass, and its
     columns other than ``prompt`` must identify a row.
     """
-    keys = prompts.drop("prompt").columns
+    return _keep(_all_answers(prompts, model, max_retries), prompts, F.max("attempt"))
+
+
+def _all_answers(prompts: DataFrame, model: Model, max_retries: int) -> DataFrame:
     passes = []
     pending = prompts
     for attempt in range(1, max_retries + 2):
@@ -46,7 +51,11 @@ def ask_until_parsed(prompts: DataFrame, model: Model, max_retries: int = MAX_RE
         unsettled = passes[-1].filter(~F.col("status").isin(*SETTLED))
         if attempt > max_retries or unsettled.isEmpty():
             break
-        pending = prompts.join(unsettled, keys, "left_semi")
-    answers = reduce(DataFrame.unionByName, passes)
-    last = answers.groupBy(keys).agg(F.max("attempt").alias("attempt"))
-    return answers.join(last, [*keys, "attempt"])
+        pending = prompts.join(unsettled, prompts.drop("prompt").columns, "left_semi")
+    return reduce(DataFrame.unionByName, passes)
+
+
+def _keep(answers: DataFrame, prompts: DataFrame, attempt: Column) -> DataFrame:
+    """For each prompt, the answer of the attempt that the aggregate picks."""
+    keys = prompts.drop("prompt").columns
+    return answers.join(answers.groupBy(keys).agg(attempt.alias("attempt")), [*keys, "attempt"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.functions.times import wall_clock
@@ -14,19 +14,21 @@ from quotelens.settings import CallSelection
 PHRASE_ORDER = ("phrase_time", "speakertype", "text")
 
 
-def select_calls(dialogs: DataFrame, selection: CallSelection = CallSelection()) -> DataFrame:
-    """The selected rows of the dialog table, with the id named ``dialog_id``.
-
-    A null segment or start fails any condition on it.
-    """
-    calls = dialogs.withColumnRenamed("object_id", "dialog_id")
+def is_selected(selection: CallSelection) -> Column:
+    """Whether a dialog row is selected; a null segment or start gives null where it matters."""
+    selected = F.lit(True)
     if selection.segment is not None:
-        calls = calls.filter(F.col("split_entityid") == selection.segment)
+        selected &= F.col("split_entityid") == selection.segment
     if selection.start is not None:
-        calls = calls.filter(F.col("startedat") >= wall_clock(selection.start))
+        selected &= F.col("startedat") >= wall_clock(selection.start)
     if selection.end is not None:
-        calls = calls.filter(F.col("startedat") < wall_clock(selection.end))
-    return calls
+        selected &= F.col("startedat") < wall_clock(selection.end)
+    return selected
+
+
+def select_calls(dialogs: DataFrame, selection: CallSelection = CallSelection()) -> DataFrame:
+    """The selected rows of the dialog table, with the id named ``dialog_id``."""
+    return dialogs.filter(is_selected(selection)).withColumnRenamed("object_id", "dialog_id")
 
 
 def utterances(phrases: DataFrame) -> DataFrame:

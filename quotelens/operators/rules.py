@@ -17,6 +17,7 @@ from quotelens.functions.text import is_missing, or_missing
 from quotelens.functions.variants import as_number, is_string
 from quotelens.operators.names import with_official_names
 from quotelens.operators.replies import reply_records
+from quotelens.operators.salvage import repair_replies
 from quotelens.schemas import MART_COLUMNS, OPTIONAL_FIELDS, QUOTE_FIELDS
 from quotelens.settings import Market
 
@@ -98,13 +99,16 @@ def echoes_wrong_id() -> Column:
     return ~F.trim("echoed_id").eqNullSafe(F.col("dialog_id").cast("string"))
 
 
-def judge_replies(replies: DataFrame, check: RecordCheck = check_types) -> DataFrame:
+def judge_replies(
+    replies: DataFrame, check: RecordCheck = check_types, salvage: bool = False
+) -> DataFrame:
     """One checked row per array element of each reply, under the id of the call asked about.
 
     Beside the mart's columns and the ``verdict`` it has the element's ``pos``, the flag
-    ``wrong_echo``, and for a rejected element its JSON as ``element_text``.
+    ``wrong_echo``, and for a rejected element its JSON as ``element_text``. With ``salvage``, the
+    whole elements at the start of a broken reply count too.
     """
-    checked = check(reply_records(replies))
+    checked = check(reply_records(repair_replies(replies) if salvage else replies))
     verdict = F.when(F.col("is_object"), F.col("verdict")).otherwise("not_an_object")
     return checked.withColumn("verdict", verdict).select(
         *replies.drop("reply").columns,

@@ -82,4 +82,5 @@ def transcript_parts(lines: DataFrame, part_chars: int) -> DataFrame:
         transcript(),
         F.count_if(F.col("_width") > 0).alias("n_lines"),
     )
-    return parts.drop("_stretch")
+    # Rows that give no line make a part only for a call that has no other.
+    return parts.filter((F.col("n_lines") > 0) | (F.col("_stretch") == 0)).drop("_stretch")

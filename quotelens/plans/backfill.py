@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from datetime import date, datetime, time, timedelta
+from itertools import batched
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.operators.dialogs import select_calls
@@ -31,35 +32,46 @@ def backfill(
 ) -> SnapshotTable:
     """Mine the calls from ``start`` until before ``end`` into one snapshot per window.
 
-    Each call lies in exactly one window, named by its first day in ``window_start``. Windows that
-    the target already has are skipped, so a stopped backfill goes on where it was; with
-    ``repeat`` they are published again. A window without quotes writes nothing.
+    Each call lies in exactly one window, named by its first day in ``window_start``. A window that
+    the target has is skipped, unless the job's work folder holds a failed call of it or ``repeat``
+    is set. So a stopped backfill goes on where it was. A window without quotes writes nothing.
 
     ``windows_per_pass`` windows share one scan of the phrases, the costliest step but the model.
     """
-    n_days = (end - start).days
-    if n_days < 0 or n_days % window_days:
-        # A partial window would count as done, and its remaining days would never be mined.
-        raise ValueError(f"{start} to {end} is not a whole number of {window_days}-day windows")
     table = SnapshotTable(spark, job.target, "window_start")
-    done = set() if repeat else table.snapshots()
-    windows = [start + timedelta(days) for days in range(0, n_days, window_days)]
-    unfinished = [window for window in windows if window not in done]
-    log.info("%d of %d windows to fill", len(unfinished), len(windows))
-
+    published = table.snapshots()
+    _check_windows(start, end, window_days, published)
     dialogs, phrases = job.sources.read(spark)
-    for index in range(0, len(unfinished), windows_per_pass):
-        batch = unfinished[index : index + windows_per_pass]
-        span = _midnight(batch[0]), _midnight(batch[-1] + timedelta(window_days))
-        calls = (
+
+    def calls_in(windows: list[date]) -> DataFrame:
+        span = _midnight(windows[0]), _midnight(windows[-1] + timedelta(window_days))
+        return (
             select_calls(dialogs, CallSelection(segment, *span))
             .select("dialog_id", _window_start(start, window_days))
-            .filter(F.col("window_start").isin(batch))
+            .filter(F.col("window_start").isin(windows))
         )
+
+    unfinished = [start + timedelta(days) for days in range(0, (end - start).days, window_days)]
+    if published and not repeat:
+        flawed = job.failed_calls(calls_in(unfinished)).select("window_start").distinct()
+        done = published - {row.window_start for row in flawed.collect()}
+        unfinished = [window for window in unfinished if window not in done]
+    log.info("%d windows to fill", len(unfinished))
+
+    for windows in batched(unfinished, windows_per_pass):
+        calls = calls_in(list(windows))
         job.publish(join_skewed(job.ask(calls, phrases), calls, ["dialog_id"]), table)
     return table
 
 
+def _check_windows(start: date, end: date, window_days: int, published: set[date]) -> None:
+    # A partial window would count as done, and its remaining days would never be mined.
+    if end <= start or (end - start).days % window_days:
+        raise ValueError(f"{start} to {end} is not a whole number of {window_days}-day windows")
+    if any((day - start).days % window_days for day in published):
+        raise ValueError(f"windows from {start} are out of step with those already published")
+
+
 def _window_start(origin: date, window_days: int) -> Column:
     day = F.to_date("startedat")
     days_into_window = F.datediff(day, F.lit(origin)) % window_days

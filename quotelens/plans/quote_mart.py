@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -10,7 +9,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.inference.extractor import ANSWER_SCHEMA, Extractor, complete_answers
+from quotelens.errors import InvalidBatchError
+from quotelens.inference.extractor import ANSWER_SCHEMA, Extractor, complete_answers, log_failures
 from quotelens.operators.dialogs import padded_utterances, select_calls
 from quotelens.operators.joins import join_skewed
 from quotelens.operators.rules import ACCEPTED, accepted, rejected
@@ -22,8 +22,6 @@ from quotelens.sources.scratch import scratch_path
 from quotelens.sources.sinks import write_folder
 from quotelens.sources.snapshots import SnapshotTable
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class MartRun:
@@ -53,7 +51,8 @@ class QuoteMartJob:
     same folder resumes: only calls without a complete stored answer are asked about.
 
     The calls are asked about in ``waves``, each stored as soon as it is complete, so a run that
-    dies loses one wave of paid answers at most.
+    dies loses one wave of paid answers at most. A failed prompt costs only its own quotes; but if
+    more than ``max_failed_share`` of them fail, as in an outage, nothing is published.
     """
 
     sources: CallTables
@@ -61,6 +60,7 @@ class QuoteMartJob:
     work_dir: str
     extractor: Extractor
     waves: int = 1
+    max_failed_share: float | None = None
 
     def run(
         self, spark: SparkSession, segment: str, run_time: datetime, days: int = LOOKBACK_DAYS
@@ -86,14 +86,20 @@ class QuoteMartJob:
         for wave in self._in_waves(self.extractor.assemble(padded_utterances(pending, phrases))):
             batch = store.next_batch()
             fresh = store.append(self.extractor.ask(wave).withColumn("batch", F.lit(batch)), batch)
-            n_asked, n_failed = fresh.agg(F.count("*"), F.count_if(F.isnull("reply"))).first()
-            level = logging.WARNING if n_failed else logging.INFO
-            log.log(level, "sent %d prompts to the model; %d failed", n_asked, n_failed)
+            log_failures(fresh)
             answers = answers.unionByName(fresh.withColumn("was_staged", F.lit(False)))
         return answers
 
+    def failed_calls(self, calls: DataFrame) -> DataFrame:
+        """Those of ``calls`` that were asked about but have no complete stored answer."""
+        stored = self._answer_store(calls).read()
+        done = complete_answers(stored, "batch").select("dialog_id").distinct()
+        failed = stored.filter(F.isnull("reply")).select("dialog_id").distinct()
+        return calls.join(failed.join(done, "dialog_id", "left_anti"), "dialog_id")
+
     def publish(self, answers: DataFrame, table: SnapshotTable) -> MartRun:
         """Judge the records of answers that carry the table's snapshot column, and publish them."""
+        self._check_failures(answers)
         replies = answers.select("dialog_id", "char_offset", table.snapshot_column, "reply")
         outcome = F.when(F.col("verdict") == ACCEPTED, ACCEPTED).otherwise("quarantined")
         judged = self.extractor.judge(replies).withColumn("outcome", outcome)
@@ -103,6 +109,13 @@ class QuoteMartJob:
         n_published = table.publish(quotes.select(*MART_COLUMNS, table.snapshot_column))
         return MartRun(answers, records, n_published)
 
+    def _check_failures(self, answers: DataFrame) -> None:
+        if self.max_failed_share is None:
+            return
+        share = answers.agg(F.avg(F.isnull("reply").cast("int"))).first()[0] or 0
+        if share > self.max_failed_share:
+            raise InvalidBatchError(f"{share:.0%} of the prompts failed; run again to resume")
+
     def _answer_store(self, calls: DataFrame) -> AppendTable:
         id_type = dict(calls.dtypes)["dialog_id"]
         schema = f"dialog_id {id_type}, {ANSWER_SCHEMA}, batch bigint"

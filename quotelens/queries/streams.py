@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelens.inference.rule_based import offline_extractor
 from quotelens.operators.dialogs import select_calls
 from quotelens.operators.mentions import competitor_dictionary
-from quotelens.queries.context import MARKET, WHOLE_SEGMENT, arrivals, calls, table, template
+from quotelens.queries.context import MARKET, WHOLE_SEGMENT, arrivals, table, template
 from quotelens.schemas import DIALOGS, HTTP_EXCHANGES, PHRASES, QUOTE_HISTORY, REPLIES
 from quotelens.sources.scratch import scratch_path
 from quotelens.streaming.monitors import ModelHealth, UnansweredCalls, calls_and_answers
@@ -27,7 +29,8 @@ def stream_phrase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each call's transcript current while its phrases arrive."""
-    job = LiveTranscripts(spark, _folder(spark), calls(spark, data_dir, WHOLE_SEGMENT))
+    read_dialogs = partial(table, spark, data_dir, "dialogs")
+    job = LiveTranscripts(spark, _folder(spark), read_dialogs, WHOLE_SEGMENT)
     return job.catch_up(_phrases(spark, data_dir))
 
 
@@ -46,7 +49,8 @@ def stream_calls_to_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job as a stream, from arriving phrases through the stand-in model to the mart."""
     aliases = table(spark, data_dir, "aliases")
     extractor = offline_extractor(template(spark, data_dir), aliases, MARKET)
-    job = CallsToQuotes(spark, _folder(spark), calls(spark, data_dir, WHOLE_SEGMENT), extractor)
+    read_dialogs = partial(table, spark, data_dir, "dialogs")
+    job = CallsToQuotes(spark, _folder(spark), read_dialogs, WHOLE_SEGMENT, extractor)
     return job.catch_up(_phrases(spark, data_dir))
 
 

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.errors import InvalidBatchError
+from quotelens.errors import InvalidBatchError, SchemaError
 from quotelens.schemas import MART_REQUIRED, require_columns
 from quotelens.sources.catalog import sql_string
 from quotelens.sources.folders import Folder
@@ -47,8 +47,11 @@ class SnapshotTable:
         """The dates that are published, from the catalog alone."""
         if not self.exists():
             return set()
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {date.fromisoformat(row.partition.partition("=")[2]) for row in partitions}
+        partitions = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+        prefix = f"{self.snapshot_column}="
+        if not all(partition.startswith(prefix) for partition in partitions):
+            raise SchemaError(f"{self.name} is not partitioned by {self.snapshot_column}")
+        return {date.fromisoformat(partition.removeprefix(prefix)) for partition in partitions}
 
     def publish(self, rows: DataFrame) -> int:
         """Replace the snapshots whose dates occur in ``rows``; return the number of rows written.

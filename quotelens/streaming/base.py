@@ -8,8 +8,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelens.operators.dialogs import of_calls
-from quotelens.sources.commits import AppendTable
 from quotelens.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -25,14 +23,6 @@ def read_arrivals(
     return reader.parquet(path)
 
 
-def append_and_recall(table: AppendTable, rows: DataFrame, batch: int) -> DataFrame:
-    """Store a batch, and return all stored rows of the calls that it touches."""
-    arrived = table.append(rows, batch)
-    if len(table.commits()) == 1:
-        return arrived
-    return of_calls(table.read(), arrived.select("dialog_id").distinct())
-
-
 class StreamJob(ABC):
     """A job whose checkpoint and tables lie together in one ``folder`` on shared storage.
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.times import interval
 from quotelens.operators.chat import RATE_LIMITED, request_failed
+from quotelens.operators.dialogs import of_calls
 from quotelens.operators.joins import join_skewed
 from quotelens.operators.picks import first_per_key
 from quotelens.operators.replies import REPLY_ORDER, answered
 from quotelens.sources.commits import AppendTable, KeyedTable
-from quotelens.streaming.base import StreamJob, append_and_recall
+from quotelens.streaming.base import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +67,8 @@ class UnansweredCalls(StreamJob):
     """Matches each call with its first answer within ``deadline``, whichever arrives first.
 
     It reads the stream that ``calls_and_answers`` makes. A stream-to-stream outer join would need a
-    watermark, and so would drop late answers and hold back the newest calls.
+    watermark, and so would drop late answers and hold back the newest calls. There is no clock
+    either: ``is_overdue`` holds from a call's arrival until a timely answer's.
     """
 
     _EVENTS = "dialog_id bigint, startedat timestamp_ntz, asked_at timestamp_ntz, reply_id bigint"
@@ -82,7 +84,9 @@ class UnansweredCalls(StreamJob):
         self.matches = KeyedTable(spark, f"{folder}/matches", self._MATCHES, ["dialog_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        events = append_and_recall(self.events, rows, batch)
+        events = self.events.append(rows, batch)
+        if batch > 0:
+            events = of_calls(self.events.read(), events)
         started = F.col("startedat")
         calls = events.filter(started.isNotNull()).select("dialog_id", started).distinct()
         answers = events.filter(started.isNull()).select("dialog_id", *REPLY_ORDER)

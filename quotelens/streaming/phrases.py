@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,16 +10,16 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.text import is_client
 from quotelens.functions.times import interval, time_slot
-from quotelens.operators.dialogs import of_calls, speech, spoken_lines
-from quotelens.operators.joins import fits_broadcast, keep_keys
+from quotelens.operators.dialogs import is_selected, of_calls, select_calls, speech, spoken_lines
+from quotelens.operators.joins import keep_keys
 from quotelens.operators.mentions import Dictionary
 from quotelens.operators.transcripts import dated_transcripts
 from quotelens.plans.transcripts import transcript_table
 from quotelens.schemas import DELIVERY_KEY, PHRASES
-from quotelens.settings import LOOKBACK_DAYS
+from quotelens.settings import LOOKBACK_DAYS, CallSelection
 from quotelens.sources.commits import AppendTable, KeyedTable
 from quotelens.sources.scratch import stage
-from quotelens.streaming.base import StreamJob, append_and_recall
+from quotelens.streaming.base import StreamJob
 
 SESSION_GAP = timedelta(seconds=120)
 
@@ -54,10 +55,11 @@ class PhraseIngest(StreamJob):
         table.append(deliveries, batch)
 
 
-class LineCollector(StreamJob):
-    """A job that needs all lines of a call whenever one more arrives, and keeps them for that.
+class CallLines:
+    """The lines so far of the selected calls, for jobs that need all of them whenever one arrives.
 
-    ``calls`` is a fixed table: the lines of calls that it does not hold are passed over.
+    ``read_dialogs`` returns the dialog table as it is now and is called for every batch. Lines of a
+    call that it does not hold yet are kept, and count from the first batch that finds the call.
     """
 
     _LINES = (
@@ -65,34 +67,56 @@ class LineCollector(StreamJob):
         "loadedat timestamp_ntz"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, calls: DataFrame):
-        super().__init__(spark, folder)
-        self.calls = calls.select("dialog_id")
-        self._calls_are_few = fits_broadcast(calls, ["dialog_id"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        read_dialogs: Callable[[], DataFrame],
+        selection: CallSelection,
+    ):
+        self.read_dialogs = read_dialogs
+        self.selection = selection
+        self.touched = AppendTable(spark, f"{folder}/touched", "dialog_id bigint, is_known boolean")
         self.lines = AppendTable(spark, f"{folder}/lines", self._LINES)
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return spoken_lines(arrivals).drop("phrase_id")
+    def add(self, lines: DataFrame, batch: int, also: DataFrame | None = None) -> DataFrame:
+        """Store a batch; return all lines of the calls that it changes and of those in ``also``."""
+        if not self.touched.ends_with(batch):
+            waiting = self.touched.last_batch().filter(~F.col("is_known"))
+            ids = lines.select("dialog_id").union(waiting.select("dialog_id"))
+            if also is not None:
+                ids = ids.union(also.select("dialog_id"))
+            self.touched.append(self._selected_or_unknown(stage(ids.distinct(), "calls")), batch)
+        touched = self.touched.last_batch()
+        self.lines.append(of_calls(lines, touched), batch)
+        return of_calls(self.lines.read(), touched.filter("is_known"))
 
-    def collect_lines(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store the batch's lines of the job's calls; return all lines of the calls touched."""
-        calls = self.calls
-        if not self._calls_are_few:
-            # Looking up the batch's own calls spares every batch a shuffle of the whole table.
-            heard = stage(rows.select("dialog_id").distinct(), "heard")
-            calls = stage(of_calls(calls, heard), "calls")
-        return append_and_recall(self.lines, of_calls(rows, calls), batch)
+    def _selected_or_unknown(self, ids: DataFrame) -> DataFrame:
+        selected = is_selected(self.selection).eqNullSafe(True).alias("is_selected")
+        known = of_calls(select_calls(self.read_dialogs()), ids).select("dialog_id", selected)
+        calls = ids.join(known, "dialog_id", "left").filter(F.coalesce("is_selected", F.lit(True)))
+        return calls.select("dialog_id", F.isnotnull("is_selected").alias("is_known"))
 
 
-class LiveTranscripts(LineCollector):
-    """Keeps the transcript of each of ``calls`` current; a late line takes its proper place."""
+class LiveTranscripts(StreamJob):
+    """Keeps each selected call's transcript current; a late line takes its proper place."""
 
-    def __init__(self, spark: SparkSession, folder: str, calls: DataFrame):
-        super().__init__(spark, folder, calls)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        read_dialogs: Callable[[], DataFrame],
+        selection: CallSelection,
+    ):
+        super().__init__(spark, folder)
+        self.said = CallLines(spark, folder, read_dialogs, selection)
         self.transcripts = transcript_table(spark, f"{folder}/transcripts")
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return spoken_lines(arrivals).drop("phrase_id")
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.transcripts.upsert(dated_transcripts(self.collect_lines(rows, batch)), batch)
+        self.transcripts.upsert(dated_transcripts(self.said.add(rows, batch)), batch)
 
     def result(self) -> DataFrame:
         return self.transcripts.read().drop("first_loadedat")

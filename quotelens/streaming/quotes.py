@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelens.analytics.quotes import COMMISSION, OFFER, is_plausible
-from quotelens.inference.extractor import ANSWER_SCHEMA, Extractor, complete_answers
+from quotelens.inference.extractor import ANSWER_SCHEMA, Extractor, complete_answers, log_failures
+from quotelens.operators.dialogs import spoken_lines
 from quotelens.operators.replies import REPLY_ORDER, answered, latest_replies
-from quotelens.operators.rules import RecordCheck, accepted, check_types, judge_replies, rejected
+from quotelens.operators.rules import accepted, judge_replies, rejected
 from quotelens.schemas import MART
+from quotelens.settings import CallSelection
 from quotelens.sources.commits import AppendTable, KeyedTable
 from quotelens.sources.scratch import stage
 from quotelens.streaming.base import StreamJob
-from quotelens.streaming.phrases import LineCollector
+from quotelens.streaming.phrases import CallLines
+
+# Turns replies into records with a verdict, as ``judge_replies`` does.
+Judge = Callable[[DataFrame], DataFrame]
 
 
 class LiveMart:
@@ -24,7 +28,7 @@ class LiveMart:
 
     _REJECTS = "dialog_id bigint, reply_id bigint, pos int, element_text string, reason string"
 
-    def __init__(self, spark: SparkSession, folder: str, judge: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, folder: str, judge: Judge):
         self.judge = judge
         self.quotes = KeyedTable(spark, f"{folder}/quotes", MART, ["dialog_id"])
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", self._REJECTS)
@@ -37,23 +41,35 @@ class LiveMart:
         self.quotes.upsert(accepted(judged), batch, clearing=answers)
 
 
-class CallsToQuotes(LineCollector):
-    """The main job as a stream: the model is asked about each call that got new lines.
+class CallsToQuotes(StreamJob):
+    """The main job as a stream: the model is asked about each selected call that got new lines.
 
     Answers are stored before they are used, so a repeated batch asks nothing again. If a model call
-    fails, its call keeps the quotes that it had.
+    fails, its call keeps the quotes that it had and is asked about again with the next batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, calls: DataFrame, extractor: Extractor):
-        super().__init__(spark, folder, calls)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        read_dialogs: Callable[[], DataFrame],
+        selection: CallSelection,
+        extractor: Extractor,
+    ):
+        super().__init__(spark, folder)
         self.extractor = extractor
+        self.said = CallLines(spark, folder, read_dialogs, selection)
         self.answers = AppendTable(spark, f"{folder}/answers", f"dialog_id bigint, {ANSWER_SCHEMA}")
         self.mart = LiveMart(spark, folder, extractor.judge)
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return spoken_lines(arrivals).drop("phrase_id")
+
     def apply(self, rows: DataFrame, batch: int) -> None:
         if not self.answers.ends_with(batch):
-            transcripts = self.extractor.assemble(self.collect_lines(rows, batch))
-            self.answers.append(self.extractor.ask(transcripts), batch)
+            failed = self.answers.last_batch().filter(F.isnull("reply"))
+            transcripts = self.extractor.assemble(self.said.add(rows, batch, also=failed))
+            log_failures(self.answers.append(self.extractor.ask(transcripts), batch))
         self.mart.replace(complete_answers(self.answers.last_batch()), batch)
 
     def result(self) -> DataFrame:
@@ -65,10 +81,10 @@ class RepliesToQuotes(StreamJob):
 
     _LATEST = "dialog_id bigint, asked_at timestamp_ntz, reply_id bigint, reply string"
 
-    def __init__(self, spark: SparkSession, folder: str, check: RecordCheck = check_types):
+    def __init__(self, spark: SparkSession, folder: str, judge: Judge = judge_replies):
         super().__init__(spark, folder)
         self.latest = KeyedTable(spark, f"{folder}/latest", self._LATEST, ["dialog_id"])
-        self.mart = LiveMart(spark, folder, partial(judge_replies, check=check))
+        self.mart = LiveMart(spark, folder, judge)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return answered(arrivals).select("dialog_id", *REPLY_ORDER, "reply")

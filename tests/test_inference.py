@@ -137,7 +137,9 @@ def test_the_live_job_publishes_the_services_answers(spark, tables, duck):
     body = json.dumps({"choices": [{"message": {"content": f"[{quote()}]"}}]}).encode()
     model = ChatModel(ChatEndpoint(URL, None, transport=lambda *_: (200, body)), "model-a")
     mart = quote_mart_live_model(spark, tables, model)
-    assert_matches_sql(mart.select("dialog_id"), duck, f"FROM {sql.ids(sql.IN_LAST_WEEK)}")
+    # One quote per prompt: call 7 is too long for one, and gets two.
+    prompts = f"SELECT * FROM {sql.ids(sql.IN_LAST_WEEK)} UNION ALL SELECT 7"
+    assert_matches_sql(mart.select("dialog_id"), duck, prompts)
 
 
 @pytest.mark.parametrize("max_shipped_chars", [MAX_SHIPPED_CHARS, 0])
@@ -195,12 +197,14 @@ def test_a_settled_call_is_never_asked_again(frame, tmp_path):
 
 
 def test_the_parts_of_one_call_are_asked_again_separately(frame, tmp_path):
+    scripts = {"easy": ["[1]", "[2]"], "hard": ["?", "[3]"], "then down": ["[4, {"]}
+
     def complete(prompt):
         is_first_try = not (tmp_path / prompt).exists()
         (tmp_path / prompt).touch()
-        return "?" if prompt == "hard" and is_first_try else f"[{json.dumps(is_first_try)}]"
+        return scripts[prompt][0 if is_first_try else 1]
 
-    parts = [(1, 0, "easy"), (1, 9, "hard")]
+    parts = [(1, 0, "easy"), (1, 9, "hard"), (1, 20, "then down")]
     prompts = frame("dialog_id int, char_offset int, prompt string", parts)
-    answers = ReaskingModel(FunctionModel(lambda: complete)).answer(prompts)
-    assert rows_of(answers) == [(1, 0, "[true]", None), (1, 9, "[false]", None)]
+    answers = ReaskingModel(FunctionModel(lambda: complete), max_retries=1).answer(prompts)
+    assert rows_of(answers) == [(1, 0, "[1]", None), (1, 9, "[3]", None), (1, 20, "[4, {", None)]

@@ -166,6 +166,27 @@ def test_a_stopped_backfill_goes_on_and_a_repeated_window_replaces_only_itself(s
         backfill(spark, job, "s", weeks[0], weeks[1] + timedelta(1))
 
 
+def test_a_backfill_returns_to_windows_with_failed_calls(spark, jobs):
+    start, end = date(2025, 12, 29), date(2026, 1, 12)
+    backfill(spark, jobs.answering(f"[{quote()}]", failing={2}), "s", start, end)
+    job = jobs.answering(f"[{quote()}]")
+    mart = backfill(spark, job, "s", start, end)
+    assert jobs.asked() == {1: 1, 2: 2, 3: 1, 4: 1, 5: 1} and mart.read().count() == 5
+    assert len(mart.obsolete_paths()) == 1
+
+    with pytest.raises(ValueError, match="out of step"):
+        backfill(spark, job, "s", start + timedelta(1), end + timedelta(1))
+    with pytest.raises(SchemaError, match="not partitioned by run_date"):
+        replace(mart, snapshot_column="run_date").snapshots()
+
+
+def test_an_outage_can_be_kept_from_publishing(spark, jobs):
+    job = replace(jobs.answering(f"[{quote()}]", failing={1, 2, 3}), max_failed_share=0.5)
+    with pytest.raises(InvalidBatchError, match="75%"):
+        job.run(spark, "s", NOW)
+    assert not spark.catalog.tableExists(jobs.target)
+
+
 def test_the_transcript_job_reports_its_stages(spark, sources, tmp_path, caplog):
     run = store_recent_transcripts(spark, sources, "s", NOW, f"{tmp_path}/full")
     stored = spark.read.parquet(f"{tmp_path}/full").collect()

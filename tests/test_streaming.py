@@ -1,7 +1,9 @@
 """Each stream reaches the same table from shuffled batches, with a crash and a restart between."""
 
 import random
+from datetime import datetime
 from functools import partial
+from operator import attrgetter
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -9,12 +11,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotelens import schemas
+from quotelens.inference.extractor import Extractor
+from quotelens.inference.models import FunctionModel
 from quotelens.inference.rule_based import offline_extractor
-from quotelens.operators import joins
 from quotelens.operators.dialogs import select_calls
 from quotelens.operators.mentions import competitor_dictionary
 from quotelens.queries import streams_sql
-from quotelens.queries.context import MARKET, WHOLE_SEGMENT, calls, table, template
+from quotelens.queries.context import MARKET, WHOLE_SEGMENT, table, template
+from quotelens.settings import CallSelection
 from quotelens.streaming.base import read_arrivals
 from quotelens.streaming.monitors import ModelHealth, UnansweredCalls, calls_and_answers
 from quotelens.streaming.phrases import (
@@ -24,7 +28,7 @@ from quotelens.streaming.phrases import (
     TrailingMentions,
 )
 from quotelens.streaming.quotes import CallsToQuotes, LatestPrices, RepliesToQuotes
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, quote, rows_of
 
 N_FILES = 3
 
@@ -43,7 +47,7 @@ def given(spark, tables, tmp_path):
 
     return SimpleNamespace(
         folder=f"{tmp_path}/job",
-        calls=calls(spark, tables, WHOLE_SEGMENT),
+        dialogs=partial(table, spark, tables, "dialogs"),
         aliases=table(spark, tables, "aliases"),
         stream=stream,
     )
@@ -55,7 +59,7 @@ def crash_and_resume(make_job, arrivals, first_table=None):
     It dies after all of the batch's writes, or right after that to the table ``first_table``.
     """
     doomed = make_job()
-    victim = getattr(doomed, first_table) if first_table else doomed
+    victim = attrgetter(first_table)(doomed) if first_table else doomed
     (method,) = (name for name in ("apply", "append", "upsert") if hasattr(victim, name))
     write = getattr(victim, method)
 
@@ -81,11 +85,10 @@ def test_phrase_ingest(spark, given, duck):
     assert_matches_sql(everything, duck, "SELECT DISTINCT * FROM phrases")
 
 
-def test_transcripts_of_too_many_calls_to_broadcast(spark, given, duck, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+def test_transcripts(spark, given, duck):
     phrases = given.stream("phrases")
-    make_job = partial(LiveTranscripts, spark, given.folder, given.calls)
-    job = crash_and_resume(make_job, phrases, "lines")
+    make_job = partial(LiveTranscripts, spark, given.folder, given.dialogs, WHOLE_SEGMENT)
+    job = crash_and_resume(make_job, phrases, "said.lines")
     assert_matches_sql(job.result(), duck, streams_sql.STREAM_TRANSCRIPTS)
 
 
@@ -102,13 +105,31 @@ def test_trailing_mentions(spark, given, duck):
 
 def test_calls_to_quotes(spark, tables, given, duck):
     extractor = offline_extractor(template(spark, tables), given.aliases, MARKET)
-    make_job = partial(CallsToQuotes, spark, given.folder, given.calls, extractor)
+    make_job = partial(CallsToQuotes, spark, given.folder, given.dialogs, WHOLE_SEGMENT, extractor)
     job = crash_and_resume(make_job, given.stream("phrases"), "answers")
     assert_matches_sql(job.result(), duck, streams_sql.STREAM_CALLS_TO_QUOTES)
     asked = job.answers.read().groupBy("dialog_id", "prompt_hash").count()
     assert asked.filter("count > 1").isEmpty()
 
 
+def test_late_dialog_rows_and_failed_model_calls_are_made_up_for(spark, frame, tmp_path):
+    # Made-up calls: 1 meets an outage, 2 gets its dialog row late, 3 and 4 are of no interest.
+    now, dialogs = datetime(2026, 1, 1), [(1, "s", None), (3, None, None)]
+
+    def deliver(calls, complete):
+        said = frame(schemas.PHRASES, [(n, n, now, "C", f"call {n}", now) for n in calls])
+        said.write.parquet(f"{tmp_path}/in", "append")
+        extractor = Extractor("{dialog_text}", FunctionModel(lambda: complete))
+        read_dialogs = partial(frame, schemas.DIALOGS, dialogs)
+        job = CallsToQuotes(spark, f"{tmp_path}/job", read_dialogs, CallSelection("s"), extractor)
+        mart = job.catch_up(read_arrivals(spark, f"{tmp_path}/in", schemas.PHRASES))
+        return rows_of(mart, "dialog_id", "competitor_bank")
+
+    assert deliver([1, 2, 3, 4], lambda prompt: 1 / 0) == []
+    dialogs += [(2, "s", None), (4, "other", None)]
+    assert deliver([3], lambda prompt: f"[{quote(prompt)}]") == [(1, "C: call 1"), (2, "C: call 2")]
+
+
 def test_replies_to_quotes(spark, given, duck):
     replies = given.stream("replies")
     job = crash_and_resume(lambda: RepliesToQuotes(spark, given.folder), replies, "latest")

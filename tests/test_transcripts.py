@@ -6,7 +6,12 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from quotelens.operators.dialogs import number_phrases, select_calls, spoken_lines
+from quotelens.operators.dialogs import (
+    number_phrases,
+    padded_utterances,
+    select_calls,
+    spoken_lines,
+)
 from quotelens.operators.prompts import with_each_prompt, with_prompt
 from quotelens.operators.transcripts import call_transcripts, transcript_parts
 from quotelens.plans.chat_batches import store_request_batches
@@ -101,6 +106,13 @@ def test_parts_are_bounded_and_add_up_to_the_transcript(frame):
     assert all(len(text.rpartition("\n")[0]) < 30 for _, text in parts)
 
 
+def test_rows_without_a_line_make_no_part_of_their_own(frame):
+    said = frame(SAID, [(1, T1, "C", "longer than a part"), (1, T2, "C", None), (2, T1, None, "a")])
+    rows = padded_utterances(frame("dialog_id bigint", [(1,), (2,), (3,)]), said)
+    parts = [(1, 0, "C: longer than a part", 1), (2, 0, "", 0), (3, 0, "", 0)]
+    assert rows_of(transcript_parts(rows, 10)) == parts
+
+
 def test_a_transcript_enters_the_prompt_verbatim(frame):
     text = "{dialog_id} {dialog_text} $1 %s \\ 👍"
     transcripts = frame("dialog_id bigint, full_dialog_text string", [(7, text)])
