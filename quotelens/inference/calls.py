@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from quotelens.operators.chat import FIRST_ERROR_STATUS
 
+# By default a failed request is repeated three times, and requests go out a thousand at a time.
 MAX_RETRIES = 3
 BATCH_SIZE = 1000
 

@@ -21,6 +21,7 @@ N_FEATURES = 2**16
 REGULARIZATION = 0.001
 MAX_ITERATIONS = 30
 
+# One wordless call of each class, from which the regression learns even odds.
 _UNDECIDED = [(0.0, []), (1.0, [])]
 
 
@@ -35,17 +36,17 @@ class QuoteScreen:
         """Learn from calls with a ``has_quote`` label; without both classes, score all as 0.5."""
         labels = stage(labels.select("dialog_id", F.col("has_quote").cast("double")), "labels")
         if labels.select("has_quote").distinct().count() == 2:
-            examples = stage(_with_terms(labels, phrases), "examples")
+            examples = stage(_with_features(_with_terms(labels, phrases)), "examples")
         else:
             schema = "has_quote double, terms array<int>"
-            examples = small_frame(labels.sparkSession, _UNDECIDED, schema)
+            examples = _with_features(small_frame(labels.sparkSession, _UNDECIDED, schema))
         regression = LogisticRegression(
             labelCol="has_quote",
             regParam=REGULARIZATION,
             maxIter=MAX_ITERATIONS,
             standardization=False,
         )
-        return cls(regression.fit(_with_features(examples)))
+        return cls(regression.fit(examples))
 
     @classmethod
     def load(cls, path: str) -> QuoteScreen:
@@ -74,4 +75,4 @@ def _with_terms(calls: DataFrame, phrases: DataFrame) -> DataFrame:
 
 def _with_features(examples: DataFrame) -> DataFrame:
     hashing = HashingTF(numFeatures=N_FEATURES, binary=True, inputCol="terms", outputCol="features")
-    return hashing.transform(examples)
+    return hashing.transform(examples).drop("terms")

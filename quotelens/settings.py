@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
 
+# How many days back a run reads by default.
 LOOKBACK_DAYS = 7
 
 

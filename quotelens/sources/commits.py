@@ -96,7 +96,7 @@ class BatchTable(ABC):
             return commits[-1]
         if commits and batch < commits[-1].last:
             raise ValueError(f"{self.path} is at batch {commits[-1].last} and cannot take {batch}")
-        self._compact_newest(commits)
+        self._compact_newest(commits[:-1])
         return self._new_commit(batch, batch, write)
 
     def _compact_newest(self, commits: list[Commit]) -> None:
