@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelens import schemas
+from quotelens.inference.builtin_prompt import builtin_template
 from quotelens.inference.chat_service import LIVE_POLICY, TOKEN_VARIABLE, ChatEndpoint, ChatModel
 from quotelens.inference.extractor import MAX_PART_CHARS, Extractor
 from quotelens.inference.models import Model
@@ -142,7 +143,7 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
 
 def _add_model_options(parser: argparse.ArgumentParser) -> None:
     model = parser.add_argument_group("model")
-    model.add_argument("--templates", help="catalog table of prompt templates")
+    model.add_argument("--templates", help="catalog table of prompts; default: the built-in one")
     model.add_argument("--template-name", default=DEFAULT_TEMPLATE)
     model.add_argument(
         "--part-chars", type=int, default=MAX_PART_CHARS, help="ask about longer calls in parts"
@@ -263,7 +264,10 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
 
 
 def _extractor(spark: SparkSession, args: argparse.Namespace) -> Extractor:
-    template = read_template(read_table(spark, _need(args, "templates")), args.template_name)
+    if args.templates:
+        template = read_template(read_table(spark, args.templates), args.template_name)
+    else:
+        template = builtin_template(_market(args))
     if args.offline:
         extractor = offline_extractor(template, _aliases(spark, args), _market(args))
     else:

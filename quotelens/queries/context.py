@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from datetime import datetime
@@ -10,14 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.functions.times import wall_clock
+from quotelens.inference.builtin_prompt import builtin_template
 from quotelens.operators.dialogs import select_calls
 from quotelens.settings import CallSelection, Market
 from quotelens.sources.catalog import CallTables, sql_string
 from quotelens.sources.folders import Folder
 from quotelens.sources.scratch import scratch_path
-from quotelens.sources.templates import read_template
+from quotelens.sources.templates import DEFAULT_TEMPLATE, read_templates
 from quotelens.streaming.base import read_arrivals
 
+log = logging.getLogger(__name__)
+
 # The deployment: whose calls are mined, which segment of them, since when, and by which model.
 MARKET = Market(own_bank="Вельтарис Банк", home_country="Озерания")
 SEGMENT = "7c1e5a90-3b42-4d6f-9a18-5e0c2f7b8d31"
@@ -45,8 +49,12 @@ def calls(spark: SparkSession, data_dir: str, selection: CallSelection = ALL_CAL
 
 
 def template(spark: SparkSession, data_dir: str) -> str:
-    """The text of the default prompt template."""
-    return read_template(table(spark, data_dir, "prompt_templates"))
+    """The text of the folder's default prompt template, or else of the built-in one."""
+    found = read_templates(table(spark, data_dir, "prompt_templates"), DEFAULT_TEMPLATE)
+    if not found:
+        log.warning("there is no prompt template %r; using the built-in one", DEFAULT_TEMPLATE)
+        return builtin_template(MARKET)
+    return found[DEFAULT_TEMPLATE]
 
 
 def arrivals(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:

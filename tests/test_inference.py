@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from quotelens.inference import chat_service
+from quotelens.inference.builtin_prompt import EXAMPLES, builtin_template, example_reply
 from quotelens.inference.calls import CallPolicy, Response, call_each
 from quotelens.inference.chat_service import TOKEN_VARIABLE, ChatEndpoint, ChatModel
 from quotelens.inference.extractor import Extractor
@@ -21,7 +22,7 @@ from quotelens.inference.models import FunctionModel
 from quotelens.inference.reask import ReaskingModel, ask_until_parsed
 from quotelens.inference.rule_based import QuoteReader, RuleBasedModel
 from quotelens.operators.mentions import MAX_SHIPPED_CHARS
-from quotelens.operators.rules import MarketCheck, accepted, judge_replies
+from quotelens.operators.rules import MarketCheck, QuoteRules, accepted, judge_replies
 from quotelens.queries import fragments_sql as sql
 from quotelens.queries.context import MARKET
 from quotelens.queries.marts import quote_mart_live_model
@@ -166,6 +167,21 @@ def test_the_stand_in_reads_the_transcript_and_not_the_examples(frame, max_shipp
     assert found == [("Oak 1", 3.0, False), ("Trust", 1.5, False)]
 
 
+def test_the_builtin_examples_pass_the_rules_that_they_teach(frame):
+    replies = [(call, example_reply(call, rows)) for call, (_, rows) in enumerate(EXAMPLES, 1)]
+    template = builtin_template(MARKET)
+    assert all(reply in template for _, reply in replies)
+    assert template.endswith("{dialog_id}:\n{dialog_text}\n")
+
+    rules = QuoteRules(MARKET, frame("kind string, spelling string, canonical string", []))
+    judged = judge_replies(frame("dialog_id bigint, reply string", replies), rules)
+    assert rows_of(accepted(judged.filter("NOT wrong_echo"))) == [
+        (1, "Freedonia", 0.9, "Alder Bank", "NONE", "NONE", "NONE"),
+        (2, "Sylvania", 2.1, "Cedar Trust", "NONE", "NONE", "NONE"),
+        (2, "Sylvania", 2.5, "Birch Credit", "500", "crown", "exchange's rate"),
+    ]
+
+
 def test_the_stand_ins_replies_hold_the_spoken_quotes(spark, tables, duck):
     quotes = accepted(judge_replies(model_complete(spark, tables), MarketCheck(MARKET)))
     assert_matches_sql(quotes, duck, STREAM_CALLS_TO_QUOTES)
