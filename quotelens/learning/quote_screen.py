@@ -34,7 +34,8 @@ class QuoteScreen:
     @classmethod
     def train(cls, labels: DataFrame, phrases: DataFrame) -> QuoteScreen:
         """Learn from calls with a ``has_quote`` label; without both classes, score all as 0.5."""
-        labels = stage(labels.select("dialog_id", F.col("has_quote").cast("double")), "labels")
+        decided = labels.select("dialog_id", F.col("has_quote").cast("double")).dropna()
+        labels = stage(decided, "labels")
         if labels.select("has_quote").distinct().count() == 2:
             examples = stage(_with_features(_with_terms(labels, phrases)), "examples")
         else:

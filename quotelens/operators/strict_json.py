@@ -1,4 +1,9 @@
-"""Parsing untrusted text as standard JSON, in the JVM."""
+"""Parsing untrusted text as standard JSON, in the JVM.
+
+Spark's parsers ignore whatever follows a complete value. So a text is parsed as the first element
+of an array whose second is a seal, the text's own hash. If that arrives in its place, the parser
+has consumed the whole text as one value.
+"""
 
 from __future__ import annotations
 
@@ -15,10 +20,6 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
 
     Trailing text or commas, single quotes and NaN are refused; no text can fail the job. Of
     duplicate keys the last wins, for which ``DUPLICATE_KEYS_SETTING`` is turned on in the session.
-
-    Spark's parser ignores whatever follows a complete value. So the text is parsed as the first
-    element of an array whose second is the text's own hash: if that arrives in its place, the
-    parser has consumed the whole text as one value.
     """
     rows.sparkSession.conf.set(DUPLICATE_KEYS_SETTING, True)
     seal = F.xxhash64("_text")
@@ -28,6 +29,19 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     return parsed.withColumn(name, F.when(is_whole, at("_pair", "$[0]"))).drop("_text", "_pair")
 
 
+def with_record(rows: DataFrame, text: str, schema: str) -> DataFrame:
+    """Add the struct ``record``; null unless the column is one JSON object that fits the schema."""
+    seal = F.xxhash64(text)
+    sealed = F.concat(
+        F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
+    )
+    layout = f"pair array<struct<{schema}, _seal bigint>>, _unfit string"
+    options = {"columnNameOfCorruptRecord": "_unfit", "allowSingleQuotes": "false"}
+    parsed = _computed_once(rows, "_parsed", F.from_json(sealed, layout, options))
+    fits = F.isnull("_parsed._unfit") & (F.get("_parsed.pair", 1)["_seal"] == seal)
+    return parsed.withColumn("record", F.when(fits, F.get("_parsed.pair", 0))).drop("_parsed")
+
+
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     # The optimizer copies a column's expression into every filter on it, but not a generator's.
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -84,9 +84,13 @@ class BatchTable(ABC):
             self._combine(older)
 
     def obsolete_paths(self) -> list[str]:
-        """Subfolders of failed writes and compacted batches, for the owner's housekeeping."""
-        live, next_batch = set(self.commits()), self.next_batch()
-        obsolete = [c for c in self._subfolders() if c not in live and c.last < next_batch - 1]
+        """Subfolders whose batches another commit holds; none of them is still being written."""
+        live = self.commits()
+        obsolete = [
+            other
+            for other in self._subfolders()
+            if any(c != other and c.first <= other.first <= other.last <= c.last for c in live)
+        ]
         return [f"{self.path}/{commit.name}" for commit in sorted(obsolete)]
 
     def _commit(self, batch: int, write: Callable[[str], None]) -> Commit:

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelens.operators.strict_json import with_record
 from quotelens.schemas import as_struct
 from quotelens.sources.sinks import write_folder
 
@@ -35,29 +36,23 @@ def ingest_json_tree(
     schema or lack a ``required`` column go to ``target/verdict=quarantined`` with their file and
     the reason.
     """
-    lines = read_tree(
-        spark,
-        root,
-        f"{schema}, broken_line string",
-        "json",
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord="broken_line",
-        allowSingleQuotes=False,
-    )
+    lines = read_tree(spark, root, "line string", "text").filter(F.trim("line") != "")
+    parsed = with_record(lines.withColumn("file", F.col("_metadata.file_path")), "line", schema)
     reason = F.coalesce(
-        F.when(F.isnotnull("broken_line"), "malformed"),
-        *(F.when(F.isnull(column), f"no_{column}") for column in required),
+        F.when(F.isnull("record"), "malformed"),
+        *(F.when(F.isnull(f"record.{column}"), f"no_{column}") for column in required),
     )
-    judged = lines.withColumns(
-        {
-            "reason": reason,
-            "source_file": F.when(reason.isNotNull(), F.col("_metadata.file_path")),
-            "verdict": F.when(reason.isNull(), "loaded").otherwise("quarantined"),
-        }
+    is_sound = F.isnull("reason")
+    judged = parsed.withColumn("reason", reason).select(
+        "record.*",
+        "reason",
+        F.when(~is_sound, F.col("line")).alias("broken_line"),
+        F.when(~is_sound, F.col("file")).alias("source_file"),
+        F.when(is_sound, "loaded").otherwise("quarantined").alias("verdict"),
     )
     stored = write_folder(judged, target, partition_by=["verdict"])
     is_loaded = F.col("verdict") == "loaded"
     return Ingested(
         stored.filter(is_loaded).select(as_struct(schema).names),
-        stored.filter(~is_loaded).drop("verdict"),
+        stored.filter(~is_loaded).select("source_file", "broken_line", "reason"),
     )

@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quotelens.sources.folders import Folder
 from quotelens.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,10 @@ class StreamJob(ABC):
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at intervals such as '5 minutes', or else until nothing more is waiting."""
+        entries = Folder(self.spark, self.folder).names()
+        if entries and "checkpoint" not in entries:
+            # Batch numbers would start again, and the tables would take new rows for old ones.
+            raise ValueError(f"{self.folder} is in use but has no checkpoint; choose a new folder")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(arrivals)

@@ -36,7 +36,11 @@ class PhraseIngest(StreamJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{PHRASES}, reason string")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        reason = F.when(F.isnull("dialog_entityid"), "no_dialog").when(F.isnull("text"), "no_text")
+        reason = (
+            F.when(F.isnull("dialog_entityid"), "no_dialog")
+            .when(F.isnull("text"), "no_text")
+            .when(F.isnull("object_id") | F.isnull("loadedat"), "no_delivery_key")
+        )
         return arrivals.withColumn("reason", reason)
 
     def apply(self, rows: DataFrame, batch: int) -> None:

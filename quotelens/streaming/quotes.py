@@ -101,7 +101,10 @@ class RepliesToQuotes(StreamJob):
 
 
 class LatestPrices(StreamJob):
-    """A board of each offer's prices in the last run that had it, fed with the runs' rows."""
+    """A board of each offer's prices in the last run that had it, fed with the runs' rows.
+
+    All rows of one run date add up, so a rerun must not be fed in beside the run that it replaces.
+    """
 
     _BOARD = (
         "competitor_bank string, transfer_country string, first_run_date date, "

@@ -109,11 +109,14 @@ def test_compaction_keeps_the_rows_and_removes_no_file(spark, frame, tmp_path, m
         assert rows_of(stored.read()) == sorted(expected.items())
     assert [commit[:2] for commit in stored.commits()] == [(0, 3), (4, 5), (6, 6), (7, 7)]
 
+    unfinished_compaction = tmp_path / "batches-0-7-abc"
+    unfinished_compaction.mkdir()
     stored.compact()
     assert [commit[:2] for commit in stored.commits()] == [(0, 6), (7, 7)]
     assert rows_of(stored.read()) == sorted(expected.items())
     obsolete = [Path(path) for path in stored.obsolete_paths()]
     assert obsolete and all(path.is_dir() for path in obsolete)
+    assert unfinished_compaction not in obsolete
     assert not {path.name for path in obsolete} & {commit.name for commit in stored.commits()}
 
 
@@ -151,12 +154,22 @@ def test_a_missing_template_is_named(frame):
 
 
 def test_exports_at_any_depth_are_loaded_or_quarantined(spark, tmp_path):
-    # Made-up export lines, the last three broken on purpose.
+    # Made-up export lines; those with a reason are broken on purpose.
     loaded = '"loadedat": "2026-03-08T02:30:00.000001"'
+    sound = f'{{"object_id": 3, {loaded}}}'
+    broken = {
+        sound[:-1]: "malformed",
+        sound + sound: "malformed",
+        f"{sound}, {sound}": "malformed",
+        f"[{sound}]": "malformed",
+        sound.replace(": 3", ': "x"'): "malformed",
+        "null": "malformed",
+        f"{{{loaded}}}": "no_object_id",
+    }
     files = {
         "top.json": f'{{"object_id": 1, {loaded}, "text": "а\\n\\"б\\"\u2028"}}\n\n',
         "a/day=1/deep/x.json": f'{{"object_id": 2, {loaded}, "text": "", "extra": 1}}\r\n',
-        "a/bad.json": f'{{"object_id": 3, {loaded}\n{{"object_id": "x", {loaded}}}\n{{{loaded}}}',
+        "a/bad.json": "\n".join(broken),
     }
     for name, content in files.items():
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
@@ -164,8 +177,8 @@ def test_exports_at_any_depth_are_loaded_or_quarantined(spark, tmp_path):
     stored = ingest_json_tree(spark, f"{tmp_path}/in", f"{tmp_path}/out", PHRASES, DELIVERY_KEY)
     moment = datetime(2026, 3, 8, 2, 30, 0, 1)
     assert rows_of(stored.loaded, "text", "loadedat") == [("", moment), ('а\n"б"\u2028', moment)]
-    reasons = rows_of(stored.quarantined, "reason", F.col("source_file").endswith("a/bad.json"))
-    assert reasons == [("malformed", True), ("malformed", True), ("no_object_id", True)]
+    assert rows_of(stored.quarantined, "broken_line", "reason") == sorted(broken.items())
+    assert all(row.source_file.endswith("a/bad.json") for row in stored.quarantined.collect())
 
 
 def test_sorted_records_are_stored_as_quotes_or_unchanged(spark, tables, tmp_path):

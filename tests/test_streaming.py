@@ -154,3 +154,9 @@ def test_unanswered_calls(spark, given, duck):
     events = calls_and_answers(new_calls, given.stream("replies"))
     job = crash_and_resume(lambda: UnansweredCalls(spark, given.folder), events, "events")
     assert_matches_sql(job.result(), duck, streams_sql.STREAM_UNANSWERED_DIALOGS)
+
+
+def test_tables_without_their_checkpoint_are_refused(spark, given, tmp_path):
+    (tmp_path / "job" / "board").mkdir(parents=True)
+    with pytest.raises(ValueError, match="no checkpoint"):
+        LatestPrices(spark, given.folder).start(given.stream("quote_history"))
