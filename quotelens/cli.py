@@ -27,7 +27,7 @@ from quotelens.plans.quote_mart import QuoteMartJob
 from quotelens.plans.transcripts import EXTRACTION_SQL_SETTING, store_recent_transcripts
 from quotelens.queries.registry import all_queries
 from quotelens.settings import LOOKBACK_DAYS, CallSelection, Market
-from quotelens.sources.catalog import CallTables, read_table
+from quotelens.sources.catalog import CallTables, read_table, reread_table
 from quotelens.sources.exports import ingest_json_tree
 from quotelens.sources.sinks import write_folder
 from quotelens.sources.templates import DEFAULT_TEMPLATE, read_template
@@ -234,10 +234,7 @@ def _mart_job(spark: SparkSession, args: argparse.Namespace) -> QuoteMartJob:
 
 
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
-    def dialogs() -> DataFrame:
-        spark.catalog.refreshTable(args.dialogs)
-        return read_table(spark, args.dialogs)
-
+    dialogs = partial(reread_table, spark, args.dialogs)
     match args.job:
         case "phrase-ingest":
             return phrases.PhraseIngest(spark, args.folder)

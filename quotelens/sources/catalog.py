@@ -46,6 +46,13 @@ def read_table(spark: SparkSession, name: str, *columns: str) -> DataFrame:
         return table.select(*columns) if columns else table
 
 
+def reread_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table as it is now, with the files that others have added since it was last read."""
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+    return read_table(spark, name)
+
+
 @dataclass(frozen=True)
 class CallTables:
     """Qualified names of the two tables that the call recorder fills."""

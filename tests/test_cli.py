@@ -1,19 +1,17 @@
 """The command line, run in the tests' own session."""
 
-import shutil
-
 import pytest
 
 from quotelens import cli
-from quotelens.queries import marts_sql, prices_sql, streams_sql, transcripts_sql
+from quotelens.queries import marts_sql, prices_sql, transcripts_sql
 from quotelens.queries.context import MARKET, RUN_TIME, SEGMENT
 from quotelens.queries.registry import all_queries
 from quotelens.schemas import MART_COLUMNS
-from quotelens.streaming.quotes import LatestPrices
 from tests.support import assert_matches_sql
 
 TABLE_OPTIONS = {"templates": "prompt_templates", "replay": "replies"}
 NOW = f"--run-time={RUN_TIME}"
+OWN_MARKET = (f"--own-bank={MARKET.own_bank}", f"--home-country={MARKET.home_country}")
 
 
 @pytest.fixture
@@ -34,10 +32,9 @@ def run(spark, tables):
 
 
 def test_mart_with_rules(spark, run, duck, database, tmp_path):
-    market = (f"--own-bank={MARKET.own_bank}", f"--home-country={MARKET.home_country}")
     places = (f"--target={database}.quotes", f"--work-dir={tmp_path}")
     inputs = ("dialogs", "phrases", "templates", "replay", "aliases")
-    run("mart", NOW, *places, *market, reading=inputs)
+    run("mart", NOW, *places, *OWN_MARKET, reading=inputs)
     mart = spark.table(f"{database}.quotes").drop("run_date")
     assert_matches_sql(mart, duck, marts_sql.QUOTE_MART_WITH_RULES)
 
@@ -59,12 +56,26 @@ def test_transcripts(spark, run, duck, tmp_path):
     assert_matches_sql(stored, duck, transcripts_sql.TRANSCRIPTS_ROLLING_JOB)
 
 
-def test_stream(spark, run, tables, duck, tmp_path):
-    (tmp_path / "in").mkdir()
-    shutil.copy(f"{tables}/quote_history.parquet", tmp_path / "in")
-    run("stream", "latest-prices", tmp_path / "in", tmp_path / "job")
-    board = LatestPrices(spark, f"{tmp_path}/job").result()
-    assert_matches_sql(board, duck, streams_sql.STREAM_LATEST_PRICES)
+@pytest.mark.parametrize(
+    ("job", "source", "reading", "stored"),
+    [
+        ("phrase-ingest", "phrases", (), "clean"),
+        ("transcripts", "phrases", ("dialogs",), "transcripts"),
+        ("sessions", "phrases", (), "sessions"),
+        ("mentions", "phrases", ("aliases",), "counts"),
+        ("calls-to-quotes", "phrases", ("dialogs", "aliases"), "quotes"),
+        ("replies-to-quotes", "replies", ("aliases",), "quotes"),
+        ("unanswered", "replies", (), "matches"),
+        ("latest-prices", "quote_history", (), "board"),
+        ("model-health", "http_exchanges", (), "hours"),
+    ],
+)
+def test_each_stream_fills_its_table(spark, run, tables, tmp_path, job, source, reading, stored):
+    options = ["--offline", "--salvage", *OWN_MARKET]
+    if job == "unanswered":
+        options += [f"--dialogs={tables}/dialogs.*", f"--segment={SEGMENT}"]
+    run("stream", job, f"{tables}/{source}.*", tmp_path, *options, reading=reading)
+    assert not spark.read.parquet(f"{tmp_path}/{stored}/*/rows").isEmpty()
 
 
 def test_query(spark, run, tables, duck, tmp_path):

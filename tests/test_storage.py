@@ -6,6 +6,8 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from quotelens.plans.records import sort_records
 from quotelens.queries.context import MARKET, table
 from quotelens.schemas import DELIVERY_KEY, MART_COLUMNS, PHRASES
 from quotelens.sources import commits
-from quotelens.sources.catalog import sql_string
+from quotelens.sources.catalog import reread_table, sql_string
 from quotelens.sources.commits import AppendTable, KeyedTable
 from quotelens.sources.exports import ingest_json_tree
 from quotelens.sources.scratch import CHECKPOINT_SETTING, scratch_path, scratch_scope, stage
@@ -120,6 +122,14 @@ def test_compaction_keeps_the_rows_and_removes_no_file(spark, frame, tmp_path, m
     assert not {path.name for path in obsolete} & {commit.name for commit in stored.commits()}
 
 
+def test_rereading_a_table_finds_new_files(spark, database, tmp_path):
+    pq.write_table(pa.table({"key": [1]}), tmp_path / "first.parquet")
+    assert spark.catalog.createTable(f"{database}.keys", str(tmp_path), "parquet").count() == 1
+    pq.write_table(pa.table({"key": [2]}), tmp_path / "second.parquet")
+    for name in (f"{database}.keys", f"parquet.`{tmp_path}`"):
+        assert rows_of(reread_table(spark, name)) == [(1,), (2,)]
+
+
 def test_an_existing_folder_is_never_overwritten(frame, tmp_path):
     (tmp_path / "precious").write_text("kept")
     with pytest.raises(AnalysisException):

@@ -156,6 +156,16 @@ def test_unanswered_calls(spark, given, duck):
     assert_matches_sql(job.result(), duck, streams_sql.STREAM_UNANSWERED_DIALOGS)
 
 
+def test_a_job_on_a_timer_reaches_the_same_table(spark, given, duck):
+    job = LatestPrices(spark, given.folder)
+    query = job.start(given.stream("quote_history"), every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.result(), duck, streams_sql.STREAM_LATEST_PRICES)
+
+
 def test_tables_without_their_checkpoint_are_refused(spark, given, tmp_path):
     (tmp_path / "job" / "board").mkdir(parents=True)
     with pytest.raises(ValueError, match="no checkpoint"):
