@@ -9,7 +9,6 @@ Tasks open the folder with ``pyarrow.fs``: it may be on a shared disk, HDFS, S3
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -24,8 +23,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-
-from quotelens.llm.batches import bound_batches, cut_bytes, flat_items, offsets_of, text_or_empty
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
+
+from quotelens.llm.batches import (
+    bound_batches,
+    cut_bytes,
+    flat_bytes,
+    flat_items,
+    offsets_of,
+    text_or_empty,
+)
 from quotelens.llm.plane_files import DOCUMENT, ShardReader, ShardWriter
 from quotelens.llm.vocabulary import ID_LISTS, TOKENIZER_FILE, WordCache, tokenizer_path
 from quotelens.operators.ordering import with_running_total
@@ -38,7 +46,8 @@ SHARD_IDS = 2**26
 MANIFEST = "manifest"
 
 _IDS_PER_READ = 2**20
-_TEXTS_PER_CALL = 1024
+_TEXTS_PER_CALL = 64
+_WORDS_PER_TEXT = 128
 
 
 def write_token_shards(
@@ -121,19 +130,40 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
         )
         return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
-    if _splits_by_pattern(tokenizer):
-        return WordCache(encode).encode
-    return lambda texts: encode(texts.to_pylist())
-
-
-def _splits_by_pattern(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer does nothing to a text before splitting it by the byte-level rule."""
-    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
-        return False
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    added = tokenizer.get_added_tokens_decoder().values()
-    return plain.items() <= splitter.items() and all(token.special for token in added)
+    if not _is_plain_byte_level(tokenizer):
+        return lambda texts: encode(texts.to_pylist())
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def encode_words(words: list[str]) -> pa.ListArray:
+        """Words that start with a space are run together, which halves the library's time."""
+        starts = [
+            at
+            for at, word in enumerate(words)
+            if at % _WORDS_PER_TEXT == 0 or word[0] != " " or not word[1:2].isalnum()
+        ]
+        ids = encode(["".join(words[a:b]) for a, b in pairwise([*starts, len(words)])]).values
+        _, word_offsets = flat_bytes(pa.array(words, pa.string()))
+        firsts = np.searchsorted(offsets_of(token_bytes[ids.to_numpy()]), word_offsets)
+        return pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), ids)
+
+    return WordCache(encode_words).encode
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether texts are only split by the byte-level pattern, and tokens are just their bytes."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    )
 
 
 def _tokenize(
