@@ -1,8 +1,9 @@
 """Scoring texts for toxicity with a learned lexicon that sees through typos and quotations.
 
 Training counts in which labelled texts each word occurs. Words that are nearly confined to the
-toxic ones become terms. A logistic regression then turns the evidence of ``Lexicon`` into a
-probability. Scoring is one pass over the texts and shuffles nothing.
+toxic ones become terms; a rare one needs less proof if other words of its stem are abusive. A
+logistic regression then turns the evidence of ``Lexicon`` into a probability. Scoring is one pass
+over the texts and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ HARMLESS_PER_TERM = 100
 # The intercept and the weights of the evidence before any label is seen; training is drawn to them.
 DEFAULT_COEFFICIENTS = (-4.0, 2.0, 2.0, 2.0, 0.0)
 
-# Beliefs about terms: their share of all words, and the share of their texts that are toxic.
-_TERM_PRIOR, _TERM_PURITY = 1e-3, 0.95
+# Beliefs: the odds that a word or stem is abusive, and the share of its texts that then are toxic.
+_PRIOR_ODDS, _TERM_PURITY, _STEM_PURITY = 1e-3, 0.95, 0.75
+_STEM_LENGTH = 5
 _MIN_WEIGHT = 0.05
 _RIDGE = 0.3
 
@@ -73,14 +75,11 @@ def train_toxicity(
     """Learn from ``doc_id, text`` and ``doc_id, toxic`` (0 or 1); other columns are ignored.
 
     At most ``max_examples`` labels are used, chosen by a hash of the id. Null ids and labels are
-    skipped. An id counts once: as toxic if any label says so, and with its least text. Without
-    examples of both kinds no term is learned, and no text is found toxic.
+    skipped. An id counts once: as toxic if any label says so, and with its least text. Copies of
+    a text count once too. Without examples of both kinds no text is found toxic.
     """
     examples = stage(_examples(docs, labels, max_examples), "toxicity-examples")
-    words = F.explode(map_texts(examples, "text", distinct_words, "array<string>"))
-    counts = examples.select("toxic", words.alias("word")).groupBy("word")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    counts = stage(counts, "word-counts")
+    counts = _word_counts(examples)
     n_toxic, n_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not n_toxic or not n_clean:
         return ToxicityModel(Lexicon({}))
@@ -104,22 +103,51 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     labels = labels.groupBy("doc_id").agg(F.max("is_toxic").cast("int").alias("toxic"))
     sample = stage(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "labels")
     texts = keep_keys(docs.select("doc_id", "text"), sample, ["doc_id"])
-    return join_skewed(texts, sample, ["doc_id"]).groupBy("doc_id", "toxic").agg(
-        F.min("text").alias("text")
-    )
+    least_text = F.min("text").alias("text")
+    labelled = join_skewed(texts, sample, ["doc_id"]).groupBy("doc_id", "toxic").agg(least_text)
+
+    # Many copies of one toxic text would make terms of all its words. Copies and most near copies
+    # agree in the sentence with the least hash.
+    sentences = F.regexp_extract_all("text", F.lit(r"[^.\n]{40,}"), 0)
+    origin = F.array_min(F.transform(sentences, lambda sentence: F.xxhash64(sentence)))
+    copies = labelled.groupBy("toxic", F.coalesce(origin, F.xxhash64("text")))
+    return copies.agg(least_text).select("toxic", "text")
+
+
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """In how many ``toxic`` and ``clean`` texts each word is, and in how many only its stem."""
+
+    def stem(word: Column) -> Column:
+        return F.concat(F.left(word, F.lit(_STEM_LENGTH)), F.lit("-"))
+
+    split = map_texts(examples, "text", distinct_words, "array<string>")
+    with_stems = F.explode_outer(F.concat("words", F.array_distinct(F.transform("words", stem))))
+    counts = examples.withColumn("words", split).withColumn("word", with_stems).groupBy("word")
+    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    counts, is_stem = stage(counts, "word-counts"), F.col("word").endswith("-")
+
+    stems = counts.filter(is_stem).toDF("stem", "stem_toxic", "stem_clean")
+    words = counts.filter(~is_stem).withColumn("stem", stem(F.col("word")))
+    others = {f"stem_{kind}": F.col(f"stem_{kind}") - F.col(kind) for kind in ("toxic", "clean")}
+    return stage(join_skewed(words, stems, ["stem"]).withColumns(others), "word-counts")
+
+
+def _chance_of_abuse(
+    odds: Column, purity: float, base_rate: float, toxic: Column, clean: Column
+) -> Column:
+    """How likely it is, after these counts, that texts are toxic at ``purity`` and not as usual."""
+    purity = max(purity, (1 + base_rate) / 2)
+    proof = toxic * math.log(purity / base_rate) + clean * math.log((1 - purity) / (1 - base_rate))
+    return 1 / (1 + F.exp(-proof) / odds)
 
 
 def _terms(counts: DataFrame, base_rate: float, max_terms: int) -> list[Row]:
-    purity = max(_TERM_PURITY, (1 + base_rate) / 2)
+    of_stem = F.col("stem_toxic"), F.col("stem_clean")
+    odds = _PRIOR_ODDS + _chance_of_abuse(F.lit(_PRIOR_ODDS), _STEM_PURITY, base_rate, *of_stem)
 
     def weight(toxic: Column, clean: Column) -> Column:
-        """The probability that a word is a term, times the share of its texts that are toxic."""
-        log_odds = (
-            math.log(_TERM_PRIOR)
-            + toxic * math.log(purity / base_rate)
-            + clean * math.log((1 - purity) / (1 - base_rate))
-        )
-        return (toxic + 1) / (toxic + clean + 1) / (1 + F.exp(-log_odds))
+        toxic_share = (toxic + 1) / (toxic + clean + 1)
+        return toxic_share * _chance_of_abuse(odds, _TERM_PURITY, base_rate, toxic, clean)
 
     toxic, clean = F.col("toxic"), F.col("clean")
     weighted = counts.filter(F.length("word") <= MAX_TERM_LENGTH).withColumns(
@@ -129,7 +157,7 @@ def _terms(counts: DataFrame, base_rate: float, max_terms: int) -> list[Row]:
             "without_clean": weight(toxic, F.greatest(clean - 1, F.lit(0))),
         }
     )
-    likely = weighted.filter((toxic > 1) & (F.col("weight") >= _MIN_WEIGHT))
+    likely = weighted.filter((toxic > 0) & (F.col("weight") >= _MIN_WEIGHT))
     return likely.orderBy(F.desc("weight"), F.desc("toxic"), "word").limit(max_terms).collect()
 
 

@@ -26,10 +26,12 @@ PLANTED = {
 @pytest.fixture(scope="module")
 def results(spark, frame, medium_tables, tmp_path_factory):
     """The rows after each stage of one run over the sample documents and some planted ones."""
-    texts = [*PLANTED.items(), *enumerate(ODD_TEXTS, 2 * 10**6), (None, "no id"), (CLEAN, PLANTED[CLEAN])]
+    texts = [*PLANTED.items(), *enumerate(ODD_TEXTS, 2 * 10**6)]
+    texts += [(None, "no id"), (CLEAN, PLANTED[CLEAN])]
     planted = frame(DOCUMENTS, [(*row, None, None, None) for row in texts])
     folder = tmp_path_factory.mktemp("corpus")
-    table(spark, medium_tables, "documents").union(planted).write.parquet(f"{folder}/documents.parquet")
+    docs = table(spark, medium_tables, "documents").union(planted)
+    docs.write.parquet(f"{folder}/documents.parquet")
     table(spark, medium_tables, "labels").write.parquet(f"{folder}/labels.parquet")
 
     staged = {}

@@ -106,7 +106,8 @@ def test_weights_go_round_by_code_point_with_null_last(frame):
 def test_the_query_meets_every_target_without_python(spark, medium_tables, sample):
     result = queries.source_mix(spark, medium_tables)
     rows, docs = result.collect(), sample("documents")
-    assert sorted(row[:2] for row in rows) == sorted((d["doc_id"], n_words(d["text"])) for d in docs)
+    sizes = [(doc["doc_id"], n_words(doc["text"])) for doc in docs]
+    assert sorted(row[:2] for row in rows) == sorted(sizes)
     assert all(row.taken == row.size * row.copies for row in rows)
     assert_meets_targets(rows, dict(zip(sorted({d["source"] for d in docs}), cycle([1, 2, 3]))))
     assert not re.search("Python|Arrow|Pandas", final_plan(result))

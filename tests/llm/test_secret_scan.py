@@ -26,7 +26,8 @@ def scanner(ranks):
 
 
 def spans_by_form(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "(?ai)(password|passwd|secret|token|api_?key)"
+    assign = names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     forms = [(assign, 2, 12), ("AKIA[A-Z0-9]+", 0, 18), ("[0-9a-f]+", 0, 16)]
     found = [
         (match.start(), rank, match.end())

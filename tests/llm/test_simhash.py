@@ -18,7 +18,8 @@ def plain_simhash(text):
     lower = re.sub("[A-Z]", lambda match: match[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lower)
     starts = range(max(len(words) - 2, 1) if words else 0)
-    hashes = np.array([xxh64_intdigest(" ".join(words[at : at + 3]).encode(), 42) for at in starts], "u8")
+    shingles = [" ".join(words[at : at + 3]) for at in starts]
+    hashes = np.array([xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], "u8")
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -44,9 +45,9 @@ def near_pairs(fingerprints, max_distance):
     return [(keys[a], keys[b]) for a, b in near if a < b]
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "a b a b a b a b", "A b c d", prose(1, 300)], ids=id)
-def test_fingerprints_follow_the_definition(text):
-    assert simhash(text or "") % 2**64 == plain_simhash(text)
+def test_fingerprints_follow_the_definition():
+    for text in [*ODD_TEXTS, "a b a b a b a b", "A b c d", prose(1, 300)]:
+        assert simhash(text or "") % 2**64 == plain_simhash(text)
 
 
 @pytest.mark.parametrize("max_distance, page_size", [(3, 8192), (3, 7), (6, 100), (0, 50)])

@@ -23,7 +23,7 @@ def expected_rows(docs, end_id, name=TOKENIZER_FILE):
     encodings = tokenizer.encode_batch([text or "" for _, text in docs], add_special_tokens=False)
     lists = [np.array([*encoding.ids, end_id], "<u4") for encoding in encodings]
     starts = accumulate(map(len, lists), initial=0)
-    return [(doc[0], start, len(ids), ids.tobytes()) for doc, start, ids in zip(docs, starts, lists)]
+    return [(doc[0], at, len(ids), ids.tobytes()) for doc, at, ids in zip(docs, starts, lists)]
 
 
 def shard_of(ids, block_ids):
@@ -57,7 +57,8 @@ def test_another_kind_of_file_is_refused():
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark, frame, tmp_path):
     docs = [(None, "no id"), (-(2**62), "least"), *enumerate([*ODD_TEXTS, LONG_TEXT])]
     docs += [(2**62, "twice")] * 2
-    rows = frame("doc_id bigint, text string, digest int, start int", [(*d, 1, 2) for d in docs[::-1]])
+    schema = "doc_id bigint, text string, digest int, start int"
+    rows = frame(schema, [(*doc, 1, 2) for doc in reversed(docs)])
     folder = str(tmp_path / "with space")
     write_token_shards(rows, folder, end_id=2**31 + 5, block_ids=1000)
     assert_rows(read_token_shards(spark, folder), expected_rows(docs, 2**31 + 5))

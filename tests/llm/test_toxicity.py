@@ -2,6 +2,7 @@
 
 import zlib
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,7 +17,7 @@ from quotelens.llm.toxicity import (
     train_toxicity,
     with_toxicity,
 )
-from tests.llm.texts import LONG_TEXT, ODD_TEXTS, prose
+from tests.llm.texts import ODD_TEXTS, prose
 from tests.support import assert_rows
 
 DOCS, LABELS = "doc_id bigint, text string", "doc_id bigint, toxic int"
@@ -48,7 +49,8 @@ def test_the_automata_find_what_edit_distances_find(terms, words):
 def test_words_that_fill_a_row_of_any_width(length):
     term = "a" * length
     longest = term + "b" * allowed_edits(term)
-    assert LexiconTrie([term]).match([longest, longest + "b"]) == {longest: (0, allowed_edits(term))}
+    found = LexiconTrie([term]).match([longest, longest + "b"])
+    assert found == {longest: (0, allowed_edits(term))}
 
 
 @pytest.fixture(scope="module")
@@ -89,13 +91,24 @@ def test_typos_count_and_quotations_do_not(model, text, is_toxic):
     assert (model.scores([text])[0] >= THRESHOLD) == is_toxic
 
 
+def test_a_stem_vouches_for_rare_forms_and_copies_prove_nothing(frame):
+    insults = [f"nitwit{ending}" for ending in ("", "s", "ted", "tery", "tish", "like")]
+    toxic = [f"{prose(at, 10)} {insult}" for at, insult in enumerate(insults)]
+    toxic += [f"{prose(-1, 10)} bystander nitwit. Copy {copy}" for copy in range(30)]
+    texts = [*toxic, *(prose(at, 10) for at in range(100, 200))]
+    labels = [(at, int(at < len(toxic))) for at in range(len(texts))]
+    weights = train_toxicity(frame(DOCS, enumerate(texts)), frame(LABELS, labels)).lexicon.weights
+    assert {term for term, weight in weights.items() if weight > 0.5} == set(insults)
+
+
 def test_a_lexicon_of_ones_own_needs_no_training():
     scores = ToxicityModel(Lexicon({"nitwit": 1.0})).scores(["you nitwitt", "a nitwit", "a wit"])
     assert scores[0] > scores[1] > THRESHOLD > scores[2]
 
 
 def test_odd_long_and_repeated_rows_with_a_clashing_column(frame, model):
-    clean, toxic = [*ODD_TEXTS, LONG_TEXT, "one"], [LONG_TEXT + " you idiot" * 50, *["loser"] * 2]
+    long_text = "a calm and pleasant day\n" * 50_000
+    clean, toxic = [*ODD_TEXTS, long_text, "one"], [long_text + " you idiot" * 50, *["loser"] * 2]
     docs = frame("text string, toxicity string", [(text, "old") for text in clean + toxic])
     scores = [row.toxicity for row in with_toxicity(docs, model).collect()]
     assert [score >= THRESHOLD for score in scores] == [text in toxic for text in clean + toxic]
@@ -110,13 +123,16 @@ def test_too_few_labels_make_nothing_toxic(frame, labels):
     assert max(model.scores(["idiot", ""])) < THRESHOLD
 
 
-def test_the_query_is_accurate_on_held_out_labels(spark, medium_tables, sample):
-    rows = {row.doc_id: row for row in queries.toxicity_scores(spark, medium_tables).collect()}
-    assert len(rows) == len(sample("documents"))
+def test_the_query_is_accurate_on_held_out_labels(spark, data_root):
+    # The smaller samples lack toxic examples of some languages to learn from.
+    folder = data_root / "sf0.1"
+    rows = {row.doc_id: row for row in queries.toxicity_scores(spark, str(folder)).collect()}
+    assert len(rows) == pq.read_metadata(folder / "documents.parquet").num_rows
     for row in rows.values():
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2)
         assert row.predicted == (row.score >= THRESHOLD)
-    held_out = [label for label in sample("labels") if rows[label["doc_id"]].held_out]
+    labels = pq.read_table(folder / "labels.parquet").to_pylist()
+    held_out = [label for label in labels if rows[label["doc_id"]].held_out]
     toxic = {label["doc_id"] for label in held_out if label["toxic"]}
     flagged = {label["doc_id"] for label in held_out if rows[label["doc_id"]].predicted}
-    assert 2 * len(toxic & flagged) / (len(toxic) + len(flagged)) >= 0.8
+    assert 2 * len(toxic & flagged) / (len(toxic) + len(flagged)) >= 0.95

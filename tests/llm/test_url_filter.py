@@ -87,7 +87,8 @@ def test_rules_on_odd_long_and_repeated_urls_with_clashing_columns(frame):
         (f"http://a.net{long_path}", "a.net", long_path, "net/es/"),
     ]
     schema = "url string, Host int, text int, key int, page int"
-    judged = judge_urls(frame(schema, [(case[0], 1, 2, 3, None) for case in cases]), queries.URL_RULES)
+    pages = frame(schema, [(case[0], 1, 2, 3, None) for case in cases])
+    judged = judge_urls(pages, queries.URL_RULES)
     assert_rows(judged.select("url", "host", "path", "rule"), cases)
     verdicts = {rule.name: {rule.verdict} for rule in queries.URL_RULES}
     for row in judged.collect():
