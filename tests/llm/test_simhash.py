@@ -102,9 +102,12 @@ def test_an_empty_table(odd_docs):
     assert drop_near_duplicates(odd_docs.limit(0)).collect() == []
 
 
-def test_the_query_equals_brute_force(spark, medium_tables, sample):
-    prints = {doc["doc_id"]: plain_simhash(doc["text"]) for doc in sample("documents")}
+def test_the_query_equals_brute_force(spark, frame, sample, tmp_path):
+    docs = [(doc["doc_id"], doc["text"]) for doc in sample("documents")]
+    docs += [(-1 - doc_id, f"{text} and a made-up ending") for doc_id, text in docs[:200]]
+    frame("doc_id bigint, text string", docs).write.parquet(f"{tmp_path}/documents.parquet")
+    prints = {doc_id: plain_simhash(text) for doc_id, text in docs}
     least = least_connected(prints, near_pairs(prints, 3))
     assert any(prints[doc_id] != prints[root] for doc_id, root in least.items())
     expected = [(doc_id, f"{prints[doc_id]:016x}", root) for doc_id, root in least.items()]
-    assert_rows(queries.simhash_groups(spark, medium_tables), expected)
+    assert_rows(queries.simhash_groups(spark, str(tmp_path)), expected)
