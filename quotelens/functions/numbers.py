@@ -14,6 +14,10 @@ PERCENT_SIGN = "%"
 PERCENT_WORD = "процент"
 
 _BARE_NUMBER_OR_RANGE = rf"\A *{NUMBER} *(?:- *{NUMBER} *)?\z"
+
+# What makes the number before it a percentage: a percent sign, at once or at the end of a range.
+_PERCENT_FOLLOWS = rf"(?: *(?:[-–—]|до) *{NUMBER})? *(?:{PERCENT_SIGN}|{PERCENT_WORD})"
+
 _THOUSANDS_SEPARATORS = " \N{NO-BREAK SPACE}"
 
 
@@ -45,6 +49,22 @@ def commission_percent(text: Column) -> Column:
     return F.when(_says_percent(text) | text.rlike(_BARE_NUMBER_OR_RANGE), value)
 
 
+def percentages_in(text: Column) -> Column:
+    """Those of a text's numbers that are percentages; none if it has more than two numbers.
+
+    A number is one if "percent" follows it or the range that it starts, or if the text is a bare
+    number or range. Unlike ``commission_percent``, this leaves out the fee in "1% + 300 руб.".
+    """
+    # Other numbers are matched too, and give '', so that no match starts inside one of them.
+    marked = F.regexp_extract_all(text, F.lit(f"({NUMBER})(?={_PERCENT_FOLLOWS})|{NUMBER}"), 1)
+    counting = (
+        F.when(text.rlike(_BARE_NUMBER_OR_RANGE), numbers_in(text))
+        .when(F.array_size(marked) <= 2, F.array_remove(marked, ""))
+        .otherwise(F.array())
+    )
+    return F.transform(counting, _to_double)
+
+
 def fee_percent(text: Column) -> Column:
     """The first number of a fee that is followed by a percent sign."""
     terms = F.filter(_fee_terms(text), lambda term: term.endswith(PERCENT_SIGN))

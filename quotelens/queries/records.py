@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelens.analytics.dictionary_upkeep import spelling_clusters, successor_names, unknown_names
 from quotelens.analytics.record_audits import grounding, wrong_echoes
-from quotelens.functions.numbers import commission_percent, fee_amount, fee_percent, numbers_in
+from quotelens.functions.numbers import fee_amount, fee_percent, percentages_in
 from quotelens.operators.names import NAME_KINDS, with_official_names
 from quotelens.operators.rules import QuoteRules, with_defaults
 from quotelens.plans.records import sort_records
@@ -18,14 +18,12 @@ from quotelens.sources.scratch import scratch_path
 
 def records_commission_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each record's commission as a percentage: a 'single' number or a 'range'."""
-    text = F.col("transfer_commission")
-    reading = (
-        F.when(F.isnull("commission_percent"), "unreadable")
-        .when(F.array_size(numbers_in(text)) == 1, "single")
-        .otherwise("range")
-    )
-    read = _records(spark, data_dir).withColumn("commission_percent", commission_percent(text))
-    return read.select("record_id", "commission_percent", reading.alias("reading"))
+    found = percentages_in(F.col("transfer_commission")).alias("found")
+    first, second = F.get("found", 0), F.get("found", 1)
+    percent = F.coalesce((first + second) / 2, first).alias("commission_percent")
+    reading = F.when(second.isNotNull(), "range").when(first.isNotNull(), "single")
+    read = _records(spark, data_dir).select("record_id", found)
+    return read.select("record_id", percent, reading.otherwise("unreadable").alias("reading"))
 
 
 def records_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,22 @@
 from quotelens.queries import fragments_sql as sql
 
 RECORDS_COMMISSION_PERCENT = f"""
-SELECT record_id, percentage AS commission_percent,
-       CASE WHEN percentage IS NULL THEN 'unreadable'
-            WHEN len(regexp_extract_all(transfer_commission, '{sql.NUMBER}')) = 1 THEN 'single'
-            ELSE 'range' END AS reading
-FROM {sql.judged("staged_records")}
+WITH pieces AS (
+    SELECT record_id, regexp_extract_all(transfer_commission, '{sql.NUMBER}') AS numbers,
+           regexp_split_to_array(transfer_commission, '{sql.NUMBER}') AS gaps,
+           regexp_full_match(transfer_commission, ' *{sql.NUMBER} *(- *{sql.NUMBER} *)?') AS is_bare
+    FROM staged_records
+), judged AS (
+    SELECT *, len(numbers) = 2 AND (is_bare OR regexp_matches(gaps[3], '^ *(%|процент)')) AS b,
+           len(numbers) IN (1, 2) AND (is_bare OR regexp_matches(gaps[2], '^ *(%|процент)')
+                                       OR b AND trim(gaps[2], ' ') IN ('-', '–', '—', 'до')) AS a
+    FROM pieces
+)
+SELECT record_id,
+       list_avg([CASE WHEN a THEN replace(numbers[1], ',', '.')::DOUBLE END,
+                 CASE WHEN b THEN replace(numbers[2], ',', '.')::DOUBLE END]) AS commission_percent,
+       CASE WHEN a AND b THEN 'range' WHEN a OR b THEN 'single' ELSE 'unreadable' END AS reading
+FROM judged
 """
 
 RECORDS_CANONICAL_NAMES = f"""

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from quotelens.functions.numbers import commission_percent, fee_amount, fee_percent
+from quotelens.functions.numbers import commission_percent, fee_amount, fee_percent, percentages_in
 from quotelens.operators.rules import MarketCheck, QuoteRules, accepted, judge_replies, rejected
 from quotelens.settings import Market
 from tests.support import assert_rows, quote, rows_of
@@ -71,6 +71,24 @@ def test_commissions(frame):
     assert_rows(texts.select("text", commission_percent(F.col("text"))), cases)
 
 
+def test_only_numbers_marked_as_percent_are_percentages(frame):
+    cases = [
+        (" 1 - 2 ", [1.0, 2.0]),
+        ("1—2 %", [1.0, 2.0]),
+        ("от 2 до 2,5 процента", [2.0, 2.5]),
+        ("1% + 300 руб.", [1.0]),
+        ("300 руб. или 1%", [1.0]),
+        ("1.2.3%", [3.0]),
+        ("1–2", []),
+        ("% 5", []),
+        ("1%, 2% или 3", []),
+        ("-2.1", []),
+        (None, []),
+    ]
+    texts = frame("text string", [case[:1] for case in cases])
+    assert_rows(texts.select("text", percentages_in(F.col("text"))), cases)
+
+
 def test_fees(frame):
     cases = [
         ("0,15 %", 0.15, None),
