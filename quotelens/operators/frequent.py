@@ -3,48 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.sources.scratch import stage
+# The sketch is off by at most this many times the rows per value that it tracks.
+_SKETCH_ERROR_FACTOR = 3.5
 
 
 def frequent_values(rows: DataFrame, value: Column, share: float, error: float) -> DataFrame:
-    """``value, approx_count, n_total`` for every string with at least ``share`` of the rows.
+    """``value, approx_count, n_total`` for every value with at least ``share`` of the rows.
 
-    Nulls are left out. A count is never too high, and too low by at most ``error`` times the exact
-    ``n_total``; no value with less than ``share - error`` is listed. Each task keeps a Misra-Gries
-    summary of ``1 / error`` counters, and the summaries are added up (Agarwal et al., "Mergeable
-    Summaries", 2012).
+    Nulls are left out. A count is never too low, and too high by at most ``error`` times the exact
+    ``n_total``; no value with less than ``share - error`` is listed. ``error`` must be less than
+    half of ``share``. Each task fills one of Spark's frequent-items sketches, and these are merged.
     """
-    values = rows.select(value.alias("value"))
-    summarize = partial(_summarize, counters=math.ceil(1 / error))
-    summaries = values.mapInArrow(summarize, "value string, n bigint")
-    merged = stage(summaries.groupBy("value").agg(F.sum("n").alias("approx_count")), "frequent")
-    n_total = merged.agg(F.sum("approx_count")).first()[0] or 0
-    is_frequent = F.isnotnull("value") & (F.col("approx_count") >= (share - error) * n_total)
-    return merged.filter(is_frequent).withColumn("n_total", F.lit(n_total).cast("bigint"))
-
-
-def _summarize(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
-    """A task's counters, and under a null value the rows that they no longer account for."""
-    summary, n_rows = None, 0
-    for batch in batches:
-        values = batch.column(0).drop_null()
-        n_rows += len(values)
-        counts = pa.table({"value": values, "n": np.ones(len(values), np.int64)})
-        if summary is not None:
-            counts = pa.concat_tables([summary, counts])
-        counts = counts.group_by("value", use_threads=False).aggregate([("n", "sum")])
-        n = counts["n_sum"].to_numpy()
-        if len(n) > counters:
-            n = n - np.partition(n, -counters - 1)[-counters - 1]
-        summary = pa.table({"value": counts["value"], "n": n}).filter(n > 0)
-    if summary is not None:
-        rest = {"value": [None], "n": [n_rows - int(summary["n"].to_numpy().sum())]}
-        yield from pa.concat_tables([summary, pa.table(rest, schema=summary.schema)]).to_batches()
+    sizes = F.lit(math.ceil(1 / (share - error))), F.lit(math.ceil(_SKETCH_ERROR_FACTOR / error))
+    top = F.call_function("approx_top_k", "value", *sizes).alias("top")
+    summary = rows.select(value.alias("value")).dropna().agg(top, F.count("*").alias("n_total"))
+    listed = summary.select(F.inline("top").alias("value", "approx_count"), "n_total")
+    return listed.filter(F.col("approx_count") >= F.floor(share * F.col("n_total")))

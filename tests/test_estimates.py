@@ -1,5 +1,6 @@
 """The sketch-based reports stay within their stated error of the exact values."""
 
+import re
 from collections import Counter
 from datetime import date
 
@@ -10,7 +11,7 @@ from quotelens.operators.frequent import frequent_values
 from quotelens.queries import fragments_sql as sql
 from quotelens.queries.prices import approx_commission_quantiles, approx_competitor_reach
 from quotelens.queries.transcripts import approx_frequent_phrases, approx_transcript_sizes
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, final_plan, rows_of
 
 
 def assert_ranks(values, estimates, shares):
@@ -27,7 +28,7 @@ def assert_frequent(result, counts, share, error):
     assert {value for value, count in counts.items() if count >= share * n_total} <= set(estimates)
     for value, estimate in estimates.items():
         assert counts[value] >= (share - error) * n_total
-        assert 0 <= counts[value] - estimate <= error * n_total
+        assert 0 <= estimate - counts[value] <= error * n_total
 
 
 def test_commission_quantiles(spark, tables, duck):
@@ -57,7 +58,9 @@ def test_transcript_sizes(spark, tables, duck):
 def test_frequent_phrases(spark, tables, duck):
     texts = duck.sql(f"SELECT {sql.fold('text')} FROM phrases").fetchall()
     counts = Counter(text for (text,) in texts if text)
-    assert_frequent(approx_frequent_phrases(spark, tables), counts, 0.002, 0.0005)
+    frequent = approx_frequent_phrases(spark, tables)
+    assert_frequent(frequent, counts, 0.002, 0.0005)
+    assert not re.search("Python|Arrow|Pandas", final_plan(frequent))
 
 
 def test_frequent_values_over_many_batches_and_tasks(spark):
@@ -65,6 +68,7 @@ def test_frequent_values_over_many_batches_and_tasks(spark):
     rows = spark.range(0, 90_000, numPartitions=3).selectExpr(f"{value} AS value")
     counts = Counter(rows.dropna().toArrow()["value"].to_pylist())
     assert_frequent(frequent_values(rows, F.col("value"), 0.02, 0.005), counts, 0.02, 0.005)
+    assert frequent_values(rows.limit(0), F.col("value"), 0.02, 0.005).isEmpty()
 
 
 def test_reach_is_exact_for_small_banks(spark, tables, duck):
