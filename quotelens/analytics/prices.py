@@ -120,29 +120,33 @@ def head_to_head(quotes: DataFrame, tile_banks: int = TILE_BANKS) -> DataFrame:
 
     Quotes are first reduced to each bank's least price, so what is paired is distinct banks, and
     a call makes no more pairs per destination than the report has rows. A call that names very
-    many banks is cut into tiles, which different tasks compare.
+    many banks has them dealt into groups; each two groups are a tile, and tiles go to many tasks.
     """
     contest = ["dialog_id", COUNTRY]
     prices = _named(quotes).groupBy(*contest, BANK).agg(F.min(COMMISSION).alias("price"))
     prices = stage(prices, "prices")
     sizes = prices.groupBy(contest).count().filter(F.col("count") > 1)
     entrants = join_skewed(prices, sizes, contest)
-    n_tiles = F.ceil(F.col("count") / tile_banks)
-
-    def side(own: str, other: str) -> DataFrame:
-        return entrants.select(
-            *contest,
-            F.col(BANK).alias(f"bank_{own}"),
-            F.col("price").alias(f"price_{own}"),
-            F.pmod(F.xxhash64(BANK), n_tiles).alias(f"tile_{own}"),
-            F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias(f"tile_{other}"),
-        )
-
-    pairs = side("a", "b").join(side("b", "a"), [*contest, "tile_a", "tile_b"])
-    price_a, price_b = F.col("price_a"), F.col("price_b")
+    n_groups = F.ceil(F.col("count") / tile_banks)
+    group = F.pmod(F.xxhash64(BANK), n_groups)
+    tile = [*contest, "row", "column"]
+    # Tiles are small and give many pairs, so they must not be bundled by their size.
+    n_tasks = int(quotes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(name: str, row: Column, column: Column) -> DataFrame:
+        entry = F.struct(F.col(BANK).alias("bank"), "price").alias(name)
+        placed = entrants.select(*contest, entry, row.alias("row"), column.alias("column"))
+        return placed.repartition(n_tasks, *tile)
+
+    rows = side("x", group, F.explode(F.sequence(group, n_groups - 1)))
+    columns = side("y", F.explode(F.sequence(F.lit(0), group)), group)
+    is_first_meeting = (F.col("row") < F.col("column")) | (F.col("x.bank") < F.col("y.bank"))
+    a, b = F.least("x", "y"), F.greatest("x", "y")
+    price_a, price_b = a["price"], b["price"]
     return (
-        pairs.filter(F.col("bank_a") < F.col("bank_b"))
-        .groupBy("bank_a", "bank_b")
+        rows.join(columns, tile)
+        .filter(is_first_meeting)
+        .groupBy(a["bank"].alias("bank_a"), b["bank"].alias("bank_b"))
         .agg(
             F.count("*").alias("n_comparisons"),
             F.count_distinct("dialog_id").alias("n_dialogs"),

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -126,3 +127,16 @@ def test_tiles_compare_each_two_banks_once(frame):
         if a < b
     ]
     assert_rows(head_to_head(quotes, tile_banks=4), expected)
+
+
+def test_the_pairs_of_one_call_are_made_in_many_tasks(spark):
+    quotes = spark.range(0, 200, numPartitions=1).selectExpr(
+        "1 AS dialog_id",
+        "'X' AS transfer_country",
+        "string(id) AS competitor_bank",
+        "1D AS transfer_commission",
+    )
+    plan = final_plan(head_to_head(quotes))
+    n_tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    by_tile = rf"hashpartitioning\(.*row#\w+, column#\w+, {n_tasks}\), REPARTITION_BY_NUM"
+    assert len(re.findall(by_tile, plan)) == 2
