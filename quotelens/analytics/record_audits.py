@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotelens.functions.text import is_missing
 from quotelens.operators.dialogs import of_calls, speech
 from quotelens.operators.joins import join_skewed
-from quotelens.operators.mentions import Dictionary
+from quotelens.operators.mentions import Dictionary, own_mentions
 from quotelens.operators.names import folded_aliases, stated_names
 from quotelens.operators.rules import echoes_wrong_id
 from quotelens.sources.scratch import stage
@@ -40,16 +40,17 @@ def grounding(records: DataFrame, phrases: DataFrame, aliases: DataFrame) -> Dat
     """Per record, whether its bank and its country were said in its call; null if it names none.
 
     A name is heard if a phrase mentions it as written, or any spelling of its official form. The
-    phrases are searched once for all names and reduced to what each call mentions, so records are
-    never paired with phrases.
+    phrases are searched in place for the dictionary's spellings. A name that the dictionary lacks
+    is looked for only in the calls that it is claimed for. Records are never paired with phrases.
     """
     claims = stage(_claims(records, aliases), "claims")
-    known = aliases.select("spelling", _label("kind", "canonical").alias("label"))
-    as_written = claims.filter("is_unknown").select("spelling", _written_label().alias("label"))
-    names = Dictionary(known.unionByName(as_written).distinct())
+    known = Dictionary(aliases.select("spelling", _label("kind", "canonical").alias("label")))
+    unknown = claims.filter("is_unknown").select("dialog_id", "spelling").distinct()
 
     said = of_calls(speech(phrases), records).select("dialog_id", "text")
-    heard = names.search(said).select("dialog_id", F.explode("labels").alias("label")).distinct()
+    by_alias = known.search(said).select("dialog_id", F.explode("labels").alias("label"))
+    as_written = own_mentions(said, unknown.withColumn("label", _written_label()), "dialog_id")
+    heard = by_alias.union(as_written).distinct()
     evidence = join_skewed(
         claims.withColumn("label", F.explode("labels")),
         heard.withColumn("is_heard", F.lit(True)),

@@ -6,7 +6,7 @@ digit directly before or after it. Spellings are literal text and may overlap.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from quotelens.functions.text import WORD_CHARACTERS, fold, words
-from quotelens.operators.joins import join_skewed
+from quotelens.operators.joins import join_skewed, keep_keys
 from quotelens.operators.picks import first_per_key
 from quotelens.settings import Market
 from quotelens.sources.scratch import stage
@@ -82,6 +82,16 @@ def competitor_dictionary(aliases: DataFrame, market: Market) -> Dictionary:
     return Dictionary(competitors.withColumnRenamed("canonical", "label"))
 
 
+def own_mentions(texts: DataFrame, spellings: DataFrame, key: str) -> DataFrame:
+    """``key, label`` wherever a ``text`` mentions a folded ``spelling`` that has the same key.
+
+    This is for spellings that grow with the data. Only the texts of their keys are split and
+    joined, and a key with many texts and many spellings does not pair them all.
+    """
+    own_texts = keep_keys(texts.select(key, "text"), spellings, [key]).dropna()
+    return _mentions(_with_digest(own_texts, "text"), "text", spellings, [key]).select(key, "label")
+
+
 def _is_word_character(character: str) -> bool:
     return character.isalpha() or character.isdecimal()
 
@@ -105,18 +115,28 @@ def _search_in_place(rows: DataFrame, text: str, entries: list[tuple[str, str]])
 
 
 def _search_by_join(rows: DataFrame, text: str, spellings: DataFrame) -> DataFrame:
+    keyed = _with_digest(rows, text)
+    mentions = _mentions(keyed, text, spellings, [])
+    labels = mentions.groupBy("_digest").agg(F.sort_array(F.collect_set("label")).alias("labels"))
+    return join_skewed(keyed, labels, ["_digest"])
+
+
+def _with_digest(rows: DataFrame, text: str) -> DataFrame:
+    return rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
+
+
+def _mentions(keyed: DataFrame, text: str, spellings: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The distinct texts with each spelling of the same ``scope`` that they mention."""
     # Words travel with a digest of their text; only the candidates meet the text itself.
-    keyed = rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
-    texts = keyed.select("_digest", F.lower(text).alias("text")).dropDuplicates(["_digest"])
+    identity = ["_digest", *scope]
+    texts = keyed.select(*identity, F.lower(text).alias("text")).dropDuplicates(identity)
     texts = stage(texts, "texts")
     anchors = F.array_append(F.array_distinct(words("text")), "")
-    text_words = texts.select("_digest", F.explode(anchors).alias("anchor"))
-    candidates = join_skewed(text_words, _anchored(spellings), ["anchor"])
-    mentions = join_skewed(candidates, texts, ["_digest"]).filter(
+    text_words = texts.select(*identity, F.explode(anchors).alias("anchor"))
+    candidates = join_skewed(text_words, _anchored(spellings), ["anchor", *scope])
+    return join_skewed(candidates, texts, identity).filter(
         _with_boundaries(F.col("text")).contains(_with_boundaries(F.col("spelling")))
     )
-    labels = mentions.groupBy("_digest").agg(F.sort_array(F.collect_set("label")).alias("labels"))
-    return join_skewed(keyed, labels, ["_digest"])
 
 
 def _anchored(spellings: DataFrame) -> DataFrame:
@@ -124,7 +144,7 @@ def _anchored(spellings: DataFrame) -> DataFrame:
     entry_words = spellings.withColumn("anchor", F.explode_outer(words("spelling")))
     entry_words = entry_words.fillna({"anchor": ""})
     counted = join_skewed(entry_words, entry_words.groupBy("anchor").count(), ["anchor"])
-    return first_per_key(counted, ["spelling", "label"], ["count", "anchor"]).drop("count")
+    return first_per_key(counted, spellings.columns, ["count", "anchor"]).drop("count")
 
 
 def _with_boundaries(lower_case: Column) -> Column:

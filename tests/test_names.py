@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from quotelens.analytics.dictionary_upkeep import spelling_clusters, unknown_names
+from quotelens.analytics.record_audits import grounding
 from quotelens.operators.graphs import connected_components, follow_chains
 from quotelens.operators.mentions import MAX_SHIPPED_CHARS, Dictionary
 from quotelens.operators.names import NAME_KINDS
@@ -128,3 +129,22 @@ def test_chains_of_any_length_and_loops(frame):
         follow_chains(frame("source int, target int", chain + loop)),
         [(n, 37, 37 - n, False) for n, _ in chain] + [(n, None, None, True) for n, _ in loop],
     )
+
+
+def test_only_calls_with_an_unknown_name_are_searched_by_their_words(frame, monkeypatch):
+    # Made-up calls: both name both banks, and only the second is claimed to name the unknown one.
+    said = frame("dialog_entityid int, text string", [(n, f"Elm or New Oak {n}") for n in (1, 2)])
+    aliases = frame("kind string, spelling string, canonical string", [("bank", "elm", "Elm")])
+    records = frame(
+        "record_id int, dialog_id int, competitor_bank string, transfer_country string",
+        [(1, 1, "ELM", None), (2, 2, "new oak", "Oakland")],
+    )
+    split = []
+
+    def note_texts(texts, label):
+        split.extend(row.text for row in texts.collect())
+        return texts
+
+    monkeypatch.setattr("quotelens.operators.mentions.stage", note_texts)
+    assert_rows(grounding(records, said, aliases), [(1, 1, True, None), (2, 2, True, False)])
+    assert split == ["elm or new oak 2"]
