@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -15,6 +16,8 @@ from quotelens.operators.dialogs import of_calls, speech
 from quotelens.sources.frames import small_frame
 from quotelens.sources.scratch import stage
 
+log = logging.getLogger(__name__)
+
 # Terms are hashed into this many features, which also bounds what the longest call adds up to.
 N_FEATURES = 2**16
 
@@ -52,11 +55,12 @@ class QuoteScreen:
     @classmethod
     def load(cls, path: str) -> QuoteScreen:
         """A screen that was saved earlier."""
-        return cls(LogisticRegressionModel.load(path))
+        return cls(LogisticRegressionModel.load(f"{path}/regression"))
 
     def save(self, path: str) -> None:
-        """Store the screen in a new folder, so that later runs can score without training."""
-        self.model.save(path)
+        """Store the screen in an empty folder, so that later runs can score without training."""
+        self.model.save(f"{path}/regression")
+        log.info("the screen is stored in %s", path)
 
     def score(self, calls: DataFrame, phrases: DataFrame) -> DataFrame:
         """``dialog_id, score`` for every call, silent ones too: the chance of a quote."""

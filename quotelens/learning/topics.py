@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelens.functions.text import terms
 from quotelens.operators.dialogs import speech
-from quotelens.sources.frames import empty_frame, small_frame
-from quotelens.sources.scratch import stage
+from quotelens.operators.joins import join_skewed
+from quotelens.operators.picks import top_per_key
+from quotelens.sources.frames import empty_frame
+from quotelens.sources.scratch import scratch_path, stage
 
 N_TOPICS = 8
 N_TOP_WORDS = 8
-VOCABULARY_SIZE = 5_000
+
+# Every word is hashed into one of this many features, which also bounds the longest call's vector.
+N_FEATURES = 2**15
 
 # Shorter words, and words in more than this share of the calls, say little about a topic.
 MIN_WORD_LENGTH = 4
 MAX_CALL_SHARE = 0.5
 
+# What a word weighs that says little: just enough to place a call that has no other.
+_FAINT_WEIGHT = 1e-4
 _SMOOTHING_CALLS = 10
 _SEED = 1
 
@@ -30,35 +34,31 @@ _SEED = 1
 def call_topics(phrases: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
     """``dialog_id, topic_id, top_words`` by cosine k-means on the calls' weighted word counts.
 
-    A call without any word of the vocabulary gets no row. Repeats count logarithmically, so the
-    vocabulary bounds what even the longest call brings to one task.
+    Every call with any word gets its nearest topic. Calls without a telling word do not shape the
+    topics, unless there are no others. Repeats count logarithmically.
     """
     said = speech(phrases).filter(F.isnotnull("dialog_id"))
     words = said.select("dialog_id", F.explode(terms("text")).alias("word"))
-    counts = words.filter(F.length("word") >= MIN_WORD_LENGTH).groupBy("dialog_id", "word").count()
-    counts = stage(counts, "words")
-    weights = _word_weights(counts)
-    if not weights:
+    counts = stage(words.groupBy("dialog_id", "word").count(), "words")
+    n_calls = counts.select("dialog_id").distinct().count()
+    if not n_calls:
         return empty_frame(phrases.sparkSession, "dialog_id bigint, topic_id int, top_words string")
 
-    vocabulary = list(weights)
-    repeats = F.array_repeat("word", (1 + F.log2("count")).cast("int"))
-    listed = small_frame(phrases.sparkSession, zip(vocabulary), "word string")
-    known = counts.join(F.broadcast(listed), "word", "left_semi")
-    bags = known.groupBy("dialog_id").agg(F.flatten(F.collect_list(repeats)).alias("words"))
-    vectors = stage(_with_features(bags, weights).select("dialog_id", "features"), "vectors")
-    model = KMeans(k=n_topics, distanceMeasure="cosine", seed=_SEED).fit(vectors)
-    top_words = F.lit(_top_words(np.array(model.clusterCenters()), vocabulary))
-    topic = F.col("prediction")
-    return model.transform(vectors).select(
-        "dialog_id", topic.alias("topic_id"), top_words[topic].alias("top_words")
-    )
+    weighted = join_skewed(counts, stage(_word_weights(counts, n_calls), "weights"), ["word"])
+    weighted = weighted.withColumn("value", F.floor(1 + F.log2("count")) * F.col("weight"))
+    vectors = _vectors(weighted)
+    telling = vectors.filter("is_telling")
+    clustering = KMeans(k=n_topics, distanceMeasure="cosine", seed=_SEED, predictionCol="topic_id")
+    model = clustering.fit(vectors if telling.isEmpty() else telling)
+    topics = stage(model.transform(vectors).select("dialog_id", "topic_id", "norm"), "topics")
+    described = join_skewed(topics, _top_words(weighted, topics), ["topic_id"])
+    return described.select("dialog_id", "topic_id", "top_words")
 
 
 def quote_rates(calls: DataFrame, topics: DataFrame, labels: DataFrame) -> DataFrame:
     """Per topic and segment, how often a labelled call holds a quote, and how many calls should.
 
-    ``expected_quote_calls`` carries the rate over to the unlabelled calls. Calls without a topic or
+    ``expected_quote_calls`` carries the rate over to the unlabelled calls. Calls without a word or
     a segment are counted under null.
     """
     described = calls.join(topics, "dialog_id", "left").join(labels, "dialog_id", "left")
@@ -72,36 +72,57 @@ def quote_rates(calls: DataFrame, topics: DataFrame, labels: DataFrame) -> DataF
     )
 
 
-def _word_weights(counts: DataFrame) -> dict[str, float]:
-    """The weights of the commonest words that are not too common.
+def _word_weights(counts: DataFrame, n_calls: int) -> DataFrame:
+    """``word, is_telling, weight`` for every word.
 
-    A weight is the inverse call frequency times the chance that a call which has the word has it
-    again. Words that carry a topic recur within a call and greetings do not (Church, "Empirical
+    A telling word weighs its inverse call frequency times the chance that a call which has it has
+    it again. Words that carry a topic recur within a call and greetings do not (Church, "Empirical
     Estimates of Adaptation", 2000).
     """
-    n_calls = counts.select("dialog_id").distinct().count()
-    spread = counts.groupBy("word").agg(
-        F.count("*").alias("n_calls"), F.count_if(F.col("count") > 1).alias("n_repeating")
+    in_calls, repeating = F.count("*"), F.count_if(F.col("count") > 1)
+    is_telling = (
+        (F.length("word") >= MIN_WORD_LENGTH)
+        & in_calls.between(2, MAX_CALL_SHARE * n_calls)
+        & (repeating > 0)
     )
-    telling = spread.filter(
-        (F.col("n_repeating") > 0) & F.col("n_calls").between(2, MAX_CALL_SHARE * n_calls)
+    weight = F.log(n_calls / in_calls) * repeating / (in_calls + _SMOOTHING_CALLS)
+    return counts.groupBy("word").agg(
+        is_telling.alias("is_telling"),
+        F.when(is_telling, weight).otherwise(_FAINT_WEIGHT).alias("weight"),
     )
-    commonest = telling.orderBy(F.desc("n_calls"), "word").limit(VOCABULARY_SIZE)
-    return {
-        word: math.log(n_calls / in_calls) * repeating / (in_calls + _SMOOTHING_CALLS)
-        for word, in_calls, repeating in commonest.collect()
-    }
 
 
-def _with_features(bags: DataFrame, weights: dict[str, float]) -> DataFrame:
-    counting = CountVectorizerModel.from_vocabulary(list(weights), "words", "counts")
-    weighting = ElementwiseProduct(
-        scalingVec=list(weights.values()), inputCol="counts", outputCol="features"
+def _vectors(weighted: DataFrame) -> DataFrame:
+    """Each call's hashed ``features``, their ``norm``, and whether any of its words is telling."""
+    is_telling = F.bool_or("is_telling").alias("is_telling")
+    slots = weighted.groupBy("dialog_id", F.pmod(F.hash("word"), F.lit(N_FEATURES)).alias("slot"))
+    entries = F.sort_array(F.collect_list(F.struct("slot", "value")))
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(N_FEATURES).alias("size"),
+        entries["slot"].alias("indices"),
+        entries["value"].alias("values"),
     )
-    return weighting.transform(counting.transform(bags))
+    norm = F.sqrt(F.sum(F.col("value") ** 2)).alias("norm")
+    calls = slots.agg(F.sum("value").alias("value"), is_telling).groupBy("dialog_id")
+    vectors = calls.agg(norm, is_telling, sparse.alias("features"))
+
+    # No SQL function makes a sparse vector, but this struct is how Spark stores one.
+    path = scratch_path(vectors.sparkSession, "vectors")
+    vectors.write.parquet(path)
+    layout = StructType(list(vectors.drop("features").schema)).add("features", VectorUDT())
+    return vectors.sparkSession.read.schema(layout).parquet(path)
 
 
-def _top_words(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
+def _top_words(weighted: DataFrame, topics: DataFrame) -> DataFrame:
     """For each topic, the words in which it most exceeds the average topic."""
-    ranks = np.argsort(centres.mean(axis=0) - centres, axis=1, kind="stable")[:, :N_TOP_WORDS]
-    return [" ".join(vocabulary[index] for index in indices) for indices in ranks]
+    sizes = stage(topics.groupBy("topic_id").agg(F.count("*").alias("n_calls")), "sizes")
+    totals = join_skewed(weighted, topics, ["dialog_id"]).groupBy("topic_id", "word")
+    totals = totals.agg(F.sum(F.col("value") / F.col("norm")).alias("total"))
+
+    mean = F.col("total") / F.col("n_calls")
+    excess = mean - F.sum(mean).over(Window.partitionBy("word")) / sizes.count()
+    words = join_skewed(totals, sizes, ["topic_id"]).withColumn("excess", excess)
+    best = top_per_key(words, ["topic_id"], [F.desc("excess"), "word"], N_TOP_WORDS, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return best.groupBy("topic_id").agg(F.array_join(in_order, " ").alias("top_words"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +16,34 @@ from quotelens.learning.speaker_roles import with_predicted_role
 from quotelens.learning.topics import call_topics, quote_rates
 from quotelens.queries.context import calls, loaded_before, table
 from quotelens.settings import CallSelection
-from quotelens.sources.scratch import scratch_path
+from quotelens.sources.folders import Folder
+
+# The environment variable that may name the folder of the screen for calls with a quote.
+SCREEN_SETTING = "QUOTELENS_SCREEN_DIR"
 
 TRAINING_ENDS = datetime(2026, 1, 5)
 FIRST_HELD_OUT_RUN = date(2026, 1, 8)
 
 
-def quote_dialog_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store a screen for calls that hold a quote, and score the newer calls with it."""
+def quote_dialog_classifier(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Score the newer calls with a screen for quotes, which is trained unless it is stored.
+
+    Its folder is ``model_dir``, else the one in ``SCREEN_SETTING``, else a new one under
+    ``quote_screens`` in the session's warehouse. It outlives the run.
+    """
+    in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/quote_screens"
+    new_folder = f"{in_warehouse}/{datetime.now():%Y-%m-%d-%H%M%S-%f}"
+    model_dir = model_dir or os.environ.get(SCREEN_SETTING) or new_folder
     phrases = table(spark, data_dir, "phrases")
-    past = calls(spark, data_dir, CallSelection(end=TRAINING_ENDS))
-    labels = call_labels(table(spark, data_dir, "dialog_labels"))
-    screen = QuoteScreen.train(labels.join(past, "dialog_id", "left_semi"), phrases)
-    screen.save(scratch_path(spark, "screen"))
+    if Folder(spark, model_dir).names():
+        screen = QuoteScreen.load(model_dir)
+    else:
+        past = calls(spark, data_dir, CallSelection(end=TRAINING_ENDS))
+        labels = call_labels(table(spark, data_dir, "dialog_labels"))
+        screen = QuoteScreen.train(labels.join(past, "dialog_id", "left_semi"), phrases)
+        screen.save(model_dir)
     return screen.score(calls(spark, data_dir, CallSelection(start=TRAINING_ENDS)), phrases)
 
 

@@ -1,6 +1,7 @@
 """The learned models: exact where they can be, and otherwise judged on held-out data."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -109,6 +110,13 @@ def test_a_stored_screen_scores_as_the_trained_one(frame, tmp_path):
     assert scores[0][1] > scores[2][1] == scores[3][1] > scores[1][1]
 
 
+def test_a_second_run_scores_from_the_folder_without_training(spark, tables, tmp_path, monkeypatch):
+    first = rows_of(learning.quote_dialog_classifier(spark, tables, str(tmp_path)))
+    monkeypatch.delattr(QuoteScreen, "train")
+    monkeypatch.setenv(learning.SCREEN_SETTING, str(tmp_path))
+    assert rows_of(learning.quote_dialog_classifier(spark, tables)) == first
+
+
 def test_a_screen_without_both_classes_scores_all_alike(frame):
     phrases, calls = frame(SAID, TALK), frame("dialog_id bigint", [(1,), (2,)])
     screen = QuoteScreen.train(frame(LABELS, [(1, True)]), phrases)
@@ -147,6 +155,14 @@ def test_planted_topics_are_found(frame):
     assert [sorted(words.split()) for _, words in rows_of(found)] == list(map(sorted, themes))
 
 
+def test_calls_of_rare_short_or_very_many_words_get_a_topic(frame):
+    invented = ["".join(letters) for letters in product("abcdefghi", repeat=4)]
+    said = [(call, "CLIENT", f"{invented[call // 2]} " * 2) for call in range(2 * len(invented))]
+    said += [(-1, "CLIENT", "unheard"), (-2, "CLIENT", "no")]
+    topics = call_topics(frame(SAID, said), 3).dropna()
+    assert rows_of(topics, "dialog_id") == sorted(row[:1] for row in said)
+
+
 def test_topics_cover_all_calls_and_single_out_those_with_quotes(spark, medium_tables, medium):
     medium.register("topics", learning.quote_call_topics(spark, medium_tables).toArrow())
     uncovered = "SELECT (SELECT count(*) FROM dialogs) - sum(n_dialogs) FROM topics"
