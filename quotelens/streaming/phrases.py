@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.text import is_client
 from quotelens.functions.times import interval, time_slot
-from quotelens.operators.dialogs import is_selected, of_calls, select_calls, speech, spoken_lines
-from quotelens.operators.joins import keep_keys
+from quotelens.operators.dialogs import speech
+from quotelens.operators.joins import join_skewed, keep_keys
 from quotelens.operators.mentions import Dictionary
 from quotelens.operators.transcripts import dated_transcripts
 from quotelens.plans.transcripts import transcript_table
@@ -20,6 +20,7 @@ from quotelens.settings import LOOKBACK_DAYS, CallSelection
 from quotelens.sources.commits import AppendTable, KeyedTable
 from quotelens.sources.scratch import stage
 from quotelens.streaming.base import StreamJob
+from quotelens.streaming.calls import CallJob
 
 SESSION_GAP = timedelta(seconds=120)
 
@@ -59,50 +60,7 @@ class PhraseIngest(StreamJob):
         table.append(deliveries, batch)
 
 
-class CallLines:
-    """The lines so far of the selected calls, for jobs that need all of them whenever one arrives.
-
-    ``read_dialogs`` returns the dialog table as it is now and is called for every batch. Lines of a
-    call that it does not hold yet are kept, and count from the first batch that finds the call.
-    """
-
-    _LINES = (
-        "dialog_id bigint, phrase_time timestamp_ntz, speakertype string, text string, "
-        "loadedat timestamp_ntz"
-    )
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        read_dialogs: Callable[[], DataFrame],
-        selection: CallSelection,
-    ):
-        self.read_dialogs = read_dialogs
-        self.selection = selection
-        self.touched = AppendTable(spark, f"{folder}/touched", "dialog_id bigint, is_known boolean")
-        self.lines = AppendTable(spark, f"{folder}/lines", self._LINES)
-
-    def add(self, lines: DataFrame, batch: int, also: DataFrame | None = None) -> DataFrame:
-        """Store a batch; return all lines of the calls that it changes and of those in ``also``."""
-        if not self.touched.ends_with(batch):
-            waiting = self.touched.last_batch().filter(~F.col("is_known"))
-            ids = lines.select("dialog_id").union(waiting.select("dialog_id"))
-            if also is not None:
-                ids = ids.union(also.select("dialog_id"))
-            self.touched.append(self._selected_or_unknown(stage(ids.distinct(), "calls")), batch)
-        touched = self.touched.last_batch()
-        self.lines.append(of_calls(lines, touched), batch)
-        return of_calls(self.lines.read(), touched.filter("is_known"))
-
-    def _selected_or_unknown(self, ids: DataFrame) -> DataFrame:
-        selected = is_selected(self.selection).eqNullSafe(True).alias("is_selected")
-        known = of_calls(select_calls(self.read_dialogs()), ids).select("dialog_id", selected)
-        calls = ids.join(known, "dialog_id", "left").filter(F.coalesce("is_selected", F.lit(True)))
-        return calls.select("dialog_id", F.isnotnull("is_selected").alias("is_known"))
-
-
-class LiveTranscripts(StreamJob):
+class LiveTranscripts(CallJob):
     """Keeps each selected call's transcript current; a late line takes its proper place."""
 
     def __init__(
@@ -112,12 +70,11 @@ class LiveTranscripts(StreamJob):
         read_dialogs: Callable[[], DataFrame],
         selection: CallSelection,
     ):
-        super().__init__(spark, folder)
-        self.said = CallLines(spark, folder, read_dialogs, selection)
+        super().__init__(spark, folder, read_dialogs, selection)
         self.transcripts = transcript_table(spark, f"{folder}/transcripts")
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return spoken_lines(arrivals).drop("phrase_id")
+    def last_table(self) -> KeyedTable:
+        return self.transcripts
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.transcripts.upsert(dated_transcripts(self.said.add(rows, batch)), batch)
@@ -130,19 +87,22 @@ class CallSessions(StreamJob):
     """Splits each call's speech at silences longer than ``gap``; a late row can join two sessions.
 
     Rows are first reduced to one stretch per slot of length ``gap``, inside which no such silence
-    fits. So the window that chains stretches sees, even for the busiest call, no more rows than
-    twice the slots in the calendar.
+    fits. They are chained with the stored sessions that lie within ``gap`` of the time that their
+    call spans in the batch, and only sessions that change are written. So even for the busiest
+    call, one task sees no more rows than twice the slots of that time.
     """
 
     _SESSIONS = (
         "dialog_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-        "n_rows bigint, text_chars bigint"
+        "n_rows bigint, text_chars bigint, end_day date"
     )
+    # The day comes first, so that a batch skips the files of the days before its own.
+    _KEYS = ("end_day", "dialog_id", "session_start")
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, folder)
         self.gap = gap
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", self._SESSIONS, ["dialog_id"])
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", self._SESSIONS, self._KEYS)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         timed = speech(arrivals).filter(F.isnotnull("dialog_id") & F.isnotnull("phrase_time"))
@@ -156,17 +116,36 @@ class CallSessions(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         slotted = rows.withColumn("group", time_slot(F.col("session_start"), self.gap))
-        self.sessions.merge(_join_groups(slotted), self._chain, batch)
+        stretches = _join_groups(slotted)
+        if not self.sessions.commits():
+            self.sessions.upsert(_join_groups(self._chain(stretches)), batch)
+            return
+        stretches = stage(stretches.withColumn("is_new", F.lit(True)), "stretches")
+        chained = self._chain(stretches.unionByName(self.sessions_near(stretches), True))
+        has_new = F.bool_or("is_new").over(Window.partitionBy("dialog_id", "group"))
+        changed = stage(chained.withColumn("has_new", has_new).filter("has_new"), "changed")
+        self.sessions.upsert(_join_groups(changed), batch, changed.filter(F.isnull("is_new")))
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("end_day")
+
+    def sessions_near(self, stretches: DataFrame) -> DataFrame:
+        """The stored sessions that these stretches might join."""
+        earliest = F.min("session_start") - interval(self.gap)
+        latest = F.max("session_end") + interval(self.gap)
+        first_day = stretches.agg(F.to_date(earliest)).first()[0]
+        recent = self.sessions.read().filter(F.col("end_day") >= F.lit(first_day))
+        spans = stretches.groupBy("dialog_id").agg(earliest.alias("low"), latest.alias("high"))
+        is_near = (F.col("session_end") >= F.col("low")) & (F.col("session_start") <= F.col("high"))
+        return join_skewed(recent, spans, ["dialog_id"]).filter(is_near).select(recent.columns)
 
     def _chain(self, stretches: DataFrame) -> DataFrame:
+        """Add ``group``, which is the same for the stretches of one session."""
         in_time = Window.partitionBy("dialog_id").orderBy("session_start", "session_end")
         heard_until = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         after_silence = F.col("session_start") > heard_until + interval(self.gap)
         marked = stretches.withColumn("after_silence", after_silence)
-        return _join_groups(marked.withColumn("group", F.count_if("after_silence").over(in_time)))
+        return marked.withColumn("group", F.count_if("after_silence").over(in_time))
 
 
 class TrailingMentions(StreamJob):
@@ -215,4 +194,4 @@ def _join_groups(stretches: DataFrame) -> DataFrame:
         F.sum("n_rows").alias("n_rows"),
         F.sum("text_chars").alias("text_chars"),
     )
-    return joined.drop("group")
+    return joined.drop("group").withColumn("end_day", F.to_date("session_end"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from quotelens.analytics.quotes import COMMISSION, OFFER, is_plausible
 from quotelens.inference.extractor import ANSWER_SCHEMA, Extractor, complete_answers, log_failures
-from quotelens.operators.dialogs import spoken_lines
 from quotelens.operators.replies import REPLY_ORDER, answered, latest_replies
 from quotelens.operators.rules import accepted, judge_replies, rejected
 from quotelens.schemas import MART
@@ -17,7 +16,7 @@ from quotelens.settings import CallSelection
 from quotelens.sources.commits import AppendTable, KeyedTable
 from quotelens.sources.scratch import stage
 from quotelens.streaming.base import StreamJob
-from quotelens.streaming.phrases import CallLines
+from quotelens.streaming.calls import CallJob
 
 # Turns replies into records with a verdict, as ``judge_replies`` does.
 Judge = Callable[[DataFrame], DataFrame]
@@ -41,11 +40,11 @@ class LiveMart:
         self.quotes.upsert(accepted(judged), batch, clearing=answers)
 
 
-class CallsToQuotes(StreamJob):
+class CallsToQuotes(CallJob):
     """The main job as a stream: the model is asked about each selected call that got new lines.
 
     Answers are stored before they are used, so a repeated batch asks nothing again. If a model call
-    fails, its call keeps the quotes that it had and is asked about again with the next batch.
+    fails, its call keeps its quotes and is asked about again by the next batch or ``catch_up``.
     """
 
     def __init__(
@@ -56,25 +55,29 @@ class CallsToQuotes(StreamJob):
         selection: CallSelection,
         extractor: Extractor,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, read_dialogs, selection)
         self.extractor = extractor
-        self.said = CallLines(spark, folder, read_dialogs, selection)
         self.answers = AppendTable(spark, f"{folder}/answers", f"dialog_id bigint, {ANSWER_SCHEMA}")
         self.mart = LiveMart(spark, folder, extractor.judge)
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return spoken_lines(arrivals).drop("phrase_id")
+    def last_table(self) -> KeyedTable:
+        return self.mart.quotes
+
+    def has_open_work(self) -> bool:
+        return not self._failed().isEmpty() or super().has_open_work()
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         if not self.answers.ends_with(batch):
-            failed = self.answers.last_batch().filter(F.isnull("reply"))
-            transcripts = self.extractor.assemble(self.said.add(rows, batch, also=failed))
+            transcripts = self.extractor.assemble(self.said.add(rows, batch, also=self._failed()))
             log_failures(self.answers.append(self.extractor.ask(transcripts), batch))
         self.mart.replace(complete_answers(self.answers.last_batch()), batch)
 
     def result(self) -> DataFrame:
         return self.mart.quotes.read()
 
+    def _failed(self) -> DataFrame:
+        return self.answers.last_batch().filter(F.isnull("reply")).select("dialog_id")
+
 
 class RepliesToQuotes(StreamJob):
     """Keeps the mart current from the reply log; only a call's latest reply counts."""
@@ -91,9 +94,12 @@ class RepliesToQuotes(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         rank = F.struct(*REPLY_ORDER)
-        held = self.latest.rows_of(rows).select("dialog_id", rank.alias("held"))
-        candidates = latest_replies(rows).join(held, "dialog_id", "left")
-        newer = candidates.filter(F.isnull("held") | (rank > F.col("held")))
+        newer = latest_replies(rows)
+        if self.latest.commits():
+            newer = stage(newer, "replies")
+            held = self.latest.rows_of(newer).select("dialog_id", rank.alias("held"))
+            candidates = newer.join(held, "dialog_id", "left")
+            newer = candidates.filter(F.isnull("held") | (rank > F.col("held")))
         self.mart.replace(self.latest.upsert(newer, batch), batch)
 
     def result(self) -> DataFrame:

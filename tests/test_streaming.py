@@ -1,14 +1,14 @@
 """Each stream reaches the same table from shuffled batches, with a crash and a restart between."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from operator import attrgetter
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PythonException, StreamingQueryException
 
 from quotelens import schemas
 from quotelens.inference.extractor import Extractor
@@ -28,7 +28,7 @@ from quotelens.streaming.phrases import (
     TrailingMentions,
 )
 from quotelens.streaming.quotes import CallsToQuotes, LatestPrices, RepliesToQuotes
-from tests.support import assert_matches_sql, quote, rows_of
+from tests.support import assert_matches_sql, final_plan, quote, rows_of
 
 N_FILES = 3
 
@@ -114,20 +114,63 @@ def test_calls_to_quotes(spark, tables, given, duck):
 
 def test_late_dialog_rows_and_failed_model_calls_are_made_up_for(spark, frame, tmp_path):
     # Made-up calls: 1 meets an outage, 2 gets its dialog row late, 3 and 4 are of no interest.
-    now, dialogs = datetime(2026, 1, 1), [(1, "s", None), (3, None, None)]
+    now, dialogs = datetime(2026, 1, 1), [(1, "s", None), (3, None, None), (5, "s", None)]
 
-    def deliver(calls, complete):
-        said = frame(schemas.PHRASES, [(n, n, now, "C", f"call {n}", now) for n in calls])
-        said.write.parquet(f"{tmp_path}/in", "append")
-        extractor = Extractor("{dialog_text}", FunctionModel(lambda: complete))
+    def deliver(calls, connect):
+        if calls:
+            said = frame(schemas.PHRASES, [(n, n, now, "C", f"call {n}", now) for n in calls])
+            said.write.parquet(f"{tmp_path}/in", "append")
+        extractor = Extractor("{dialog_text}", FunctionModel(connect))
         read_dialogs = partial(frame, schemas.DIALOGS, dialogs)
         job = CallsToQuotes(spark, f"{tmp_path}/job", read_dialogs, CallSelection("s"), extractor)
         mart = job.catch_up(read_arrivals(spark, f"{tmp_path}/in", schemas.PHRASES))
         return rows_of(mart, "dialog_id", "competitor_bank")
 
-    assert deliver([1, 2, 3, 4], lambda prompt: 1 / 0) == []
+    def working():
+        return lambda prompt: f"[{quote(prompt)}]"
+
+    assert deliver([1, 2, 3, 4], lambda: lambda prompt: 1 / 0) == []
+    assert deliver([], working) == [(1, "C: call 1")]
+
     dialogs += [(2, "s", None), (4, "other", None)]
-    assert deliver([3], lambda prompt: f"[{quote(prompt)}]") == [(1, "C: call 1"), (2, "C: call 2")]
+    with pytest.raises(PythonException, match="ZeroDivisionError"):
+        deliver([], lambda: 1 / 0)
+    assert deliver([5], working) == [(n, f"C: call {n}") for n in (1, 2, 5)]
+
+
+def test_waiting_calls_are_stored_once_and_found_in_new_dialog_files(spark, frame, tmp_path):
+    now, read_dialogs = datetime(2026, 1, 1), partial(spark.read.parquet, f"{tmp_path}/dialogs")
+    job = LiveTranscripts(spark, f"{tmp_path}/job", read_dialogs, CallSelection("s"))
+
+    def deliver(batch, dialog_rows, calls):
+        new_rows = frame(schemas.DIALOGS, [(n, "s", now) for n in dialog_rows])
+        new_rows.coalesce(1).write.parquet(f"{tmp_path}/dialogs", "append")
+        said = frame(schemas.PHRASES, [(n, n, now, "C", "made up", now) for n in calls])
+        job.apply(job.prepare(said), batch)
+        return [dialog_id for dialog_id, _ in rows_of(job.said.touched.last_batch())]
+
+    assert deliver(0, [0], range(50)) == list(range(50))
+    assert deliver(1, [7, 100], [100]) == [7, 100]
+    assert rows_of(job.result(), "dialog_id") == [(0,), (7,), (100,)]
+    assert spark.read.parquet(f"{tmp_path}/job/waiting/*/rows").count() == 49
+    assert job.said.waiting.read().count() == 48
+
+
+def test_a_batch_reads_and_writes_only_the_sessions_that_it_may_join(spark, frame, tmp_path):
+    job, start = CallSessions(spark, str(tmp_path)), datetime(2026, 1, 1)
+
+    def speech_at(minutes):
+        times = [start + timedelta(minutes=minute) for minute in minutes]
+        return job.prepare(frame(schemas.PHRASES, [(0, 1, at, "C", "made up", at) for at in times]))
+
+    midnight = 50 * 24 * 60
+    job.apply(speech_at([*range(0, midnight, 60), midnight - 2, midnight + 2]), 0)
+    near = job.sessions_near(speech_at([midnight]))
+    assert near.count() == 2 and "GreaterThanOrEqual(end_day,2026-02-19)" in final_plan(near)
+
+    job.apply(speech_at([midnight]), 1)
+    written = spark.read.parquet(f"{tmp_path}/sessions/{job.sessions.commits()[-1].name}/rows")
+    assert rows_of(written, "n_rows") == [(3,)] and job.result().count() == 50 * 24 + 1
 
 
 def test_replies_to_quotes(spark, given, duck):
