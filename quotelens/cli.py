@@ -12,19 +12,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelens import schemas
+from quotelens.analytics.model_quality import call_labels
 from quotelens.inference.builtin_prompt import builtin_template
 from quotelens.inference.chat_service import LIVE_POLICY, TOKEN_VARIABLE, ChatEndpoint, ChatModel
-from quotelens.inference.extractor import MAX_PART_CHARS, Extractor
+from quotelens.inference.extractor import Extractor
 from quotelens.inference.models import Model
 from quotelens.inference.reask import ReaskingModel
 from quotelens.inference.replay import ReplayModel
 from quotelens.inference.rule_based import offline_extractor
+from quotelens.learning.quote_screen import QuoteScreen
 from quotelens.operators.dialogs import select_calls
 from quotelens.operators.mentions import competitor_dictionary
 from quotelens.operators.rules import QuoteRules, RecordCheck, check_types, judge_replies
 from quotelens.plans.backfill import backfill
 from quotelens.plans.quote_mart import QuoteMartJob
-from quotelens.plans.transcripts import EXTRACTION_SQL_SETTING, store_recent_transcripts
+from quotelens.plans.transcripts import (
+    EXTRACTION_SQL_SETTING,
+    configured_statement,
+    store_recent_transcripts,
+)
 from quotelens.queries.registry import all_queries
 from quotelens.settings import LOOKBACK_DAYS, CallSelection, Market
 from quotelens.sources.catalog import CallTables, read_table, reread_table
@@ -36,6 +42,8 @@ from quotelens.streaming.base import StreamJob, read_arrivals
 
 log = logging.getLogger(__name__)
 
+_SQL_HELP = f"replaces the extraction; default ${EXTRACTION_SQL_SETTING}"
+
 # The streaming jobs, each with the layout of the files that it reads.
 _STREAM_INPUTS = {
     "phrase-ingest": schemas.PHRASES,
@@ -74,6 +82,12 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     mart.set_defaults(command=_mart)
     _add_mart_options(mart)
     _add_lookback_options(mart)
+    _add_period_options(mart)
+    variant = mart.add_mutually_exclusive_group()
+    variant.add_argument("--sql", help=_SQL_HELP)
+    variant.add_argument(
+        "--into-existing", action="store_true", help="update a plain table of the mart's columns"
+    )
 
     past = commands.add_parser("backfill", help="fill the quote mart for past weeks")
     past.set_defaults(command=_backfill)
@@ -88,7 +102,17 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     _add_source_options(texts)
     _add_lookback_options(texts)
     texts.add_argument("--output", required=True, help="new folder")
-    texts.add_argument("--sql", help=f"replaces the extraction; default ${EXTRACTION_SQL_SETTING}")
+    texts.add_argument("--sql", help=_SQL_HELP)
+
+    train = commands.add_parser("train-screen", help="learn which calls are worth a model call")
+    train.set_defaults(command=_train_screen)
+    _add_screen_options(train)
+    train.add_argument("--labels", required=True, help="catalog table of verdicts on calls")
+
+    score = commands.add_parser("screen", help="score calls with a stored screen")
+    score.set_defaults(command=_screen)
+    _add_screen_options(score)
+    score.add_argument("--output", required=True, help="new folder")
 
     ingest = commands.add_parser("ingest", help="load nested JSON-lines exports of phrases")
     ingest.set_defaults(command=_ingest)
@@ -110,10 +134,10 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     return parser.parse_args(argv)
 
 
-def _add_source_options(parser: argparse.ArgumentParser) -> None:
+def _add_source_options(parser: argparse.ArgumentParser, needs_segment: bool = True) -> None:
     parser.add_argument("--dialogs", required=True, help="catalog table of the calls")
     parser.add_argument("--phrases", required=True, help="catalog table of what was said")
-    parser.add_argument("--segment", required=True, help="the segment to read")
+    parser.add_argument("--segment", required=needs_segment, help="the segment to read")
 
 
 def _add_lookback_options(parser: argparse.ArgumentParser) -> None:
@@ -121,11 +145,22 @@ def _add_lookback_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--days", type=int, default=LOOKBACK_DAYS, help="how far to look back")
 
 
+def _add_period_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--start", type=datetime.fromisoformat, help="read calls from this time")
+    parser.add_argument("--end", type=datetime.fromisoformat, help="read calls before this time")
+
+
+def _add_screen_options(parser: argparse.ArgumentParser) -> None:
+    _add_source_options(parser, needs_segment=False)
+    _add_period_options(parser)
+    parser.add_argument("--model-dir", required=True, help="the screen's folder")
+
+
 def _add_mart_options(parser: argparse.ArgumentParser) -> None:
     _add_source_options(parser)
     parser.add_argument("--target", required=True, help="catalog table to publish to")
     parser.add_argument("--work-dir", required=True, help="the run's folder; reuse it to resume")
-    parser.add_argument("--waves", type=int, default=1, help="store answers in this many steps")
+    parser.add_argument("--waves", type=int, help="steps to store answers in; default: by size")
     parser.add_argument("--max-failed-share", type=float, help="publish nothing if more fail")
     _add_model_options(parser)
 
@@ -145,9 +180,7 @@ def _add_model_options(parser: argparse.ArgumentParser) -> None:
     model = parser.add_argument_group("model")
     model.add_argument("--templates", help="catalog table of prompts; default: the built-in one")
     model.add_argument("--template-name", default=DEFAULT_TEMPLATE)
-    model.add_argument(
-        "--part-chars", type=int, default=MAX_PART_CHARS, help="ask about longer calls in parts"
-    )
+    model.add_argument("--part-chars", type=int, help="cut longer calls; default: never cut")
     model.add_argument("--salvage", action="store_true", help="keep whole records of broken JSON")
     kind = model.add_mutually_exclusive_group()
     kind.add_argument("--chat-url", help="base URL of a chat-completion service")
@@ -178,7 +211,15 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _mart(spark: SparkSession, args: argparse.Namespace) -> None:
-    run = _mart_job(spark, args).run(spark, args.segment, args.run_time, args.days)
+    recent = CallSelection.calendar_lookback(args.segment, args.run_time, args.days)
+    selection = replace(recent, start=args.start or recent.start, end=args.end)
+    job = _mart_job(spark, args)
+    if args.into_existing:
+        run = job.update(spark, selection)
+    elif statement := args.sql or configured_statement():
+        run = job.mine_statement(spark, selection, args.run_time.date(), statement)
+    else:
+        run = job.mine(spark, selection, args.run_time.date())
     log.info("%d records published, %d quarantined", run.n_published, run.rejects.count())
 
 
@@ -196,6 +237,16 @@ def _transcripts(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _train_screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    calls, said = _screened_calls(spark, args)
+    labels = call_labels(read_table(spark, args.labels)).join(calls, "dialog_id", "left_semi")
+    QuoteScreen.train(labels, said).save(args.model_dir)
+
+
+def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    write_folder(QuoteScreen.load(args.model_dir).score(*_screened_calls(spark, args)), args.output)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     stored = ingest_json_tree(spark, args.input, args.output, schemas.PHRASES, schemas.DELIVERY_KEY)
     log.info("%d lines loaded, %d quarantined", stored.loaded.count(), stored.quarantined.count())
@@ -207,7 +258,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         segment = _segment(args)
         calls = select_calls(read_arrivals(spark, args.dialogs, schemas.DIALOGS), segment)
         arrivals = monitors.calls_and_answers(calls, arrivals)
-    _stream_job(spark, args).start(arrivals, args.every).awaitTermination()
+    job = _stream_job(spark, args)
+    if args.every:
+        job.start(arrivals, args.every).awaitTermination()
+    else:
+        job.catch_up(arrivals)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -233,6 +288,11 @@ def _mart_job(spark: SparkSession, args: argparse.Namespace) -> QuoteMartJob:
     )
 
 
+def _screened_calls(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    dialogs, said = CallTables(args.dialogs, args.phrases).read(spark)
+    return select_calls(dialogs, CallSelection(args.segment, args.start, args.end)), said
+
+
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     dialogs = partial(reread_table, spark, args.dialogs)
     match args.job:

@@ -9,6 +9,10 @@ class UnresolvedSourceError(ExtractionError):
     """A table, column or statement could not be resolved, so trying again will not help."""
 
 
+class CredentialsError(RuntimeError):
+    """The model service refused the credentials, as it would for every other request."""
+
+
 class SchemaError(ValueError):
     """A table lacks a needed column, or holds it with another type."""
 

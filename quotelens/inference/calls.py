@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from quotelens.errors import CredentialsError
 from quotelens.operators.chat import FIRST_ERROR_STATUS
 
 # By default a failed request is repeated three times, and requests go out a thousand at a time.
@@ -33,12 +34,16 @@ _RESULT = pa.schema(
 
 @dataclass(frozen=True)
 class Response:
-    """What one try brought; ``status_code`` is ``None`` if the service did not respond."""
+    """What one try brought; ``status_code`` is ``None`` if the service did not respond.
+
+    ``wait_seconds`` is the pause that the service asks for before the next try.
+    """
 
     status_code: int | None
     body: str | None
     latency_ms: int | None = None
     retryable: bool = True
+    wait_seconds: float = 0.0
 
     @property
     def succeeded(self) -> bool:
@@ -56,7 +61,8 @@ class CallPolicy:
 
     At most ``tasks * calls_per_task`` calls are open at once; without ``tasks`` the input keeps
     its partitions. A task hands ``batch_size`` requests at a time to its threads. Retry k waits
-    for between half and all of ``backoff_seconds * 2 ** (k - 1)``.
+    for between half and all of ``backoff_seconds * 2 ** (k - 1)``, or longer if the service asks
+    for it. A request that would have to wait more than ``max_wait_seconds`` for that fails.
     """
 
     max_retries: int = MAX_RETRIES
@@ -64,6 +70,7 @@ class CallPolicy:
     tasks: int | None = None
     calls_per_task: int = 1
     backoff_seconds: float = 0.0
+    max_wait_seconds: float = 600.0
 
     def __post_init__(self) -> None:
         sizes = (self.batch_size, self.calls_per_task, 1 if self.tasks is None else self.tasks)
@@ -77,15 +84,15 @@ def call_each(
     """Replace each row's ``request`` by ``attempts, status_code, body, total_latency_ms``.
 
     Status and body are those of the last try. Each task calls ``connect`` once, and a failure
-    there fails the job, since it would hit every row. An exception from the client is only a
-    failed try, with the error as its body.
+    there fails the job, since it would hit every row; so does a ``CredentialsError``. Any other
+    exception from the client is only a failed try, with the error as its body.
 
+    Requests are never shuffled: more partitions than ``policy.tasks`` are merged, and fewer stay.
     Spark repeats a lost task, and its calls with it, so a request is sent at least once. Store the
     result before using it twice.
     """
     if policy.tasks is not None:
-        # Adaptive execution sizes partitions by bytes, which say nothing about waiting time.
-        requests = requests.repartition(policy.tasks, *requests.drop("request").columns)
+        requests = requests.coalesce(policy.tasks)
     schema = StructType([*requests.drop("request").schema, *from_arrow_schema(_RESULT)])
     return requests.mapInArrow(partial(_call_partition, connect=connect, policy=policy), schema)
 
@@ -108,15 +115,19 @@ def _call_partition(
 def _call_with_retries(client: Client, policy: CallPolicy, request: Any) -> tuple:
     total_latency_ms = 0
     for attempt in range(1, policy.max_retries + 2):
-        if attempt > 1 and policy.backoff_seconds:
-            time.sleep(policy.backoff_seconds * 2 ** (attempt - 2) * random.uniform(0.5, 1.0))
         try:
             response = client(request, attempt)
+        except CredentialsError:
+            raise
         except Exception as error:
             response = Response(None, f"{type(error).__name__}: {error}")
         total_latency_ms += response.latency_ms or 0
-        if response.succeeded or not response.retryable:
+        may_retry = response.retryable and response.wait_seconds <= policy.max_wait_seconds
+        if response.succeeded or not may_retry or attempt > policy.max_retries:
             break
+        backoff = policy.backoff_seconds * 2 ** (attempt - 1) * random.uniform(0.5, 1.0)
+        if pause := max(backoff, response.wait_seconds):
+            time.sleep(pause)
     # Half a surrogate pair in one reply must not fail the conversion of the whole batch.
     body = None if response.body is None else response.body.encode(errors="replace")
     return attempt, response.status_code, body, total_latency_ms

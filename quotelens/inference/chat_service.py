@@ -5,17 +5,17 @@ from __future__ import annotations
 import os
 import ssl
 import time
-from collections.abc import Callable
 from dataclasses import dataclass
 from http import HTTPStatus
-from urllib.error import HTTPError
-from urllib.request import Request, urlopen
+from urllib.request import Request
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelens.errors import CredentialsError
 from quotelens.functions.prompts import chat_request
 from quotelens.inference.calls import CallPolicy, Client, Response, call_each
+from quotelens.inference.transport import HttpReply, KeepAliveTransport, Transport
 from quotelens.operators.chat import unwrap_responses
 
 TOKEN_VARIABLE = "QUOTELENS_CHAT_TOKEN"
@@ -24,19 +24,6 @@ LIVE_POLICY = CallPolicy(tasks=8, calls_per_task=4, backoff_seconds=1.0)
 
 _RETRYABLE_CLIENT_ERRORS = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
 
-# A transport sends a request, with a timeout and TLS settings, and returns status and body.
-Transport = Callable[[Request, float, ssl.SSLContext], tuple[int, bytes]]
-
-
-def send_over_network(request: Request, timeout: float, tls: ssl.SSLContext) -> tuple[int, bytes]:
-    """The default transport."""
-    try:
-        response = urlopen(request, timeout=timeout, context=tls)
-    except HTTPError as error_response:
-        response = error_response
-    with response:
-        return response.status, response.read()
-
 
 @dataclass(frozen=True)
 class ChatEndpoint:
@@ -44,7 +31,7 @@ class ChatEndpoint:
 
     The bearer token is read on each executor from the environment variable ``token_variable``, so
     it is never part of a plan or a log; ``None`` sends no token. The certificate files, for a
-    private authority and for mutual TLS, are paths on the executors.
+    private authority and for mutual TLS, are paths on the executors. Status 401 stops the job.
     """
 
     url: str
@@ -53,12 +40,13 @@ class ChatEndpoint:
     ca_file: str | None = None
     cert_file: str | None = None
     key_file: str | None = None
-    transport: Transport = send_over_network
+    transport: Transport | None = None
 
     def connect(self) -> Client:
         """Load the credentials and return a client that posts request bodies."""
         url = f"{self.url.rstrip('/')}/chat/completions"
         token = self._token()
+        send = self.transport or KeepAliveTransport()
         tls = ssl.create_default_context(cafile=self.ca_file)
         if self.cert_file:
             tls.load_cert_chain(self.cert_file, self.key_file)
@@ -68,9 +56,12 @@ class ChatEndpoint:
             if token:
                 request.add_unredirected_header("Authorization", f"Bearer {token}")
             started = time.monotonic()
-            status, content = self.transport(request, self.timeout_seconds, tls)
+            reply = HttpReply(*send(request, self.timeout_seconds, tls))
             latency_ms = int((time.monotonic() - started) * 1000)
-            return Response(status, content.decode(errors="replace"), latency_ms, _may_pass(status))
+            status, content = reply.status, reply.body.decode(errors="replace")
+            if status == HTTPStatus.UNAUTHORIZED:
+                raise CredentialsError("the chat service refused the executor's credentials")
+            return Response(status, content, latency_ms, _may_pass(status), reply.wait_seconds())
 
         return post
 

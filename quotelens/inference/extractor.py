@@ -5,20 +5,18 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.inference.models import Model
+from quotelens.inference.models import Model, policy_of
 from quotelens.operators.joins import join_skewed
-from quotelens.operators.prompts import with_prompt
+from quotelens.operators.prompts import prompt_from, with_prompt
 from quotelens.operators.rules import RecordCheck, check_types, judge_replies
-from quotelens.operators.transcripts import transcript_parts
+from quotelens.operators.salvage import repair_replies
+from quotelens.operators.transcripts import transcript, transcript_parts
 
 log = logging.getLogger(__name__)
 
-# Far more than any real call says, so that only a runaway recording is ever cut.
-MAX_PART_CHARS = 1_000_000
-
 # What is kept of each model call, besides the id of the call that it was about.
 ANSWER_SCHEMA = (
     "char_offset bigint, prompt_chars bigint, prompt_hash bigint, reply_id bigint, reply string, "
@@ -30,9 +28,9 @@ ANSWER_SCHEMA = (
 class Extractor:
     """A prompt template, the model that answers it, and the check that its records must pass.
 
-    A call gets one prompt, unless its transcript is longer than ``part_chars``. Then it is cut
-    between lines and every part gets one: no text is lost and no task holds all of it, but the
-    model cannot connect what is said on both sides of a cut.
+    A call gets one prompt with its whole transcript, however long; if the model refuses it, that
+    is a failed call. Only with ``part_chars`` is a longer transcript cut between lines, each part
+    getting a prompt. Then no task holds all of it, but a quote that spans a cut is lost.
 
     With ``salvage``, the whole records at the start of a broken reply count too.
     """
@@ -40,11 +38,14 @@ class Extractor:
     template: str
     model: Model
     check: RecordCheck = check_types
-    part_chars: int = MAX_PART_CHARS
+    part_chars: int | None = None
     salvage: bool = False
 
     def assemble(self, lines: DataFrame) -> DataFrame:
         """``dialog_id, char_offset, full_dialog_text``: the texts to ask about."""
+        if self.part_chars is None:
+            whole = lines.groupBy("dialog_id").agg(transcript())
+            return whole.withColumn("char_offset", F.lit(0).cast("bigint"))
         return transcript_parts(lines, self.part_chars).drop("n_lines")
 
     def ask(self, transcripts: DataFrame) -> DataFrame:
@@ -52,22 +53,36 @@ class Extractor:
 
         The prompt's length and hash stay, to tell later what exactly an answer was given to.
         """
+        if n_tasks := policy_of(self.model).tasks:
+            # Adaptive execution sizes partitions by bytes, which say nothing about waiting time.
+            # The template is filled in afterwards, so that it is not shuffled with every text.
+            keys = transcripts.drop("full_dialog_text").columns
+            transcripts = transcripts.repartition(n_tasks, *keys)
         prompts = with_prompt(transcripts, self.template)
         answers = self.model.answer(prompts.withColumn("prompt_hash", F.xxhash64("prompt")))
         if "reply_id" in answers.columns:
             return answers
         return answers.withColumn("reply_id", F.lit(None).cast("bigint"))
 
+    def prompt_hash(self) -> Column:
+        """The hash that ``ask`` keeps with the answer to a transcript."""
+        return F.xxhash64(prompt_from(self.template))
+
+    def readable(self, answers: DataFrame) -> DataFrame:
+        """The answers as they are read, which with ``salvage`` means repaired."""
+        return repair_replies(answers) if self.salvage else answers
+
     def judge(self, answers: DataFrame) -> DataFrame:
         """The records in the answers' replies, each with its verdict."""
-        return judge_replies(answers, self.check, self.salvage)
+        return judge_replies(self.readable(answers), self.check)
 
 
-def log_failures(answers: DataFrame) -> None:
-    """Report how many stored answers there are, as a warning if any of them failed."""
+def log_failures(answers: DataFrame) -> float:
+    """Report how many stored answers there are, as a warning if any failed; return their share."""
     n_asked, n_failed = answers.agg(F.count("*"), F.count_if(F.isnull("reply"))).first()
     level = logging.WARNING if n_failed else logging.INFO
     log.log(level, "sent %d prompts to the model; %d failed", n_asked, n_failed)
+    return n_failed / max(n_asked, 1)
 
 
 def complete_answers(answers: DataFrame, *attempt: str) -> DataFrame:

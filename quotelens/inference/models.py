@@ -26,6 +26,11 @@ class Model(Protocol):
         """
 
 
+def policy_of(model: Model) -> CallPolicy:
+    """How hard a model may be pressed; one without a ``policy`` sets no limit on tasks."""
+    return getattr(model, "policy", CallPolicy())
+
+
 @dataclass(frozen=True)
 class FunctionModel:
     """A model made of a Python function from prompt to reply, such as a vendor's client.

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.inference.calls import MAX_RETRIES
-from quotelens.inference.models import Model
+from quotelens.inference.calls import MAX_RETRIES, CallPolicy
+from quotelens.inference.models import Model, policy_of
 from quotelens.operators.replies import parse_replies
 from quotelens.sources.scratch import stage
 
@@ -23,6 +23,11 @@ class ReaskingModel:
     model: Model
     max_retries: int = MAX_RETRIES
 
+    @property
+    def policy(self) -> CallPolicy:
+        """The limits of the model that is asked."""
+        return policy_of(self.model)
+
     def answer(self, prompts: DataFrame) -> DataFrame:
         """Run all passes now. A failed try does not displace a reply that may yet be salvaged."""
         answers = _all_answers(stage(prompts, "prompts"), self.model, self.max_retries)

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.functions.replies import NO_DATA
 from quotelens.inference.calls import CallPolicy, Client, Response, call_each
 from quotelens.operators.picks import first_per_key, top_per_key
 from quotelens.operators.replies import REPLY_ORDER, distinct_replies, latest_replies
@@ -38,20 +37,11 @@ class ReplayModel:
         return cls(first_per_key(answers, ["dialog_id"], REPLY_ORDER))
 
     def answer(self, prompts: DataFrame) -> DataFrame:
-        """Look each prompt up by its ``dialog_id`` and ``char_offset``.
-
-        A logged reply covers its whole call, so the later parts of a long call add no data.
-        """
+        """Look each prompt's call up. The log is about whole calls, so later parts of one fail."""
         logged = self.replies.select(*_ANSWER_COLUMNS, F.lit(0).alias("char_offset"))
         answers = prompts.drop("prompt").join(logged, ["dialog_id", "char_offset"], "left")
-        is_later_part = F.col("char_offset") > 0
-        is_unlogged = F.isnull("reply_id") & ~is_later_part
-        return answers.withColumns(
-            {
-                "reply": F.when(is_later_part, NO_DATA).otherwise(F.col("reply")),
-                "error_text": F.when(is_unlogged, "no logged reply").otherwise(F.col("error_text")),
-            }
-        )
+        error = F.when(F.isnull("reply_id"), "no logged reply").otherwise(F.col("error_text"))
+        return answers.withColumn("error_text", error)
 
 
 class SuccessiveReplayModel:

@@ -2,27 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.functions.prompts import render_prompt
+from quotelens.functions.prompts import ID_PLACEHOLDER, TEXT_PLACEHOLDER, render_prompt
+from quotelens.operators.joins import MAX_BROADCAST_BYTES, join_skewed
+
+_BLOCK_BYTES = 2**20
+_ROW_OVERHEAD_BYTES = 64
 
 
 def with_prompt(transcripts: DataFrame, template: str) -> DataFrame:
     """Replace each transcript by its ``prompt`` and that prompt's length, ``prompt_chars``."""
-    return _measured(transcripts.withColumn("prompt", _prompt(template)))
-
-
-def with_each_prompt(transcripts: DataFrame, templates: Mapping[str, str]) -> DataFrame:
-    """Like ``with_prompt``, with one row per transcript and ``template_name``."""
-    prompts = F.array(*(F.struct(F.lit(name), _prompt(text)) for name, text in templates.items()))
-    typed = prompts.cast("array<struct<template_name: string, prompt: string>>")
-    return _measured(transcripts.select("*", F.inline(typed)))
-
-
-def _prompt(template: str) -> Column:
+    return _measured(transcripts.withColumn("prompt", prompt_from(template)))
+
+
+def with_each_prompt(
+    transcripts: DataFrame, templates: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Like ``with_prompt``, with one row per transcript and ``template_name, template_text``.
+
+    The templates are measured and dealt into blocks, and each transcript meets every block. They
+    are broadcast if they fit ``max_broadcast_bytes``, and joined by a shuffle if not.
+    """
+    row_bytes = F.octet_length(F.concat_ws("", "template_name", "template_text"))
+    size = templates.agg(F.sum(row_bytes + _ROW_OVERHEAD_BYTES)).first()[0] or 1
+    n_blocks = math.ceil(size / _BLOCK_BYTES)
+    blocks = templates.select(
+        F.pmod(F.hash("template_name"), F.lit(n_blocks)).alias("_block"),
+        "template_name",
+        F.split("template_text", re.escape(TEXT_PLACEHOLDER)).alias("_pieces"),
+    )
+    if size <= max_broadcast_bytes:
+        blocks = F.broadcast(blocks)
+
+    def with_id(piece: Column) -> Column:
+        return F.replace(piece, F.lit(ID_PLACEHOLDER), F.col("dialog_id").cast("string"))
+
+    prompt = F.call_function("array_join", F.transform("_pieces", with_id), "full_dialog_text")
+    visits = transcripts.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    pairs = join_skewed(visits, blocks, ["_block"])
+    return _measured(pairs.select(*transcripts.columns, "template_name", prompt.alias("prompt")))
+
+
+def prompt_from(template: str) -> Column:
+    """The prompt of a row's ``dialog_id`` and ``full_dialog_text``."""
     return render_prompt(template, F.col("dialog_id"), F.col("full_dialog_text"))
 
 

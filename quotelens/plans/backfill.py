@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import logging
 from datetime import date, datetime, time, timedelta
-from itertools import batched
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.operators.dialogs import select_calls
+from quotelens.operators.dialogs import padded_utterances, select_calls
 from quotelens.operators.joins import join_skewed
 from quotelens.plans.quote_mart import QuoteMartJob
 from quotelens.settings import LOOKBACK_DAYS, CallSelection
+from quotelens.sources.scratch import scratch_path, scratch_scope
+from quotelens.sources.sinks import write_folder
 from quotelens.sources.snapshots import SnapshotTable
 
 log = logging.getLogger(__name__)
 
-WINDOWS_PER_PASS = 8
-
 
 def backfill(
     spark: SparkSession,
@@ -27,7 +27,6 @@ def backfill(
     start: date,
     end: date,
     window_days: int = LOOKBACK_DAYS,
-    windows_per_pass: int = WINDOWS_PER_PASS,
     repeat: bool = False,
 ) -> SnapshotTable:
     """Mine the calls from ``start`` until before ``end`` into one snapshot per window.
@@ -36,12 +35,13 @@ def backfill(
     the target has is skipped, unless the job's work folder holds a failed call of it or ``repeat``
     is set. So a stopped backfill goes on where it was. A window without quotes writes nothing.
 
-    ``windows_per_pass`` windows share one scan of the phrases, the costliest step but the model.
+    The phrases are scanned once for all windows. Each window is then asked about and published
+    before the next one is begun.
     """
-    table = SnapshotTable(spark, job.target, "window_start")
+    dialogs, phrases = job.sources.read(spark)
+    table = job.snapshot_table(select_calls(dialogs), "window_start")
     published = table.snapshots()
     _check_windows(start, end, window_days, published)
-    dialogs, phrases = job.sources.read(spark)
 
     def calls_in(windows: list[date]) -> DataFrame:
         span = _midnight(windows[0]), _midnight(windows[-1] + timedelta(window_days))
@@ -57,10 +57,19 @@ def backfill(
         done = published - {row.window_start for row in flawed.collect()}
         unfinished = [window for window in unfinished if window not in done]
     log.info("%d windows to fill", len(unfinished))
-
-    for windows in batched(unfinished, windows_per_pass):
-        calls = calls_in(list(windows))
-        job.publish(join_skewed(job.ask(calls, phrases), calls, ["dialog_id"]), table)
+    if not unfinished:
+        return table
+
+    with scratch_scope(spark):
+        calls = calls_in(unfinished)
+        texts = job.extractor.assemble(padded_utterances(calls, phrases))
+        dated = join_skewed(texts, calls, ["dialog_id"])
+        stored = write_folder(dated, scratch_path(spark, "transcripts"), ["window_start"])
+        for window in unfinished:
+            in_window = F.col("window_start") == window
+            own_texts = stored.filter(in_window).drop("window_start")
+            texts_of = partial(join_skewed, own_texts, keys=["dialog_id"], how="left_semi")
+            job.publish(job.ask_about(calls.filter(in_window), texts_of), table, window)
     return table
 
 

@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.errors import InvalidBatchError
+from quotelens.errors import InvalidBatchError, SchemaError
 from quotelens.inference.extractor import ANSWER_SCHEMA, Extractor, complete_answers, log_failures
+from quotelens.inference.reask import SETTLED
 from quotelens.operators.dialogs import padded_utterances, select_calls
 from quotelens.operators.joins import join_skewed
+from quotelens.operators.picks import first_per_key
+from quotelens.operators.replies import answered, parse_replies
 from quotelens.operators.rules import ACCEPTED, accepted, rejected
-from quotelens.schemas import MART_COLUMNS
+from quotelens.plans.etl import validate_stage
+from quotelens.plans.transcripts import extract_transcripts
+from quotelens.schemas import MART, QUOTE_TYPES
 from quotelens.settings import LOOKBACK_DAYS, CallSelection
 from quotelens.sources.catalog import CallTables
 from quotelens.sources.commits import AppendTable
+from quotelens.sources.plain_table import PlainTable
 from quotelens.sources.scratch import scratch_path
 from quotelens.sources.sinks import write_folder
 from quotelens.sources.snapshots import SnapshotTable
 
+# A run of this many calls has one wave. The waves grow in number with the square root of the
+# calls, which balances the cost of storing one against that of losing one.
+CALLS_OF_ONE_WAVE = 250
+
+_EXTRACTED_COLUMNS = ("dialog_id", "full_dialog_text")
+
 
 @dataclass(frozen=True)
 class MartRun:
@@ -44,22 +57,25 @@ class MartRun:
 
 @dataclass(frozen=True)
 class QuoteMartJob:
-    """Mines calls and publishes their quotes as a snapshot of the catalog table ``target``.
+    """Mines calls and publishes their quotes in the catalog table ``target``.
 
     ``work_dir`` belongs to one run and outlives it. Its ``answers`` are the model's replies, and
     its ``records`` are what was read from them, accepted or quarantined. Running again with the
     same folder resumes: only calls without a complete stored answer are asked about.
 
-    The calls are asked about in ``waves``, each stored as soon as it is complete, so a run that
-    dies loses one wave of paid answers at most. A failed prompt costs only its own quotes; but if
-    more than ``max_failed_share`` of them fail, as in an outage, nothing is published.
+    The calls are asked about in ``waves``, by default as many as their number calls for. Each is
+    stored as soon as it is complete, so a run that dies loses one wave of paid answers at most.
+
+    An unfit target is refused before the model is asked. A call with a failed prompt gets no new
+    rows and keeps those that it had. If more than ``max_failed_share`` of the prompts fail,
+    nothing is published at all.
     """
 
     sources: CallTables
     target: str
     work_dir: str
     extractor: Extractor
-    waves: int = 1
+    waves: int | None = None
     max_failed_share: float | None = None
 
     def run(
@@ -72,23 +88,79 @@ class QuoteMartJob:
     def mine(self, spark: SparkSession, selection: CallSelection, run_date: date) -> MartRun:
         """Mine any selection of calls into the snapshot of ``run_date``."""
         dialogs, phrases = self.sources.read(spark)
+        calls = select_calls(dialogs, selection)
+        table = self.snapshot_table(calls, "run_date")
+        return self.publish(self.ask(calls, phrases), table, run_date)
+
+    def mine_statement(
+        self,
+        spark: SparkSession,
+        selection: CallSelection,
+        run_date: date,
+        statement: str | None = None,
+    ) -> MartRun:
+        """Mine the rows of a user's SQL, as in ``extract_transcripts``, into a snapshot.
+
+        Each row's ``full_dialog_text`` is one prompt, null counting as empty, and a failure skips
+        only that row. Rows without a ``dialog_id`` could not be filed and are not asked about.
+        """
+        extracted = extract_transcripts(spark, self.sources, selection, statement)
+        if missing := [name for name in _EXTRACTED_COLUMNS if name not in extracted.columns]:
+            raise SchemaError(f"the extraction gives no {' and no '.join(missing)}")
+        validate_stage("raw_data", extracted)
+        table = self.snapshot_table(extracted, "run_date")
+
+        answers = self._ask_per_row(extracted)
+        self._check_failures(answers)
+        records = self._store_records(answers)
+        validate_stage("transformed_data", _quotes(records))
+        n_published = table.publish(
+            _quotes(records).withColumn("run_date", F.lit(run_date)),
+            keeping=answers.join(answered(answers).select("dialog_id"), "dialog_id", "left_anti"),
+        )
+        return MartRun(answers, records, n_published)
+
+    def update(self, spark: SparkSession, selection: CallSelection) -> MartRun:
+        """Mine a selection of calls into a target that exists already, with the mart's columns.
+
+        A call whose answer holds records or says that there are none gets just its new rows. All
+        other calls keep theirs, and a run without any row changes nothing.
+        """
+        table = PlainTable(spark, self.target)
+        table.check(MART)
+        dialogs, phrases = self.sources.read(spark)
         answers = self.ask(select_calls(dialogs, selection), phrases)
-        table = SnapshotTable(spark, self.target, "run_date")
-        return self.publish(answers.withColumn("run_date", F.lit(run_date)), table)
+        self._check_failures(answers)
+
+        is_settled = F.bool_and(F.col("status").isin(*SETTLED)).alias("is_settled")
+        outcomes = parse_replies(self.extractor.readable(answers)).groupBy("dialog_id")
+        settled = outcomes.agg(is_settled).filter("is_settled")
+        records = self._store_records(join_skewed(answers, settled, ["dialog_id"], "left_semi"))
+        return MartRun(answers, records, table.replace_calls(settled, _quotes(records)))
+
+    def snapshot_table(self, calls: DataFrame, snapshot_column: str) -> SnapshotTable:
+        """The target, once it is known to take snapshots of these calls' quotes."""
+        table = SnapshotTable(calls.sparkSession, self.target, snapshot_column)
+        table.check(f"{_id_column(calls)}, {QUOTE_TYPES}, {snapshot_column} date")
+        return table
 
     def ask(self, calls: DataFrame, phrases: DataFrame) -> DataFrame:
         """The stored answer for each call; ``was_staged`` marks those of an earlier attempt."""
+
+        def assemble(pending: DataFrame) -> DataFrame:
+            return self.extractor.assemble(padded_utterances(pending, phrases))
+
+        return self.ask_about(calls, assemble)
+
+    def ask_about(self, calls: DataFrame, texts_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Like ``ask``, with a function that gives the transcripts of the calls still pending."""
         store = self._answer_store(calls)
+        if not store.commits():
+            return self._ask_in_waves(store.read(), calls, texts_of(calls))
         complete = complete_answers(store.read(), "batch")
         staged = join_skewed(complete, calls, ["dialog_id"], "left_semi")
         pending = calls.join(staged.filter(F.col("char_offset") == 0), "dialog_id", "left_anti")
-        answers = staged.withColumn("was_staged", F.lit(True))
-        for wave in self._in_waves(self.extractor.assemble(padded_utterances(pending, phrases))):
-            batch = store.next_batch()
-            fresh = store.append(self.extractor.ask(wave).withColumn("batch", F.lit(batch)), batch)
-            log_failures(fresh)
-            answers = answers.unionByName(fresh.withColumn("was_staged", F.lit(False)))
-        return answers
+        return self._ask_in_waves(staged, pending, texts_of(pending))
 
     def failed_calls(self, calls: DataFrame) -> DataFrame:
         """Those of ``calls`` that were asked about but have no complete stored answer."""
@@ -97,35 +169,68 @@ class QuoteMartJob:
         failed = stored.filter(F.isnull("reply")).select("dialog_id").distinct()
         return calls.join(failed.join(done, "dialog_id", "left_anti"), "dialog_id")
 
-    def publish(self, answers: DataFrame, table: SnapshotTable) -> MartRun:
-        """Judge the records of answers that carry the table's snapshot column, and publish them."""
+    def publish(self, answers: DataFrame, table: SnapshotTable, day: date) -> MartRun:
+        """Judge the records of the fully answered calls, and make them the snapshot of ``day``."""
         self._check_failures(answers)
-        replies = answers.select("dialog_id", "char_offset", table.snapshot_column, "reply")
-        outcome = F.when(F.col("verdict") == ACCEPTED, ACCEPTED).otherwise("quarantined")
-        judged = self.extractor.judge(replies).withColumn("outcome", outcome)
-        folder = f"{self.work_dir}/records/{self._answer_store(answers).next_batch():05d}"
-        records = write_folder(judged, folder, ["outcome"])
-        quotes = records.filter(F.col("outcome") == ACCEPTED)
-        n_published = table.publish(quotes.select(*MART_COLUMNS, table.snapshot_column))
+        is_in_parts = self.extractor.part_chars is not None
+        records = self._store_records(complete_answers(answers) if is_in_parts else answers)
+        quotes = _quotes(records).withColumn(table.snapshot_column, F.lit(day))
+        n_published = table.publish(quotes, keeping=answers.filter(F.isnull("reply")))
         return MartRun(answers, records, n_published)
 
+    def _ask_per_row(self, extracted: DataFrame) -> DataFrame:
+        text = F.coalesce(F.col("full_dialog_text").cast("string"), F.lit(""))
+        rows = extracted.dropna(subset="dialog_id").select(
+            "dialog_id", F.lit(0).alias("char_offset"), text.alias("full_dialog_text")
+        )
+        store = self._answer_store(rows)
+        if not store.commits():
+            return self._ask_in_waves(store.read(), rows, rows)
+        keys = ["dialog_id", "prompt_hash"]
+        known = first_per_key(answered(store.read()), keys, ["batch", "reply"])
+        rows = rows.withColumn("prompt_hash", self.extractor.prompt_hash())
+        pending = join_skewed(rows, known, keys, "left_anti").drop("prompt_hash")
+        return self._ask_in_waves(join_skewed(rows.select(keys), known, keys), pending, pending)
+
+    def _ask_in_waves(self, staged: DataFrame, pending: DataFrame, texts: DataFrame) -> DataFrame:
+        """The ``staged`` answers, and new ones to the ``texts`` of what is ``pending``."""
+        store = self._answer_store(pending)
+        n_waves = self.waves or math.ceil(math.sqrt(pending.count() / CALLS_OF_ONE_WAVE))
+        first = store.next_batch()
+        for batch, wave in enumerate(_in_waves(texts, n_waves), first):
+            store.append(self.extractor.ask(wave).withColumn("batch", F.lit(batch)), batch)
+        fresh = store.read().filter(F.col("batch") >= first).withColumn("was_staged", F.lit(False))
+        return fresh.unionByName(staged.withColumn("was_staged", F.lit(True)))
+
     def _check_failures(self, answers: DataFrame) -> None:
-        if self.max_failed_share is None:
-            return
-        share = answers.agg(F.avg(F.isnull("reply").cast("int"))).first()[0] or 0
-        if share > self.max_failed_share:
+        share = log_failures(answers)
+        if self.max_failed_share is not None and share > self.max_failed_share:
             raise InvalidBatchError(f"{share:.0%} of the prompts failed; run again to resume")
 
+    def _store_records(self, answers: DataFrame) -> DataFrame:
+        judged = self.extractor.judge(answers.select("dialog_id", "char_offset", "reply"))
+        outcome = F.when(F.col("verdict") == ACCEPTED, ACCEPTED).otherwise("quarantined")
+        folder = f"{self.work_dir}/records/{self._answer_store(answers).next_batch():05d}"
+        return write_folder(judged.withColumn("outcome", outcome), folder, ["outcome"])
+
     def _answer_store(self, calls: DataFrame) -> AppendTable:
-        id_type = dict(calls.dtypes)["dialog_id"]
-        schema = f"dialog_id {id_type}, {ANSWER_SCHEMA}, batch bigint"
+        schema = f"{_id_column(calls)}, {ANSWER_SCHEMA}, batch bigint"
         return AppendTable(calls.sparkSession, f"{self.work_dir}/answers", schema)
 
-    def _in_waves(self, transcripts: DataFrame) -> Iterator[DataFrame]:
-        if self.waves <= 1:
-            yield transcripts
-            return
-        spread = transcripts.withColumn("wave", F.pmod(F.xxhash64("dialog_id"), F.lit(self.waves)))
-        stored = write_folder(spread, scratch_path(spread.sparkSession, "transcripts"), ["wave"])
-        for wave in range(self.waves):
-            yield stored.filter(F.col("wave") == wave).drop("wave")
+
+def _id_column(calls: DataFrame) -> str:
+    return f"dialog_id {dict(calls.dtypes)['dialog_id']}"
+
+
+def _quotes(records: DataFrame) -> DataFrame:
+    return accepted(records.filter(F.col("outcome") == ACCEPTED))
+
+
+def _in_waves(texts: DataFrame, n_waves: int) -> Iterator[DataFrame]:
+    if n_waves <= 1:
+        yield texts
+        return
+    spread = texts.withColumn("wave", F.pmod(F.xxhash64("dialog_id"), F.lit(n_waves)))
+    stored = write_folder(spread, scratch_path(spread.sparkSession, "transcripts"), ["wave"])
+    for wave in range(n_waves):
+        yield stored.filter(F.col("wave") == wave).drop("wave")

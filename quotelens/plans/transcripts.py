@@ -28,6 +28,11 @@ DATED_TRANSCRIPTS = (
 )
 
 
+def configured_statement() -> str:
+    """The extraction that the environment asks for; empty if it asks for none."""
+    return os.environ.get(EXTRACTION_SQL_SETTING, "").strip()
+
+
 def extract_transcripts(
     spark: SparkSession,
     sources: CallTables,
@@ -38,13 +43,13 @@ def extract_transcripts(
 
     The extraction is ``statement``, else the SQL in ``EXTRACTION_SQL_SETTING``, else the
     transcripts of the selected calls that have speech. A statement can read the tables as
-    ``dialogs`` and ``phrases``, and the selection as the strings ``:segment`` and ``:start``.
+    ``dialogs`` and ``phrases``, and the selection as the strings ``:segment, :start, :end``.
     """
-    statement = statement or os.environ.get(EXTRACTION_SQL_SETTING, "").strip()
+    statement = statement or configured_statement()
     with extracting("the calls"), splitting_hot_keys(spark):
         if statement:
-            start = selection.start and selection.start.isoformat()
-            rows = sources.query(spark, statement, segment=selection.segment, start=start)
+            start, end = (time and time.isoformat() for time in (selection.start, selection.end))
+            rows = sources.query(spark, statement, segment=selection.segment, start=start, end=end)
         else:
             dialogs, phrases = sources.read(spark)
             rows = call_transcripts(select_calls(dialogs, selection), phrases, keep_silent=False)

@@ -17,7 +17,7 @@ from quotelens.settings import CallSelection, Market
 from quotelens.sources.catalog import CallTables, sql_string
 from quotelens.sources.folders import Folder
 from quotelens.sources.scratch import scratch_path
-from quotelens.sources.templates import DEFAULT_TEMPLATE, read_templates
+from quotelens.sources.templates import DEFAULT_TEMPLATE, find_template
 from quotelens.streaming.base import read_arrivals
 
 log = logging.getLogger(__name__)
@@ -50,11 +50,11 @@ def calls(spark: SparkSession, data_dir: str, selection: CallSelection = ALL_CAL
 
 def template(spark: SparkSession, data_dir: str) -> str:
     """The text of the folder's default prompt template, or else of the built-in one."""
-    found = read_templates(table(spark, data_dir, "prompt_templates"), DEFAULT_TEMPLATE)
-    if not found:
+    found = find_template(table(spark, data_dir, "prompt_templates"))
+    if found is None:
         log.warning("there is no prompt template %r; using the built-in one", DEFAULT_TEMPLATE)
         return builtin_template(MARKET)
-    return found[DEFAULT_TEMPLATE]
+    return found
 
 
 def arrivals(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:

@@ -61,15 +61,20 @@ def transcripts(condition: str, join: str = "LEFT") -> str:
 
 def prompts(condition: str) -> str:
     """The prompt and chat request of those calls, under each template."""
+    return rendered(transcripts(condition))
+
+
+def rendered(texts: str) -> str:
+    """Rows with a transcript, with their prompt and chat request under each template."""
     return f"""(
-        SELECT dialog_id, template_name,
+        SELECT * EXCLUDE (full_dialog_text, template_text),
                replace(replace(template_text, '{{dialog_id}}', dialog_id::VARCHAR),
                        '{{dialog_text}}', full_dialog_text) AS prompt,
                length(prompt) AS prompt_chars,
                to_json({{'model': '{MODEL_NAME}',
                          'messages': [{{'role': 'user', 'content': prompt}}],
                          'n': 1, 'temperature': 0.01}})::VARCHAR AS request
-        FROM {transcripts(condition)}, prompt_templates
+        FROM {texts}, prompt_templates
     )"""
 
 
@@ -161,14 +166,14 @@ def mentions(rows: str, text: str = "text") -> str:
     )"""
 
 
-def spoken_quotes(condition: str) -> str:
+def spoken_quotes(condition: str, lines: str = LINES) -> str:
     """The stand-in model's mart, straight from the lines that meet a condition."""
     priced = f"""(
         SELECT dialog_id, piece, count(*) AS copies,
                replace(regexp_extract(piece, '({NUMBER}) *%', 1), ',', '.') AS percentage
         FROM (
             SELECT dialog_id, unnest(string_split(line, chr(10))) AS piece
-            FROM {LINES} WHERE {condition}
+            FROM {lines} WHERE {condition}
         )
         WHERE regexp_matches(piece, '[0-9] *%') GROUP BY dialog_id, piece
     )"""

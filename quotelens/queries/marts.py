@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelens.analytics.quotes import latest_run_rows
 from quotelens.analytics.snapshots import rule_audit, snapshot_changes
 from quotelens.functions.times import wall_clock
 from quotelens.inference.chat_service import ChatEndpoint, ChatModel
@@ -36,10 +37,10 @@ from quotelens.queries.context import (
     table,
     template,
 )
-from quotelens.schemas import MART
+from quotelens.schemas import MART, MART_COLUMNS
 from quotelens.settings import CallSelection
 from quotelens.sources.frames import empty_frame
-from quotelens.sources.scratch import scratch_path
+from quotelens.sources.scratch import scratch_path, stage
 
 # The environment variable that holds the base URL of the chat service.
 CHAT_URL_SETTING = "QUOTELENS_CHAT_URL"
@@ -47,6 +48,22 @@ CHAT_URL_SETTING = "QUOTELENS_CHAT_URL"
 RUN_STOPPED_AT = datetime(2026, 1, 9)
 FIRST_MERGED_RUN = date(2026, 1, 5)
 
+CORRECTED_SPEECH_STATEMENT = r"""
+WITH chosen AS (
+    SELECT object_id AS dialog_id FROM dialogs WHERE startedat >= CAST(:start AS TIMESTAMP_NTZ)
+), versions AS (
+    SELECT *, row_number() OVER (PARTITION BY object_id ORDER BY loadedat DESC) AS age FROM phrases
+), entries AS (
+    SELECT dialog_entityid AS dialog_id,
+           struct(startedat, speakertype, speakertype || ': ' || text AS line) AS entry
+    FROM versions LEFT SEMI JOIN chosen ON dialog_entityid = dialog_id
+    WHERE age = 1 AND speakertype IS NOT NULL AND text IS NOT NULL
+    UNION ALL SELECT dialog_id, NULL FROM chosen
+)
+SELECT dialog_id, array_join(sort_array(collect_list(entry)).line, '\n') AS full_dialog_text
+FROM entries GROUP BY dialog_id
+"""
+
 
 def quote_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn last week's calls into the quote mart, with the model's logged answers replayed."""
@@ -78,7 +95,7 @@ def quote_mart_live_model(
         if not url:
             raise ValueError(f"set {CHAT_URL_SETTING} to the base URL of the chat service")
         model = ChatModel(ChatEndpoint(url), MODEL_NAME)
-    return _run(spark, data_dir, Extractor(template(spark, data_dir), model))
+    return _run(spark, data_dir, Extractor(template(spark, data_dir), model), waves=None)
 
 
 def quote_mart_all_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +105,28 @@ def quote_mart_all_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, job, MART)
 
 
+def quote_mart_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stand-in's quotes from a user's SQL, which gives every segment's corrected speech."""
+    job, since = _job(spark, data_dir, _offline(spark, data_dir)), CallSelection(start=INITIAL_DATE)
+    job.mine_statement(spark, since, RUN_TIME.date(), CORRECTED_SPEECH_STATEMENT)
+    return _published(spark, job, MART)
+
+
+def quote_mart_into_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine the calls up to the run day into a plain table that holds each call's older quotes."""
+    selection = CallSelection(SEGMENT, INITIAL_DATE, datetime.combine(RUN_TIME, time.min))
+    job = _job(spark, data_dir, _replayed(spark, data_dir, selection))
+    older = latest_run_rows(table(spark, data_dir, "quote_history"))
+    older.select(*MART_COLUMNS).write.saveAsTable(job.target, "parquet")
+    job.update(spark, selection)
+    return spark.table(job.target)
+
+
 def quote_mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the mart from the initial date in weekly windows, so that no call counts twice."""
-    job = _job(spark, data_dir, _replayed(spark, data_dir, SINCE_INITIAL_DATE))
+    extractor = _replayed(spark, data_dir, SINCE_INITIAL_DATE)
+    looked_up_once = ReplayModel(stage(extractor.model.replies, "replies"))
+    job = _job(spark, data_dir, replace(extractor, model=looked_up_once))
     backfill(spark, job, SEGMENT, INITIAL_DATE.date(), RUN_TIME.date())
     return _published(spark, job, f"window_start date, {MART}")
 
@@ -102,13 +138,13 @@ def quote_mart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     before_stop = F.col("asked_at") < wall_clock(RUN_STOPPED_AT)
 
     until_stop = Extractor(template(spark, data_dir), ReplayModel.latest(log.filter(before_stop)))
-    stopped = _job(spark, data_dir, until_stop)
+    stopped = _job(spark, data_dir, until_stop, waves=None)
     stopped.ask(this_week, table(spark, data_dir, "phrases"))
 
     after_stop = replace(until_stop, model=ReplayModel.earliest(log.filter(~before_stop)))
     answers = replace(stopped, extractor=after_stop).run(spark, SEGMENT, RUN_TIME).answers
     was_staged, has_reply = F.col("was_staged"), F.isnotnull("reply")
-    return answers.filter(F.col("char_offset") == 0).select(
+    return answers.select(
         "dialog_id",
         F.when(was_staged, "staged").when(has_reply, "asked").otherwise("failed").alias("origin"),
         F.when(has_reply, F.col("reply_id")).alias("reply_id"),
@@ -149,14 +185,19 @@ def _offline(spark: SparkSession, data_dir: str) -> Extractor:
     return offline_extractor(template(spark, data_dir), table(spark, data_dir, "aliases"), MARKET)
 
 
-def _job(spark: SparkSession, data_dir: str, extractor: Extractor) -> QuoteMartJob:
+def _job(
+    spark: SparkSession, data_dir: str, extractor: Extractor, waves: int | None = 1
+) -> QuoteMartJob:
+    """A job on the folder's calls. Replays and the stand-in cost nothing, so one wave will do."""
     database = scratch_database(spark)
     sources = register_calls(spark, data_dir, database)
-    return QuoteMartJob(sources, f"{database}.quotes", scratch_path(spark, "run"), extractor)
+    return QuoteMartJob(sources, f"{database}.quotes", scratch_path(spark, "run"), extractor, waves)
 
 
-def _run(spark: SparkSession, data_dir: str, extractor: Extractor) -> DataFrame:
-    job = _job(spark, data_dir, extractor)
+def _run(
+    spark: SparkSession, data_dir: str, extractor: Extractor, waves: int | None = 1
+) -> DataFrame:
+    job = _job(spark, data_dir, extractor, waves)
     job.run(spark, SEGMENT, RUN_TIME)
     return _published(spark, job, MART)
 

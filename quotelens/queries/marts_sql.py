@@ -20,6 +20,28 @@ QUOTE_MART_OFFLINE_MODEL = sql.spoken_quotes(f"dialog_id IN {sql.ids(sql.IN_LAST
 
 QUOTE_MART_ALL_CALLS = sql.spoken_quotes(f"dialog_id IN {sql.ids('true')}")
 
+_CORRECTED_LINES = """(
+    SELECT dialog_entityid AS dialog_id, speakertype || ': ' || text AS line FROM phrases
+    QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY loadedat DESC) = 1
+)"""
+_SINCE_START = f"startedat >= TIMESTAMP '{INITIAL_DATE}'"
+
+QUOTE_MART_FROM_SQL = sql.spoken_quotes(f"dialog_id IN {sql.ids(_SINCE_START)}", _CORRECTED_LINES)
+
+_BEFORE_RUN_DAY = f"{sql.SINCE_INITIAL_DATE} AND startedat < DATE '{RUN_TIME.date()}'"
+
+QUOTE_MART_INTO_EXISTING_TABLE = f"""
+WITH answers AS (SELECT * FROM {sql.LATEST_REPLIES} NATURAL JOIN {sql.ids(_BEFORE_RUN_DAY)}),
+     fresh AS {sql.typed_mart("answers")}
+SELECT * FROM fresh
+UNION ALL
+SELECT {sql.MART_COLUMNS} FROM {sql.LATEST_RUN_ROWS}
+WHERE NOT EXISTS (FROM fresh)
+   OR dialog_id NOT IN (
+       SELECT dialog_id FROM {sql.parsed("answers")} WHERE status IN ('ok', 'no_data')
+   )
+"""
+
 QUOTE_MART_BACKFILL = f"""
 SELECT window_start, {sql.MART_COLUMNS}
 FROM {sql.typed_mart(sql.LATEST_REPLIES)}

@@ -16,25 +16,25 @@ from quotelens.plans.chat_batches import REQUESTS, store_request_batches
 from quotelens.queries.context import LAST_WEEK, MODEL_NAME, SINCE_INITIAL_DATE, calls, table
 from quotelens.sources.frames import empty_frame
 from quotelens.sources.scratch import scratch_path
-from quotelens.sources.templates import DEFAULT_TEMPLATE, read_templates
+from quotelens.sources.templates import find_template
 
 
 def prompt_render(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact prompt that each of last week's calls gets under each template."""
     this_week, phrases = calls(spark, data_dir, LAST_WEEK), table(spark, data_dir, "phrases")
-    templates = read_templates(table(spark, data_dir, "prompt_templates"))
+    templates = table(spark, data_dir, "prompt_templates")
     return with_each_prompt(call_transcripts(this_week, phrases), templates)
 
 
 def chat_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the chat request for each of last week's calls, in batches of 1,000."""
-    templates = read_templates(table(spark, data_dir, "prompt_templates"), DEFAULT_TEMPLATE)
-    if not templates:
+    template = find_template(table(spark, data_dir, "prompt_templates"))
+    if template is None:
         return empty_frame(spark, REQUESTS)
     return store_request_batches(
         calls(spark, data_dir, LAST_WEEK),
         table(spark, data_dir, "phrases"),
-        templates[DEFAULT_TEMPLATE],
+        template,
         MODEL_NAME,
         scratch_path(spark, "requests"),
     )

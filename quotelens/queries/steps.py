@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.analytics.model_quality import reply_outcomes
@@ -20,7 +20,7 @@ from quotelens.operators.dialogs import PHRASE_ORDER, call_phrases, number_phras
 from quotelens.operators.names import NAME_KINDS, with_official_names
 from quotelens.operators.prompts import with_prompt
 from quotelens.operators.strict_json import with_json
-from quotelens.operators.transcripts import call_transcripts, ordered_lines
+from quotelens.operators.transcripts import ordered_lines, transcript
 from quotelens.plans.etl import size_report, validate_stage
 from quotelens.plans.transcripts import extract_transcripts
 from quotelens.queries.context import (
@@ -36,12 +36,15 @@ from quotelens.queries.context import (
     table,
     template,
 )
-from quotelens.schemas import OPTIONAL_FIELDS
+from quotelens.queries.transcripts import transcript_parts
+from quotelens.schemas import OPTIONAL_FIELDS, QUOTE_HISTORY
 from quotelens.settings import CallSelection
 from quotelens.sources.catalog import read_table
+from quotelens.sources.frames import empty_frame
 from quotelens.sources.snapshots import SnapshotTable
 
 _RECORD_KEY = ("reply_id", "pos")
+_TURN_COLUMNS = ("turn", "role", "text")
 
 
 def scan_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,35 +110,35 @@ def str_speaker_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agg_ordered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of each of the segment's calls that has speech, as an array in spoken order."""
-    spoken = call_phrases(calls(spark, data_dir, WHOLE_SEGMENT), table(spark, data_dir, "phrases"))
-    return spoken.groupBy("dialog_id").agg(ordered_lines().alias("lines"))
+    """The lines of every logged conversation, as an array in spoken order."""
+    lines = ordered_lines(*_TURN_COLUMNS).alias("lines")
+    return _conversations(spark, data_dir).agg(lines)
 
 
 def str_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transcript of each of the segment's calls, whatever its date."""
-    segment = calls(spark, data_dir, WHOLE_SEGMENT)
-    return call_transcripts(segment, table(spark, data_dir, "phrases"))
+    """The lines of every logged conversation, joined into its transcript."""
+    return _conversations(spark, data_dir).agg(transcript(*_TURN_COLUMNS))
 
 
 def sort_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segment's transcripts in ascending order of their id."""
+    """The transcripts of all logged conversations, in ascending order of their id."""
     return str_transcript(spark, data_dir).orderBy("dialog_id")
 
 
 def str_render_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default prompt for each of the segment's calls."""
-    return with_prompt(str_transcript(spark, data_dir), template(spark, data_dir))
+    """The default prompt for each part of every call's transcript."""
+    parts = transcript_parts(spark, data_dir).drop("n_lines")
+    return with_prompt(parts, template(spark, data_dir))
 
 
 def json_chat_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The body of the chat request for each of the segment's calls."""
+    """The body of the chat request for each part of every call's transcript."""
     request = chat_request(F.col("prompt"), MODEL_NAME).alias("request")
-    return str_render_prompt(spark, data_dir).select("dialog_id", request)
+    return str_render_prompt(spark, data_dir).select("dialog_id", "char_offset", request)
 
 
 def model_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stand-in model's reply to the prompt of each of the segment's calls."""
+    """The stand-in model's reply to the prompt for each part of every call's transcript."""
     model = RuleBasedModel(template(spark, data_dir), table(spark, data_dir, "aliases"))
     return model.answer(str_render_prompt(spark, data_dir).drop("prompt_chars"))
 
@@ -268,7 +271,7 @@ def sink_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the quote history as a catalog table with one partition per run, and read it back."""
     mart = SnapshotTable(spark, f"{scratch_database(spark)}.quotes")
     history = table(spark, data_dir, "quote_history")
-    return mart.read() if mart.publish(history) else history
+    return mart.read() if mart.publish(history) else empty_frame(spark, QUOTE_HISTORY)
 
 
 def sink_skip_empty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +280,11 @@ def sink_skip_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     history = table(spark, data_dir, "quote_history")
     is_later = F.col("run_date") > RUN_TIME.date()
     n_published = mart.publish(history.filter(~is_later)) + mart.publish(history.filter(is_later))
-    return mart.read() if n_published else history
+    return mart.read() if n_published else empty_frame(spark, QUOTE_HISTORY)
+
+
+def _conversations(spark: SparkSession, data_dir: str) -> GroupedData:
+    return table(spark, data_dir, "conversations").groupBy(F.col("conv_id").alias("dialog_id"))
 
 
 def _with_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from quotelens.queries import fragments_sql as sql
 from quotelens.queries.context import INITIAL_DATE, RUN_TIME
+from quotelens.queries.transcripts_sql import CONVERSATION_TRANSCRIPTS, TRANSCRIPT_PARTS
 
 _CALLS = "SELECT object_id AS dialog_id, split_entityid, startedat FROM dialogs"
 _NOW = f"TIMESTAMP '{RUN_TIME}'"
 _PHRASE_COLUMNS = "dialog_id, startedat AS phrase_time, speakertype, text"
-_DEFAULT_PROMPTS = f"{sql.prompts(sql.IN_SEGMENT)} WHERE template_name = 'quotes_full'"
+_PARTS = f"({TRANSCRIPT_PARTS})"
+_DEFAULT_PROMPTS = f"{sql.rendered(_PARTS)} WHERE template_name = 'quotes_full'"
 _RECORDS = sql.judged(f"(SELECT * FROM {sql.records(sql.DISTINCT_REPLIES)} WHERE is_object)")
 
 SCAN_CATALOG_TABLE = "SELECT * FROM phrases"
@@ -44,19 +46,20 @@ FROM {sql.ids("true")} JOIN {sql.SPEECH} USING (dialog_id)
 
 STR_SPEAKER_LINE = "SELECT object_id, loadedat, speakertype || ': ' || text AS line FROM phrases"
 
-AGG_ORDERED_LINES = f"""
-SELECT dialog_id,
-       coalesce(list(line ORDER BY {sql.SPOKEN_ORDER}) FILTER (line IS NOT NULL), []) AS lines
-FROM {sql.ids(sql.IN_SEGMENT)} JOIN {sql.SPEECH} USING (dialog_id) GROUP BY dialog_id
+AGG_ORDERED_LINES = """
+SELECT conv_id AS dialog_id,
+       coalesce(list(line ORDER BY turn NULLS FIRST, role, text) FILTER (line IS NOT NULL), [])
+           AS lines
+FROM (SELECT *, role || ': ' || text AS line FROM conversations) GROUP BY conv_id
 """
 
-STR_TRANSCRIPT = f"SELECT * FROM {sql.transcripts(sql.IN_SEGMENT)}"
+STR_TRANSCRIPT = f"SELECT dialog_id, full_dialog_text FROM ({CONVERSATION_TRANSCRIPTS})"
 
 SORT_TRANSCRIPTS = f"{STR_TRANSCRIPT} ORDER BY dialog_id"
 
-STR_RENDER_PROMPT = f"SELECT dialog_id, prompt, prompt_chars FROM {_DEFAULT_PROMPTS}"
+STR_RENDER_PROMPT = f"SELECT dialog_id, char_offset, prompt, prompt_chars FROM {_DEFAULT_PROMPTS}"
 
-JSON_CHAT_REQUEST = f"SELECT dialog_id, request FROM {_DEFAULT_PROMPTS}"
+JSON_CHAT_REQUEST = f"SELECT dialog_id, char_offset, request FROM {_DEFAULT_PROMPTS}"
 
 MODEL_ISOLATE_ERRORS = f"""
 SELECT dialog_id, attempts, reply, error_text FROM {sql.responses(sql.last_tries(1))}

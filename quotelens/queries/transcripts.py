@@ -10,7 +10,12 @@ from quotelens.analytics import calls as profiles
 from quotelens.analytics.source_quality import quality_report
 from quotelens.functions.text import speaker_line
 from quotelens.operators import transcripts
-from quotelens.operators.dialogs import call_phrases, number_phrases, select_calls, spoken_lines
+from quotelens.operators.dialogs import (
+    call_phrases,
+    number_phrases,
+    padded_utterances,
+    select_calls,
+)
 from quotelens.operators.mentions import competitor_dictionary
 from quotelens.plans.etl import run_etl, size_report, validate_stage
 from quotelens.plans.merges import merge_phrases, phrase_table
@@ -114,7 +119,8 @@ def transcripts_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcript_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call's transcript, the catch-all recording's too, in parts that fit a model."""
-    return transcripts.transcript_parts(spoken_lines(table(spark, data_dir, "phrases")), PART_CHARS)
+    said = padded_utterances(calls(spark, data_dir), table(spark, data_dir, "phrases"))
+    return transcripts.transcript_parts(said, PART_CHARS)
 
 
 def conversation_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:

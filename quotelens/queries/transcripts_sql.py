@@ -41,12 +41,12 @@ FROM {sql.LINES} WHERE dialog_id IN {sql.ids(sql.IN_SEGMENT)} GROUP BY dialog_id
 
 TRANSCRIPT_PARTS = f"""
 SELECT dialog_id, min(line_start)::BIGINT AS char_offset, {sql.TRANSCRIPT} AS full_dialog_text,
-       count(*) AS n_lines
+       count(line) AS n_lines
 FROM (
     SELECT *, coalesce(sum(length(line) + 1) OVER (
         PARTITION BY dialog_id ORDER BY {sql.SPOKEN_ORDER}
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS line_start
-    FROM {sql.LINES}
+    FROM {sql.ids("true")} LEFT JOIN {sql.LINES} USING (dialog_id)
 )
 GROUP BY dialog_id, line_start // {PART_CHARS}
 """

@@ -20,11 +20,11 @@ HTTP_EXCHANGES = (
     "exchange_id bigint, dialog_id bigint, sent_at timestamp_ntz, status_code int, "
     "latency_ms int, body string"
 )
-MART = (
-    "dialog_id bigint, transfer_country string, transfer_commission double, "
-    "competitor_bank string, fx_control_cost string, transfer_currency string, "
-    "exchange_rate string"
+QUOTE_TYPES = (
+    "transfer_country string, transfer_commission double, competitor_bank string, "
+    "fx_control_cost string, transfer_currency string, exchange_rate string"
 )
+MART = f"dialog_id bigint, {QUOTE_TYPES}"
 QUOTE_HISTORY = f"{MART}, run_date date"
 
 # What identifies one delivery of a phrase; rows that are equal in it are copies.

@@ -53,6 +53,13 @@ def reread_table(spark: SparkSession, name: str) -> DataFrame:
     return read_table(spark, name)
 
 
+def describe_table(spark: SparkSession, name: str, partition: str = "") -> dict[str, str]:
+    """What the catalog says of a table or of one partition, such as its ``Location``."""
+    lines = spark.sql(f"DESCRIBE TABLE EXTENDED {name} {partition}").collect()
+    # A partition's details come before those of its table.
+    return {line.col_name: line.data_type for line in reversed(lines)}
+
+
 @dataclass(frozen=True)
 class CallTables:
     """Qualified names of the two tables that the call recorder fills."""

@@ -10,11 +10,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelens.errors import InvalidBatchError, SchemaError
+from quotelens.operators.joins import keep_keys
 from quotelens.schemas import MART_REQUIRED, require_columns
-from quotelens.sources.catalog import sql_string
+from quotelens.sources.catalog import describe_table, sql_string
 from quotelens.sources.folders import Folder
+from quotelens.sources.frames import empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -47,34 +50,45 @@ class SnapshotTable:
         """The dates that are published, from the catalog alone."""
         if not self.exists():
             return set()
-        partitions = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-        prefix = f"{self.snapshot_column}="
-        if not all(partition.startswith(prefix) for partition in partitions):
-            raise SchemaError(f"{self.name} is not partitioned by {self.snapshot_column}")
-        return {date.fromisoformat(partition.removeprefix(prefix)) for partition in partitions}
-
-    def publish(self, rows: DataFrame) -> int:
-        """Replace the snapshots whose dates occur in ``rows``; return the number of rows written.
-
-        A batch with a null in a required column is refused as a whole, and an empty one only
-        warns. ``rows`` is read twice, so stage it first if it is costly to compute.
+        self._check_partitioning()
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {date.fromisoformat(row[0].partition("=")[2]) for row in partitions}
+
+    def check(self, schema: str | StructType) -> None:
+        """Raise a ``SchemaError`` if the table exists and could not take rows of this layout."""
+        if self.exists():
+            self._check_partitioning()
+            batch = empty_frame(self.spark, schema)
+            require_columns(batch, self.read().schema, f"batch for {self.name}")
+
+    def publish(self, rows: DataFrame, keeping: DataFrame | None = None) -> int:
+        """Replace the snapshots whose dates occur in ``rows``; return the number of these rows.
+
+        The calls in ``keeping`` keep the rows that they have in those snapshots. A batch with a
+        null in a required column is refused as a whole, and an empty one only warns. ``rows`` is
+        read twice, so stage it first if it is costly to compute.
         """
+        self.check(rows.schema)
         sizes = self._checked_sizes(rows)
         if not sizes:
             log.warning("no records to publish; %s is left untouched", self.name)
             return 0
+        replaced = self.snapshots() & set(sizes)
         if not self.exists():
             self.spark.sql(
                 f"CREATE TABLE {self.name} ({rows.schema.toNullable().toDDL()}) "
                 f"USING parquet PARTITIONED BY ({self.snapshot_column})"
             )
-        layout = self.read().schema
-        require_columns(rows, layout, f"batch for {self.name}")
+        stored = self.read()
+        rows = rows.select(stored.columns)
+        if replaced and keeping is not None:
+            old_rows = stored.filter(F.col(self.snapshot_column).isin(*replaced))
+            rows = rows.unionByName(keep_keys(old_rows, keeping, ["dialog_id"]))
 
         folder = f"{self._location()}/{_FOLDER_PREFIX}{uuid.uuid4().hex}"
-        evenly_sized = rows.select(layout.names).hint("rebalance", self.snapshot_column)
+        evenly_sized = rows.hint("rebalance", self.snapshot_column)
         evenly_sized.write.partitionBy(self.snapshot_column).parquet(folder)
-        self._point_partitions(sorted(sizes), folder)
+        self._point_partitions(sorted(sizes), replaced, folder)
 
         written = sum(sizes.values())
         log.info("published %d records in %d snapshots of %s", written, len(sizes), self.name)
@@ -93,6 +107,11 @@ class SnapshotTable:
         ]
         return sorted(set(written) - live)
 
+    def _check_partitioning(self) -> None:
+        columns = self.spark.catalog.listColumns(self.name)
+        if [column.name for column in columns if column.isPartition] != [self.snapshot_column]:
+            raise SchemaError(f"{self.name} is not partitioned by {self.snapshot_column}")
+
     def _checked_sizes(self, rows: DataFrame) -> dict[date, int]:
         never_null = [*self.required, self.snapshot_column]
         has_null = F.array_contains(F.array(*map(F.isnull, never_null)), True)
@@ -108,11 +127,9 @@ class SnapshotTable:
         return f"PARTITION ({self.snapshot_column} = '{day}')"
 
     def _location(self, partition: str = "") -> str:
-        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {partition}").collect()
-        return next(row.data_type for row in description if row.col_name == "Location")
+        return describe_table(self.spark, self.name, partition)["Location"]
 
-    def _point_partitions(self, days: Sequence[date], folder: str) -> None:
-        published = self.snapshots()
+    def _point_partitions(self, days: Sequence[date], published: set[date], folder: str) -> None:
         additions = []
         for day in days:
             partition = self._partition(day)

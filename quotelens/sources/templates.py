@@ -1,4 +1,4 @@
-"""Reading prompt templates, which become part of the query plan."""
+"""Reading a prompt template, which becomes part of the query plan."""
 
 from __future__ import annotations
 
@@ -9,22 +9,16 @@ from quotelens.errors import UnresolvedSourceError
 
 DEFAULT_TEMPLATE = "quotes_full"
 
-MAX_TEMPLATES = 1000
 
-
-def read_templates(templates: DataFrame, name: str | None = None) -> dict[str, str]:
-    """Template texts by name: all of them, or the one called ``name`` if it exists."""
-    if name is not None:
-        templates = templates.filter(F.col("template_name") == name)
-    found = templates.select("template_name", "template_text").take(MAX_TEMPLATES + 1)
-    if len(found) > MAX_TEMPLATES:
-        raise ValueError(f"more than {MAX_TEMPLATES} templates are too many for one plan")
-    return dict(found)
+def find_template(templates: DataFrame, name: str = DEFAULT_TEMPLATE) -> str | None:
+    """The text of the template called ``name``, if there is one."""
+    found = templates.filter(F.col("template_name") == name).select("template_text").first()
+    return found[0] if found else None
 
 
 def read_template(templates: DataFrame, name: str = DEFAULT_TEMPLATE) -> str:
     """The text of a template that must exist."""
-    found = read_templates(templates, name)
-    if name not in found:
+    text = find_template(templates, name)
+    if text is None:
         raise UnresolvedSourceError(f"there is no prompt template {name!r}")
-    return found[name]
+    return text

@@ -10,7 +10,6 @@ from datetime import date, datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from quotelens.inference.extractor import MAX_PART_CHARS
 from quotelens.queries.context import MARKET, SEGMENT
 from tests.support import NO_DATA, fence, quote
 
@@ -131,7 +130,7 @@ _SPEECH = [
     (-(2**63), NOON, "CLIENT", "Alder 6% Freedonia"),
     (None, NOON, "CLIENT", "alder"),
     # A call that is too long for one prompt, with a quote at the very end of each phrase.
-    *((7, NOON, "CLIENT", "m" * (MAX_PART_CHARS // 2) + f" alder {n}% Sylvania") for n in range(3)),
+    *((7, NOON, "CLIENT", "m" * 500_000 + f" alder {n}% Sylvania") for n in range(3)),
 ]
 
 _RECORDS = [

@@ -3,13 +3,15 @@
 import pytest
 
 from quotelens import cli
+from quotelens.queries import fragments_sql as sql
 from quotelens.queries import marts_sql, prices_sql, transcripts_sql
 from quotelens.queries.context import MARKET, RUN_TIME, SEGMENT
+from quotelens.queries.marts import CORRECTED_SPEECH_STATEMENT
 from quotelens.queries.registry import all_queries
-from quotelens.schemas import MART_COLUMNS
+from quotelens.schemas import MART, MART_COLUMNS
 from tests.support import assert_matches_sql
 
-TABLE_OPTIONS = {"templates": "prompt_templates", "replay": "replies"}
+TABLE_OPTIONS = {"templates": "prompt_templates", "replay": "replies", "labels": "dialog_labels"}
 NOW = f"--run-time={RUN_TIME}"
 OWN_MARKET = (f"--own-bank={MARKET.own_bank}", f"--home-country={MARKET.home_country}")
 
@@ -42,6 +44,31 @@ def test_mart_with_rules(spark, run, duck, database, tmp_path):
         run("mart", NOW, *places, reading=inputs)
 
 
+def test_mart_from_a_statement(spark, run, duck, database, tmp_path):
+    places = (f"--target={database}.quotes", f"--work-dir={tmp_path}")
+    options = ("--offline", "--start=2025-12-01", f"--sql={CORRECTED_SPEECH_STATEMENT}")
+    run("mart", *places, *options, *OWN_MARKET, reading=("dialogs", "phrases", "aliases"))
+    mart = spark.table(f"{database}.quotes").drop("run_date")
+    assert_matches_sql(mart, duck, marts_sql.QUOTE_MART_FROM_SQL)
+
+
+def test_mart_between_two_times_into_an_existing_table(spark, run, duck, database, tmp_path):
+    spark.sql(f"CREATE TABLE {database}.quotes ({MART}) USING orc")
+    places = (f"--target={database}.quotes", f"--work-dir={tmp_path}", "--into-existing")
+    inputs = ("dialogs", "phrases", "templates", "replay")
+    run("mart", "--start=2025-12-01", "--end=2026-01-12", *places, reading=inputs)
+    expected = f"SELECT * EXCLUDE (window_start) FROM ({marts_sql.QUOTE_MART_BACKFILL})"
+    assert_matches_sql(spark.table(f"{database}.quotes"), duck, expected)
+
+
+def test_a_screen_is_trained_by_one_command_and_used_by_another(spark, run, duck, tmp_path):
+    model_dir, calls = f"--model-dir={tmp_path}/screen", ("dialogs", "phrases")
+    run("train-screen", model_dir, "--end=2026-01-05", reading=(*calls, "labels"))
+    run("screen", model_dir, "--start=2026-01-05", f"--output={tmp_path}/out", reading=calls)
+    scores = spark.read.parquet(f"{tmp_path}/out").filter("score BETWEEN 0 AND 1")
+    assert_matches_sql(scores.drop("score"), duck, f"FROM {sql.ids(sql.IN_LAST_WEEK)}")
+
+
 def test_backfill(spark, run, duck, database, tmp_path):
     places = (f"--target={database}.quotes", f"--work-dir={tmp_path}")
     inputs = ("dialogs", "phrases", "templates", "replay")

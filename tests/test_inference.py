@@ -1,19 +1,20 @@
 """Calling models from the executors. Services, tokens and prompts are made up; no socket opens."""
 
-import io
 import json
 import pickle
 import subprocess
 import sys
 import time
 from collections import Counter
-from urllib.error import HTTPError
+from email.utils import formatdate
+from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from quotelens.inference import chat_service
+from quotelens.inference import transport as http
 from quotelens.inference.builtin_prompt import EXAMPLES, builtin_template, example_reply
 from quotelens.inference.calls import CallPolicy, Response, call_each
 from quotelens.inference.chat_service import TOKEN_VARIABLE, ChatEndpoint, ChatModel
@@ -26,9 +27,9 @@ from quotelens.operators.rules import MarketCheck, QuoteRules, accepted, judge_r
 from quotelens.queries import fragments_sql as sql
 from quotelens.queries.context import MARKET
 from quotelens.queries.marts import quote_mart_live_model
+from quotelens.queries.marts_sql import QUOTE_MART_ALL_CALLS
 from quotelens.queries.steps import model_complete
-from quotelens.queries.streams_sql import STREAM_CALLS_TO_QUOTES
-from tests.support import NO_DATA, assert_matches_sql, assert_rows, quote, rows_of
+from tests.support import NO_DATA, assert_matches_sql, assert_rows, final_plan, quote, rows_of
 
 PROMPTS = "dialog_id bigint, prompt string"
 URL = "https://chat.invalid/v1/"
@@ -96,7 +97,7 @@ def test_the_chat_model_retries_only_what_may_pass(frame):
         return 200, b"<html>" if prompt == "garbled" else json.dumps(answer).encode()
 
     model = ChatModel(ChatEndpoint(URL, None, transport=transport), "model-a", CallPolicy(tasks=1))
-    answers = model.answer(frame(PROMPTS, enumerate(['"ё"\n', "429", "503", "401", "garbled"])))
+    answers = model.answer(frame(PROMPTS, enumerate(['"ё"\n', "429", "503", "400", "garbled"])))
     assert rows_of(answers) == [
         (0, "try 1", None),
         (1, "try 2", None),
@@ -125,22 +126,73 @@ def test_the_token_is_read_on_connecting_and_never_shipped(monkeypatch):
         endpoint.connect()
 
 
-def test_an_error_status_is_a_response_not_an_exception(monkeypatch):
-    def refuse(request, timeout, context):
-        raise HTTPError(request.full_url, 502, "Bad Gateway", {}, io.BytesIO(b"down"))
+def test_a_connection_is_reused_until_the_service_closes_it(monkeypatch):
+    opened = []
 
-    monkeypatch.setattr(chat_service, "urlopen", refuse)
-    response = ChatEndpoint(URL, None).connect()("{}", 1)
-    assert (response.status_code, response.body, response.retryable) == (502, "down", True)
+    class ClosesAfterTwo:
+        def __init__(self, host, timeout, context):
+            self.paths = []
+            opened.append((host, self.paths))
+
+        def request(self, method, path, body, headers):
+            if len(self.paths) == 2:
+                raise ConnectionResetError
+            self.paths.append(path)
+
+        def getresponse(self):
+            headers = {"Retry-After": "7"}
+            return SimpleNamespace(status=502, read=lambda: b"down", getheader=headers.get)
+
+        def close(self):
+            self.paths.append("closed")
+
+    monkeypatch.setattr(http, "HTTPSConnection", ClosesAfterTwo)
+    monkeypatch.setattr(http, "getproxies", dict)
+    post = ChatEndpoint(URL, None).connect()
+    for _ in range(3):
+        response = post("{}", 1)
+        assert (response.status_code, response.body, response.wait_seconds) == (502, "down", 7)
+        assert response.retryable
+    path = "/v1/chat/completions"
+    assert opened == [("chat.invalid", [path, path, "closed"]), ("chat.invalid", [path])]
+
+
+def test_refused_credentials_stop_the_job(frame):
+    model = ChatModel(ChatEndpoint(URL, None, transport=lambda *_: (401, b"who?")), "model-a")
+    with pytest.raises(PythonException, match="CredentialsError"):
+        model.answer(frame(PROMPTS, [(1, "hello")])).collect()
+
+
+def test_a_retry_waits_as_long_as_the_service_asks(frame):
+    asked_at = {}
+
+    def client(request, attempt):
+        waited = time.monotonic() - asked_at.setdefault(request, time.monotonic())
+        return Response(200 if waited >= request else 429, "", wait_seconds=request)
+
+    rows = frame("id int, request double", [(0, 0.3), (1, 10_000.0)])
+    results = call_each(rows, lambda: client)
+    assert rows_of(results, "id", "attempts", "status_code") == [(0, 2, 200), (1, 1, 429)]
+
+    headers = [formatdate(time.time() + 100, usegmt=True), formatdate(0), "soon", "-1", None]
+    waits = [http.HttpReply(429, b"", header).wait_seconds() for header in headers]
+    assert waits == pytest.approx([100, 0, 0, 0, 0], abs=5)
+
+
+def test_prompts_are_rendered_after_the_last_shuffle(spark):
+    model = ChatModel(ChatEndpoint(URL, None, transport=lambda *_: (400, b"")), "model-a")
+    texts = spark.range(200).selectExpr("id AS dialog_id", "string(id) AS full_dialog_text")
+    answers = Extractor("Long rules. {dialog_text}", model).ask(texts)
+    after_shuffle, before_shuffle = final_plan(answers).split("Exchange")
+    assert "Long rules" in after_shuffle and "Long rules" not in before_shuffle
+    assert len(set(answers.select(F.spark_partition_id()).collect())) == model.policy.tasks
 
 
 def test_the_live_job_publishes_the_services_answers(spark, tables, duck):
     body = json.dumps({"choices": [{"message": {"content": f"[{quote()}]"}}]}).encode()
     model = ChatModel(ChatEndpoint(URL, None, transport=lambda *_: (200, body)), "model-a")
     mart = quote_mart_live_model(spark, tables, model)
-    # One quote per prompt: call 7 is too long for one, and gets two.
-    prompts = f"SELECT * FROM {sql.ids(sql.IN_LAST_WEEK)} UNION ALL SELECT 7"
-    assert_matches_sql(mart.select("dialog_id"), duck, prompts)
+    assert_matches_sql(mart.select("dialog_id"), duck, f"FROM {sql.ids(sql.IN_LAST_WEEK)}")
 
 
 @pytest.mark.parametrize("max_shipped_chars", [MAX_SHIPPED_CHARS, 0])
@@ -183,8 +235,10 @@ def test_the_builtin_examples_pass_the_rules_that_they_teach(frame):
 
 
 def test_the_stand_ins_replies_hold_the_spoken_quotes(spark, tables, duck):
-    quotes = accepted(judge_replies(model_complete(spark, tables), MarketCheck(MARKET)))
-    assert_matches_sql(quotes, duck, STREAM_CALLS_TO_QUOTES)
+    answers = model_complete(spark, tables)
+    quotes = accepted(judge_replies(answers, MarketCheck(MARKET)))
+    assert_matches_sql(quotes, duck, QUOTE_MART_ALL_CALLS)
+    assert_matches_sql(answers.select("dialog_id").distinct(), duck, f"FROM {sql.ids('true')}")
 
 
 def test_worker_code_runs_where_the_package_is_not_installed(tmp_path):

@@ -18,7 +18,7 @@ from quotelens.inference.replay import ReplayModel
 from quotelens.plans.backfill import backfill
 from quotelens.plans.etl import run_etl
 from quotelens.plans.merges import current_mart, merge_phrases, merge_runs, phrase_table
-from quotelens.plans.quote_mart import QuoteMartJob
+from quotelens.plans.quote_mart import CALLS_OF_ONE_WAVE, QuoteMartJob
 from quotelens.plans.transcripts import (
     EXTRACTION_SQL_SETTING,
     extract_transcripts,
@@ -29,9 +29,10 @@ from quotelens.plans.transcripts import (
 from quotelens.queries.context import table
 from quotelens.queries.marts_sql import MART_UPSERT_BY_DIALOG
 from quotelens.queries.transcripts_sql import PHRASES_MERGE_CORRECTIONS
-from quotelens.schemas import DIALOGS, PHRASES, REPLIES
+from quotelens.schemas import DIALOGS, MART, PHRASES, REPLIES
 from quotelens.settings import CallSelection
 from quotelens.sources.catalog import CallTables
+from quotelens.sources.plain_table import PlainTable
 from tests.support import NO_DATA, assert_matches_sql, quote, rows_of
 
 NOW = datetime(2026, 1, 12, 12)
@@ -55,7 +56,7 @@ class Jobs:
     def __init__(self, sources, database, folder):
         self.sources, self.target, self.folder = sources, f"{database}.quotes", folder
 
-    def answering(self, reply, failing=(), work_dir="work", waves=1):
+    def answering(self, reply, failing=(), work_dir="work"):
         notes = self.folder / "asked"
 
         def complete(prompt):
@@ -69,23 +70,26 @@ class Jobs:
         model = FunctionModel(lambda: complete, CallPolicy(max_retries=0))
         extractor = Extractor("{dialog_text}", model)
         work_dir = f"{self.folder}/{work_dir}"
-        return QuoteMartJob(self.sources, self.target, work_dir, extractor, waves)
+        return QuoteMartJob(self.sources, self.target, work_dir, extractor)
 
     def asked(self):
         return Counter(map(int, (self.folder / "asked").read_text().split()))
 
 
-class DiesOnSecondUse:
-    def __init__(self, model):
-        self.uses = [model]
+class DiesAfter:
+    def __init__(self, model, n_uses):
+        self.uses = [model] * n_uses
 
     def answer(self, prompts):
         return self.uses.pop().answer(prompts)
 
 
-def dying(job):
-    model = DiesOnSecondUse(job.extractor.model)
-    return replace(job, extractor=replace(job.extractor, model=model))
+def with_extractor(job, **changes):
+    return replace(job, extractor=replace(job.extractor, **changes))
+
+
+def dying(job, n_uses=1):
+    return with_extractor(job, model=DiesAfter(job.extractor.model, n_uses))
 
 
 @pytest.fixture
@@ -105,13 +109,106 @@ def test_a_run_asks_once_per_call_and_a_restart_only_about_failures(spark, jobs)
     assert published == [(call, 9.0 if call == 3 else 1.5, NOW.date()) for call in (1, 2, 3, 4)]
 
 
-def test_finished_waves_survive_the_death_of_a_run(spark, jobs):
-    job = jobs.answering(f"[{quote()}]", waves=2)
+def test_finished_waves_survive_the_death_of_a_run_with_default_settings(frame, jobs):
+    ids = range(CALLS_OF_ONE_WAVE + 1)
+    calls = frame("dialog_id bigint", zip(ids))
+    said = frame(PHRASES, [(call, call, NOW, "C", f"call {call}", NOW) for call in ids])
+    job = jobs.answering(f"[{quote()}]")
     with pytest.raises(IndexError):
-        dying(job).run(spark, "s", NOW, days=30)
-    assert 0 < len(jobs.asked()) < 6 and not spark.catalog.tableExists(jobs.target)
-    assert job.run(spark, "s", NOW, days=30).n_published == 6
-    assert jobs.asked() == dict.fromkeys(DAYS_AGO, 1)
+        dying(job).ask(calls, said)
+    n_stored = len(jobs.asked())
+    assert 0 < n_stored < len(ids)
+    origins = Counter(row.was_staged for row in job.ask(calls, said).collect())
+    assert origins == {True: n_stored, False: len(ids) - n_stored}
+    assert jobs.asked() == dict.fromkeys(ids, 1)
+
+
+def test_a_call_of_any_length_gets_one_prompt_and_keeps_a_quote_that_spans_it(frame, jobs):
+    lines = ["Alder Bank", *["m" * 600_000] * 2, "takes 2%"]
+    said = frame(PHRASES, [(n, 1, NOW + timedelta(n), "C", t, NOW) for n, t in enumerate(lines)])
+
+    def complete(prompt):
+        return "[1]" if "Alder Bank" in prompt and "2%" in prompt else NO_DATA
+
+    job = with_extractor(jobs.answering(None), model=FunctionModel(lambda: complete))
+    answers = job.ask(frame("dialog_id bigint", [(1,)]), said)
+    assert rows_of(answers, "dialog_id", "reply") == [(1, "[1]")]
+
+
+def test_a_call_with_a_failed_part_is_not_published(frame, jobs):
+    calls = frame("dialog_id bigint", [(1,), (2,)])
+    said = frame(PHRASES, [(n, 1 + n // 2, NOW, "C", f"call {n}", NOW) for n in range(3)])
+    job = with_extractor(jobs.answering(f"[{quote()}]", failing={1}), part_chars=5)
+    mart = job.snapshot_table(calls, "run_date")
+    job.publish(job.ask(calls, said), mart, NOW.date())
+    assert rows_of(mart.read(), "dialog_id") == [(2,)]
+
+
+def test_a_rerun_in_an_outage_loses_no_stored_row(spark, jobs):
+    jobs.answering(f"[{quote()}]").run(spark, "s", NOW)
+    jobs.answering(f"[{quote(commission=9)}]", {1, 2, 3}, work_dir="rerun").run(spark, "s", NOW)
+    published = rows_of(spark.table(jobs.target), "dialog_id", "transfer_commission")
+    assert published == [(1, 1.5), (2, 1.5), (3, 1.5), (4, 9.0)]
+
+
+def test_a_statement_feeds_the_mart_row_by_row_and_resumes(spark, jobs, monkeypatch, caplog):
+    statement = """
+        SELECT nullif(object_id DIV 2, 0) AS dialog_id, 'C: ' || text AS full_dialog_text
+        FROM phrases WHERE startedat < CAST(:end AS TIMESTAMP_NTZ)
+    """
+    monkeypatch.setenv(EXTRACTION_SQL_SETTING, statement)
+    caplog.set_level(logging.INFO, "quotelens")
+    for failing, expected in [({3, 6}, [1, 2, 2]), ((), [1, 1, 2, 2, 3])]:
+        job = jobs.answering(f"[{quote()}]", failing)
+        job.mine_statement(spark, CallSelection(end=NOW), NOW.date())
+        assert rows_of(spark.table(jobs.target), "dialog_id") == list(zip(expected))
+    assert jobs.asked() == {2: 1, 3: 2, 4: 1, 5: 1, 6: 2}
+    assert "raw_data: 6 rows, 2 columns" in caplog.messages
+    assert "transformed_data: 5 rows, 7 columns" in caplog.messages
+
+
+def test_a_statement_without_a_transcript_is_refused_before_any_call(spark, jobs):
+    job = dying(jobs.answering(NO_DATA), n_uses=0)
+    with pytest.raises(SchemaError, match="no full_dialog_text"):
+        job.mine_statement(spark, CallSelection(), NOW.date(), "SELECT 1 AS dialog_id")
+
+
+def test_an_existing_table_keeps_the_rows_of_calls_that_are_not_settled(spark, frame, jobs):
+    old = frame(MART, [(call, "X", -1.0, "Old", None, None, None) for call in (1, 1, 2, 3, 4, 5)])
+    old.select(old.columns[::-1]).write.saveAsTable(jobs.target)
+
+    def update(replies, work_dir):
+        log = frame(REPLIES, [(call, call, NOW, "m", text, None) for call, text in replies.items()])
+        job = with_extractor(jobs.answering(None, work_dir=work_dir), model=ReplayModel(log))
+        job.update(spark, CallSelection("s", NOW - timedelta(7), NOW))
+        return rows_of(spark.table(jobs.target), "dialog_id", "competitor_bank")
+
+    assert update({2: NO_DATA}, "nothing") == rows_of(old, "dialog_id", "competitor_bank")
+    replies = {1: f"[{quote('New')}]", 2: NO_DATA, 3: "unparsed", 4: None, 5: NO_DATA}
+    expected = [(1, "New"), (3, "Old"), (4, "Old"), (5, "Old")]
+    assert update(replies, "once") == update(replies, "twice") == expected
+
+    obsolete = tuple(PlainTable(spark, jobs.target).obsolete_paths())
+    live = [path.replace(":///", ":/") for path in spark.table(jobs.target).inputFiles()]
+    assert sum("/_versions/" in path for path in obsolete) == 1
+    assert not any(path.startswith(obsolete) for path in live)
+
+
+@pytest.mark.parametrize(
+    ("layout", "as_snapshots", "fault"),
+    [
+        (f"({MART})", True, "not partitioned by run_date"),
+        ("(other int, run_date date) PARTITIONED BY (run_date)", True, "other is missing"),
+        (f"({MART}, other int)", False, "no values for its columns"),
+        ("(dialog_id int)", False, "dialog_id is int"),
+        (f"({MART}) PARTITIONED BY (exchange_rate)", False, "partitioned"),
+    ],
+)
+def test_an_unfit_target_is_refused_before_any_call(spark, jobs, layout, as_snapshots, fault):
+    spark.sql(f"CREATE TABLE {jobs.target} {layout}")
+    job = dying(jobs.answering(NO_DATA), n_uses=0)
+    with pytest.raises(SchemaError, match=fault):
+        job.run(spark, "s", NOW) if as_snapshots else job.update(spark, CallSelection("s"))
 
 
 def test_a_long_call_is_asked_about_in_parts_until_all_of_them_succeed(spark, frame, jobs):
@@ -129,7 +226,7 @@ def test_a_long_call_is_asked_about_in_parts_until_all_of_them_succeed(spark, fr
     assert jobs.asked() == {0: 2, 1: 2, 2: 2, 3: 1}
 
     replay = ReplayModel.latest(frame(REPLIES, [(7, 1, NOW, "model-a", "[2]", None)]))
-    assert ask((), replay) == [(1, 0, "[2]"), (1, 10, NO_DATA), (1, 20, NO_DATA), (2, 0, None)]
+    assert ask((), replay) == [(1, 0, "[2]"), (1, 10, None), (1, 20, None), (2, 0, None)]
 
 
 def test_a_run_without_records_warns_and_leaves_the_table(spark, jobs, caplog):
@@ -150,8 +247,8 @@ def test_a_stopped_backfill_goes_on_and_a_repeated_window_replaces_only_itself(s
     weeks = [date(2025, 12, 15) + timedelta(weeks=n) for n in range(5)]
     job = jobs.answering(f"[{quote()}]")
     with pytest.raises(IndexError):
-        backfill(spark, dying(job), "s", weeks[0], weeks[4], windows_per_pass=2)
-    assert jobs.asked() == {6: 1}
+        backfill(spark, dying(job, n_uses=3), "s", weeks[0], weeks[4])
+    assert rows_of(spark.table(jobs.target), "dialog_id") == [(5,), (6,)]
 
     mart = backfill(spark, jobs.answering(f"[{quote()}]", work_dir="new"), "s", weeks[0], weeks[4])
     assert jobs.asked() == dict.fromkeys(DAYS_AGO, 1)

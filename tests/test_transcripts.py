@@ -22,6 +22,7 @@ from tests.support import assert_rows, final_plan, rows_of
 
 NOW = datetime(2024, 1, 31, 12)
 T1, T2 = NOW, NOW + timedelta(seconds=1)
+TEMPLATES = "template_name string, template_text string"
 SAID = "dialog_entityid bigint, startedat timestamp_ntz, speakertype string, text string"
 ONE_LINE = [(T1, "C", "a")]
 
@@ -117,9 +118,20 @@ def test_a_transcript_enters_the_prompt_verbatim(frame):
     text = "{dialog_id} {dialog_text} $1 %s \\ 👍"
     transcripts = frame("dialog_id bigint, full_dialog_text string", [(7, text)])
     prompt = f"5% {{7}}: {text}|{text}"
-    rendered = with_prompt(transcripts, "5% {{dialog_id}}: {dialog_text}|{dialog_text}")
-    assert_rows(rendered, [(7, prompt, len(prompt))])
-    assert with_each_prompt(transcripts, {}).isEmpty()
+    template = "5% {{dialog_id}}: {dialog_text}|{dialog_text}"
+    assert_rows(with_prompt(transcripts, template), [(7, prompt, len(prompt))])
+    each = with_each_prompt(transcripts, frame(TEMPLATES, [("a", template), ("b", "")]))
+    assert_rows(each, [(7, "a", prompt, len(prompt)), (7, "b", "", 0)])
+    assert with_each_prompt(transcripts, frame(TEMPLATES, [])).isEmpty()
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**30])
+def test_any_number_of_templates_is_rendered(frame, max_broadcast_bytes):
+    transcripts = frame("dialog_id bigint, full_dialog_text string", [(1, "a"), (2, "bc")])
+    templates = frame(TEMPLATES, [(f"t{n}", "x" * n + "{dialog_text}") for n in range(2000)])
+    prompts = with_each_prompt(transcripts, templates, max_broadcast_bytes)
+    expected = [(call, f"t{n}", n + call) for call in (1, 2) for n in range(2000)]
+    assert_rows(prompts.drop("prompt"), expected)
 
 
 def test_requests_are_stored_in_one_file_per_batch(dialogs, phrases, tmp_path):
