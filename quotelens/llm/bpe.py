@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator, Mapping
-from itertools import chain
+from hashlib import sha256
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.llm.batches import (
@@ -175,24 +176,21 @@ def with_decoded(docs: DataFrame, vocabulary: ByteBpe, ids_col: str = "token_ids
     return docs.withColumn("decoded", F.arrow_udf(decode, "binary")(ids_col))
 
 
-def packed_ids(ids: Column) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, for checksums and raw export."""
-
-    def pack(id_lists: pa.Array) -> pa.Array:
-        items, firsts = flat_items(id_lists)
-        return cut_bytes(items.to_numpy().astype("<u4"), 4 * firsts)
-
-    return F.arrow_udf(pack, "binary")(ids)
+def with_round_trip(docs: DataFrame, vocabulary: ByteBpe, text_col: str = "text") -> DataFrame:
+    """Add or replace ``encoding``, a struct of ``token_ids, ids_sha256, decoded``.
 
+    This is ``with_token_ids`` and ``with_decoded`` in one worker, for jobs that verify that the
+    ids lose nothing. The checksum is of the ids as little-endian unsigned 32-bit integers.
+    """
+    bound_batches(docs.sparkSession)
 
-def encode_with_checksums(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """Encode and decode: add or replace ``token_ids, n_tokens, ids_sha256, decoded_sha256``.
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in map(WordCache(vocabulary.encode).encode, batches):
+            ids, firsts = flat_items(id_lists)
+            packed = ids.to_numpy().astype("<u4")
+            checksums = [sha256(packed[start:stop]).hexdigest() for start, stop in pairwise(firsts)]
+            fields = [id_lists, pa.array(checksums, pa.string()), vocabulary.decode(id_lists)]
+            yield pa.StructArray.from_arrays(fields, ["token_ids", "ids_sha256", "decoded"])
 
-    The last equals the text's own SHA-256, which proves that the ids lose nothing.
-    """
-    checksums = {
-        "n_tokens": F.size("token_ids").cast("bigint"),
-        "ids_sha256": F.sha2(packed_ids(F.col("token_ids")), 256),
-        "decoded_sha256": F.sha2("decoded", 256),
-    }
-    return with_decoded(with_token_ids(docs, vocabulary), vocabulary).withColumns(checksums)
+    layout = "struct<token_ids:array<int>,ids_sha256:string,decoded:binary>"
+    return docs.withColumn("encoding", F.arrow_udf(round_trip, layout)(text_or_empty(text_col)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.llm.bpe import ByteBpe, encode_with_checksums
+from quotelens.llm.bpe import ByteBpe, with_round_trip
 from quotelens.llm.hash_forest import VectorIndex
 from quotelens.llm.language_id import train_language_model, with_language
 from quotelens.llm.mixing import cycling_weights, plan_mix, prose_share, word_count
@@ -44,6 +44,17 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return train_toxicity(table(spark, data_dir, "documents"), labels)
 
 
+def tokenized(docs: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns, each text's ids, and checksums of these and of their decoding."""
+    return with_round_trip(docs, ByteBpe(read_ranks())).select(
+        *kept,
+        "encoding.token_ids",
+        F.size("encoding.token_ids").cast("bigint").alias("n_tokens"),
+        "encoding.ids_sha256",
+        F.sha2("encoding.decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL, by the rules or by a model of the URLs that they decide."""
     pages = table(spark, data_dir, "pages").select("page_id", "url")
@@ -58,8 +69,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, and checksums of its ids and of what they decode to."""
-    encoded = encode_with_checksums(table(spark, data_dir, "documents"), ByteBpe(read_ranks()))
-    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    return tokenized(table(spark, data_dir, "documents"), "doc_id").drop("token_ids")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,4 +78,4 @@ def test_the_query_encodes_once_and_shuffles_nothing(spark, medium_tables, sampl
     result = queries.bpe_checksums(spark, medium_tables)
     assert_rows(result, expected)
     plan = final_plan(result)
-    assert plan.count("[encode(") == 1 and "Exchange" not in plan
+    assert plan.count("round_trip(") == 1 and "Exchange" not in plan
