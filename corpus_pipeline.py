@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.llm.bpe import ByteBpe, encode_with_checksums
 from quotelens.llm.mixing import (
     cycling_weights,
     mixed_documents,
@@ -16,7 +15,7 @@ from quotelens.llm.mixing import (
     prose_share,
     word_count,
 )
-from quotelens.llm.queries import SOURCE_WEIGHTS, toxicity_model
+from quotelens.llm.queries import SOURCE_WEIGHTS, tokenized, toxicity_model
 from quotelens.llm.secret_scan import SecretScanner, redact_secrets
 from quotelens.llm.simhash import drop_near_duplicates
 from quotelens.llm.toxicity import drop_toxic
@@ -50,9 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, with checksums of them and of their decoding."""
-    return encode_with_checksums(docs, ByteBpe(read_ranks())).select(
-        "doc_id", "lang", "source", "token_ids", "n_tokens", "ids_sha256", "decoded_sha256"
-    )
+    return tokenized(docs, "doc_id", "lang", "source")
 
 
 STAGES = [
