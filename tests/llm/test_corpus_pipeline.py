@@ -90,3 +90,13 @@ def test_every_row_of_the_mix_is_tokenized(results, tiktoken_ids):
     for row in results["byte_bpe"]:
         assert row.token_ids == tiktoken_ids(texts[row.doc_id])
         assert row.decoded_sha256 == sha256(texts[row.doc_id].encode()).hexdigest()
+
+
+@pytest.mark.parametrize("apply", [apply for _, apply in corpus_pipeline.STAGES])
+def test_a_stage_takes_empty_tables_with_clashing_columns(spark, frame, tmp_path, apply):
+    docs = frame(f"{DOCUMENTS}, toxic int, row int, size int, key int, encoding int", [])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    frame("doc_id bigint, toxic int", []).write.parquet(f"{tmp_path}/labels.parquet")
+    result = apply(spark, docs, str(tmp_path))
+    assert result.collect() == []
+    assert result.columns == docs.columns or apply is corpus_pipeline.tokenize

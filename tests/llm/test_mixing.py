@@ -97,7 +97,7 @@ def test_an_empty_table(frame):
     assert sized_plan(docs, cycling_weights(docs, [1, 2])).collect() == []
 
 
-def test_weights_go_round_by_code_point_with_null_last(frame):
+def test_weights_cycle_by_code_point_with_null_last(frame):
     sources = ["", "B", "a", "\uffff", "🙂", None]
     docs = frame("source string", [(source,) for source in sources[::-1] * 2])
     assert_rows(cycling_weights(docs, [1, 2, 3, 4]), zip(sources, cycle([1, 2, 3, 4])))
