@@ -25,6 +25,21 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function that gives what ``build`` makes, made once for all of a worker's tasks.
+
+    It lies in a broadcast variable, which a worker keeps for as long as its tasks refer to it.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def get() -> T:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return get
+
+
 def text_or_empty(text_col: str) -> Column:
     """The text as valid UTF-8, in which U+FFFD stands for broken bytes; null counts as empty."""
     return F.coalesce(F.make_valid_utf8(F.col(text_col).cast("string")), F.lit(""))

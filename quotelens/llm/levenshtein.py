@@ -1,25 +1,33 @@
 """Matching words with a lexicon despite typos: Levenshtein automata intersected with a trie.
 
-Each word's automaton is kept bit-parallel, as by Wu and Manber ("Fast text searching allowing
-errors", 1992): bit i of row e says that the letters read so far can be turned into the word's
-first i with e edits. The automata of a whole batch of words walk the trie together, and a branch
-is left as soon as none of them is alive.
+A state of a word's automaton is a place in the word and the edits spent so far; in the
+intersection it also has a node of the trie. The states of many words advance together as arrays:
+along matching letters as far as the trie goes, then by one more edit, and so on.
+
+Near the root, a full allowance of edits would lead nearly everywhere. But if the first half of a
+term takes more than half of the edits, the second takes fewer. So a trie of the terms and one of
+their reversals, both strict in their first half, find every match between them (Mihov and Schulz,
+"Fast Approximate Search in Large Dictionaries", 2004).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
+import pandas as pd
+
+from quotelens.llm.batches import offsets_of
 
 # Terms this long or longer may be one or two edits away. Shorter ones resemble too many words.
 EDIT_LENGTHS = (4, 9)
 
-# With its edits, a word must fit the 64 bits of a row.
-MAX_TERM_LENGTH = 60
+_WORDS_PER_WALK = 2048
 
-_WORDS_PER_WALK = 2**16
+# Follows each word, and is no code point.
+_END = 0x110000
+_LETTER_BITS = 21
 
 
 def allowed_edits(term: str) -> int:
@@ -27,80 +35,90 @@ def allowed_edits(term: str) -> int:
     return sum(len(term) >= length for length in EDIT_LENGTHS)
 
 
-@dataclass
-class _Node:
-    children: dict[str, _Node] = field(default_factory=dict)
-    term: int | None = None
-    most_edits: int = 0
-
-
 class LexiconTrie:
-    """A trie of terms, of 1 to ``MAX_TERM_LENGTH`` characters each."""
+    """Finds the words that are within ``allowed_edits`` of any of the terms."""
 
     def __init__(self, terms: Sequence[str]):
-        self._terms = list(terms)
-        self._root = _Node()
-        for number, term in reversed(list(enumerate(terms))):
-            if not 0 < len(term) <= MAX_TERM_LENGTH:
-                raise ValueError(f"a term has 1 to {MAX_TERM_LENGTH} characters: {term!r}")
-            node = self._root
-            for letter in term:
-                node = node.children.setdefault(letter, _Node())
-                node.most_edits = max(node.most_edits, allowed_edits(term))
-            node.term = number
-        self._longest_word = max((len(term) + allowed_edits(term) for term in terms), default=0)
+        self._tries = _Trie(terms, is_reversed=False), _Trie(terms, is_reversed=True)
+        self.longest_word = max((len(term) + allowed_edits(term) for term in terms), default=0)
 
     def match(self, words: Iterable[str]) -> dict[str, tuple[int, int]]:
         """For each word near a term: the number of the first nearest term, and the edits."""
-        words = [word for word in words if 0 < len(word) <= self._longest_word]
+        short_enough = (word for word in words if len(word) <= self.longest_word)
         found = {}
-        for start in range(0, len(words), _WORDS_PER_WALK):
-            for row, number, edits in sorted(self._walk(words[start : start + _WORDS_PER_WALK])):
-                word = words[start + row]
-                if word not in found or edits < found[word][1]:
-                    found[word] = (number, edits)
+        for some in batched(short_enough, _WORDS_PER_WALK):
+            hits = sorted({hit for trie in self._tries for hit in trie.walk(some)}, reverse=True)
+            found |= {some[word]: (term, edits) for edits, term, word in hits}
         return found
 
-    def _walk(self, words: list[str]) -> list[tuple[int, int, int]]:
-        bits = np.min_scalar_type(1 << self._longest_word).type
-        accepting = bits(1) << np.fromiter(map(len, words), bits, len(words))
-        places = _letter_places(words, set("".join(self._terms)), bits)
-
-        # Before any letter, e edits can skip up to e of the word's.
-        start = np.array([[(2 << edits) - 1] for edits in range(len(EDIT_LENGTHS) + 1)], bits)
-        pending = [(self._root, np.arange(len(words)), np.repeat(start, len(words), axis=1))]
-        hits = []
-        while pending:
-            node, rows, state = pending.pop()
-            final = accepting[rows]
-            if node.term is not None:
-                accepts = state[: allowed_edits(self._terms[node.term]) + 1] & final != 0
-                for at in np.flatnonzero(accepts[-1]):
-                    hits.append((int(rows[at]), node.term, int(accepts[:, at].argmax())))
-            inside_word = final | final - 1
-            for letter, child in node.children.items():
-                after = _step(state[: child.most_edits + 1], places[letter][rows])
-                alive = np.flatnonzero(after[-1] & inside_word != 0)
-                if len(alive):
-                    pending.append((child, rows[alive], after.take(alive, axis=1)))
-        return hits
-
-
-def _letter_places(words: list[str], alphabet: set[str], bits: type) -> dict[str, np.ndarray]:
-    """For each letter, a mask per word in which bit i + 1 says that the word has it at place i."""
-    letters = np.array(words).view(np.uint32).reshape(len(words), -1).T
-    codes = sorted(map(ord, alphabet))
-    slot_of = np.full(codes[-1] + 2, len(codes))
-    slot_of[codes] = np.arange(len(codes))
-    masks = np.zeros((len(codes) + 1, len(words)), bits)
-    for place, column in enumerate(letters):
-        masks[slot_of.take(column, mode="clip"), np.arange(len(words))] |= bits(2 << place)
-    return dict(zip(map(chr, codes), masks))
-
-
-def _step(state: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Read one letter: it matches, or costs an edit as an extra, a wrong or a missing one."""
-    after = state << 1 & places
-    for edits in range(1, len(state)):
-        after[edits] |= state[edits - 1] | (state[edits - 1] | after[edits - 1]) << 1
-    return after
+
+class _Trie:
+    """Node 0 is the root. Each number of edits has the edges that may be taken with that many."""
+
+    def __init__(self, terms: Sequence[str], is_reversed: bool):
+        self._direction = -1 if is_reversed else 1
+        child_of, allowances, term_at = {}, [0], {}
+        for number, term in enumerate(terms):
+            node, edits = 0, allowed_edits(term)
+            half, at_first = (len(term) + 1 - is_reversed) // 2, (edits - is_reversed) // 2
+            for depth, letter in enumerate(term[:: self._direction]):
+                node = child_of.setdefault(node << _LETTER_BITS | ord(letter), len(allowances))
+                if node == len(allowances):
+                    allowances.append(0)
+                allowances[node] = max(allowances[node], at_first if depth < half else edits)
+            term_at.setdefault(node, (number, edits))
+
+        nodes = np.arange(len(allowances) + 1)
+        self._terms, self._term_edits = np.array([term_at.get(node, (-1, -1)) for node in nodes]).T
+        keys, children = np.array(sorted(child_of.items()), np.int64).reshape(-1, 2).T
+        self._edges = []
+        for edits in range(len(EDIT_LENGTHS) + 1):
+            is_open = np.take(allowances, children) >= edits
+            firsts = np.searchsorted(keys[is_open], nodes << _LETTER_BITS)
+            self._edges.append((pd.Index(keys[is_open]), children[is_open], firsts))
+
+    def walk(self, words: Sequence[str]) -> Iterator[tuple[int, int, int]]:
+        """The edits, the term's number and the word's, for each way in which a word is accepted."""
+        ends = offsets_of([len(word) + 1 for word in words])[1:] - 1
+        text = "".join(f"{word[:: self._direction]} " for word in words)
+        letters = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+        letters[ends] = _END
+
+        places, nodes = np.concatenate([[0], ends[:-1] + 1]), np.zeros(len(words), np.int64)
+        for edits in range(len(self._edges)):
+            if edits:
+                places, nodes = self._edit(letters, places, nodes, edits)
+            places, nodes = self._follow(letters, places, nodes, edits)
+            at_term = np.flatnonzero(self._term_edits[nodes] >= edits)
+            accepted = at_term[letters[places[at_term]] == _END]
+            terms, rows = self._terms[nodes[accepted]], np.searchsorted(ends, places[accepted])
+            yield from ((edits, term, row) for term, row in zip(terms.tolist(), rows.tolist()))
+
+    def _follow(
+        self, letters: np.ndarray, places: np.ndarray, nodes: np.ndarray, edits: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """These states, and all that they reach by matching letters."""
+        keys, children, _ = self._edges[edits]
+        all_places, all_nodes = [places], [nodes]
+        while len(places):
+            edges = keys.get_indexer(nodes << _LETTER_BITS | letters[places])
+            matching = np.flatnonzero(edges >= 0)
+            places, nodes = places[matching] + 1, children[edges[matching]]
+            all_places.append(places)
+            all_nodes.append(nodes)
+        return np.concatenate(all_places), np.concatenate(all_nodes)
+
+    def _edit(
+        self, letters: np.ndarray, places: np.ndarray, nodes: np.ndarray, edits: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The states after an extra letter in the word, a missing one and a wrong one."""
+        _, children, firsts = self._edges[edits]
+        onward = places + (letters[places] != _END)
+        n_children = np.diff(firsts)[nodes]
+        parents = np.repeat(np.arange(len(nodes)), n_children)
+        edges = (firsts[nodes] - offsets_of(n_children)[:-1])[parents] + np.arange(len(parents))
+        may_stay = np.flatnonzero((n_children > 0) | (self._term_edits[nodes] >= edits))
+        return (
+            np.concatenate([onward[may_stay], places[parents], onward[parents]]),
+            np.concatenate([nodes[may_stay], children[edges], children[edges]]),
+        )

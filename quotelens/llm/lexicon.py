@@ -11,6 +11,7 @@ from quotelens.llm.levenshtein import LexiconTrie
 
 WINDOW = 4
 TYPO_TRUST = 0.8
+REMEMBERED_WORDS = 800_000
 
 # Words near a term that show whether it is aimed at someone or only talked about, in English,
 # German, French and Spanish.
@@ -53,19 +54,37 @@ class Lexicon:
     typo_trust: Mapping[str, float] = field(default_factory=dict)
     harmless: frozenset[str] = frozenset()
 
+
+class LexiconScanner:
+    """Applies a lexicon, and remembers the outcome for up to ``max_words`` distinct words."""
+
+    def __init__(self, lexicon: Lexicon, max_words: int = REMEMBERED_WORDS):
+        self._lexicon = lexicon
+        self._terms = list(lexicon.weights)
+        self._trie = LexiconTrie(self._terms)
+        self._max_words = max_words
+        self._seen: set[str] = set()
+        self._weights: dict[str, float] = {}
+
     def evidence(self, texts: list[str]) -> Iterator[list[float]]:
         """For each text: the log of its abuse, of its density, its worst hit, and log mentions."""
         split = [tokens_of(text) for text in texts]
-        terms = list(self.weights)
-        matches = LexiconTrie(terms).match(set().union(*split) - self.harmless)
-        weights = {}
-        for word, (number, edits) in matches.items():
-            term = terms[number]
-            if weight := self.weights[term] * self.typo_trust.get(term, TYPO_TRUST) ** edits:
-                weights[word] = weight
-        notable = _MARKS.union(weights)
+        self._weigh(set().union(*split))
+        notable = _MARKS.union(self._weights)
         for tokens in split:
-            yield _evidence(tokens, [at for at, t in enumerate(tokens) if t in notable], weights)
+            places = [at for at, token in enumerate(tokens) if token in notable]
+            yield _evidence(tokens, places, self._weights)
+
+    def _weigh(self, words: set[str]) -> None:
+        if len(self._seen) > self._max_words:
+            self._seen, self._weights = set(), {}
+        lexicon = self._lexicon
+        new_words = {word for word in words - self._seen if len(word) <= self._trie.longest_word}
+        for word, (number, edits) in self._trie.match(new_words - lexicon.harmless).items():
+            term = self._terms[number]
+            if weight := lexicon.weights[term] * lexicon.typo_trust.get(term, TYPO_TRUST) ** edits:
+                self._weights[word] = weight
+        self._seen |= new_words
 
 
 def _evidence(tokens: list[str], notable: list[int], weights: dict[str, float]) -> list[float]:

@@ -9,16 +9,17 @@ over the texts and shuffles nothing.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from quotelens.llm.batches import map_text_batches, map_texts
-from quotelens.llm.levenshtein import MAX_TERM_LENGTH, LexiconTrie
-from quotelens.llm.lexicon import TYPO_TRUST, Lexicon, distinct_words
+from quotelens.llm.batches import map_text_batches, map_texts, once_per_worker
+from quotelens.llm.levenshtein import LexiconTrie
+from quotelens.llm.lexicon import TYPO_TRUST, Lexicon, LexiconScanner, distinct_words
 from quotelens.operators.joins import join_skewed, keep_keys
 from quotelens.sources.scratch import stage
 
@@ -27,6 +28,7 @@ THRESHOLD = 0.3
 # The sizes of the training sample and of the model. Every text is scored, whatever they are.
 MAX_EXAMPLES = 40_000
 MAX_TERMS = 5_000
+MAX_TERM_LENGTH = 60
 HARMLESS_PER_TERM = 100
 
 # The intercept and the weights of the evidence before any label is seen; training is drawn to them.
@@ -48,7 +50,8 @@ class ToxicityModel:
 
     def scores(self, texts: list[str]) -> list[float]:
         """The probability that each text is toxic."""
-        return _sigmoid(_design(self.lexicon.evidence(texts)) @ self.coefficients).tolist()
+        evidence = LexiconScanner(self.lexicon).evidence(texts)
+        return _sigmoid(_design(evidence) @ self.coefficients).tolist()
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -56,14 +59,14 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text")
 
     A null or empty text scores like any text without a term. Every row stays, repeated ones too.
     """
-    return docs.withColumn("toxicity", map_text_batches(docs, text_col, model.scores, "double"))
+    return docs.withColumn("toxicity", _toxicity(docs, text_col, model))
 
 
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, whose toxicity is below ``threshold``."""
-    return docs.filter(map_text_batches(docs, text_col, model.scores, "double") < threshold)
+    return docs.filter(_toxicity(docs, text_col, model) < threshold)
 
 
 def train_toxicity(
@@ -92,12 +95,26 @@ def train_toxicity(
     evidence = []
     for label, left_out in enumerate(("without_clean", "without_toxic")):
         blind = replace(lexicon, weights={term.word: term[left_out] for term in terms})
-        found = map_text_batches(examples, "text", blind.evidence, "array<double>")
+        found = map_text_batches(examples, "text", _scanning(examples, blind), "array<double>")
         rows = examples.filter(F.col("toxic") == label).select(found).collect()
         evidence.append(sorted(row[0] for row in rows))
     return ToxicityModel(lexicon, _fit_logistic(*evidence))
 
 
+def _scanning(docs: DataFrame, lexicon: Lexicon) -> Callable[[list[str]], Iterable[list[float]]]:
+    scanner = once_per_worker(docs.sparkSession, partial(LexiconScanner, lexicon))
+    return lambda texts: scanner().evidence(texts)
+
+
+def _toxicity(docs: DataFrame, text_col: str, model: ToxicityModel) -> Column:
+    evidence, coefficients = _scanning(docs, model.lexicon), model.coefficients
+
+    def scores(texts: list[str]) -> list[float]:
+        return _sigmoid(_design(evidence(texts)) @ coefficients).tolist()
+
+    return map_text_batches(docs, text_col, scores, "double")
+
+
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("is_toxic")).dropna()
     labels = labels.groupBy("doc_id").agg(F.max("is_toxic").cast("int").alias("toxic"))

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotelens.llm import queries
-from quotelens.llm.levenshtein import MAX_TERM_LENGTH, LexiconTrie, allowed_edits
+from quotelens.llm.levenshtein import LexiconTrie, allowed_edits
 from quotelens.llm.lexicon import Lexicon
 from quotelens.llm.toxicity import (
     THRESHOLD,
@@ -45,12 +45,14 @@ def test_the_automata_find_what_edit_distances_find(terms, words):
     assert LexiconTrie(terms).match(words) == expected
 
 
-@pytest.mark.parametrize("length", [6, 7, 13, 14, 29, 30, MAX_TERM_LENGTH])
-def test_words_that_fill_a_row_of_any_width(length):
-    term = "a" * length
-    longest = term + "b" * allowed_edits(term)
-    found = LexiconTrie([term]).match([longest, longest + "b"])
-    assert found == {longest: (0, allowed_edits(term))}
+@pytest.mark.parametrize("term", ["abc", "abcd", "abcde", "abcdefghi", "abcdefghij"])
+def test_edits_are_found_in_either_half_of_a_term(term):
+    expected = {term: (0, 0)}
+    for edits in range(1, allowed_edits(term) + 1):
+        cuts = [(word[:at], word[at:]) for word in expected for at in range(len(word) + 1)]
+        typos = [a + end for a, b in cuts for end in (f"x{b}", f"x{b[1:]}", b[1:])]
+        expected = dict.fromkeys(typos, (0, edits)) | expected
+    assert LexiconTrie([term]).match([*expected, f"x{term}xx"]) == expected
 
 
 @pytest.fixture(scope="module")
