@@ -1,6 +1,8 @@
 """Turn a folder's documents into a clean, deduplicated, mixed and tokenized training corpus.
 
-Each stage takes the session, the documents that the stage before it kept, and the folder.
+Each stage takes the session, the documents that the stage before it kept, and the folder. It reads
+texts whole and turns an empty table into an empty one. All but the last hand on the documents'
+columns, including any further ones, whatever they are called.
 """
 
 from __future__ import annotations
@@ -25,30 +27,45 @@ from quotelens.sources.scratch import stage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents finds toxic."""
+    """Drop the documents that a model of the folder's labelled documents finds toxic.
+
+    Only the text counts, so repeated rows stay or go together. Null and empty texts hold no abuse.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null ids come last, and of repeated rows one stays. Texts without a word form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out every secret, and keep the document with its new length."""
+    """Blank out every secret, and keep the document with its new length.
+
+    Every row stays. A null text stays null, and has a null length.
+    """
     redacted = redact_secrets(docs, SecretScanner(read_ranks()))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document is dropped, kept or repeated under its id."""
+    """Bring the sources to their weights: a document is dropped, kept or repeated under its id.
+
+    Null is a source of its own, a null text has no words, and repeated rows are drawn together.
+    """
     text = F.col("text")
     weights = cycling_weights(docs, SOURCE_WEIGHTS)
     return mixed_documents(plan_mix(docs, weights, word_count(text), prose_share(text)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, with checksums of them and of their decoding."""
+    """Replace each text by its token ids, with checksums of them and of their decoding.
+
+    Every row stays, repeated ones too. A null or empty text has no ids.
+    """
     return tokenized(docs, "doc_id", "lang", "source")
 
 
