@@ -32,6 +32,7 @@ from quotelens.llm.batches import (
     flat_bytes,
     flat_items,
     offsets_of,
+    once_per_worker,
     text_or_empty,
 )
 from quotelens.llm.plane_files import DOCUMENT, ShardReader, ShardWriter
@@ -49,6 +50,9 @@ _IDS_PER_READ = 2**20
 _TEXTS_PER_CALL = 64
 _WORDS_PER_TEXT = 128
 
+# Gives the ids of each of a batch of texts.
+Encoder = Callable[[pa.Array], pa.ListArray]
+
 
 def write_token_shards(
     docs: DataFrame,
@@ -74,7 +78,8 @@ def write_token_shards(
         raise FileExistsError(f"{folder} already holds token shards")
     bound_batches(spark)
     definition = Path(tokenizer_file or tokenizer_path(TOKENIZER_FILE)).read_text("utf-8")
-    write = partial(_write_shards, target.uri, definition, end_id, block_ids, shard_ids)
+    encoder = once_per_worker(spark, partial(_encoder, definition))
+    write = partial(_write_shards, target.uri, encoder, end_id, block_ids, shard_ids)
 
     texts = docs.select(
         F.col(id_col).cast("bigint").alias("doc_id"), text_or_empty(text_col).alias("text")
@@ -115,7 +120,7 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+def _encoder(definition: str) -> Encoder:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
@@ -167,12 +172,10 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
 
 
 def _tokenize(
-    batches: Iterator[pa.RecordBatch], definition: str, end_id: int
+    batches: Iterator[pa.RecordBatch], encoder: Callable[[], Encoder], end_id: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    encode = None
     for batch in batches:
-        encode = encode or _encoder(definition)
-        ids, firsts = flat_items(encode(batch["text"]))
+        ids, firsts = flat_items(encoder()(batch["text"]))
         documents = np.empty(len(batch), DOCUMENT)
         documents["doc_id"] = batch["doc_id"].fill_null(0).to_numpy()
         documents["has_id"] = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
@@ -182,7 +185,7 @@ def _tokenize(
 
 def _write_shards(
     uri: str,
-    definition: str,
+    encoder: Callable[[], Encoder],
     end_id: int,
     block_ids: int,
     shard_ids: int,
@@ -190,7 +193,7 @@ def _write_shards(
 ) -> Iterator[pa.RecordBatch]:
     files, root = _open_folder(uri)
     task = TaskContext.get().partitionId()
-    tokenized = _tokenize(batches, definition, end_id)
+    tokenized = _tokenize(batches, encoder, end_id)
     for part, first in enumerate(tokenized):
         name = f"tokens-{task:06d}-{part:04d}-{uuid.uuid4().hex}.bin"
         files.create_dir(root)
