@@ -147,17 +147,18 @@ def ngram_profile(text: str) -> np.ndarray | None:
 def _sample(labelled: DataFrame, per_language: int) -> tuple[DataFrame, list[str]]:
     """``lang, text, turn`` of each language's texts with the least hashes, and the languages.
 
-    Only hashes are ranked. A second scan then fetches the few texts that they stand for.
+    The hashes are counted first. Being uniform, this tells below which one enough of them lie.
     """
-    hashed = labelled.withColumn("draw", F.xxhash64("text"))
-    turn = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    least = hashed.select("lang", "draw").distinct().withColumn("turn", turn)
-    bounds = least.filter(F.col("turn") <= per_language).groupBy("lang").max("draw").collect()
-
-    last_draws = small_frame(labelled.sparkSession, bounds, "lang string, last_draw bigint")
-    drawn = hashed.join(last_draws, "lang").filter(F.col("draw") <= F.col("last_draw"))
+    hashed = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
+    sizes = sorted(hashed.select("lang", "draw").distinct().groupBy("lang").count().collect())
+    with_margin = per_language + 5 * math.sqrt(per_language) + 25
+    shares = [(lang, with_margin / n_texts) for lang, n_texts in sizes]
+
+    shares = small_frame(labelled.sparkSession, shares, "lang string, share double")
+    drawn = hashed.join(shares, "lang").filter(F.col("draw") < F.col("share"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     sample = drawn.select("lang", "draw", "text").distinct().withColumn("turn", turn)
-    return sample, sorted(row.lang for row in bounds)
+    return sample, [lang for lang, _ in sizes]
 
 
 def _train_machines(
