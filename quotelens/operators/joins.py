@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.functions.times import wall_clock
+from quotelens.sources.frames import quoted_columns
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -70,4 +71,4 @@ def keep_keys(
         kept = in_range.join(F.broadcast(wanted), list(keys), "left_semi")
     else:
         kept = join_skewed(in_range, wanted.distinct(), keys, "left_semi")
-    return kept.select(rows.columns)
+    return kept.select(quoted_columns(rows))

@@ -24,3 +24,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def quoted_columns(rows: DataFrame) -> list[str]:
+    """The names of a table's columns as ``select`` needs them, so that ``a.b`` is not a field."""
+    return ["`{}`".format(name.replace("`", "``")) for name in rows.columns]

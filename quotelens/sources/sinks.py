@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from quotelens.sources.frames import quoted_columns
+
 
 def write_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet to a folder that must not exist yet, and return the rows as stored."""
     rows.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(quoted_columns(rows))
