@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.operators.joins import join_skewed
-from quotelens.sources.scratch import stage
+from quotelens.sources.scratch import Generations
 
 # Equations of up to this size are solved in memory, as MLlib's own normal-equation solver does.
 MAX_LOCAL_BYTES = 64 * 2**20
@@ -66,11 +66,12 @@ def _solve_by_joins(unknowns: DataFrame, couplings: DataFrame, goal: float) -> D
     residual, product = F.col("residual"), F.col("residual") + F.col("coupled")
     scaled = residual / F.col("diagonal")
     last_energy, step = float("inf"), 1.0
+    states = Generations("ridge")
     for _ in range(MAX_ITERATIONS):
         sent = state.select(F.col("node").alias("other"), scaled.alias("scaled"))
         received = join_skewed(couplings, sent, ["other"]).groupBy("node")
         coupled = received.agg(F.sum(F.col("weight") * F.col("scaled")).alias("coupled"))
-        state = stage(state.join(coupled, "node"), "ridge")
+        state = states.stage(state.join(coupled, "node"))
         norm, energy, curvature = state.agg(
             F.sqrt(F.sum(residual * residual)), F.sum(residual * scaled), F.sum(product * scaled)
         ).first()

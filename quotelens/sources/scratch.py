@@ -25,8 +25,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     What is written there lasts until the end of the enclosing ``scratch_scope``, or else of the
     application.
     """
-    folder = _scope_folder.get() or _application_folder(spark)
-    return f"{folder.uri}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark).uri}/{label}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -38,6 +37,24 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return write_folder(rows, scratch_path(rows.sparkSession, label))
 
 
+class Generations:
+    """Stages the successive states of an iteration, and keeps only the newest of them."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._newest: TemporaryFolder | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may be computed from the last state; that state is then gone."""
+        spark = rows.sparkSession
+        folder = TemporaryFolder(spark, _current_folder(spark).uri)
+        stored = write_folder(rows, f"{folder.uri}/{self._label}")
+        if self._newest:
+            self._newest.remove()
+        self._newest = folder
+        return stored
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free at the end of the block what was staged in it, as a job that never ends must."""
@@ -50,6 +67,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scope_folder.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     shared = _shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
