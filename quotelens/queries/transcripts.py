@@ -40,7 +40,7 @@ from quotelens.queries.context import (
     scratch_database,
     table,
 )
-from quotelens.sources.scratch import scratch_path
+from quotelens.sources.scratch import scratch_path, stage
 from quotelens.sources.sinks import write_folder
 
 PHRASES_FIRST_STORED = datetime(2026, 1, 1)
@@ -87,11 +87,15 @@ def validated_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all calls' lines by a validated extract, transform and load, and report the sizes."""
     line = speaker_line("speakertype", "text").alias("line")
 
+    def extract() -> DataFrame:
+        spoken = call_phrases(calls(spark, data_dir), table(spark, data_dir, "phrases"))
+        return stage(spoken, "extracted")
+
     def to_lines(spoken: DataFrame) -> DataFrame:
         return spoken.dropna(subset="speakertype").select("dialog_id", "phrase_time", line)
 
     run = run_etl(
-        extract=lambda: call_phrases(calls(spark, data_dir), table(spark, data_dir, "phrases")),
+        extract=extract,
         transform=to_lines,
         load=lambda lines: write_folder(lines, scratch_path(spark, "lines")),
     )
