@@ -100,3 +100,19 @@ def test_a_stage_takes_empty_tables_with_clashing_columns(spark, frame, tmp_path
     result = apply(spark, docs, str(tmp_path))
     assert result.collect() == []
     assert result.columns == docs.columns or apply is corpus_pipeline.tokenize
+
+
+def test_extra_columns_of_any_name_and_type_pass_through_the_stages(spark, frame, tmp_path):
+    extras = {"meta.url": "u", "back`tick": "t", "group": "g", "_key_copy": "k", "id_hash": "h"}
+    schema = ", ".join([DOCUMENTS, "tags map<string,int>", *(f"c{at} string" for at in range(5))])
+    rows = [(at, prose(at, 50), None, "web", 0, [("a", at)], *extras.values()) for at in (1, 2, 2)]
+    docs = frame(schema, rows)
+    docs = docs.toDF(*docs.columns[: -len(extras)], *extras)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    frame("doc_id bigint, toxic int", [(1, 0)]).write.parquet(f"{tmp_path}/labels.parquet")
+    for name, apply in corpus_pipeline.STAGES[:-1]:
+        docs = stage(apply(spark, docs, str(tmp_path)), name)
+    kept = docs.orderBy("doc_id").collect()
+    assert [(row.doc_id, row.tags) for row in kept] == [(1, {"a": 1}), (2, {"a": 2})]
+    assert all(row[name] == value for row in kept for name, value in extras.items())
+    assert ids(corpus_pipeline.tokenize(spark, docs, str(tmp_path)).collect()) == ids(kept)
