@@ -54,6 +54,12 @@ class Lexicon:
     typo_trust: Mapping[str, float] = field(default_factory=dict)
     harmless: frozenset[str] = frozenset()
 
+    def without_idle_terms(self) -> Lexicon:
+        """Terms of weight 0 become harmless words, whose misspellings need not be searched for."""
+        weights = {term: weight for term, weight in self.weights.items() if weight}
+        typo_trust = {term: trust for term, trust in self.typo_trust.items() if term in weights}
+        return Lexicon(weights, typo_trust, self.harmless.union(self.weights.keys() - weights))
+
 
 class LexiconScanner:
     """Applies a lexicon, and remembers the outcome for up to ``max_words`` distinct words."""

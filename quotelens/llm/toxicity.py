@@ -98,7 +98,7 @@ def train_toxicity(
         found = map_text_batches(examples, "text", _scanning(examples, blind), "array<double>")
         rows = examples.filter(F.col("toxic") == label).select(found).collect()
         evidence.append(sorted(row[0] for row in rows))
-    return ToxicityModel(lexicon, _fit_logistic(*evidence))
+    return ToxicityModel(lexicon.without_idle_terms(), _fit_logistic(*evidence))
 
 
 def _scanning(docs: DataFrame, lexicon: Lexicon) -> Callable[[list[str]], Iterable[list[float]]]:
@@ -132,20 +132,21 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and ``clean`` texts each word is, and in how many only its stem."""
-
-    def stem(word: Column) -> Column:
-        return F.concat(F.left(word, F.lit(_STEM_LENGTH)), F.lit("-"))
+    """In how many ``toxic`` and ``clean`` texts each word is, and how its stem's other words vote.
 
+    A word has one vote, split as its texts are. So a common harmless word cannot drown the rare
+    insults that start like it. Votes are decimals, whose sum does not depend on their order.
+    """
     split = map_texts(examples, "text", distinct_words, "array<string>")
-    with_stems = F.explode_outer(F.concat("words", F.array_distinct(F.transform("words", stem))))
-    counts = examples.withColumn("words", split).withColumn("word", with_stems).groupBy("word")
+    found = examples.withColumn("words", split).withColumn("word", F.explode_outer("words"))
+    counts = found.dropna(subset="word").groupBy("word")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    counts, is_stem = stage(counts, "word-counts"), F.col("word").endswith("-")
+    words = stage(counts, "word-counts").withColumn("stem", F.left("word", F.lit(_STEM_LENGTH)))
 
-    stems = counts.filter(is_stem).toDF("stem", "stem_toxic", "stem_clean")
-    words = counts.filter(~is_stem).withColumn("stem", stem(F.col("word")))
-    others = {f"stem_{kind}": F.col(f"stem_{kind}") - F.col(kind) for kind in ("toxic", "clean")}
+    toxic_vote = (F.col("toxic") / (F.col("toxic") + F.col("clean"))).cast("decimal(7,6)")
+    votes = {"stem_toxic": toxic_vote, "stem_clean": 1 - toxic_vote}
+    stems = words.groupBy("stem").agg(*(F.sum(vote).alias(name) for name, vote in votes.items()))
+    others = {name: (F.col(name) - vote).cast("double") for name, vote in votes.items()}
     return stage(join_skewed(words, stems, ["stem"]).withColumns(others), "word-counts")
 
 
@@ -159,12 +160,19 @@ def _chance_of_abuse(
 
 
 def _terms(counts: DataFrame, base_rate: float, max_terms: int) -> list[Row]:
+    """The likeliest terms, with their ``weight`` and what it would be without one of their texts.
+
+    Words that only one clean text keeps from being terms come last, with the weight 0. Without
+    them no clean example would show the false hits that new clean texts get.
+    """
     of_stem = F.col("stem_toxic"), F.col("stem_clean")
-    odds = _PRIOR_ODDS + _chance_of_abuse(F.lit(_PRIOR_ODDS), _STEM_PURITY, base_rate, *of_stem)
+    by_stem = _STEM_PURITY * _chance_of_abuse(F.lit(_PRIOR_ODDS), _STEM_PURITY, base_rate, *of_stem)
+    odds = _PRIOR_ODDS + by_stem / (1 - by_stem)
 
     def weight(toxic: Column, clean: Column) -> Column:
         toxic_share = (toxic + 1) / (toxic + clean + 1)
-        return toxic_share * _chance_of_abuse(odds, _TERM_PURITY, base_rate, toxic, clean)
+        value = toxic_share * _chance_of_abuse(odds, _TERM_PURITY, base_rate, toxic, clean)
+        return F.when(value >= _MIN_WEIGHT, value).otherwise(0.0)
 
     toxic, clean = F.col("toxic"), F.col("clean")
     weighted = counts.filter(F.length("word") <= MAX_TERM_LENGTH).withColumns(
@@ -174,7 +182,7 @@ def _terms(counts: DataFrame, base_rate: float, max_terms: int) -> list[Row]:
             "without_clean": weight(toxic, F.greatest(clean - 1, F.lit(0))),
         }
     )
-    likely = weighted.filter((toxic > 0) & (F.col("weight") >= _MIN_WEIGHT))
+    likely = weighted.filter((toxic > 0) & (F.col("without_clean") > 0))
     return likely.orderBy(F.desc("weight"), F.desc("toxic"), "word").limit(max_terms).collect()
 
 

@@ -103,6 +103,22 @@ def test_a_stem_vouches_for_rare_forms_and_copies_prove_nothing(frame):
     assert {term for term, weight in weights.items() if weight > 0.5} == set(insults)
 
 
+def test_a_common_harmless_word_does_not_drown_insults_that_start_like_it(frame):
+    insults = [f"block{ending}" for ending in ("head", "brain", "skull", "face", "wit", "noggin")]
+    toxic = [f"{prose(at, 10)} {insult}" for at, insult in enumerate(insults)]
+    texts = [*toxic, *(f"{prose(at, 10)} block" for at in range(100, 200))]
+    labels = [(at, int(at < len(toxic))) for at in range(len(texts))]
+    model = train_toxicity(frame(DOCS, enumerate(texts)), frame(LABELS, labels))
+    assert {term for term, weight in model.lexicon.weights.items() if weight > 0.5} == set(insults)
+    insult, harmless = model.scores(["what a blockhead", "around the block"])
+    assert insult > THRESHOLD > harmless
+
+
+def test_a_term_without_weight_is_no_misspelling_of_another():
+    lexicon = Lexicon({"loser": 1.0, "closer": 0.0}, {"closer": 0.5}).without_idle_terms()
+    assert lexicon == Lexicon({"loser": 1.0}, {}, frozenset({"closer"}))
+
+
 def test_a_lexicon_of_ones_own_needs_no_training():
     scores = ToxicityModel(Lexicon({"nitwit": 1.0})).scores(["you nitwitt", "a nitwit", "a wit"])
     assert scores[0] > scores[1] > THRESHOLD > scores[2]
@@ -125,9 +141,9 @@ def test_too_few_labels_make_nothing_toxic(frame, labels):
     assert max(model.scores(["idiot", ""])) < THRESHOLD
 
 
-def test_the_query_is_accurate_on_held_out_labels(spark, data_root):
-    # The smaller samples lack toxic examples of some languages to learn from.
-    folder = data_root / "sf0.1"
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_query_is_accurate_on_held_out_labels(spark, data_root, scale):
+    folder = data_root / scale
     rows = {row.doc_id: row for row in queries.toxicity_scores(spark, str(folder)).collect()}
     assert len(rows) == pq.read_metadata(folder / "documents.parquet").num_rows
     for row in rows.values():
