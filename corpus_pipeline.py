@@ -7,6 +7,9 @@ columns, including any further ones, whatever they are called.
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from quotelens.llm.mixing import (
 from quotelens.llm.queries import SOURCE_WEIGHTS, tokenized, toxicity_model
 from quotelens.llm.secret_scan import SecretScanner, redact_secrets
 from quotelens.llm.simhash import drop_near_duplicates
+from quotelens.llm.stored_runs import StageResult, run_stored
 from quotelens.llm.toxicity import drop_toxic
 from quotelens.llm.vocabulary import read_ranks
 from quotelens.queries.context import table
@@ -84,3 +88,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, work_dir: str) -> list[StageResult]:
+    """Like ``run``, but each result stays in ``work_dir``, and a rerun skips finished stages."""
+    stages = [(name, partial(apply, spark, sf_dir=sf_dir)) for name, apply in STAGES]
+    return run_stored(table(spark, sf_dir, "documents"), stages, work_dir)
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print how many rows each stage kept, and where."""
+    parser = argparse.ArgumentParser(description="Turn documents into a tokenized training corpus.")
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("work_dir", help="receives every stage's result; name it again to resume")
+    args = parser.parse_args()
+    with SparkSession.builder.appName("corpus-pipeline").getOrCreate() as spark:
+        for result in run_into(spark, args.data_dir, args.work_dir):
+            state = "reused" if result.is_reused else "written"
+            print(result.name, state, result.rows.count(), result.path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
