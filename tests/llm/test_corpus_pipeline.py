@@ -116,3 +116,14 @@ def test_extra_columns_of_any_name_and_type_pass_through_the_stages(spark, frame
     assert [(row.doc_id, row.tags) for row in kept] == [(1, {"a": 1}), (2, {"a": 2})]
     assert all(row[name] == value for row in kept for name, value in extras.items())
     assert ids(corpus_pipeline.tokenize(spark, docs, str(tmp_path)).collect()) == ids(kept)
+
+
+def test_a_stored_run_keeps_its_results_for_the_next(spark, frame, tmp_path, tiktoken_ids):
+    docs = frame(DOCUMENTS, [(at, prose(at % 2, 50), None, "web", 0) for at in range(3)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    frame("doc_id bigint, toxic int", []).write.parquet(f"{tmp_path}/labels.parquet")
+    for is_reused in (False, True):
+        results = corpus_pipeline.run_into(spark, str(tmp_path), f"{tmp_path}/run")
+        assert [result.is_reused for result in results] == [is_reused] * 5
+        tokens = {row.doc_id: row.token_ids for row in results[-1].rows.collect()}
+        assert tokens == {at: tiktoken_ids(prose(at, 50)) for at in range(2)}
