@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelens.functions.text import terms
-from quotelens.operators.dialogs import speech
-from quotelens.operators.joins import join_skewed
+from quotelens.operators.dialogs import of_calls, speech
+from quotelens.operators.joins import MAX_BROADCAST_BYTES, join_skewed
 from quotelens.operators.picks import top_per_key
 from quotelens.sources.frames import empty_frame
 from quotelens.sources.scratch import scratch_path, stage
@@ -25,11 +25,17 @@ N_FEATURES = 2**15
 MIN_WORD_LENGTH = 4
 MAX_CALL_SHARE = 0.5
 
+# A call with more text than this is never gathered in one row; many tasks count its words.
+LONG_CALL_BYTES = 2**17
+
 # What a word weighs that says little: just enough to place a call that has no other.
 _FAINT_WEIGHT = 1e-4
 _SMOOTHING_CALLS = 10
 _SEED = 1
 
+# What a word's weight takes in a broadcast, besides the word's own bytes.
+_WEIGHT_ROW_BYTES = 48
+
 
 def call_topics(phrases: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
     """``dialog_id, topic_id, top_words`` by cosine k-means on the calls' weighted word counts.
@@ -37,21 +43,19 @@ def call_topics(phrases: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
     Every call with any word gets its nearest topic. Calls without a telling word do not shape the
     topics, unless there are no others. Repeats count logarithmically.
     """
-    said = speech(phrases).filter(F.isnotnull("dialog_id"))
-    words = said.select("dialog_id", F.explode(terms("text")).alias("word"))
-    counts = stage(words.groupBy("dialog_id", "word").count(), "words")
-    n_calls = counts.select("dialog_id").distinct().count()
+    bags = stage(_word_bags(phrases), "words")
+    n_calls = bags.select("dialog_id").distinct().count()
     if not n_calls:
         return empty_frame(phrases.sparkSession, "dialog_id bigint, topic_id int, top_words string")
 
-    weighted = join_skewed(counts, stage(_word_weights(counts, n_calls), "weights"), ["word"])
-    weighted = weighted.withColumn("value", F.floor(1 + F.log2("count")) * F.col("weight"))
-    vectors = _vectors(weighted)
+    counts = _word_counts(bags)
+    weights = stage(_word_weights(counts, n_calls), "weights")
+    vectors = _vectors(_with_weights(counts, weights))
     telling = vectors.filter("is_telling")
     clustering = KMeans(k=n_topics, distanceMeasure="cosine", seed=_SEED, predictionCol="topic_id")
     model = clustering.fit(vectors if telling.isEmpty() else telling)
     topics = stage(model.transform(vectors).select("dialog_id", "topic_id", "norm"), "topics")
-    described = join_skewed(topics, _top_words(weighted, topics), ["topic_id"])
+    described = join_skewed(topics, _top_words(bags, weights, topics), ["topic_id"])
     return described.select("dialog_id", "topic_id", "top_words")
 
 
@@ -72,8 +76,45 @@ def quote_rates(calls: DataFrame, topics: DataFrame, labels: DataFrame) -> DataF
     )
 
 
+def _word_bags(phrases: DataFrame) -> DataFrame:
+    """``dialog_id, is_long, words, counts``: one row per call, or per word of a long call.
+
+    ``words`` are distinct and joined by spaces. In that form they cross a shuffle at a fraction of
+    the size of a row for each.
+    """
+    said = speech(phrases).filter(F.isnotnull("dialog_id")).select("dialog_id", "text")
+    sizes = said.groupBy("dialog_id").agg(F.sum(F.octet_length("text") + 1).alias("n_bytes"))
+    long_calls = stage(sizes.filter(F.col("n_bytes") > LONG_CALL_BYTES), "long-calls")
+
+    # In a call's sorted terms, each word is one run, as long as its count.
+    in_order = F.sort_array(F.flatten(F.transform(F.collect_list("text"), terms)))
+    positions = F.sequence(F.lit(1), F.size("terms"))
+    ends = F.filter(positions, lambda at: ~F.get("terms", at - 1).eqNullSafe(F.get("terms", at)))
+    words = F.transform("ends", lambda end: F.get("terms", end - 1))
+    counts = F.transform("ends", lambda end, run: end - F.zeroifnull(F.get("ends", run - 1)))
+    short = join_skewed(said, long_calls, ["dialog_id"], "left_anti")
+    short = short.groupBy("dialog_id").agg(in_order.alias("terms")).filter(F.size("terms") > 0)
+    short = short.withColumn("ends", ends).select(
+        "dialog_id",
+        F.lit(False).alias("is_long"),
+        F.concat_ws(" ", words).alias("words"),
+        counts.alias("counts"),
+    )
+
+    long = of_calls(said, long_calls).select("dialog_id", F.explode(terms("text")).alias("words"))
+    long = long.groupBy("dialog_id", "words").agg(F.array(F.count("*")).alias("counts"))
+    return short.unionByName(long.withColumn("is_long", F.lit(True)))
+
+
+def _word_counts(bags: DataFrame) -> DataFrame:
+    """A row for each ``word`` in the bags, with its ``count`` and its ``log_count``."""
+    entries = F.inline(F.arrays_zip(F.split("words", " "), "counts")).alias("word", "count")
+    counts = bags.select("*", entries).drop("words", "counts")
+    return counts.withColumn("log_count", F.floor(1 + F.log2("count")))
+
+
 def _word_weights(counts: DataFrame, n_calls: int) -> DataFrame:
-    """``word, is_telling, weight`` for every word.
+    """``word, in_calls, is_telling, weight`` for every word.
 
     A telling word weighs its inverse call frequency times the chance that a call which has it has
     it again. Words that carry a topic recur within a call and greetings do not (Church, "Empirical
@@ -87,15 +128,39 @@ def _word_weights(counts: DataFrame, n_calls: int) -> DataFrame:
     )
     weight = F.log(n_calls / in_calls) * repeating / (in_calls + _SMOOTHING_CALLS)
     return counts.groupBy("word").agg(
+        in_calls.alias("in_calls"),
         is_telling.alias("is_telling"),
         F.when(is_telling, weight).otherwise(_FAINT_WEIGHT).alias("weight"),
     )
 
 
+def _with_weights(counts: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add each word's ``is_telling`` and ``weight``, shuffling only the rows of rare words.
+
+    A word has the same share of the broadcast limit as of the rows, and is broadcast if it fits
+    that share. So the limit holds however large the vocabulary is.
+    """
+    (n_rows,) = weights.agg(F.sum("in_calls")).first()
+    allowance = F.col("in_calls") / n_rows * MAX_BROADCAST_BYTES
+    is_common = F.octet_length("word") + _WEIGHT_ROW_BYTES <= allowance
+    common = F.broadcast(weights.filter(is_common).drop("in_calls"))
+    rare = weights.filter(~is_common).drop("in_calls")
+    others = join_skewed(counts.join(common, "word", "left_anti"), rare, ["word"])
+    return counts.join(common, "word").unionByName(others)
+
+
 def _vectors(weighted: DataFrame) -> DataFrame:
     """Each call's hashed ``features``, their ``norm``, and whether any of its words is telling."""
     is_telling = F.bool_or("is_telling").alias("is_telling")
-    slots = weighted.groupBy("dialog_id", F.pmod(F.hash("word"), F.lit(N_FEATURES)).alias("slot"))
+    total = F.sum("value").alias("value")
+    slot = F.pmod(F.hash("word"), F.lit(N_FEATURES)).alias("slot")
+    value = (F.col("log_count") * F.col("weight")).alias("value")
+    hashed = weighted.select("dialog_id", slot, value, "is_telling", "is_long")
+
+    # One shuffle serves both groupings. A long call is first summed by slot, in many tasks.
+    long = hashed.filter("is_long").groupBy("dialog_id", "slot").agg(total, is_telling)
+    short = hashed.filter(~F.col("is_long")).drop("is_long")
+    slots = short.unionByName(long).repartition("dialog_id").groupBy("dialog_id", "slot")
     entries = F.sort_array(F.collect_list(F.struct("slot", "value")))
     sparse = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
@@ -104,7 +169,7 @@ def _vectors(weighted: DataFrame) -> DataFrame:
         entries["value"].alias("values"),
     )
     norm = F.sqrt(F.sum(F.col("value") ** 2)).alias("norm")
-    calls = slots.agg(F.sum("value").alias("value"), is_telling).groupBy("dialog_id")
+    calls = slots.agg(total, is_telling).groupBy("dialog_id")
     vectors = calls.agg(norm, is_telling, sparse.alias("features"))
 
     # No SQL function makes a sparse vector, but this struct is how Spark stores one.
@@ -114,13 +179,14 @@ def _vectors(weighted: DataFrame) -> DataFrame:
     return vectors.sparkSession.read.schema(layout).parquet(path)
 
 
-def _top_words(weighted: DataFrame, topics: DataFrame) -> DataFrame:
+def _top_words(bags: DataFrame, weights: DataFrame, topics: DataFrame) -> DataFrame:
     """For each topic, the words in which it most exceeds the average topic."""
     sizes = stage(topics.groupBy("topic_id").agg(F.count("*").alias("n_calls")), "sizes")
-    totals = join_skewed(weighted, topics, ["dialog_id"]).groupBy("topic_id", "word")
-    totals = totals.agg(F.sum(F.col("value") / F.col("norm")).alias("total"))
+    totals = _word_counts(join_skewed(bags, topics, ["dialog_id"])).groupBy("topic_id", "word")
+    totals = totals.agg(F.sum(F.col("log_count") / F.col("norm")).alias("total"))
+    totals = join_skewed(totals, weights, ["word"])
 
-    mean = F.col("total") / F.col("n_calls")
+    mean = F.col("weight") * F.col("total") / F.col("n_calls")
     excess = mean - F.sum(mean).over(Window.partitionBy("word")) / sizes.count()
     words = join_skewed(totals, sizes, ["topic_id"]).withColumn("excess", excess)
     best = top_per_key(words, ["topic_id"], [F.desc("excess"), "word"], N_TOP_WORDS, "rank")

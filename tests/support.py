@@ -45,6 +45,32 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(spark, folder, action):
+    """How many rows ``action`` writes to shuffles, by an event log kept in the empty ``folder``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        settings,
+        context.hadoopConfiguration(),
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def fence(text):
     return f"```json\n{text}\n```"
 

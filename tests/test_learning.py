@@ -1,6 +1,7 @@
 """The learned models: exact where they can be, and otherwise judged on held-out data."""
 
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -8,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelens.learning import ridge
+from quotelens.learning import topics as topic_model
 from quotelens.learning.price_model import adjusted_prices, estimate_commissions, fit_effects
 from quotelens.learning.quote_screen import QuoteScreen
 from quotelens.learning.speaker_roles import with_predicted_role
 from quotelens.learning.topics import call_topics
 from quotelens.queries import fragments_sql as sql
 from quotelens.queries import learning
-from tests.support import duckdb_over, rows_of
+from tests.support import duckdb_over, rows_of, shuffled_rows
 
 QUOTES = "competitor_bank string, transfer_country string, transfer_commission double"
 SAID = "dialog_entityid bigint, speakertype string, text string"
@@ -163,6 +165,46 @@ def test_calls_of_rare_short_or_very_many_words_get_a_topic(frame):
     assert rows_of(topics, "dialog_id") == sorted(row[:1] for row in said)
 
 
+def test_the_words_of_calls_are_shuffled_as_rows_only_once(spark, frame, tmp_path):
+    # Made-up calls of made-up words.
+    rng = random.Random(11)
+    invented = ["".join(letters) for letters in product("abc", repeat=4)]
+    said = [(call, "CLIENT", " ".join(rng.sample(invented, 30) * 2)) for call in range(600)]
+    phrases = frame(SAID, said)
+    n_shuffled = shuffled_rows(spark, tmp_path, lambda: call_topics(phrases, 2).collect())
+    assert 0 < n_shuffled < 1.5 * 30 * len(said)
+
+
+def test_vectors_are_exact_for_long_calls_rare_words_and_shared_slots(frame, monkeypatch):
+    monkeypatch.setattr(topic_model, "LONG_CALL_BYTES", 40)
+    monkeypatch.setattr(topic_model, "MAX_BROADCAST_BYTES", 300)
+    monkeypatch.setattr(topic_model, "N_FEATURES", 3)
+    # Made-up calls. The first is long, and only "loan" and "card" fit the broadcast.
+    texts = {
+        1: ["loan card debt долг bonus"] * 4 + ["loan"],
+        2: ["Loan till loan", "shop till %", ""],
+        3: ["card"],
+    }
+    said = [(call, "CLIENT", text) for call in texts for text in texts[call]]
+    said += [(4, None, "12"), (5, None, None), (None, None, "loan")]
+    counts = topic_model._word_counts(topic_model._word_bags(frame(SAID, said))).localCheckpoint()
+    expected = Counter((call, w) for call in texts for w in " ".join(texts[call]).lower().split())
+    assert rows_of(counts, "dialog_id", "word", "count") == sorted(
+        (*key, count) for key, count in expected.items()
+    )
+
+    weights = topic_model._word_weights(counts, n_calls=10)
+    hashed = rows_of(weights, "word", F.pmod(F.hash("word"), F.lit(3)), "weight")
+    vectors = topic_model._vectors(topic_model._with_weights(counts, weights)).collect()
+    assert sorted(row.dialog_id for row in vectors) == list(texts)
+    for call, norm, is_telling, features in vectors:
+        plain = np.zeros(3)
+        for word, slot, weight in hashed:
+            plain[slot] += expected[call, word].bit_length() * weight
+        assert features.toArray() == pytest.approx(plain)
+        assert norm == pytest.approx(np.linalg.norm(plain)) and is_telling
+
+
 def test_topics_cover_all_calls_and_single_out_those_with_quotes(spark, medium_tables, medium):
     medium.register("topics", learning.quote_call_topics(spark, medium_tables).toArrow())
     uncovered = "SELECT (SELECT count(*) FROM dialogs) - sum(n_dialogs) FROM topics"
